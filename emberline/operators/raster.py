@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from emberline.functions.segments import edge_meets_box
-from emberline.functions.sql import Point, columns_besides, pin
+from emberline.functions.sql import Point, columns_besides, double, pin
 from emberline.operators.grid import DEFAULT_GRID, Grid
 from emberline.operators.spatial_join import points_inside
 from emberline.operators.tiles import P, Q, path_edges, tile_outlines
@@ -16,10 +16,15 @@ _HAIRLINE_M = 0.001
 
 def cells_met(shapes: DataFrame, grid: Grid) -> DataFrame:
     """One row per shape and cell ``cell_x``, ``cell_y`` whose square, edges included, shares a point with it."""
-    low, centre, high = (Point(grid.line(f"cell_x + {at}"), grid.line(f"cell_y + {at}")) for at in ("0", "0.5D", "1"))
-    tiles = pin(tile_outlines(shapes, grid, _HAIRLINE_M), x=centre.x, y=centre.y, w=low.x, s=low.y, e=high.x, n=high.y)
+    low, centre, high = Point("cell_west", "cell_south"), Point("x", "y"), Point("cell_east", "cell_north")
+    landmarks = {
+        name: grid.line(f"cell_{axis} + {double(fraction)}")
+        for point, fraction in ((low, 0), (centre, 0.5), (high, 1))
+        for axis, name in zip("xy", point, strict=True)
+    }
+    edges = path_edges(pin(tile_outlines(shapes, grid, _HAIRLINE_M), **landmarks))
     keys = [*columns_besides(shapes, "geom"), "cell_x", "cell_y"]
-    return points_inside(path_edges(tiles), keys, touches=edge_meets_box(P, Q, Point("w", "s"), Point("e", "n")))
+    return points_inside(edges, keys, touches=edge_meets_box(P, Q, low, high))
 
 
 def centres_covered(shapes: DataFrame, per_degree: int, grid: Grid = DEFAULT_GRID) -> DataFrame:
