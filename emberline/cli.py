@@ -117,7 +117,8 @@ def _parser() -> argparse.ArgumentParser:
     editions.add_argument("--editions", type=int, nargs="+", default=[BASE_EDITION], help="years, in search order")
     for name in PARAMETERS:
         kind = {"type": int, "nargs": "*", "metavar": "CODE"} if name in CODE_LISTS else {"type": float, "metavar": "N"}
-        parameters.add_argument(f"--{name.replace('_', '-')}", help=f"standard: {getattr(DEFAULT_CONFIG, name)}", **kind)
+        standard = getattr(DEFAULT_CONFIG, name)
+        parameters.add_argument(f"--{name.replace('_', '-')}", help=f"standard: {standard}", **kind)
     result.add_argument("--save", help="write the result to this new Parquet folder instead of showing it")
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK_COST = 1 << 17
+_POINT = np.dtype("<c16")
 
 Derived = tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]
 
@@ -60,6 +61,19 @@ def nest(items: np.ndarray | pa.Array, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), items)
 
 
+def pack(points: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Lists of points as one ``binary`` each, which Spark moves without visiting every number."""
+    offsets = pa.array(np.append(0, np.cumsum(counts)) * _POINT.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, offsets, pa.py_buffer(points.astype(_POINT))])
+
+
+def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The points of all packed lists, and the length of each list."""
+    _, offsets, data = packed.cast(pa.large_binary()).buffers()
+    ends = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset)
+    return np.frombuffer(data[ends[0] : ends[-1]], _POINT), np.diff(ends) // _POINT.itemsize
+
+
 def starts(counts: np.ndarray) -> np.ndarray:
     """Where each list begins among the items of all lists."""
     return np.cumsum(counts) - counts

@@ -15,7 +15,6 @@ ECCENTRICITY_SQUARED = 0.00669438002290
 FLATTENING = 1 - math.sqrt(1 - ECCENTRICITY_SQUARED)
 EQUATOR_DEGREE_M = math.radians(SEMI_MAJOR_M)
 SHORTEST_LATITUDE_DEGREE_M = EQUATOR_DEGREE_M * (1 - ECCENTRICITY_SQUARED)
-LONGEST_LATITUDE_DEGREE_M = EQUATOR_DEGREE_M / math.sqrt(1 - ECCENTRICITY_SQUARED)
 
 
 def metres_per_degree(lat: np.ndarray) -> np.ndarray:
@@ -25,7 +24,7 @@ def metres_per_degree(lat: np.ndarray) -> np.ndarray:
     return np.sqrt(curvature) * (EQUATOR_DEGREE_M * cos_lat + 1j * SHORTEST_LATITUDE_DEGREE_M * curvature)
 
 
-def degree_margin(metres: float, south: np.ndarray, north: np.ndarray) -> np.ndarray:
+def degree_margin(metres: float | np.ndarray, south: np.ndarray, north: np.ndarray) -> np.ndarray:
     """Degrees along each axis that span at least ``metres`` around a range of latitudes."""
     lat_margin = metres / SHORTEST_LATITUDE_DEGREE_M
     poleward = np.minimum(90, np.maximum(-south, north) + lat_margin)

@@ -62,6 +62,11 @@ def _key(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
     return (major.astype(np.int64) << _COORDINATE_BITS) + minor.astype(np.int64)
 
 
+def _mean_steps(lengths: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The mean length in each row, as a positive whole number."""
+    return 1 + np.bincount(row, lengths) // np.maximum(1, np.bincount(row))
+
+
 def _matches(first: np.ndarray, end: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pair each position with the numbers of its range, in blocks of bounded size."""
     for block in blocks(end - first):
@@ -76,7 +81,7 @@ def _snap(a: np.ndarray, b: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np
     Neighbours are found by sweeping along horizontal strips a few edges high.
     """
     low, high = box_of(a, b)
-    height = 1 + 3 * np.bincount(row, (high - low).imag) // np.maximum(1, np.bincount(row))
+    height = 3 * _mean_steps((high - low).imag, row)
     lowest, highest = (_key(row, corner.imag // height[row]) for corner in (low, high))
     edge, strip = ranges(lowest, highest - lowest + 1)
     order = np.argsort(_key(strip, low.real[edge]))
@@ -111,14 +116,30 @@ def _snap(a: np.ndarray, b: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np
     return node, node_row, np.array([stop[:-1][same_edge], stop[1:][same_edge]])
 
 
-def _rays(
-    probe: np.ndarray, probe_row: np.ndarray, a: np.ndarray, b: np.ndarray, row: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Edges, the probes of the same row that are level with them, and their ``ray_crossing``."""
-    level = _key(probe_row, 2 * probe.imag)
-    order = np.argsort(level)
-    for edge, position in _matches(*(np.searchsorted(level[order], _key(row, 2 * end.imag)) for end in box_of(a, b))):
-        yield edge, order[position], ray_crossing(a[edge], b[edge], probe[order[position]])
+def _windings(a: np.ndarray, b: np.ndarray, weight: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """The winding number just east of each link's middle, or just north of it if the link is level.
+
+    As in ``operators.tiles``, only the links in the same small cell are looked at, each with its
+    seals. Those north of the cell count through a running sum along its column.
+    """
+    low, high = box_of(a, b)
+    size, middle = _mean_steps(np.abs(high - low), row)[row], (a + b) / 2
+    west, east, of_a, of_b, of_middle = (_key(row, point.real // size) for point in (low, high, a, b, middle))
+    link, column = ranges(west, east - west + 1)
+    starts_east, ends_east = (of_a[link] > column) * 1, (of_b[link] > column) * 1
+    south, north = (_key(column, (corner.imag // size)[link]) for corner in (low, high))
+    cell = _key(of_middle, middle.imag // size)
+
+    from_south, by_cell = np.argsort(south), np.argsort(cell)
+    passed = np.append(0, np.cumsum((weight[link] * (ends_east - starts_east))[from_south]))
+    winding = passed[np.searchsorted(south[from_south], cell, "right")]
+    ordered = cell[by_cell]
+    for entry, position in _matches(np.searchsorted(ordered, south), np.searchsorted(ordered, north, "right")):
+        probed, start, end = by_cell[position], a[link[entry]], b[link[entry]]
+        probe = middle[probed]
+        seals = starts_east[entry] * (start.imag > probe.imag) - ends_east[entry] * (end.imag > probe.imag)
+        np.add.at(winding, probed, weight[link[entry]] * (ray_crossing(start, end, probe) + seals))
+    return winding
 
 
 def _trace(a: np.ndarray, b: np.ndarray, row: np.ndarray, is_land: LandRule) -> tuple[Rings, np.ndarray, np.ndarray]:
@@ -128,10 +149,7 @@ def _trace(a: np.ndarray, b: np.ndarray, row: np.ndarray, is_land: LandRule) ->
     south, north = np.divmod(link[weight != 0], max(1, len(node)))
     a, b, row, weight = node[south], node[north], node_row[south], weight[weight != 0]
 
-    # A ray from a link's middle sees the side east of it, or north of it if the link is level.
-    on_right = np.where(a.imag == b.imag, -weight, 0)
-    for edge, probe, crossing in _rays((a + b) / 2, row, a, b, row):
-        np.add.at(on_right, probe, crossing * weight[edge])
+    on_right = _windings(a, b, weight, row) - weight * (a.imag == b.imag)
     land_on_left = is_land(on_right + weight)
     is_border = land_on_left != is_land(on_right)
     tail, head = np.where(land_on_left, [south, north], [north, south])[:, is_border]
@@ -171,8 +189,12 @@ def _group_holes(rings: Rings) -> tuple[Rings, np.ndarray, np.ndarray]:
     shells, holes = np.flatnonzero(area > 0), np.flatnonzero(area < 0)
     outer, hole_start = rings.take(shells), rings.first[holes]
     probes = (rings.points[hole_start] + rings.points[hole_start + 1]) / 2
-    found = _rays(probes, rings.row[holes], outer.points, outer.points[outer.following], outer.row[outer.ring])
-    crossed = [(holes[hole] * len(area) + shells[outer.ring[edge]])[crossing != 0] for edge, hole, crossing in found]
+    level, a, b = _key(rings.row[holes], 2 * probes.imag), outer.points, outer.points[outer.following]
+    by_level, crossed = np.argsort(level), []
+    spans = (np.searchsorted(level[by_level], _key(outer.row[outer.ring], 2 * end.imag)) for end in box_of(a, b))
+    for edge, position in _matches(*spans):
+        is_crossed = ray_crossing(a[edge], b[edge], probes[by_level[position]]) != 0
+        crossed.append((holes[by_level[position]] * len(area) + shells[outer.ring[edge]])[is_crossed])
     pair, count = np.unique(np.concatenate(crossed), return_counts=True)
     hole, shell = np.divmod(pair[count % 2 == 1], max(1, len(area)))
     smallest_first = np.argsort(area[shell])

@@ -39,12 +39,17 @@ class Rings:
     def take(self, rings: np.ndarray) -> Rings:
         return Rings(self.points[ranges(self.first[rings], self.sizes[rings])[1]], self.sizes[rings], self.row[rings])
 
+    def followed_by(self, others: Rings) -> Rings:
+        """Both sets of rings in one. ``take`` can then put their rows in order again."""
+        points, sizes = np.append(self.points, others.points), np.append(self.sizes, others.sizes)
+        return Rings(points, sizes, np.append(self.row, others.row))
+
     def keep_points(self, wanted: np.ndarray) -> Rings:
         return Rings(self.points[wanted], np.bincount(self.ring[wanted], minlength=len(self.sizes)), self.row)
 
-    def reverse(self, backwards: np.ndarray) -> Rings:
+    def reverse(self, backwards: np.ndarray | bool = True) -> Rings:
         """Turn the rings for which ``backwards`` is true."""
-        position = np.arange(len(self.points))
+        position, backwards = np.arange(len(self.points)), np.broadcast_to(backwards, len(self.sizes))
         mirrored = (2 * self.first + self.sizes - 1)[self.ring] - position
         return Rings(self.points[np.where(backwards[self.ring], mirrored, position)], self.sizes, self.row)
 
@@ -72,9 +77,3 @@ def boundary(pieces: pa.Array) -> Rings:
     """The rings of usable outlines, each turned so that the land lies on its left."""
     rings, is_shell = stored_rings(pieces)
     return rings.reverse((rings.signed_areas() >= 0) != is_shell)
-
-
-def paths(xs: pa.Array, ys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The points in two columns of coordinate lists, and their number in each row."""
-    x, sizes = unnest(xs)
-    return numbers(x) + 1j * numbers(ys.flatten()), sizes

@@ -60,6 +60,11 @@ def total(value: str, where: str = "true") -> str:
     return f"coalesce(sum(IF({where}, {value}, NULL)), 0D)"
 
 
+def stack(names: str, rows: Sequence[Sequence[object]]) -> str:
+    """Turn each row into several, with the named columns taken from one of ``rows`` each."""
+    return f"stack({len(rows)}, {', '.join(str(value) for row in rows for value in row)}) AS ({names})"
+
+
 def aggregate(rows: DataFrame, keys: Sequence[str], *expressions: str) -> DataFrame:
     """Group by the named columns and compute aggregates written in SQL."""
     return rows.groupBy(*keys).agg(*map(F.expr, expressions))

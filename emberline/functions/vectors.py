@@ -29,6 +29,12 @@ def box_of(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return low, high
 
 
+def boxes(points: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """West, south, east and north of the lists of points that begin at ``first``."""
+    axes = (points.real, points.imag)
+    return np.array([bound.reduceat(axis, first) for bound in (np.minimum, np.maximum) for axis in axes])
+
+
 def south_west_of(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p.real <= q.real) & (p.imag <= q.imag)
 

@@ -81,15 +81,24 @@ def offset_rings(rings: Rings, metres_by_row: np.ndarray) -> Rings:
     """Zones as self-crossing rings whose winding number is positive exactly inside the zone.
 
     This is the raw offset curve of Chen and McMains (2005), which returns to the vertex at
-    every concave corner. The detour is left out where both strips cover the triangle that it
-    would add. One detour per ring always stays, or a hole could wind down to zero again.
+    every concave corner. Where both strips cover the land that this detour would add, the
+    curve turns at the point where their rims cross instead. One detour per ring always stays,
+    or a hole could wind down to zero again.
     """
     a, b, metres = rings.points, rings.points[rings.following], metres_by_row[rings.row[rings.ring]]
     fan = spokes(a, b, b[rings.following])
     length = np.abs(stretch(b - a, metres_per_degree(b.imag)))
-    covered = (fan.turn >= -np.pi / 2) & (metres * np.sin(-fan.turn) <= np.minimum(length, length[rings.following]))
-    covered[rings.first] = False
-    sizes = fan.counts + ((fan.turn < 0) & ~covered)
+    mitred = (fan.turn <= 0) & (fan.turn >= -np.pi / 2)
+    mitred &= metres * np.sin(-fan.turn) <= np.minimum(length, length[rings.following])
+    mitred[rings.first] = False
+
+    # Each corner has the spokes at the end of its edge, perhaps the vertex, and the next edge's first spoke.
+    rim, first_spoke = fan.origin + metres[fan.edge] * fan.ray, starts(fan.counts)
+    arriving, leaving = rim[first_spoke + 1], rim[first_spoke[rings.following]]
+    own = np.where(mitred, 0, fan.counts - 1)
+    sizes = np.where(mitred, 1, own + 2 * (fan.turn < 0))
     points = np.repeat(b, sizes)
-    points[ranges(starts(sizes), fan.counts)[1]] = fan.origin + metres[fan.edge] * fan.ray
+    mitre = b + (arriving - b + (leaving - b)) / np.maximum(1, 1 + np.cos(fan.turn))
+    points[np.cumsum(sizes) - 1] = np.where(mitred, mitre, leaving)
+    points[ranges(starts(sizes), own)[1]] = rim[ranges(first_spoke + 1, own)[1]]
     return Rings(points, rings.total(sizes).astype(np.int64), rings.row)

@@ -11,18 +11,20 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from emberline.functions.batches import blocks, numbers, ranges, starts
+from emberline.functions.batches import blocks, numbers, ranges, starts, unpack
 from emberline.functions.geodesy import closest_point, degree_margin, ground_distance, metres_per_degree
-from emberline.functions.rings import paths
-from emberline.functions.vectors import box_of, cross, dot, ratio, ray_crossing, south_west_of, stretch
+from emberline.functions.vectors import box_of, boxes, cross, dot, ratio, ray_crossing, south_west_of, stretch
 from emberline.functions.zones import spokes
 
+# A chord spans less than 67.5°, so a zone reaches any point by this multiple of its true distance.
+MOST_REACH = 1.21
+
 
 class Side:
     """The paths on one side of a batch of tile pairs. Edge ``n`` starts at point ``n``."""
 
     def __init__(self, batch: pa.RecordBatch, name: str) -> None:
-        self.points, self.sizes = paths(batch[f"{name}_xs"], batch[f"{name}_ys"])
+        self.points, self.sizes = unpack(batch[f"{name}_path"])
         self.first = starts(self.sizes)
         self.low, self.high = box_of(self.points[:-1], self.points[1:])
 
@@ -31,6 +33,13 @@ class Side:
         skipped = 0 if sealed else 1
         return ranges(self.first[pairs] + skipped, np.maximum(0, self.sizes[pairs] - 1 - 2 * skipped))
 
+    def run_box(self) -> tuple[np.ndarray, np.ndarray]:
+        """The south-western and north-eastern corners of each run, without its seals."""
+        points, last = self.points.copy(), self.first + self.sizes - 1
+        points[self.first], points[last] = points[self.first + 1], points[last - 1]
+        west, south, east, north = boxes(points, self.first)
+        return west + 1j * south, east + 1j * north
+
     def winding(self, pairs: np.ndarray, probes: np.ndarray) -> np.ndarray:
         """For every pair of the batch, this side's share of the winding number of its probe, if any."""
         position, edge = self.edges(pairs, sealed=True)
@@ -39,11 +48,11 @@ class Side:
 
 
 class EdgePairs(NamedTuple):
-    """Left edges ``ab``, followed by point ``c``, and right edges ``pq``, with their places in their runs."""
+    """Left edges ``ab``, followed by point ``c``, and right edges ``pq``, with their numbers in their outlines."""
 
     pair: np.ndarray
-    left_place: np.ndarray
-    right_place: np.ndarray
+    left_edge: np.ndarray
+    right_edge: np.ndarray
     a: np.ndarray
     b: np.ndarray
     c: np.ndarray
@@ -54,16 +63,42 @@ class EdgePairs(NamedTuple):
         return self._make(column[wanted] for column in self)
 
 
-def near_edges(batch: pa.RecordBatch, left: Side, right: Side, metres: float) -> Iterator[EdgePairs]:
-    """The pairs of edges whose boxes are at most ``metres`` apart, block by block."""
-    compared = np.flatnonzero(numbers(batch["runs_are_near"]))
+def vertex_gaps(left: Side, right: Side) -> np.ndarray:
+    """For each pair, the metres between two close vertices: an upper bound of the distance between its runs.
+
+    They are found by stepping back and forth to the nearest vertex of the other side. Neighbours
+    that share a border mostly get 0 in this way, and then need no test of their edges.
+    """
+    pairs = np.flatnonzero((left.sizes > 2) & (right.sizes > 2))
+    vertices = []
+    for side in (left, right):
+        owner, index = ranges(side.first[pairs] + 1, side.sizes[pairs] - 2)
+        vertices.append((owner, side.points[index], starts(side.sizes[pairs] - 2)))
+    here = there = right.points[right.first[pairs] + 1]
+    for owner, points, first in (*vertices, vertices[0]):
+        offset = points - here[owner]
+        squared = dot(offset, offset)
+        nearest = np.flatnonzero(squared == np.minimum.reduceat(squared, first)[owner])
+        here, there = points[nearest[np.searchsorted(nearest, first)]], here
+    gaps = np.full(len(left.sizes), np.inf)
+    gaps[pairs] = ground_distance(here, there)
+    return gaps
+
+
+def near_edges(batch: pa.RecordBatch, left: Side, right: Side, metres: float | np.ndarray) -> Iterator[EdgePairs]:
+    """The pairs of edges whose boxes are at most ``metres`` apart, block by block.
+
+    Each pair of tiles may have its own distance, and is skipped if that is negative.
+    """
+    compared = np.flatnonzero(numbers(batch["runs_are_near"]) & (metres >= 0))
+    left_start, right_start = numbers(batch["left_first_edge"]), numbers(batch["right_first_edge"])
     beyond_run = numbers(batch["next_x"]) + 1j * numbers(batch["next_y"])
-    run_low, run_high = (numbers(batch[f"run_x{end}"]) + 1j * numbers(batch[f"run_y{end}"]) for end in ("min", "max"))
+    run_low, run_high = right.run_box()
+    margin = degree_margin(metres, run_low.imag, run_high.imag)
     for block in blocks((left.sizes * right.sizes)[compared]):
         position, edge = left.edges(compared[block])
         pair = compared[block][position]
-        margin = degree_margin(metres, left.low.imag[edge], left.high.imag[edge])
-        low, high = left.low[edge] - margin, left.high[edge] + margin
+        low, high = left.low[edge] - margin[pair], left.high[edge] + margin[pair]
         near_run = np.flatnonzero(south_west_of(low, run_high[pair]) & south_west_of(run_low[pair], high))
         position, other = right.edges(pair[near_run])
         one = near_run[position]
@@ -72,7 +107,7 @@ def near_edges(batch: pa.RecordBatch, left: Side, right: Side, metres: float) ->
         place = edge - left.first[pair] - 1
         after = np.where(place == left.sizes[pair] - 4, beyond_run[pair], left.points[edge + 2])
         ends = (left.points[edge], left.points[edge + 1], after, right.points[other], right.points[other + 1])
-        yield EdgePairs(pair, place, other - right.first[pair] - 1, *ends)
+        yield EdgePairs(pair, left_start[pair] + place, right_start[pair] + other - right.first[pair] - 1, *ends)
 
 
 def edge_distance(edges: EdgePairs) -> np.ndarray:

@@ -42,13 +42,16 @@ def residential_polygons(residential: DataFrame, polygons: DataFrame, within: Se
     return _land(residential, "pop", polygons, within)
 
 
-def fuel_polygons(
-    fuel: DataFrame, polygons: DataFrame, config: Config = DEFAULT_CONFIG, within: Sequence[str] = ()
-) -> DataFrame:
-    """``fuel_land`` with the zone of each band, as ``exposure1`` to ``exposure3``."""
+def fuel_polygons(fuel: DataFrame, polygons: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """``fuel_land`` with the zone of each band."""
+    return with_zones(spread(fuel_land(fuel, polygons), "id_polygon"), config)
+
+
+def with_zones(land: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """Put the zones ``exposure1`` to ``exposure3`` after the outline in ``geom``."""
     zones = (zone("geom", double(metres)).alias(f"exposure{band}") for band, metres in config.distances.items())
-    land = spread(fuel_land(fuel, polygons, within), "id_polygon")
-    return land.select(*within, "id_polygon", "geom", *zones, "accum_fuel_rel_area", "accum_fuel_ha")
+    after_outline = land.columns.index("geom") + 1
+    return land.select(*land.columns[:after_outline], *zones, *land.columns[after_outline:])
 
 
 def sources(fuel_polygons: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:

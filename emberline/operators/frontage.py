@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.measures import edge_length
 from emberline.functions.segments import dot, side
-from emberline.functions.sql import aggregate, clamp, columns_besides, union_all
+from emberline.functions.sql import aggregate, clamp, columns_besides, stack, union_all
 from emberline.operators.spatial_join import edge_join, point_join
 from emberline.operators.tiles import A, B, P, Q, outline_edges
 from emberline.runtime import checkpoint
@@ -20,7 +20,7 @@ def frontage(shapes: DataFrame, others: DataFrame, where: str = "true") -> DataF
     """
     keys = columns_besides(shapes, "geom")
     edge = [*keys, "left_edge"]
-    marks = "stack(2, meets_from, 1, meets_to, -1) AS (start, change)"
+    marks = stack("start, change", [("meets_from", 1), ("meets_to", -1)])
     contacts = edge_join(shapes, others, where=where).selectExpr(*edge, *A, *B, *_shared_stretch())
     starts = outline_edges(shapes).selectExpr(*keys, "edge AS left_edge", *A, *B, "0D AS start", "0 AS change")
     cuts = union_all([contacts.selectExpr(*edge, *A, *B, marks), starts])

@@ -32,9 +32,8 @@ def touching_links(shapes: DataFrame) -> DataFrame:
     """One link per pair of different polygons, given by ``id_polygon`` and ``geom``, that share a point."""
     grid = Grid(cell_degrees(_PLACE_BITS))
     anchor = (f"{grid.index(f'geom.pieces[0][0][0].{axis}')} AS anchor_{axis}" for axis in "xy")
-    pairs = intersects_join(
-        shapes.selectExpr("id_polygon AS a", "geom"), shapes.selectExpr("id_polygon AS b", *anchor, "geom"), where="a < b"
-    )
+    one, other = shapes.selectExpr("id_polygon AS a", "geom"), shapes.selectExpr("id_polygon AS b", *anchor, "geom")
+    pairs = intersects_join(one, other, where="a < b")
     return pairs.selectExpr("a", "b", f"{z_order(Point('anchor_x', 'anchor_y'), _PLACE_BITS)} AS place")
 
 

@@ -2,8 +2,8 @@
 
 Rows meet in the cells of a longitude and latitude grid (Patel and DeWitt, 1996). A town can
 put a great many small shapes in one cell, so each cell is divided again and again into finer
-*levels*. A box is at home on the finest level whose cells are still twice its size, and it
-visits the coarser ones. Two boxes are compared only on the home level of the larger, where a
+*levels*. A box is at home on the finest level whose cells are still four times its size, and
+it visits the coarser ones. Two boxes are compared only on the home level of the larger, where a
 cell has room for a bounded number of residents. Visitors are never compared with each other,
 so the work follows the number of true neighbours and not the square of a cell's population.
 """
@@ -16,9 +16,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.geodesy import SHORTEST_LATITUDE_DEGREE_M
 from emberline.functions.sql import double
 
-LEVEL_BITS = 4
+LEVEL_BITS = 3
 FINEST_LEVEL = 3
 
 
@@ -44,7 +45,7 @@ class Grid:
         return f"(({index}) * {double(self.cell_deg)})"
 
     def largest_resident(self, level: int) -> float:
-        return self.cell_deg / (2 << LEVEL_BITS * level)
+        return self.cell_deg / (4 << LEVEL_BITS * level)
 
 
 DEFAULT_GRID = Grid()
@@ -72,7 +73,7 @@ def join_cells(
     grid: Grid,
     within: Sequence[str] = (),
     where: str = "true",
-    smallest_left_deg: float = 0.0,
+    left_margin_m: float = 0.0,
 ) -> DataFrame:
     """Pair the rows that lie in the same cell and whose boxes overlap, once each.
 
@@ -82,10 +83,11 @@ def join_cells(
     Args:
         within: Columns that must also be equal.
         where: A further condition on the pair.
-        smallest_left_deg: A size that every left box is known to exceed. Levels on which no
-            left box can be at home are then skipped.
+        left_margin_m: How far the left boxes have been grown. Their home follows from their own
+            size, except that no level is used whose cells are much smaller than the margin.
     """
-    finest = sum(grid.largest_resident(level) > smallest_left_deg for level in range(1, FINEST_LEVEL + 1))
+    margin_deg = left_margin_m / SHORTEST_LATITUDE_DEGREE_M
+    finest = sum(margin_deg <= 8 * grid.largest_resident(level) for level in range(1, FINEST_LEVEL + 1))
 
     # Lane 2n pairs left residents of level n with all right boxes on that level.
     # Lane 2n + 1 pairs left visitors to level n with its right residents.
@@ -98,7 +100,7 @@ def join_cells(
     keys = ["cell_x", "cell_y"]
     conditions = [boxes_overlap("l.", "r."), f"({where})"]
     if finest:
-        left, right = _place(left, grid, finest, left_lanes), _place(right, grid, finest, right_lanes)
+        left, right = _place(left, grid, finest, left_lanes, margin_deg), _place(right, grid, finest, right_lanes, 0.0)
         keys = ["lane", "fine_x", "fine_y"]
         # Of the fine cells that two boxes share, only the south-western one reports the pair.
         conditions += [f"l.fine_{axis} = greatest(l.first_{axis}, r.first_{axis})" for axis in "xy"]
@@ -107,15 +109,17 @@ def join_cells(
     return left.alias("l").join(right.hint("merge").alias("r"), F.expr(condition))
 
 
-def _place(rows: DataFrame, grid: Grid, finest: int, lanes: Callable[[int], list[int]]) -> DataFrame:
+def _place(rows: DataFrame, grid: Grid, finest: int, lanes: Callable[[int], list[int]], margin_deg: float) -> DataFrame:
     """Copy each row to its lanes, and on each to the fine cells that its box covers in its cell."""
 
     def listed(home: int) -> str:
         return f"array({', '.join(map(str, lanes(home)))})"
 
+    growth = double(2 * margin_deg)
+    width = f"xmax - xmin - {growth} / cos(radians(ymin))" if margin_deg else "xmax - xmin"
+    size = f"greatest({width}, ymax - ymin - {growth})"
     homes = " ".join(
-        f"WHEN greatest(xmax - xmin, ymax - ymin) <= {double(grid.largest_resident(home))} THEN {listed(home)}"
-        for home in range(finest, 0, -1)
+        f"WHEN {size} <= {double(grid.largest_resident(home))} THEN {listed(home)}" for home in range(finest, 0, -1)
     )
     split = f"shiftleft(1L, {LEVEL_BITS} * shiftright(lane, 1))"
     rows = rows.selectExpr("*", f"explode(CASE {homes} ELSE {listed(0)} END) AS lane")

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from emberline.functions.sql import aggregate, text, union_all
+from emberline.operators.skew import look_up
 
 
 class DuplicateKeyError(ValueError):
@@ -19,14 +20,14 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return aggregate(known, keys, "count(*) AS row_count").where("row_count > 1")
 
 
-def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
     """The repeated keys with ``row_count`` and ``distinct_rows``, which is 1 for mere copies.
 
-    Whole rows are compared only for the keys that a scan of the key columns finds repeated.
+    Whole rows are compared only for the keys that a scan of the key column finds repeated.
     """
-    suspects = rows.join(repeated_keys(rows, keys), list(keys), "left_semi")
+    suspects = look_up(rows, repeated_keys(rows, [key]), key, counted_in="row_count")
     versions = aggregate(suspects, rows.columns, "count(*) AS copies")
-    return aggregate(versions, keys, "sum(copies) AS row_count", "count(*) AS distinct_rows")
+    return aggregate(versions, [key], "sum(copies) AS row_count", "count(*) AS distinct_rows")
 
 
 def require_unique(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> None:

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.batches import Derived, blocks, derive_rows, nest, owners
-from emberline.functions.geodesy import closest_point, earth_centred, ground_distance
+from emberline.functions.batches import Derived, blocks, derive_rows, owners, pack
+from emberline.functions.geodesy import SEMI_MAJOR_M, closest_point, earth_centred, ground_distance
 from emberline.functions.rings import boundary
 from emberline.functions.sql import aggregate, pin, union_all
 from emberline.operators.contact import Side
@@ -28,6 +28,8 @@ LEAF_CELL_DEG = 1 / 512
 LEVEL_BITS = 3
 # The top two levels have at most 64 and 4,096 boxes, however many targets there are.
 BROADCAST_LEVELS = 2
+# Bounds are widened by this factor, so that rounding never rules out the true answer.
+_SLACK = 1.001
 
 
 def nearest_join(shapes: DataFrame, targets: DataFrame, near_m: float = 150.0) -> DataFrame:
@@ -48,10 +50,8 @@ def nearest_join(shapes: DataFrame, targets: DataFrame, near_m: float = 150.0) -
     remote = checkpoint(_balls(shapes.join(settled, "shape", "left_anti"), "shape"))
 
     def node(level: int) -> str:
-        column, row = (
-            f"shiftright(cell_{axis} - ({origin}), {LEVEL_BITS * level})" for axis, origin in (("x", west), ("y", south))
-        )
-        return f"shiftleft({column}, 32) + {row}"
+        bits = LEVEL_BITS * level
+        return f"shiftleft(shiftright(cell_x - ({west}), {bits}), 32) + shiftright(cell_y - ({south}), {bits})"
 
     candidates = remote.selectExpr("shape", "run", "x", "y", "z", "radius", "0L AS parent")
     levels = max(1, -(-span.bit_length() // LEVEL_BITS))
@@ -65,11 +65,19 @@ def nearest_join(shapes: DataFrame, targets: DataFrame, near_m: float = 150.0) -
         )
         candidates = _promising(candidates.join(F.broadcast(boxes) if depth < BROADCAST_LEVELS else boxes, "parent"))
 
-    pairs = candidates.join(
-        remote.selectExpr("shape", "run", "xs AS left_xs", "ys AS left_ys"), ["shape", "run"]
-    ).join(leaves.selectExpr(f"{node(0)} AS parent", "target", "xs AS right_xs", "ys AS right_ys"), "parent")
-    paired = pairs.select("shape", "target", "left_xs", "left_ys", "right_xs", "right_ys")
-    return union_all([settled, _closest(derive_rows(paired, ["shape", "target"], _run_distances, "distance_m double"))])
+    own_runs = remote.selectExpr("shape", "run", "path AS left_path")
+    target_runs = leaves.selectExpr(f"{node(0)} AS parent", "target", "(x, y, z, radius) AS ball", "path AS right_path")
+    pairs = (
+        candidates.join(own_runs, ["shape", "run"])
+        .join(target_runs, "parent")
+        .where(f"{_distance_to('ball')} - radius - ball.radius <= bound")
+        .select("shape", "target", "left_path", "right_path")
+    )
+    return union_all([settled, _closest(derive_rows(pairs, ["shape", "target"], _run_distances, "distance_m double"))])
+
+
+def _distance_to(point: str) -> str:
+    return "sqrt({})".format(" + ".join(f"pow({point}.{axis} - {axis}, 2D)" for axis in "xyz"))
 
 
 def _closest(distances: DataFrame) -> DataFrame:
@@ -79,12 +87,11 @@ def _closest(distances: DataFrame) -> DataFrame:
 def _promising(candidates: DataFrame) -> DataFrame:
     """Drop the boxes that lie wholly farther from a shape than some known point of a target."""
     to_box = " + ".join(f"pow(greatest(0D, low_{axis} - {axis}, {axis} - high_{axis}), 2D)" for axis in "xyz")
-    to_witness = " + ".join(f"pow(witness.{axis} - {axis}, 2D)" for axis in "xyz")
     return (
-        pin(candidates, at_least=f"sqrt({to_box}) - radius", at_most=f"sqrt({to_witness})")
-        .selectExpr("*", "min(at_most) OVER (PARTITION BY shape, run) AS bound")
+        pin(candidates, at_least=f"sqrt({to_box}) - radius", at_most=_distance_to("witness"))
+        .withColumn("bound", F.expr("min(at_most) OVER (PARTITION BY shape, run)"))
         .where("at_least <= bound")
-        .selectExpr("shape", "run", "x", "y", "z", "radius", "node AS parent")
+        .selectExpr("shape", "run", "x", "y", "z", "radius", "bound", "node AS parent")
     )
 
 
@@ -100,25 +107,49 @@ def _balls(shapes: DataFrame, key: str) -> DataFrame:
             "run": runs.first_edge,
             "cell_x": np.floor(centre.real / LEAF_CELL_DEG).astype(np.int64),
             "cell_y": np.floor(centre.imag / LEAF_CELL_DEG).astype(np.int64),
-            "radius": 1.01 * np.maximum.reduceat(reach, runs.first),
-            "xs": nest(runs.points.real, runs.sizes),
-            "ys": nest(runs.points.imag, runs.sizes),
+            "radius": _SLACK * np.maximum.reduceat(reach, runs.first),
+            "path": pack(runs.points, runs.sizes),
         }
         yield rings.row[runs.ring], columns | dict(zip("xyz", earth_centred(centre).T, strict=True))
 
-    added = """run bigint, cell_x bigint, cell_y bigint, x double, y double, z double, radius double,
-               xs array<double>, ys array<double>"""
+    added = "run bigint, cell_x bigint, cell_y bigint, x double, y double, z double, radius double, path binary"
     return derive_rows(shapes.selectExpr(key, "geom.pieces"), [key], derive, added)
 
 
 def _run_distances(batch: pa.RecordBatch) -> Iterator[Derived]:
-    """The distance between runs that do not meet: the least from a point of one to an edge of the other."""
-    sides, least = (Side(batch, "left"), Side(batch, "right")), np.full(len(batch), np.inf)
-    for block in blocks(sides[0].sizes * sides[1].sizes):
-        for own, other in (sides, sides[::-1]):
-            pair, start = own.edges(block, sealed=True)
-            position, edge = other.edges(block[pair], sealed=True)
-            point = own.points[start[position]]
-            foot = closest_point(other.points[edge], other.points[edge + 1], point)
-            np.minimum.at(least, block[pair[position]], ground_distance(point, foot))
+    """The distance between runs that do not meet: the least from an end of one's edge to the other's edge."""
+    left, right, least = Side(batch, "left"), Side(batch, "right"), np.full(len(batch), np.inf)
+    left_faces, right_faces = _facing_edges(left, right)
+    for block in blocks(left.sizes * right.sizes):
+        position, one = left.edges(block, sealed=True)
+        pair, one = block[position[left_faces[one]]], one[left_faces[one]]
+        position, other = right.edges(pair, sealed=True)
+        pair, one, other = (column[right_faces[other]] for column in (pair[position], one[position], other))
+        for point, side, edge in ((left.points[one], right, other), (right.points[other], left, one)):
+            foot = closest_point(side.points[edge], side.points[edge + 1], point)
+            np.minimum.at(least, pair, ground_distance(point, foot))
     yield np.arange(len(batch)), {"distance_m": least}
+
+
+def _facing_edges(left: Side, right: Side) -> list[np.ndarray]:
+    """Which edges of each side can hold the closest points of their pair.
+
+    Seen along the line between the two runs, the foremost points are a known distance apart.
+    An edge that lags behind by more than that leaves room for is of no use.
+    """
+    places = [earth_centred(side.points) for side in (left, right)]
+    axis = places[1][right.first] - places[0][left.first]
+    axis /= np.maximum(1e-9, np.linalg.norm(axis, axis=1, keepdims=True))
+    lags, fronts = [], []
+    for side, place, forwards in zip((left, right), places, (axis, -axis), strict=True):
+        pair = owners(side.sizes)
+        advance = (place * forwards[pair]).sum(axis=1)
+        lags.append(np.maximum.reduceat(advance, side.first)[pair] - advance)
+        foremost = np.flatnonzero(lags[-1] == 0)
+        fronts.append(place[foremost[np.searchsorted(foremost, side.first)]])
+    room = _SLACK * np.linalg.norm(fronts[1] - fronts[0], axis=1) - ((fronts[1] - fronts[0]) * axis).sum(axis=1)
+    facing = []
+    for side, place, lag in zip((left, right), places, lags, strict=True):
+        bulge = (np.diff(place, axis=0) ** 2).sum(axis=1) / SEMI_MAJOR_M
+        facing.append(np.minimum(lag[:-1], lag[1:]) - bulge <= room[owners(side.sizes)[:-1]])
+    return facing

@@ -32,7 +32,8 @@ def overlap_join(left: DataFrame, right: DataFrame, where: str = "true", grid: G
     grid that is good to about 0.01 %.
     """
     carried = carried_columns(left, right)
-    pairs = join_cells(tile_outlines(left, grid), tile_outlines(right, grid), grid, where=where).selectExpr(
+    tiles = (tile_outlines(side, grid, packed=True) for side in (left, right))
+    pairs = join_cells(*tiles, grid, where=where).selectExpr(
         *carried,
         *PATH_COLUMNS,
         f"greatest(l.xmin, r.xmin, {grid.line('l.cell_x')}) AS west",

@@ -34,14 +34,18 @@ def with_salts(rows: DataFrame, hot: DataFrame, side: str | None = None) -> Data
     for count in salt_counts:
         if count == f"{side}_salts":
             # The input partition tells identical rows apart, and is the same when a task is run again.
-            salt = f"pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), coalesce({count}, 1))"
+            salt = f"IF({count} IS NULL, 0, pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), {count}))"
         else:
             salt = f"explode(sequence(0, coalesce({count}, 1) - 1))"
         salted = salted.selectExpr(f"* EXCEPT ({count})", f"{salt} AS {count.removesuffix('s')}")
     return salted
 
 
-def look_up(facts: DataFrame, entries: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``facts``, in which a key may be hot, to ``entries``, which has few rows per key."""
-    hot = hot_keys(aggregate(facts, [key], "count(*) AS fact_rows"), key, fact="fact_rows")
-    return with_salts(facts, hot, "fact").join(with_salts(entries, hot), [key, "fact_salt"], how).drop("fact_salt")
+def look_up(facts: DataFrame, entries: DataFrame, key: str, counted_in: str | None = None) -> DataFrame:
+    """Inner join of ``facts``, in which a key may be hot, and ``entries``, which has one row per key.
+
+    ``counted_in`` names a column of ``entries`` that already counts the facts of its key.
+    """
+    counts = entries if counted_in else aggregate(facts, [key], "count(*) AS fact_rows")
+    hot = hot_keys(counts, key, fact=counted_in or "fact_rows")
+    return with_salts(facts, hot, "fact").join(with_salts(entries, hot), [key, "fact_salt"]).drop("fact_salt")

@@ -22,15 +22,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from emberline.functions.batches import Derived, derive_rows, numbers
-from emberline.functions.geodesy import LONGEST_LATITUDE_DEGREE_M
+from emberline.functions.geodesy import closest_point, ground_distance
 from emberline.functions.segments import on_edge, ray_crossing
 from emberline.functions.sql import Point, aggregate, columns_besides, double, pin
 from emberline.functions.vectors import edges_meet
-from emberline.operators.contact import Side, edge_distance, edge_reach, near_edges
+from emberline.operators.contact import MOST_REACH, Side, edge_distance, edge_reach, near_edges, vertex_gaps
 from emberline.operators.grid import DEFAULT_GRID, Grid, boxes_overlap, join_cells, place_points
 from emberline.operators.tiles import A, B, P, Q, path_edges, tile_outlines
 
-PATH_COLUMNS = ("l.xs AS left_xs", "l.ys AS left_ys", "r.xs AS right_xs", "r.ys AS right_ys")
+PATH_COLUMNS = ("l.path AS left_path", "r.path AS right_path")
 
 _MEASURES = {"distance_m": edge_distance, "reach_m": edge_reach}
 
@@ -64,9 +64,10 @@ def proximity_join(
     def compare(batch: pa.RecordBatch) -> Iterator[Derived]:
         one, other = Side(batch, "left"), Side(batch, "right")
         winding = _probe(one, other, batch["left_is_probed"]) + _probe(other, one, batch["right_is_probed"])
-        touching = np.zeros(len(batch), bool)
+        some_gap = vertex_gaps(one, other)
+        touching = some_gap == 0
         least = {name: np.full(len(batch), np.inf) for name in measures}
-        for edges in near_edges(batch, one, other, metres):
+        for edges in near_edges(batch, one, other, np.where(touching, -1, np.minimum(metres, MOST_REACH * some_gap))):
             touching[edges.pair[edges_meet(edges.a, edges.b, edges.p, edges.q)]] = True
             apart = edges.take(~touching[edges.pair] & (metres > 0))
             for name, values in least.items():
@@ -83,34 +84,47 @@ def proximity_join(
 
 
 def edge_join(
-    left: DataFrame,
-    right: DataFrame,
-    metres: float = 0.0,
-    within: Sequence[str] = (),
-    where: str = "true",
-    grid: Grid = DEFAULT_GRID,
+    left: DataFrame, right: DataFrame, within: Sequence[str] = (), where: str = "true", grid: Grid = DEFAULT_GRID
 ) -> DataFrame:
-    """One row per left edge AB and right edge PQ that meet or, given ``metres``, have boxes that near.
+    """One row per left edge AB and right edge PQ that share a point.
 
     ``left_edge`` and ``right_edge`` number the edges within their outlines, from 0.
     """
 
     def list_edges(batch: pa.RecordBatch) -> Iterator[Derived]:
-        for edges in near_edges(batch, Side(batch, "left"), Side(batch, "right"), metres):
-            found = edges if metres else edges.take(edges_meet(edges.a, edges.b, edges.p, edges.q))
-            columns = {
-                "left_edge": numbers(batch["left_first_edge"])[found.pair].astype(np.int64) + found.left_place,
-                "right_edge": numbers(batch["right_first_edge"])[found.pair].astype(np.int64) + found.right_place,
-            }
+        for edges in near_edges(batch, Side(batch, "left"), Side(batch, "right"), 0.0):
+            found = edges.take(edges_meet(edges.a, edges.b, edges.p, edges.q))
+            columns = {"left_edge": found.left_edge, "right_edge": found.right_edge}
             for end, points in zip((A, B, P, Q), (found.a, found.b, found.p, found.q), strict=True):
                 columns |= {end.x: points.real, end.y: points.imag}
             yield found.pair, columns
 
     added = ", ".join(["left_edge bigint, right_edge bigint", *(f"{name} double" for name in (*A, *B, *P, *Q))])
-    pairs = _tile_pairs(left, right, metres, within, where, grid)
+    pairs = _tile_pairs(left, right, 0.0, within, where, grid)
     return derive_rows(pairs, carried_columns(left, right), list_edges, added)
 
 
+def vertex_join(
+    left: DataFrame, right: DataFrame, metres: float, where: str = "true", grid: Grid = DEFAULT_GRID
+) -> DataFrame:
+    """One row per left vertex A and right edge at most ``metres`` from it, with ``distance_m`` to its closest point P.
+
+    ``vertex`` is the number of the left edge that starts there.
+    """
+
+    def list_vertices(batch: pa.RecordBatch) -> Iterator[Derived]:
+        for edges in near_edges(batch, Side(batch, "left"), Side(batch, "right"), metres):
+            foot = closest_point(edges.p, edges.q, edges.a)
+            columns = {"vertex": edges.left_edge, "distance_m": ground_distance(edges.a, foot)}
+            columns |= {A.x: edges.a.real, A.y: edges.a.imag, P.x: foot.real, P.y: foot.imag}
+            near = columns["distance_m"] <= metres
+            yield edges.pair[near], {name: values[near] for name, values in columns.items()}
+
+    added = ", ".join(["vertex bigint", *(f"{name} double" for name in ("distance_m", *A, *P))])
+    pairs = _tile_pairs(left, right, metres, (), where, grid)
+    return derive_rows(pairs, carried_columns(left, right), list_vertices, added)
+
+
 def point_join(points: DataFrame, shapes: DataFrame, where: str = "true", grid: Grid = DEFAULT_GRID) -> DataFrame:
     """One row per point ``x``, ``y`` and shape that holds it, boundary included and holes excluded."""
     pairs = join_cells(place_points(points, grid), tile_outlines(shapes, grid), grid, where=where)
@@ -149,12 +163,12 @@ def _tile_pairs(
         "right_is_probed": _is_probed("r.", "l."),
     }
     pairs = join_cells(
-        tile_outlines(left, grid, metres),
-        tile_outlines(right, grid),
+        tile_outlines(left, grid, metres, packed=True),
+        tile_outlines(right, grid, packed=True),
         grid,
         within,
         f"({where}) AND ({' OR '.join(tests.values())})",
-        smallest_left_deg=2 * metres / LONGEST_LATITUDE_DEGREE_M,
+        left_margin_m=metres,
     )
     return pairs.selectExpr(
         *(f"l.{name}" if name in within else name for name in carried_columns(left, right)),
@@ -162,9 +176,8 @@ def _tile_pairs(
         *PATH_COLUMNS,
         "l.next_x",
         "l.next_y",
-        "l.first_edge AS left_first_edge",
-        "r.first_edge AS right_first_edge",
-        *(f"r.run_{axis}{end}" for axis in "xy" for end in ("min", "max")),
+        "coalesce(l.first_edge, 0L) AS left_first_edge",
+        "coalesce(r.first_edge, 0L) AS right_first_edge",
     )
 
 

@@ -19,7 +19,7 @@ Tile columns, besides those that the caller brings along:
 * ``first_edge``: the number, within the outline, of the run's first edge. Null for a fill.
 * ``is_westmost``, ``is_southmost``: whether the cell is in the first column and row of that box.
 * ``probe_x``, ``probe_y``: the ring's first point, in the one tile that holds it. Otherwise null.
-* ``xs``, ``ys``: the path. Its first and last edges are not part of the outline.
+* ``xs`` and ``ys``, or a packed ``path``: its first and last edges are not part of the outline.
 * ``next_x``, ``next_y``: the point that follows the run.
 """
 
@@ -31,10 +31,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from emberline.functions.batches import Derived, blocks, derive_rows, nest, ranges, starts
+from emberline.functions.batches import Derived, blocks, derive_rows, nest, pack, ranges, starts
 from emberline.functions.geodesy import degree_margin
 from emberline.functions.rings import Rings, boundary
 from emberline.functions.sql import Point, columns_besides
+from emberline.functions.vectors import boxes
 from emberline.operators.grid import Grid
 
 RUN_EDGES = 32
@@ -47,8 +48,8 @@ _TILE_COLUMNS = ", ".join(
     [
         "cell_x bigint, cell_y bigint",
         *(f"{extent}{bound} double" for extent in ("", "run_") for bound in _BOUNDS),
-        "first_edge bigint, is_westmost boolean, is_southmost boolean, probe_x double, probe_y double",
-        "xs array<double>, ys array<double>, next_x double, next_y double",
+        "first_edge bigint, is_westmost boolean, is_southmost boolean",
+        "probe_x double, probe_y double, next_x double, next_y double",
     ]
 )
 
@@ -72,27 +73,31 @@ def tile_outlines(
     shapes: DataFrame,
     grid: Grid,
     margin_m: float = 0.0,
+    packed: bool = False,
     reshape: Callable[[Rings, pa.RecordBatch], Rings] | None = None,
 ) -> DataFrame:
     """Tile the usable outlines in ``geom``, reaching ``margin_m`` metres beyond them.
 
-    ``reshape`` may put other rings in place of a batch's own. Those may cross themselves.
+    ``packed`` paths are for batch functions, and the others for ``path_edges``. ``reshape`` may
+    put other rings in place of a batch's own, and those may cross themselves.
     """
 
     def derive(batch: pa.RecordBatch) -> Iterator[Derived]:
         rings = boundary(batch["pieces"])
         rings = reshape(rings, batch) if reshape else rings
         runs = Runs(rings)
-        ring_boxes, run_boxes = _boxes(rings.points, rings.first), _boxes(runs.points, runs.first)
+        ring_boxes, run_boxes = boxes(rings.points, rings.first), boxes(runs.points, runs.first)
         margin = degree_margin(margin_m, ring_boxes[1], ring_boxes[3])
         growth = np.array([-margin.real, -margin.imag, margin.real, margin.imag])
         ring_boxes, run_boxes = ring_boxes + growth, run_boxes + growth[:, runs.ring]
         for make_tiles in (_run_tiles, _fill_tiles):
             for ring, columns in make_tiles(runs, run_boxes, grid.cell_deg):
+                columns |= _path_columns(*columns.pop("path"), packed)
                 yield rings.row[ring], columns | dict(zip(_BOUNDS, ring_boxes[:, ring], strict=True))
 
     carried = columns_besides(shapes, "geom")
-    return derive_rows(shapes.selectExpr(*carried, "geom.pieces"), carried, derive, _TILE_COLUMNS)
+    path_columns = "path binary" if packed else "xs array<double>, ys array<double>"
+    return derive_rows(shapes.selectExpr(*carried, "geom.pieces"), carried, derive, f"{_TILE_COLUMNS}, {path_columns}")
 
 
 def outline_edges(shapes: DataFrame) -> DataFrame:
@@ -121,18 +126,17 @@ def path_edges(rows: DataFrame, tile: str = "") -> DataFrame:
     )
 
 
-def _boxes(points: np.ndarray, first: np.ndarray) -> np.ndarray:
-    axes = (points.real, points.imag)
-    return np.array([bound.reduceat(axis, first) for bound in (np.minimum, np.maximum) for axis in axes])
+def _path_columns(points: np.ndarray, sizes: np.ndarray, packed: bool) -> dict[str, pa.Array]:
+    return {"path": pack(points, sizes)} if packed else {"xs": nest(points.real, sizes), "ys": nest(points.imag, sizes)}
 
 
 def _cells(coordinates: np.ndarray, cell_deg: float) -> np.ndarray:
     return np.floor(coordinates / cell_deg).astype(np.int64)
 
 
-def _run_tiles(runs: Runs, boxes: np.ndarray, cell_deg: float) -> Iterator[Derived]:
+def _run_tiles(runs: Runs, bounds: np.ndarray, cell_deg: float) -> Iterator[Derived]:
     """Copy each run to every cell of its box, and seal it there."""
-    west, south, east, north = _cells(boxes, cell_deg)
+    west, south, east, north = _cells(bounds, cell_deg)
     height = north - south + 1
     cell_counts = (east - west + 1) * height
     tile_run, place = ranges(0, cell_counts)
@@ -156,15 +160,14 @@ def _run_tiles(runs: Runs, boxes: np.ndarray, cell_deg: float) -> Iterator[Deriv
             "is_southmost": cell_y == south[run],
             "probe_x": pa.array(start.real, mask=~probes),
             "probe_y": pa.array(start.imag, mask=~probes),
-            "xs": nest(path.real, sizes),
-            "ys": nest(path.imag, sizes),
+            "path": (path, sizes),
             "next_x": runs.next_point.real[run],
             "next_y": runs.next_point.imag[run],
         }
-        yield runs.ring[run], columns | {f"run_{bound}": box[run] for bound, box in zip(_BOUNDS, boxes, strict=True)}
+        yield runs.ring[run], columns | {f"run_{name}": bounds[n, run] for n, name in enumerate(_BOUNDS)}
 
 
-def _fill_tiles(runs: Runs, boxes: np.ndarray, cell_deg: float) -> Iterator[Derived]:
+def _fill_tiles(runs: Runs, bounds: np.ndarray, cell_deg: float) -> Iterator[Derived]:
     """Fill the stretches of each grid column that a ring of several runs encloses from the north.
 
     A closed ring passes a column's eastern line as often westwards as eastwards. The passes
@@ -174,7 +177,7 @@ def _fill_tiles(runs: Runs, boxes: np.ndarray, cell_deg: float) -> Iterator[Deri
 
     def passes(west: np.ndarray, east: np.ndarray) -> np.ndarray:
         run, column = ranges(west, np.maximum(0, east - west))
-        found = np.array([_cells(boxes[1, run], cell_deg), column, runs.ring[run]])
+        found = np.array([_cells(bounds[1, run], cell_deg), column, runs.ring[run]])
         return found[:, np.lexsort(found)]
 
     (westward, column, ring), (eastward, _, _) = passes(ends, begins), passes(begins, ends)
@@ -183,14 +186,14 @@ def _fill_tiles(runs: Runs, boxes: np.ndarray, cell_deg: float) -> Iterator[Deri
         position, cell_y = ranges(np.minimum(westward, eastward)[block], heights[block])
         stretch, count = block[position], len(position)
         northwards = np.where((westward > eastward)[stretch, None], [-1, 2], [2, -1])
+        ends = column[stretch, None] + 2 + 1j * (cell_y[:, None] + northwards)
         columns = {
             "cell_x": column[stretch],
             "cell_y": cell_y,
             "first_edge": pa.nulls(count, pa.int64()),
             "is_westmost": np.zeros(count, bool),
             "is_southmost": np.zeros(count, bool),
-            "xs": nest(np.repeat((column[stretch] + 2) * cell_deg, 2), np.full(count, 2)),
-            "ys": nest((cell_y[:, None] + northwards).ravel() * cell_deg, np.full(count, 2)),
+            "path": (ends.ravel() * cell_deg, np.full(count, 2)),
         }
         unused = ["probe_x", "probe_y", "next_x", "next_y", *(f"run_{bound}" for bound in _BOUNDS)]
         yield ring[stretch], columns | dict.fromkeys(unused, pa.nulls(count, pa.float64()))

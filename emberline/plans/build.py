@@ -1,16 +1,13 @@
 """Building the eight stored products from an edition's cover and outlines.
 
-A build has four stages. Each reads what the earlier ones wrote, so no work is done twice, and
-each is recorded as a draft, so a stopped build resumes after its last finished stage. Readers
-see nothing until the last stage is done.
+A build has three stages: the classed land, the exposure pairs and their summary. Only the first
+reads the input tables. Each is recorded as a draft, so a stopped build resumes after its last
+finished stage, and readers see nothing until all are done.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
 
@@ -22,8 +19,8 @@ from emberline.operators import exposure
 from emberline.operators.keys import require_unique
 from emberline.operators.skew import look_up
 from emberline.plans.analysis import Analysis
-from emberline.plans.stored import CONFIG, PAIR_TABLES, STORED_PRODUCTS, Build, all_bands, by_band
-from emberline.runtime import checkpoint, concurrently
+from emberline.plans.stored import CONFIG, PAIR_TABLES, STORED_PRODUCTS, Build, Recipe, all_bands, by_band
+from emberline.runtime import checkpoint, concurrently, gather
 from emberline.sources.parameters import config_table
 from emberline.sources.store import folder_name
 from emberline.sources.tables import BASE_EDITION, Inputs
@@ -33,40 +30,32 @@ AREA, _AREA_FOLDER = "area_code", "area"
 Tables = Mapping[str, DataFrame]
 
 
-class Stage(NamedTuple):
-    products: tuple[str, ...]
-    unique_key: tuple[str, ...]
+class _Stage(NamedTuple):
+    """Products that are written together, the key that some must not repeat, and how they follow from earlier ones."""
+
+    products: Sequence[str]
+    keyed_products: Sequence[str]
+    key: Sequence[str]
     plan: Callable[[Tables], Tables]
 
+    def check(self, done: Tables) -> None:
+        require_unique({name: done[name] for name in self.keyed_products}, self.key)
 
-@dataclass(frozen=True)
-class _Stages:
-    fuel: DataFrame
-    residential: DataFrame
-    polygons: DataFrame
-    config: Config
-    within: tuple[str, ...] = ()
 
-    def in_order(self) -> list[Stage]:
-        return [
-            Stage(("fuel", "residential"), (), lambda _: {"fuel": self.fuel, "residential": self.residential}),
-            Stage(("fuelpolygons", "residentialpolygons"), ("id_polygon",), self._land),
-            Stage(tuple(PAIR_TABLES.values()), exposure.PAIR_KEY, self._pairs),
-            Stage(("interface",), ("id_polygon",), self._interface),
-        ]
+def _stages(classed_land: Callable[[], Tables], config: Config, within: Sequence[str] = ()) -> list[_Stage]:
+    def pairs(done: Tables) -> Tables:
+        found = exposure.exposure_pairs(done["fuelpolygons"], done["residentialpolygons"], config, within)
+        return by_band(checkpoint(gather(found, *within) if within else found))
 
-    def _land(self, done: Tables) -> Tables:
-        return {
-            "fuelpolygons": exposure.fuel_polygons(done["fuel"], self.polygons, self.config, self.within),
-            "residentialpolygons": exposure.residential_polygons(done["residential"], self.polygons, self.within),
-        }
+    def summary(done: Tables) -> Tables:
+        return {"interface": exposure.interface(all_bands(done), done["residentialpolygons"], within)}
 
-    def _pairs(self, done: Tables) -> Tables:
-        pairs = exposure.exposure_pairs(done["fuelpolygons"], done["residentialpolygons"], self.config, self.within)
-        return by_band(checkpoint(pairs))
-
-    def _interface(self, done: Tables) -> Tables:
-        return {"interface": exposure.interface(all_bands(done), done["residentialpolygons"], self.within)}
+    polygon_tables, pair_tables = ["fuelpolygons", "residentialpolygons"], list(PAIR_TABLES.values())
+    return [
+        _Stage(["fuel", "residential", *polygon_tables], polygon_tables, ["id_polygon"], lambda _: classed_land()),
+        _Stage(pair_tables, pair_tables, exposure.PAIR_KEY, pairs),
+        _Stage(["interface"], ["interface"], ["id_polygon"], summary),
+    ]
 
 
 def build_products(
@@ -93,35 +82,43 @@ def build_products(
     """
     if stop_before not in (None, *STORED_PRODUCTS):
         raise ValueError(f"{stop_before!r} is none of the products {', '.join(STORED_PRODUCTS)}")
-    recipe = _recipe(location, edition, config)
-    build = Build(spark, out)
-    if build.notes.get("recipe") == json.loads(recipe) and not force:
+    recipe, build = Recipe(str(location), edition, config), Build(spark, out)
+    if build.follows(recipe) and not force:
         return build
 
     analysis = Analysis(spark, location, config, edition)
-    stages = _Stages(analysis.fuel, analysis.residential, analysis.polygons, config)
-    draft = hashlib.sha256(recipe.encode()).hexdigest()[:16]
-    if force or not build.resume_draft(draft):
+
+    def classed_land() -> Tables:
+        return {
+            "fuelpolygons": exposure.fuel_polygons(analysis.fuel, analysis.polygons, config),
+            "residentialpolygons": analysis.housing,
+            "fuel": analysis.fuel,
+            "residential": analysis.residential,
+            CONFIG: config_table(spark, config),
+        }
+
+    if force or not build.resume_draft(recipe.fingerprint()):
         build.clear()
-    done = {name: build.read(name) for name in (CONFIG, *STORED_PRODUCTS) if name in build}
-    for stage in stages.in_order():
+    done = {name: build.read(name) for name in STORED_PRODUCTS if name in build}
+    for stage in _stages(classed_land, config):
         if stop_before in stage.products:
             return Build(spark, out)
         if stage.products[0] not in done:
-            parameters = {} if CONFIG in done else {CONFIG: config_table(spark, config)}
-            done |= build.write_all({**stage.plan(done), **parameters})
-            _check(stage, done)
-            build.save_draft(draft)
-    build.notes["recipe"] = json.loads(recipe)
-    build.publish()
+            done |= build.write_all(stage.plan(done))
+            stage.check(done)
+            build.save_draft(recipe.fingerprint())
+    build.finish(recipe)
     return build
 
 
 def refresh_products(spark: SparkSession, out: str) -> Build:
-    """Build all products at ``out`` again, from their input tables and the parameters now stored there."""
+    """Build all products at ``out`` again, from their input tables and the parameters now stored there.
+
+    Revisions that had been applied to the old products must then be applied again.
+    """
     build = Build(spark, out)
-    config, recipe = build.config, build.notes["recipe"]
-    return build_products(spark, recipe["location"], out, config, recipe["edition"], force=config == build.built_with)
+    config, recipe = build.config, build.recipe
+    return build_products(spark, recipe.location, out, config, recipe.edition, force=config == recipe.config)
 
 
 def build_edition(
@@ -153,7 +150,16 @@ def build_areas(
 
     def in_areas(observations: DataFrame) -> DataFrame:
         located = look_up(observations, polygons.select("id_polygon", AREA), "id_polygon")
-        return located.select(AREA, *observations.columns)
+        return gather(located.select(AREA, *observations.columns), AREA)
+
+    def classed_land() -> Tables:
+        fuel_land = exposure.fuel_land(analysis.fuel, polygons, [AREA])
+        return {
+            "fuelpolygons": exposure.with_zones(gather(fuel_land, AREA), config),
+            "residentialpolygons": gather(exposure.residential_polygons(analysis.residential, polygons, [AREA]), AREA),
+            "fuel": in_areas(analysis.fuel),
+            "residential": in_areas(analysis.residential),
+        }
 
     def save(name: str, rows: DataFrame) -> DataFrame:
         filed = rows.selectExpr("*", f"{folder_name(AREA)} AS {_AREA_FOLDER}")
@@ -166,12 +172,12 @@ def build_areas(
 
     if only is None:
         build.clear()
-        build.write(CONFIG, config_table(spark, config))
     done: dict[str, DataFrame] = {}
-    for stage in _Stages(in_areas(analysis.fuel), in_areas(analysis.residential), polygons, config, (AREA,)).in_order():
+    for stage in _stages(classed_land, config, [AREA]):
         planned = stage.plan(done)
         done |= zip(planned, concurrently(spark, *(partial(save, *table) for table in planned.items())), strict=True)
-        _check(stage, done)
+        stage.check(done)
+    build.write(CONFIG, config_table(spark, config))
     build.publish()
     return build
 
@@ -182,12 +188,3 @@ def read_areas(build: Build, product: str, area_code: str | None = None) -> Data
     if area_code is not None:
         rows = rows.where(f"{_AREA_FOLDER} = {folder_name(text(area_code))} AND {AREA} = {text(area_code)}")
     return rows.drop(_AREA_FOLDER)
-
-
-def _recipe(location: str, edition: int, config: Config) -> str:
-    return json.dumps({"location": str(location), "edition": edition, "config": asdict(config)})
-
-
-def _check(stage: Stage, done: Tables) -> None:
-    if stage.unique_key:
-        require_unique({name: done[name] for name in stage.products}, stage.unique_key)

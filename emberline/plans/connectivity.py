@@ -9,7 +9,7 @@ from emberline.functions.sql import aggregate, double, total, union_all
 from emberline.operators.exposure import first_band, zone_contacts
 from emberline.operators.graph import connected_components, shortest_steps, touching_links
 from emberline.operators.ranking import comparable
-from emberline.operators.skew import hot_keys, with_salts
+from emberline.operators.skew import look_up
 from emberline.plans.analysis import Analysis
 from emberline.runtime import checkpoint, checkpoint_all
 
@@ -52,9 +52,10 @@ def settlement_exposure(spark: SparkSession, location: str, config: Config = DEF
         zone_contacts(analysis.sources.drop("accum_fuel_rel_area"), housing, max(config.distances.values()))
     )
     exposed = aggregate(contacts, ["settlement_id", "pop_polygon", "accum_pop_ha"], "min(reach_m) AS reach_m")
-    outer_sources = contacts.where(f"reach_m <= {double(analysis.outer_metres)}")
+    in_outer_band = contacts.where(f"reach_m <= {double(analysis.outer_metres)}")
+    threats = in_outer_band.select("settlement_id", "fuel_polygon", "accum_fuel_ha").distinct()
     return aggregate(
-        union_all([housing, exposed, outer_sources.select("settlement_id", "fuel_polygon", "accum_fuel_ha").distinct()]),
+        union_all([housing, exposed, threats]),
         ["settlement_id"],
         "count(id_polygon) AS polygon_count",
         f"{total('accum_pop_ha', 'id_polygon IS NOT NULL')} AS housing_ha",
@@ -86,6 +87,5 @@ def _with_groups(shapes: DataFrame, name: str) -> DataFrame:
 def _patches(sources: DataFrame) -> DataFrame:
     members = checkpoint(_with_groups(sources, "patch_id").select("id_polygon", "patch_id", "accum_fuel_ha"))
     sizes = aggregate(members, ["patch_id"], "count(*) AS patch_polygons", f"{total('accum_fuel_ha')} AS patch_fuel_ha")
-    hot = hot_keys(sizes, "patch_id", member="patch_polygons")
-    sized = with_salts(members, hot, "member").join(with_salts(sizes, hot), ["patch_id", "member_salt"])
+    sized = look_up(members, sizes, "patch_id", counted_in="patch_polygons")
     return sized.select("id_polygon", "patch_id", "patch_polygons", "patch_fuel_ha", "accum_fuel_ha")

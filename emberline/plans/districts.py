@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.config import DEFAULT_CONFIG, Config
+from emberline.config import BANDS, DEFAULT_CONFIG, Config
 from emberline.functions.outlines import box_centre
-from emberline.functions.sql import aggregate, columns_besides, total, union_all, with_blank_row
+from emberline.functions.sql import aggregate, columns_besides, stack, total, union_all, with_blank_row
 from emberline.operators.outlines import usable, with_measures
 from emberline.operators.overlap import overlap_join
 from emberline.operators.spatial_join import intersects_join, point_join
 from emberline.operators.zones import zone_coverage
 from emberline.plans.analysis import Analysis
 
-DISTRICT_SCAN_LINES = 256
+DISTRICT_SCAN_LINES = 200
 
 
 def home_districts(shapes: DataFrame, districts: DataFrame) -> DataFrame:
@@ -81,8 +81,10 @@ def zone_area_by_district(spark: SparkSession, location: str, config: Config = D
     analysis = Analysis(spark, location, config)
     borders = _borders(analysis.inputs.districts())
     coverage = zone_coverage(borders, analysis.sources, config.distances, DISTRICT_SCAN_LINES)
-    bands = ", ".join(f"{band}, area_m2 / 1e4, covered{band} * (area_m2 / 1e4)" for band in config.distances)
-    return coverage.selectExpr("district_id", f"stack({len(config.distances)}, {bands}) AS (band, district_ha, zone_ha)")
+    bands = stack(
+        "band, district_ha, zone_ha", [(band, "area_m2 / 1e4", f"covered{band} * area_m2 / 1e4") for band in BANDS]
+    )
+    return coverage.selectExpr("district_id", bands)
 
 
 def _borders(districts: DataFrame) -> DataFrame:

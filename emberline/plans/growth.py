@@ -30,6 +30,8 @@ SCORE_DECIMALS = 6
 # The first digit of a cover code is its main class.
 COVER_CLASSES = {"built": 1, "farmed": 2, "natural": 3}
 
+_NO_FOLD = -1
+_LABEL = "double(gained_housing) AS label"
 _COVER_FEATURES = (*(f"{name}_share" for name in COVER_CLASSES), "fuel_share")
 _SHAPE_FEATURES = {"log_area": "ln(1D + area_m2)", "compactness": "isoperimetric_quotient"}
 _NEIGHBOUR_FEATURES = {
@@ -58,39 +60,39 @@ def predict_new_housing(
     examples = checkpoint(_examples(Analysis(spark, location, config, editions[0]), editions[1]))
     tally = aggregate(examples, ["fold"], "count(*) AS polygons", "count_if(gained_housing) AS gained").collect()
 
-    def fit_without(fold: int) -> list[float]:
-        polygons, gained = (sum(row[name] for row in tally if row["fold"] != fold) for name in ("polygons", "gained"))
-        if gained in (0, polygons):
-            return [math.log((gained + 1) / (polygons - gained + 1)), *[0.0] * len(FEATURES)]
-        training = examples.where(f"fold != {fold}").select(
-            array_to_vector(F.array(*FEATURES)).alias("features"), F.expr("double(gained_housing) AS label")
-        )
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        return [model.intercept, *model.coefficients.toArray().tolist()]
+    def counts_without(fold: int) -> list[int]:
+        return [sum(row[name] for row in tally if row["fold"] != fold) for name in ("polygons", "gained")]
 
-    *held_out, final = concurrently(spark, *(partial(fit_without, fold) for fold in range(FOLDS + 1)))
-    log_odds = ", ".join(
-        " + ".join(f"{double(weight)} * {name}" for name, weight in zip(("1", *FEATURES), weights, strict=True))
-        for weights in held_out
-    )
-    score = f"round(1D / (1D + exp(-array({log_odds})[fold])), {SCORE_DECIMALS}) AS score"
-    scored = examples.selectExpr("id_polygon", "fold", "gained_housing", score)
+    fits = (partial(_fit, examples.where(f"fold != {n}"), *counts_without(n)) for n in (*range(FOLDS), _NO_FOLD))
+    *held_out, final = concurrently(spark, *fits)
+    log_odds = (" + ".join(f"{double(weight)} * {term}" for term, weight in model.items()) for model in held_out)
+    score = f"round(1D / (1D + exp(-array({', '.join(log_odds)})[fold])), {SCORE_DECIMALS}) AS score"
+    scored = examples.selectExpr("*", "1D AS intercept").selectExpr("id_polygon", "fold", "gained_housing", score)
 
-    polygons, gained = (sum(row[name] for row in tally) for name in ("polygons", "gained"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    auc = evaluator.evaluate(scored.selectExpr("score", "double(gained_housing) AS label")) if 0 < gained < polygons else None
-    logger.info("Held-out area under the ROC curve: %s (%d of %d polygons gained housing)", auc, gained, polygons)
     tables = TableSet(spark, out or scratch_folder(spark, "growth"))
-    tables.write_all(
-        {
-            "model": small_table(spark, zip(("intercept", *FEATURES), final, strict=True), "term string, weight double"),
-            "quality": small_table(spark, [(polygons, gained, auc)], "polygons bigint, gained bigint, auc double"),
-        }
-    )
+    model = small_table(spark, final.items(), "term string, weight double")
+    tables.write_all({"model": model, "quality": _quality(scored, *counts_without(_NO_FOLD))})
     tables.publish()
     return scored
 
 
+def _fit(examples: DataFrame, polygons: int, gained: int) -> dict[str, float]:
+    """The weight of each term. With only one outcome to learn from, the model is the smoothed base rate."""
+    if gained in (0, polygons):
+        return {"intercept": math.log((gained + 1) / (polygons - gained + 1))} | dict.fromkeys(FEATURES, 0.0)
+    training = examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.expr(_LABEL))
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+    return {"intercept": model.intercept} | dict(zip(FEATURES, model.coefficients.toArray().tolist(), strict=True))
+
+
+def _quality(scored: DataFrame, polygons: int, gained: int) -> DataFrame:
+    auc = None
+    if 0 < gained < polygons:
+        auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored.selectExpr("score", _LABEL))
+    logger.info("Held-out area under the ROC curve: %s (%d of %d polygons gained housing)", auc, gained, polygons)
+    return small_table(scored.sparkSession, [(polygons, gained, auc)], "polygons bigint, gained bigint, auc double")
+
+
 def _examples(earlier: Analysis, later_edition: int) -> DataFrame:
     has_housing = f"count_if({is_housing(earlier.config)}) > 0"
     kinds = [*(f"id_coberturas DIV 100 = {digit}" for digit in COVER_CLASSES.values()), is_fuel(earlier.config)]
@@ -98,9 +100,10 @@ def _examples(earlier: Analysis, later_edition: int) -> DataFrame:
         f"{clamp(f'sum(IF({kind}, superf_por, NULL))', '0D', '100D')} / 100 AS {name}"
         for name, kind in zip(_COVER_FEATURES, kinds, strict=True)
     )
-    unbuilt = aggregate(earlier.cover, ["id_polygon"], f"{has_housing} AS had_housing", *shares).where("NOT had_housing")
+    before = aggregate(earlier.cover, ["id_polygon"], f"{has_housing} AS had_housing", *shares)
     outcomes = aggregate(earlier.inputs.cover(later_edition), ["id_polygon"], f"{has_housing} AS gained_housing")
-    land = checkpoint(earlier.outlines.join(unbuilt.join(outcomes, "id_polygon"), "id_polygon"))
+    unbuilt = before.where("NOT had_housing").join(outcomes, "id_polygon")
+    land = checkpoint(earlier.outlines.join(unbuilt, "id_polygon"))
 
     housing = earlier.housing.withColumnRenamed("id_polygon", "pop_polygon")
     near = proximity_join(housing, land.select("id_polygon", "geom"), NEIGHBOURHOOD_M, ["distance_m"])

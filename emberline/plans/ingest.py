@@ -8,6 +8,7 @@ from emberline.config import PARAMETERS
 from emberline.functions.outlines import all_points
 from emberline.functions.sql import aggregate, union_all
 from emberline.operators.outlines import with_bounding_box, with_status
+from emberline.operators.skew import look_up
 from emberline.runtime import checkpoint, scratch_folder, spread
 from emberline.sources.parameters import with_validity
 from emberline.sources.store import TableSet, folder_name
@@ -36,14 +37,12 @@ def import_wkb_outlines(spark: SparkSession, location: str, out: str | None = No
     """
     export = Inputs(spark, location).delivered_polygons(edition)
     resolved = checkpoint(resolve_deliveries(export))
-    refused = resolved.where("status != 'ok'").selectExpr("id_polygon", "status AS reason")
+    faults = resolved.where("status != 'ok'").selectExpr("id_polygon", "delivered_rows", "status AS reason")
+    refused = look_up(export, faults, "id_polygon", counted_in="delivered_rows").drop("delivered_rows")
     nameless = export.where("id_polygon IS NULL").selectExpr("*", "'null_id' AS reason")
     tables = TableSet(spark, out or scratch_folder(spark, "outlines"))
     stored = tables.write_all(
-        {
-            "outlines": resolved.where("status = 'ok'"),
-            "quarantine": union_all([export.join(refused, "id_polygon"), nameless]),
-        }
+        {"outlines": resolved.where("status = 'ok'"), "quarantine": union_all([refused, nameless])}
     )
     tables.publish()
     set_aside = stored["quarantine"].where("id_polygon IS NOT NULL").withColumnRenamed("reason", "status")

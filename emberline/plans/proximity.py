@@ -12,7 +12,7 @@ from emberline.operators.outlines import with_measures
 from emberline.operators.spatial_join import intersects_join, proximity_join
 from emberline.operators.zones import zone_coverage
 from emberline.plans.analysis import OUTER_BAND, Analysis
-from emberline.runtime import checkpoint_all
+from emberline.runtime import checkpoint, checkpoint_all
 
 SCREENING_ALLOWANCE = 1.01
 
@@ -77,11 +77,12 @@ def fuel_frontage(spark: SparkSession, location: str, config: Config = DEFAULT_C
     """The length of each housing polygon's boundary that borders directly on a source, where firebreaks would go."""
     sources, housing = checkpoint_all(*_sources_and_housing(Analysis(spark, location, config)))
     is_other = "fuel_polygon != pop_polygon"
-    touching = aggregate(intersects_join(housing, sources, where=is_other), ["pop_polygon"], "count(*) AS touching")
+    neighbours = intersects_join(housing, sources, where=is_other)
+    touching = checkpoint(aggregate(neighbours, ["pop_polygon"], "count(*) AS touching"))
     return (
         with_measures(housing)
         .join(touching, "pop_polygon", "left")
-        .join(frontage(housing, sources, is_other), "pop_polygon", "left")
+        .join(frontage(housing.join(touching, "pop_polygon", "left_semi"), sources, is_other), "pop_polygon", "left")
         .selectExpr(
             "pop_polygon AS id_polygon",
             "coalesce(touching, 0L) AS touching_sources",

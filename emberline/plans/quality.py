@@ -27,7 +27,7 @@ def duplicate_keys(spark: SparkSession, location: str) -> DataFrame:
     """Keys that occur twice in a keyed table, telling repeated deliveries from conflicts."""
     inputs = Inputs(spark, location)
     return union_all(
-        keys.duplicate_keys(inputs.table(name), [key]).selectExpr(
+        keys.duplicate_keys(inputs.table(name), key).selectExpr(
             f"'{name}' AS table_name", f"{key} AS key_value", "row_count", "distinct_rows"
         )
         for name, key in TABLE_KEYS.items()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import DEFAULT_CONFIG, Config
 from emberline.functions.cover import is_intermix
-from emberline.functions.sql import aggregate, double, total, union_all
+from emberline.functions.sql import aggregate, total, union_all
 from emberline.operators.exposure import zone_contacts
 from emberline.operators.ranking import comparable, greedy_cover, with_rank
 from emberline.plans.analysis import OUTER_BAND, Analysis
@@ -99,7 +99,10 @@ def fuel_threat_ranking(spark: SparkSession, location: str, config: Config = DEF
     pairs = checkpoint(Analysis(spark, location, config).pairs.where(f"band IN (1, {OUTER_BAND})"))
     is_outer = f"band = {OUTER_BAND}"
     sole = aggregate(
-        pairs.where(is_outer), ["pop_polygon", "accum_pop_ha"], "min(fuel_polygon) AS fuel_polygon", "count(*) = 1 AS is_sole"
+        pairs.where(is_outer),
+        ["pop_polygon", "accum_pop_ha"],
+        "min(fuel_polygon) AS fuel_polygon",
+        "count(*) = 1 AS is_sole",
     ).where("is_sole")
     threats = aggregate(
         union_all([pairs, sole]),

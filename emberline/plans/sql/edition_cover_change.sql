@@ -7,8 +7,10 @@ WITH shares AS (
     GROUP BY ALL
 )
 SELECT id_polygon,
-       CASE WHEN earlier.edition IS NULL THEN 'added' WHEN later.edition IS NULL THEN 'retired' ELSE 'changed' END AS change_type,
-       earlier.fuel AS fuel_2005, earlier.housing AS housing_2005, later.fuel AS fuel_2011, later.housing AS housing_2011
+       CASE WHEN earlier.edition IS NULL THEN 'added'
+            WHEN later.edition IS NULL THEN 'retired' ELSE 'changed' END AS change_type,
+       earlier.fuel AS fuel_2005, earlier.housing AS housing_2005,
+       later.fuel AS fuel_2011, later.housing AS housing_2011
 FROM (SELECT * FROM shares WHERE edition = 2005) AS earlier
 FULL JOIN (SELECT * FROM shares WHERE edition = 2011) AS later USING (id_polygon)
 WHERE (abs(later.fuel - earlier.fuel) <= 0.001 AND abs(later.housing - earlier.housing) <= 0.001) IS NOT TRUE

@@ -5,7 +5,8 @@ WITH states AS (
 ), changes AS (
     SELECT * FROM states QUALIFY holds != lag(holds, 1, false) OVER (PARTITION BY id_polygon ORDER BY since NULLS FIRST)
 )
-SELECT id_polygon, sum(holds::INT) OVER in_order::INT AS period_no, since AS valid_from, lead(since) OVER in_order AS valid_to
+SELECT id_polygon, sum(holds::INT) OVER in_order::INT AS period_no,
+       since AS valid_from, lead(since) OVER in_order AS valid_to
 FROM changes
 WINDOW in_order AS (PARTITION BY id_polygon ORDER BY since NULLS FIRST)
 QUALIFY holds

@@ -1,6 +1,7 @@
 -- What each cover revision would make of its polygon.
 WITH listed AS (
-    SELECT DISTINCT id_polygon, revision_id, revised_at, is_deleted, CASE WHEN NOT is_deleted THEN observations END AS kept
+    SELECT DISTINCT id_polygon, revision_id, revised_at, is_deleted,
+           CASE WHEN NOT is_deleted THEN observations END AS kept
     FROM cover_revisions
 ), classed AS (
     SELECT *, [o.superf_por FOR o IN kept IF o.id_coberturas IN (312, 313, 316, 320)] AS fuel,

@@ -5,7 +5,8 @@ WITH piece AS (
     SELECT layer, id, unnest(rings) AS r, generate_subscripts(rings, 1) = 1 AS is_shell FROM piece
 ), directed AS (
     SELECT layer, id, [r[n] FOR n IN range(1, len(r)) IF r[n] != r[n + 1]] AS corners,
-           list_sum([(r[n].x - r[n + 1].x) * (r[n].y - r[1].y + (r[n + 1].y - r[1].y)) FOR n IN range(1, len(r))]) AS area,
+           list_sum([(r[n].x - r[n + 1].x) * (r[n].y - r[1].y + (r[n + 1].y - r[1].y))
+                     FOR n IN range(1, len(r))]) AS area,
            CASE WHEN (area >= 0) = is_shell THEN corners ELSE list_reverse(corners) END AS v
     FROM stored
 ), ends AS (

@@ -1,7 +1,8 @@
 WITH judged AS (
     SELECT min_fuel_share, home.accum_pop_ha AS ha, home.accum_fuel_rel_area >= min_fuel_share AS is_mixed,
            EXISTS (SELECT 1 FROM zone_contacts JOIN polygon_totals AS wild ON wild.id_polygon = fuel_polygon
-                   WHERE band = 3 AND pop_polygon = home.id_polygon AND wild.accum_fuel_rel_area >= min_fuel_share) AS is_exposed
+                   WHERE band = 3 AND pop_polygon = home.id_polygon
+                     AND wild.accum_fuel_rel_area >= min_fuel_share) AS is_exposed
     FROM range(5, 101, 5) AS shares(min_fuel_share)
     LEFT JOIN mapped_totals AS home ON housing_rows > 0
 )

@@ -1,5 +1,5 @@
 -- Both orders of every two shapes that share a point: edges meet, or a ring starts inside the other shape.
-WITH near AS (
+WITH near AS MATERIALIZED (
     SELECT one.layer, one.id, two.layer AS other_layer, two.id AS other_id, two.xmin, two.ymin, two.xmax, two.ymax
     FROM usable_shapes AS one
     JOIN usable_shapes AS two
@@ -12,7 +12,8 @@ WITH near AS (
 ), found AS (
     SELECT e.layer, e.id, e.other_layer, e.other_id
     FROM reaching AS e
-    JOIN reaching AS f ON f.layer = e.other_layer AND f.id = e.other_id AND f.other_layer = e.layer AND f.other_id = e.id
+    JOIN reaching AS f
+      ON f.layer = e.other_layer AND f.id = e.other_id AND f.other_layer = e.layer AND f.other_id = e.id
     WHERE e.xmin <= f.xmax AND f.xmin <= e.xmax AND e.ymin <= f.ymax AND f.ymin <= e.ymax
       AND sign((f.x2 - f.x1) * (e.y1 - f.y1) - (f.y2 - f.y1) * (e.x1 - f.x1))
         * sign((f.x2 - f.x1) * (e.y2 - f.y1) - (f.y2 - f.y1) * (e.x2 - f.x1)) <= 0

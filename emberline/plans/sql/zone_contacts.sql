@@ -12,8 +12,10 @@ WHERE west <= xmax AND xmin <= east AND south <= ymax AND ymin <= north
   AND ((x_c - x_b) * (y1 - y_b) >= (y_c - y_b) * (x1 - x_b) OR (x_c - x_b) * (y2 - y_b) >= (y_c - y_b) * (x2 - x_b))
   AND ((x_d - x_c) * (y1 - y_c) >= (y_d - y_c) * (x1 - x_c) OR (x_d - x_c) * (y2 - y_c) >= (y_d - y_c) * (x2 - x_c))
   AND ((x_a - x_d) * (y1 - y_d) >= (y_a - y_d) * (x1 - x_d) OR (x_a - x_d) * (y2 - y_d) >= (y_a - y_d) * (x2 - x_d))
-  AND abs(sign((x2 - x1) * (y_a - y1) - (y2 - y1) * (x_a - x1)) + sign((x2 - x1) * (y_b - y1) - (y2 - y1) * (x_b - x1))
-        + sign((x2 - x1) * (y_c - y1) - (y2 - y1) * (x_c - x1)) + sign((x2 - x1) * (y_d - y1) - (y2 - y1) * (x_d - x1))) < 4
+  AND abs(sign((x2 - x1) * (y_a - y1) - (y2 - y1) * (x_a - x1))
+        + sign((x2 - x1) * (y_b - y1) - (y2 - y1) * (x_b - x1))
+        + sign((x2 - x1) * (y_c - y1) - (y2 - y1) * (x_c - x1))
+        + sign((x2 - x1) * (y_d - y1) - (y2 - y1) * (x_d - x1))) < 4
 UNION
 SELECT band, id, other_id
 FROM touching_shapes CROSS JOIN bands

@@ -9,14 +9,16 @@ WITH scaled AS (
            atan2((y2 - y1) * north1, (x2 - x1) * east1) - pi() / 2 AS normal1,
            atan2((y2 - y1) * north2, (x2 - x1) * east2) - pi() / 2 AS normal2,
            abs(atan2((y3 - y2) * north2, (x3 - x2) * east2) - pi() / 2 - normal2) AS swing,
-           CASE WHEN (x2 - x1) * (y3 - y2) >= (y2 - y1) * (x3 - x2) THEN least(swing, 2 * pi() - swing) ELSE 0 END AS turn,
+           CASE WHEN (x2 - x1) * (y3 - y2) >= (y2 - y1) * (x3 - x2)
+                THEN least(swing, 2 * pi() - swing) ELSE 0 END AS turn,
            CASE WHEN turn > 1e-9 THEN greatest(1, round(degrees(turn) / 45))::INT ELSE 0 END AS chords
     FROM shape_edges
     WHERE layer = 'polygon' AND id IN (SELECT id_polygon FROM fuel_observations)
 ), sectors AS (
     SELECT id, x1, y1, east1, north1, normal1, x2, y2, east2, north2, normal2 FROM scaled
     UNION ALL
-    SELECT id, x2, y2, east2, north2, normal2 + n * turn / chords, x2, y2, east2, north2, normal2 + (n + 1) * turn / chords
+    SELECT id, x2, y2, east2, north2, normal2 + n * turn / chords,
+           x2, y2, east2, north2, normal2 + (n + 1) * turn / chords
     FROM (SELECT *, unnest(range(chords)) AS n FROM scaled)
 )
 SELECT id, band, x1 AS x_a, y1 AS y_a,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emberline.config import DEFAULT_CONFIG, Config
 from emberline.functions.outlines import box_centre
-from emberline.functions.sql import aggregate, double, total
+from emberline.functions.sql import aggregate, double, stack, total
 from emberline.plans.analysis import Analysis
 from emberline.runtime import checkpoint
 
@@ -32,9 +32,9 @@ def approx_exposure_quantiles(
         "count(value) AS value_count",
         f"approx_percentile(value, array({', '.join(double(percent / 100) for percent in percents)})) AS estimates",
     )
-    listed = ", ".join(f"{percent:d}, value_count, estimates[{n}]" for n, percent in enumerate(percents))
+    listed = [(f"{percent:d}", "value_count", f"estimates[{n}]") for n, percent in enumerate(percents)]
     return sketches.where("value_count > 0").selectExpr(
-        "prevalent_exposure", "measure", f"stack({len(percents)}, {listed}) AS (pct, value_count, estimate)"
+        "prevalent_exposure", "measure", stack("pct, value_count, estimate", listed)
     )
 
 
@@ -43,23 +43,26 @@ def exposure_hotspots(
 ) -> DataFrame:
     """The Getis-Ord Gi* score of exposed hectares in the three-by-three block around each mapped cell."""
     analysis = Analysis(spark, location, config)
-    cell = (f"int(floor({cells_per_degree:d} * ({at}))) AS cell_{a}" for a, at in zip("xy", box_centre("geom"), strict=True))
+    centre = box_centre("geom")._asdict()
+    cell = (f"int(floor({cells_per_degree:d} * ({at}))) AS cell_{axis}" for axis, at in centre.items())
     placed = analysis.outlines.selectExpr("id_polygon", *cell).join(analysis.exposed, "id_polygon", "left")
     cells = checkpoint(aggregate(placed, ["cell_x", "cell_y"], f"{total('exposed_ha')} AS exposed_ha"))
     deviation = "IF(min(exposed_ha) < max(exposed_ha), stddev_pop(exposed_ha), 0)"
     n, mean, spread = map(double, cells.selectExpr("count(*)", "coalesce(avg(exposed_ha), 0)", deviation).first())
 
-    around = ", ".join(f"(cell_x + {dx}, cell_y + {dy}, {dx == dy == 0})" for dx in (-1, 0, 1) for dy in (-1, 0, 1))
+    around = [(f"cell_x + {dx}", f"cell_y + {dy}", dx == dy == 0) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
     windows = aggregate(
-        cells.selectExpr(f"inline(array({around})) AS (cell_x, cell_y, is_own)", "exposed_ha AS ha"),
+        cells.selectExpr(stack("cell_x, cell_y, is_own", around), "exposed_ha AS ha"),
         ["cell_x", "cell_y"],
         "max(IF(is_own, ha, NULL)) AS exposed_ha",
         "int(count(*)) AS window_cells",
         "sum(ha) AS window_ha",
     ).where("exposed_ha IS NOT NULL")
     error = f"{spread} * sqrt(try_divide(({n} - window_cells) * window_cells, {n} - 1))"
-    scored = windows.selectExpr("* EXCEPT (window_ha)", f"try_divide(window_ha - {mean} * window_cells, {error}) AS gi_star")
-    return scored.selectExpr("*", f"coalesce(gi_star > {HOTSPOT_SCORE}, false) AS is_hotspot")
+    score = f"try_divide(window_ha - {mean} * window_cells, {error})"
+    return windows.selectExpr(
+        "* EXCEPT (window_ha)", f"{score} AS gi_star", f"coalesce({score} > {HOTSPOT_SCORE}, false) AS is_hotspot"
+    )
 
 
 def field_check_sample(

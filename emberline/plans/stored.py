@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
 
@@ -11,9 +13,9 @@ from emberline.functions.sql import text, union_all
 from emberline.operators.exposure import interface_polygons
 from emberline.operators.intermix import intermix, intermix_polygons
 from emberline.sources.parameters import config_table, load_config
-from emberline.sources.store import TableSet
+from emberline.sources.store import NotPublishedError, TableSet
 
-CONFIG = "config"
+CONFIG, _RECIPE = "config", "recipe"
 PAIR_TABLES = {band: f"interface{band}" for band in BANDS}
 STORED_PRODUCTS = ("fuel", "residential", "fuelpolygons", "residentialpolygons", *PAIR_TABLES.values(), "interface")
 
@@ -23,7 +25,7 @@ DESCRIPTIONS = {
     "residential": "Cover observations whose attribute text is one housing code.",
     "fuelpolygons": "Polygons with any fuel: outline, exposure zones and fuel totals.",
     "residentialpolygons": "Polygons with any housing: outline and housing totals.",
-    **{name: f"Sources and the housing polygons that their band {band} zone meets." for band, name in PAIR_TABLES.items()},
+    **{name: f"Sources and the housing that their band {band} zone meets." for band, name in PAIR_TABLES.items()},
     "interface": "Exposed housing polygons: sources and fuel by band, exposure class and compactness.",
     "intermix": "Housing and fuel observations side by side, in polygons with enough fuel.",
     "intermix_polygons": "Polygons in which housing stands among fuel, with their outlines.",
@@ -41,6 +43,18 @@ COLUMN_DESCRIPTIONS = {
 }
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """What a build is made from."""
+
+    location: str
+    edition: int
+    config: Config
+
+    def fingerprint(self) -> str:
+        return hashlib.sha256(repr(self).encode()).hexdigest()[:16]
+
+
 class Build(TableSet):
     """The published products at a location, all from one run."""
 
@@ -50,9 +64,20 @@ class Build(TableSet):
         return load_config(self.read(CONFIG))
 
     @property
-    def built_with(self) -> Config:
-        """The parameters that the stored products reflect."""
-        return Config.from_mapping(self.notes["recipe"]["config"])
+    def recipe(self) -> Recipe:
+        """The inputs and parameters that the stored products reflect."""
+        if _RECIPE not in self.notes:
+            raise NotPublishedError(f"No finished build of a whole edition lies at {self.location}")
+        noted = self.notes[_RECIPE]
+        return Recipe(noted["location"], noted["edition"], Config.from_mapping(noted["config"]))
+
+    def follows(self, recipe: Recipe) -> bool:
+        return _RECIPE in self.notes and self.recipe == recipe
+
+    def finish(self, recipe: Recipe) -> None:
+        """Publish the products that have been written, noting what they were made from."""
+        self.notes[_RECIPE] = asdict(recipe)
+        self.publish()
 
     def edit_config(self, config: Config) -> None:
         """Store other parameters. The intermix threshold applies at once; the rest wait for a refresh."""

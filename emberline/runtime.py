@@ -17,9 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from emberline.sources.files import file_size
+
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 _SETTING_UP = threading.Lock()
 
 RECOMMENDED_SETTINGS = {
@@ -75,13 +78,27 @@ def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share out rows that come from too few files to keep all cores busy, ahead of heavy work.
+    """Share out the rows of a small input over all cores, ahead of heavy work.
 
-    Rows from many files pass unchanged, so this adds no shuffle on a large table.
+    Spark reads a small file in one task, however much work its rows cause. A large input passes
+    unchanged, so this never adds a shuffle that grows with the data.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    # Counting on the JVM side avoids fetching what may be millions of file names.
-    return rows.repartition(cores, *keys) if 0 < len(rows._jdf.inputFiles()) <= 2 * cores else rows
+    return rows.repartition(cores, *keys) if _reads_little(rows, cores) else rows
+
+
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
+    """Bring the rows of each key together, ahead of writing a folder per key. A large key is split over tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if _reads_little(rows, cores) else rows.hint("rebalance", *keys)
+
+
+def _reads_little(rows: DataFrame, cores: int) -> bool:
+    # The list stays in the JVM until it is known to be short: there may be millions of files.
+    files = rows._jdf.inputFiles()
+    if not 0 < len(files) <= 2 * min(cores, 16):
+        return False
+    return sum(file_size(rows.sparkSession, file) for file in files) <= cores * SMALL_INPUT_BYTES_PER_CORE
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:

@@ -3,18 +3,30 @@
 from __future__ import annotations
 
 import uuid
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
+
+def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    path = getattr(spark._jvm, _HADOOP_PATH)(location)
+    return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    path, files = _locate(spark, unquote(uri))
+    return files.getFileStatus(path).getLen()
+
 
 class Folder:
     """A folder reached through Hadoop's file system API. Nothing here deletes or overwrites."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._path(location)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path = getattr(spark._jvm, _HADOOP_PATH)
+        self._root, self._files = _locate(spark, location)
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path(self._root, name))

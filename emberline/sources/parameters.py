@@ -34,7 +34,8 @@ def named_config(configs: DataFrame, name: str) -> Config:
 
 def with_validity(configs: DataFrame) -> DataFrame:
     """Add ``has_null``, ``has_negative_distance`` and ``is_valid`` to a table of parameter sets."""
-    nulls = [f"{name} IS NULL" for name in PARAMETERS] + [f"exists({name}, code -> code IS NULL)" for name in CODE_LISTS]
+    nulls = [f"{name} IS NULL" for name in PARAMETERS]
+    nulls += [f"exists({name}, code -> code IS NULL)" for name in CODE_LISTS]
     return configs.selectExpr(
         "*",
         f"coalesce({' OR '.join(nulls)}, true) AS has_null",

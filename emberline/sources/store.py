@@ -70,19 +70,13 @@ class TableSet:
         return self.read(name) if name in self else None
 
     def write(
-        self,
-        name: str,
-        rows: DataFrame,
-        partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
-        file_format: str = "parquet",
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> DataFrame:
         """Write a table anew, and return it as read from its files.
 
-        Each value of ``partition_by`` gets its own folder. Rows that agree in ``sort_by`` are kept
-        together and in order, so that Parquet statistics let a reader skip the others.
+        Each value of ``partition_by`` gets its own folder. ``runtime.gather`` keeps their files few.
         """
-        layout = {"format": file_format, "partition_by": list(partition_by), "sort_by": list(sort_by)}
+        layout = {"format": file_format, "partition_by": list(partition_by)}
         layers = [{"rows": [self._save(name, rows, layout)]}]
         self._tables[name] = {"schema": rows.schema.jsonValue(), "layers": layers, **layout}
         return self.read(name)
@@ -112,7 +106,7 @@ class TableSet:
             raise ValueError(f"{name} is merged on {entry['keys']}, not on {list(keys)}")
         saves = [partial(self._save, name, rows, entry)]
         if retired is not None:
-            saves.append(partial(self._save, name, retired.select(*keys), entry | {"partition_by": [], "sort_by": []}))
+            saves.append(partial(self._save, name, retired.select(*keys), entry | {"partition_by": []}))
         folders = concurrently(self.spark, *saves)
         entry["layers"].append({"rows": [folders[0]], "retires": folders[-1]})
         if len(entry["layers"]) > MOST_PATCHES:
@@ -150,9 +144,6 @@ class TableSet:
 
     def _save(self, name: str, rows: DataFrame, layout: Mapping[str, Any]) -> str:
         folder = f"tables/{name}/{uuid.uuid4().hex}"
-        if order := layout["partition_by"] + layout["sort_by"]:
-            # Rebalancing gives a small partition one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", *order).sortWithinPartitions(*order)
         rows.write.save(f"{self.location}/{folder}", layout["format"], partitionBy=layout["partition_by"] or None)
         return folder
 

@@ -29,6 +29,7 @@ _COVER_COLUMNS = {
     "superf_por": _NUMBER,
     "superf_ha": _NUMBER,
 }
+_POLYGON_COLUMNS = {"id_polygon": _KEY, "geom": (OUTLINE_TYPE, "binary"), "area_code": ("string",)}
 _REVISION_COLUMNS = {
     "revision_id": _INTEGER,
     "id_polygon": _KEY,
@@ -112,7 +113,7 @@ class Inputs:
         name = _of_edition(POLYGONS, edition)
         rows = self.table(name)
         rows = rows if "area_code" in rows.columns else rows.selectExpr("*", "string(NULL) AS area_code")
-        return require_columns(rows, name, {"id_polygon": _KEY, "geom": (OUTLINE_TYPE, "binary"), "area_code": _KEY})
+        return require_columns(rows, name, _POLYGON_COLUMNS)
 
     def polygons(self, edition: int = BASE_EDITION) -> DataFrame:
         """``id_polygon``, ``geom`` and ``area_code``. Outlines may be unusable.

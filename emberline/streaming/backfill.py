@@ -22,8 +22,10 @@ def stream_cover_totals(
 ) -> DataFrame:
     """Fuel and housing totals per polygon, kept up to date while the cover observations arrive."""
     out, cover = out or scratch_folder(spark, "stream"), Inputs(spark, location).cover()
-    deliveries = {"cover": [cover.where(f"pmod(hash({', '.join(cover.columns)}), {batches}) = {n}") for n in range(batches)]}
-    return replay(spark, deliveries, out, partial(trackers.track_cover_totals, out=out, config=config)).read("cover_totals")
+    batch = f"pmod(hash({', '.join(cover.columns)}), {batches})"
+    deliveries = {"cover": [cover.where(f"{batch} = {number}") for number in range(batches)]}
+    follow = partial(trackers.track_cover_totals, out=out, config=config)
+    return replay(spark, deliveries, out, follow).read("cover_totals")
 
 
 def stream_intermix_state(

@@ -13,15 +13,20 @@ from emberline.runtime import concurrently
 from emberline.sources.files import Folder
 from emberline.sources.store import TableSet
 
+Store = Callable[[TableSet, DataFrame], object]
+
 
 def read_feed(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that are delivered to a folder, as a stream with a declared schema."""
     return spark.readStream.schema(schema).parquet(inbox)
 
 
-def keep_stored(
-    changes: DataFrame, out: str, store: Callable[[TableSet, DataFrame], object], interval: str | None = None
-) -> StreamingQuery:
+def merging_into(name: str, keys: Sequence[str]) -> Store:
+    """Store each batch by putting its rows in place of those with the same keys."""
+    return lambda tables, rows: tables.merge(name, rows, keys)
+
+
+def keep_stored(changes: DataFrame, out: str, store: Store, interval: str | None = None) -> StreamingQuery:
     """Start a query that hands each batch of new and changed rows to ``store``, then publishes the tables.
 
     The batch number is published with the tables, so a batch that is run again after a failure

@@ -19,7 +19,7 @@ from emberline.operators.observations import cover_totals
 from emberline.operators.spatial_join import proximity_join
 from emberline.runtime import checkpoint, concurrently
 from emberline.sources.store import TableSet
-from emberline.streaming.feeds import keep_stored
+from emberline.streaming.feeds import keep_stored, merging_into
 
 DAY_SECONDS = 86_400
 
@@ -28,9 +28,7 @@ def track_cover_totals(
     cover: DataFrame, out: str, config: Config = DEFAULT_CONFIG, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``cover_totals``: each polygon's fuel and housing totals over all observations so far."""
-    return keep_stored(
-        cover_totals(cover, config), out, lambda tables, rows: tables.merge("cover_totals", rows, ["id_polygon"]), interval
-    )
+    return keep_stored(cover_totals(cover, config), out, merging_into("cover_totals", ["id_polygon"]), interval)
 
 
 def track_intermix_state(
@@ -45,9 +43,9 @@ def track_intermix_state(
                    {listed_housing_ha(observations, config)} AS housing_ha,
                    {listed_is_intermix(observations, config)} AS is_intermix) AS state""",
     )
-    fields = ("revision_id", "revised_at", "is_deleted", "fuel_share", "housing_ha", "is_intermix")
-    current = aggregate(states, ["id_polygon"], "max(state) AS state").select("id_polygon", *(f"state.{f}" for f in fields))
-    return keep_stored(current, out, lambda tables, rows: tables.merge("intermix_state", rows, ["id_polygon"]), interval)
+    current = aggregate(states, ["id_polygon"], "max(state) AS state").select("id_polygon", "state.*")
+    columns = ("id_polygon", "revision_id", "revised_at", "is_deleted", "fuel_share", "housing_ha", "is_intermix")
+    return keep_stored(current.select(*columns), out, merging_into("intermix_state", ["id_polygon"]), interval)
 
 
 def track_daily_revisions(
@@ -77,7 +75,7 @@ def track_daily_revisions(
         "count_if(of_revision AND is_deleted) AS deletion_count",
         "count_if(of_revision AND is_late) AS late_count",
     )
-    return keep_stored(counts, out, lambda tables, rows: tables.merge("daily_revisions", rows, day), interval)
+    return keep_stored(counts, out, merging_into("daily_revisions", day), interval)
 
 
 def track_exposure_alerts(

@@ -150,22 +150,22 @@ def shared_area(one: Pieces, other: Pieces) -> float:
         return 0.0
 
     def clipped(ring: Ring, a: Point, b: Point) -> Ring:
-        kept = []
-        for p, q in pairwise(ring):
-            at_p, at_q = ((b[0] - a[0]) * (y - a[1]) - (b[1] - a[1]) * (x - a[0]) for x, y in (p, q))
+        sides, kept = [(b[0] - a[0]) * (y - a[1]) - (b[1] - a[1]) * (x - a[0]) for x, y in ring], []
+        for (p, q), (at_p, at_q) in zip(pairwise(ring), pairwise(sides), strict=True):
             if at_p >= 0:
                 kept.append(p)
             if at_p * at_q < 0:
-                kept.append(tuple(u + at_p / (at_p - at_q) * (v - u) for u, v in zip(p, q, strict=True)))
+                along = at_p / (at_p - at_q)
+                kept.append((p[0] + along * (q[0] - p[0]), p[1] + along * (q[1] - p[1])))
         return kept + kept[:1]
 
-    square_degrees = 0.0
+    square_degrees, rings = 0.0, _land_on_left(one)
     for fan in _land_on_left(other):
         for a, b in pairwise(fan):
             sign = int(np.sign(plane_area([fan[0], a, b, fan[0]])))
-            for ring in _land_on_left(one) if sign else []:
+            for ring in rings if sign else []:
                 for side in pairwise([fan[0], a, b, fan[0]][::sign]):
-                    ring = clipped(ring, *side)
+                    ring = ring and clipped(ring, *side)
                 square_degrees += sign * plane_area(ring)
     south, north = max(bounds(one)[1], bounds(other)[1]), min(bounds(one)[3], bounds(other)[3])
     return square_degrees * math.prod(scales((south + north) / 2))

@@ -50,6 +50,7 @@ class Tables:
 
     def __init__(self, folder: str, **replaced: pa.Table) -> None:
         self.folder, self._replaced = folder, replaced
+        self._kept: dict[str, str] = {}
         self._db = duckdb.connect()
         self._db.execute("SET TimeZone = 'UTC'")
         for file in Path(folder).glob("*.parquet"):
@@ -65,8 +66,13 @@ class Tables:
         return self.sql(f"FROM {table}").to_pylist()
 
     def expected(self, name: str, **replacements: str) -> list[dict]:
-        return self.sql(definition(name, **replacements)).to_pylist()
+        """The rows of an SQL definition. Steps that depend on the outlines alone are worked out only once."""
+        for step in ("shape_edges", "touching_shapes"):
+            if step not in self._kept and f"{step} AS" in definition(name):
+                self._db.execute(f"CREATE TABLE kept_{step} AS {definition(step, **self._kept)}")
+                self._kept[step] = f"FROM kept_{step}"
+        return self.sql(definition(name, **self._kept, **replacements)).to_pylist()
 
     def replacing(self, **tables: list[dict]) -> Tables:
-        typed = {name: pa.Table.from_pylist(rows, self.sql(f"FROM {name} LIMIT 0").schema) for name, rows in tables.items()}
+        typed = {name: pa.Table.from_pylist(rows, self.sql(f"FROM {name}").schema) for name, rows in tables.items()}
         return Tables(self.folder, **self._replaced | typed)

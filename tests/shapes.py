@@ -35,7 +35,8 @@ def degree_rectangle(west: float, south: float, east: float, north: float) -> Ri
 
 
 def shape(*pieces: list[Ring], srid: int | None = 4258) -> dict:
-    return {"srid": srid, "pieces": [[[{"x": float(x), "y": float(y)} for x, y in r] for r in piece] for piece in pieces]}
+    nested = [[[{"x": float(x), "y": float(y)} for x, y in points] for points in piece] for piece in pieces]
+    return {"srid": srid, "pieces": nested}
 
 
 def box(west: float, south: float, east: float, north: float) -> dict:

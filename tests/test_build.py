@@ -35,7 +35,7 @@ def test_a_stopped_build_is_unseen_resumes_and_is_then_left_alone(spark, locatio
 
     build = Build(spark, out)
     stored = build.relations()
-    assert build.config == build.built_with == DEFAULT_CONFIG
+    assert build.config == build.recipe.config == DEFAULT_CONFIG
     assert_same_rows(all_bands(stored), tables.expected("exposure_pairs"))
     for product, definition in {
         "fuel": "fuel_observations",
@@ -52,7 +52,8 @@ def test_text_ids_and_empty_products(spark, tmp_path, out):
     location = write_map(tmp_path / "map", {f"p{polygon}": land for polygon, land in WORKED_EXAMPLE.items()})
     sizes = keyed(lifecycle.build_all_products(spark, location, Config(interface_min_fuel_area=99), out), "product")
     assert [sizes[product]["row_count"] for product in STORED_PRODUCTS] == [6, 7, 4, 5, 0, 0, 0, 0]
-    assert keyed(build_products(spark, location, out).read("interface"), "id_polygon").keys() == {"p1", "p2", "p3", "p4"}
+    exposed = build_products(spark, location, out).read("interface")
+    assert keyed(exposed, "id_polygon").keys() == {"p1", "p2", "p3", "p4"}
 
 
 def test_a_repeated_polygon_fails_the_build_and_names_the_key(spark, tmp_path, out):
@@ -84,12 +85,13 @@ def test_build_selected_edition(spark, location, tables, out):
 
 def test_rebuild_after_config_edit(spark, location, tables, out):
     for refused in ("absent", "draft_b"):
-        assert_same_rows(lifecycle.rebuild_after_config_edit(spark, location, out, refused), tables.expected("interface"))
+        unchanged = lifecycle.rebuild_after_config_edit(spark, location, out, refused)
+        assert_same_rows(unchanged, tables.expected("interface"))
     wide = Config.from_mapping(tables.rows("analysis_configs WHERE config_name = 'wide'")[0])
     expected = tables.expected("interface", parameters=parameters(wide))
     assert_same_rows(lifecycle.rebuild_after_config_edit(spark, location, out), expected)
     build = Build(spark, out)
-    assert build.config == build.built_with == wide
+    assert build.config == build.recipe.config == wide
     assert_same_rows(lifecycle.describe_build(build), tables.expected("product_sizes", parameters=parameters(wide)))
 
 

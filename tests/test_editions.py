@@ -57,7 +57,8 @@ def test_district_exposure_trend(spark, location, tables, both):
 
 def test_edition_overlay(spark, location, both):
     earlier, later = (
-        {row["id"]: brute_force.pieces_of(row["geom"]) for row in edition.expected("usable_polygons")} for edition in both
+        {row["id"]: brute_force.pieces_of(row["geom"]) for row in edition.expected("usable_polygons")}
+        for edition in both
     )
     areas = {(a, b): brute_force.shared_area(earlier[a], later[b]) for a, b in brute_force.near_pairs(earlier, later)}
     rows = keyed(editions.edition_overlay(spark, location), "polygon_2005", "polygon_2011")

@@ -18,7 +18,7 @@ from emberline.sources.store import TableSet
 from tests import brute_force
 from tests.brute_force import pieces_of
 from tests.compare import assert_same_rows, keyed, records
-from tests.shapes import degree_rectangle, numbered, scattered_shapes, shape, wkb
+from tests.shapes import degree_rectangle, numbered, scattered_shapes, wkb
 
 GEOHASH_DEG = 360 / 2**13
 
@@ -42,6 +42,10 @@ def squares_met(pieces, size):
     ]
 
 
+def directed(ring, anticlockwise):
+    return [list(point) for point in (ring if (brute_force.plane_area(ring) > 0) == anticlockwise else ring[::-1])]
+
+
 def in_pixels(geom, zoom):
     width = TILE_PIXELS * 2**zoom
 
@@ -97,10 +101,8 @@ def test_a_second_export_replaces_the_first(spark, location, tables, out):
         assert row["wkb"] == wkb(geom)
         assert (feature["type"], feature["geometry"]["type"]) == ("Feature", "MultiPolygon")
         assert_same_rows([feature["properties"]], [expected[polygon]])
-        assert feature["geometry"]["coordinates"] == [
-            [list(map(list, r if (brute_force.plane_area(r) > 0) == (n == 0) else r[::-1])) for n, r in enumerate(piece)]
-            for piece in pieces_of(geom)
-        ]
+        turned = [[directed(ring, n == 0) for n, ring in enumerate(piece)] for piece in pieces_of(geom)]
+        assert feature["geometry"]["coordinates"] == turned
     parts = Path(TableSet(spark, out).folder("geojson")).glob("part-*")
     assert sorted(line for part in parts for line in part.read_text().splitlines()) == sorted(
         row["feature"] for row in rows.values()
@@ -125,7 +127,8 @@ def test_tiles_are_valid_clipped_simplified_and_fit_together(spark):
 
 
 def test_map_tiles_hold_all_three_layers(spark, location, tables, sources, outlines, out):
-    rows = keyed(maps.map_tiles(spark, location, out=out, zooms=[12, 16]), "zoom", "tile_x", "tile_y", "layer", "id_polygon", "band")
+    stored = maps.map_tiles(spark, location, out=out, zooms=[12, 16])
+    rows = keyed(stored, "zoom", "tile_x", "tile_y", "layer", "id_polygon", "band")
     features = defaultdict(list)
     for (zoom, _, _, *feature), tile in rows.items():
         features[tuple(feature)] += [tile] * (zoom == 16)

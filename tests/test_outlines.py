@@ -93,5 +93,6 @@ def test_damaged_wkb_never_stops_a_job(spark):
         "bad_coordinate": [wkb(shape([[(math.nan, 0), *SQUARE]]))],
         "bad_ring": [wkb(shape([])), wkb(shape([[]]))],
     }
-    decoded = decode_outlines(small_table(spark, [(blob,) for blobs in cases.values() for blob in blobs], "geom binary"))
+    rows = [(blob,) for blobs in cases.values() for blob in blobs]
+    decoded = decode_outlines(small_table(spark, rows, "geom binary"))
     assert [row.status for row in decoded.collect()] == [status for status, blobs in cases.items() for _ in blobs]

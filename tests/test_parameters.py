@@ -54,7 +54,8 @@ def test_validate_configs(spark, location, tables, out):
     assert len(rows) == len(tables.rows("analysis_configs"))
     for given in tables.rows("analysis_configs"):
         row = rows[given["config_name"]]
-        assert (row["has_null"], row["has_negative_distance"], row["is_valid"]) == (*faults(given), not any(faults(given)))
+        assert (row["has_null"], row["has_negative_distance"]) == faults(given)
+        assert row["is_valid"] is not any(faults(given))
         assert [row[name] for name in PARAMETERS] == [given[name] if row["is_valid"] else None for name in PARAMETERS]
     assert load_config(spark.read.parquet(TableSet(spark, out).folder("configs") + "/name=_default")) == DEFAULT_CONFIG
 

@@ -48,7 +48,8 @@ def test_distance_and_reach(sides, grid):
 def test_point_join(spark, sides, grid):
     x, y = np.array(list(product(range(-100, 100, 4), repeat=2))).T * 2.0**-13 + [[0], [40]]
     points = small_table(spark, zip(range(len(x)), x, y, strict=True), "n bigint, x double, y double")
-    expected = {(n, b) for b, geom in enumerate(RIGHT) for n in np.flatnonzero(brute_force.covers(pieces_of(geom), x, y))}
+    inside = [brute_force.covers(pieces_of(geom), x, y) for geom in RIGHT]
+    expected = {(n, b) for b, n in np.argwhere(inside)}
     assert keyed(point_join(points, sides[1], grid=grid), "n", "b").keys() == expected
 
 

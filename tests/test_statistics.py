@@ -29,14 +29,16 @@ def test_approx_exposure_quantiles(spark, location, tables):
     for (exposure, measure, pct), row in rows.items():
         ordered = sorted(values[exposure, measure])
         first, last = (pct - 1) * len(ordered) // 100, math.ceil((pct + 1) * len(ordered) / 100)
-        assert row["value_count"] == len(ordered) and pytest.approx(row["estimate"]) in ordered[max(0, first - 1) : last]
+        assert row["value_count"] == len(ordered)
+        assert pytest.approx(row["estimate"]) in ordered[max(0, first - 1) : last]
 
 
 def test_field_check_sample(spark, location, tables):
     areas = {row["id_polygon"]: row["area_code"] for row in tables.rows("land_polygons")}
     strata = {r["id_polygon"]: (areas[r["id_polygon"]], r["housing_class"]) for r in tables.expected("housing_classes")}
     sizes = Counter(strata.values())
-    sample, again, other = (keyed(statistics.field_check_sample(spark, location, seed=s), "id_polygon") for s in (1, 1, 2))
+    samples = (statistics.field_check_sample(spark, location, seed=seed) for seed in (1, 1, 2))
+    sample, again, other = (keyed(rows, "id_polygon") for rows in samples)
     assert sample == again and sample.keys() != other.keys()
     draws = {(*strata[polygon], row["draw_no"]) for polygon, row in sample.items()}
     assert draws == {(*stratum, n + 1) for stratum, size in sizes.items() for n in range(min(5, size))}
@@ -76,13 +78,16 @@ def test_there_are_no_more_types_than_distinct_rows(spark, out, distinct):
 def test_held_out_scores_tell_land_that_gains_housing(spark, samples, out):
     location = str(samples / "sf0.01")
     tables, rows = Tables(location), keyed(predict_new_housing(spark, location, out=out), "id_polygon")
-    built = "SELECT id_polygon, bool_or(trim(atributos, ' ') IN ('21', '22', '23', '24')) IS TRUE FROM {} GROUP BY ALL"
-    before, after = (dict(r.values() for r in tables.rows(f"({built.format(t)})")) for t in ("land_cover", "land_cover_2011"))
+    built = "(SELECT id_polygon, bool_or(trim(atributos, ' ') IN ('21', '22', '23', '24')) IS TRUE FROM {} GROUP BY 1)"
+    before, after = (
+        dict(row.values() for row in tables.rows(built.format(cover))) for cover in ("land_cover", "land_cover_2011")
+    )
     mapped = (row["id"] for row in tables.expected("usable_polygons"))
     expected = {p: (p % 5, after[p]) for p in mapped if before.get(p) is False and p in after}
     assert {polygon: (row["fold"], row["gained_housing"]) for polygon, row in rows.items()} == expected
 
-    gained, rest = (np.array([r["score"] for r in rows.values() if r["gained_housing"] == label]) for label in (True, False))
+    scores, labels = (np.array([row[name] for row in rows.values()]) for name in ("score", "gained_housing"))
+    gained, rest = scores[labels], scores[~labels]
     auc = (np.sign(gained[:, None] - rest).mean() + 1) / 2
     stored = TableSet(spark, out)
     assert auc >= 0.65 and stored.read("quality").first().auc == pytest.approx(auc, abs=0.005)

@@ -46,7 +46,8 @@ def test_stream_exposure_alerts(spark, location, tables, sources, out):
         near, bands = [source for polygon, source in sources.items() if polygon != row["id_polygon"]], {}
         drawn = brute_force.pieces_of(row["geom"])
         for band, metres in ((3, 100), (2, 30), (1, 10)):
-            near = bands[band] = [s for s in near if brute_force.zone_meets(brute_force.pieces_of(s["geom"]), metres, drawn)]
+            near = [s for s in near if brute_force.zone_meets(brute_force.pieces_of(s["geom"]), metres, drawn)]
+            bands[band] = near
         if bands[3]:
             alert = {name: row[name] for name in ("revision_id", "id_polygon", "revised_at")}
             alert["exposure_class"] = min(band for band in bands if bands[band])
