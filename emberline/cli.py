@@ -18,7 +18,7 @@ from emberline.operators.keys import DuplicateKeyError
 from emberline.plans.build import build_areas, build_products, refresh_products
 from emberline.plans.lifecycle import describe_build
 from emberline.plans.refresh import apply_revisions
-from emberline.plans.stored import Build, register_views
+from emberline.plans.stored import Build, register_views, save_to_catalog
 from emberline.runtime import session_builder
 from emberline.sources.store import NotPublishedError
 from emberline.sources.tables import BASE_EDITION, Inputs, NoEditionError, SchemaError
@@ -96,6 +96,13 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return spark.sql(options.query)
 
 
+def _catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Copy the products of a build to new, described tables in the catalog."""
+    build = Build(spark, options.out)
+    save_to_catalog(build.relations(), options.namespace)
+    return describe_build(build)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one job on the input tables."""
     job, config = jobs()[options.job], _edited(DEFAULT_CONFIG, options)
@@ -140,6 +147,7 @@ def _parser() -> argparse.ArgumentParser:
     command("refresh", _refresh, out)
     command("revise", _revise, location, out)
     command("sql", _sql, out).add_argument("query")
+    command("catalog", _catalog, out).add_argument("namespace")
     run = command("run", _run, parameters)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("location", help="folder of the input tables, or catalog:<namespace>")

@@ -57,6 +57,10 @@ class Config:
         """The distance of each band in metres."""
         return {band: getattr(self, name) for band, name in zip(BANDS, DISTANCES, strict=True)}
 
+    @property
+    def widest_distance(self) -> float:
+        return max(self.distances.values())
+
 
 def _codes(name: str, value: Any) -> tuple[int, ...]:
     if not isinstance(value, list | tuple) or not all(

@@ -25,6 +25,11 @@ def all_points(geom: str) -> str:
     return f"flatten(flatten({geom}.pieces))"
 
 
+def first_point(geom: str) -> Point:
+    """Null for an empty outline, since Catalyst may evaluate a join key ahead of the check for usability."""
+    return Point.of(f"get(get(get({geom}.pieces, 0), 0), 0)")
+
+
 def bounding_box(geom: str) -> dict[str, str]:
     """``xmin``, ``ymin``, ``xmax`` and ``ymax`` of a usable outline."""
     return {f"{axis}{end}": f"array_{end}({all_points(geom)}.{axis})" for end in ("min", "max") for axis in "xy"}

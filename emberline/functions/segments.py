@@ -51,8 +51,3 @@ def ray_crossing(a: Point, b: Point, p: Point) -> str:
     return f"""CASE WHEN ({a.y} > {p.y}) = ({b.y} > {p.y}) THEN 0
                     WHEN {b.y} > {p.y} THEN IF({side(a, b, p)} > 0D, 1, 0)
                     ELSE IF({side(a, b, p)} < 0D, -1, 0) END"""
-
-
-def x_at(a: Point, b: Point, y: str) -> str:
-    """Where the line through ``a`` and ``b`` has the given ``y``, or null if it is level."""
-    return f"({a.x} + ({b.x} - {a.x}) * try_divide({y} - {a.y}, {b.y} - {a.y}))"

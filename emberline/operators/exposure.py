@@ -89,7 +89,7 @@ def exposure_pairs(
     contacts = zone_contacts(
         sources(fuel_polygons, config).select(*within, "id_polygon", "accum_fuel_ha", "geom"),
         housing.select(*within, "id_polygon", "accum_pop_ha", "geom"),
-        max(config.distances.values()),
+        config.widest_distance,
         within,
     )
     in_band = for_each_band(contacts, config.distances).where("reach_m <= metres")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.batches import ranges, starts
 from emberline.functions.geohash import cell_degrees, z_order
+from emberline.functions.outlines import first_point
 from emberline.functions.sql import Point, aggregate, one_of, pin, union_all
 from emberline.operators.grid import Grid
 from emberline.operators.spatial_join import intersects_join
@@ -31,7 +32,7 @@ _PLACE_BITS = 16
 def touching_links(shapes: DataFrame) -> DataFrame:
     """One link per pair of different polygons, given by ``id_polygon`` and ``geom``, that share a point."""
     grid = Grid(cell_degrees(_PLACE_BITS))
-    anchor = (f"{grid.index(f'geom.pieces[0][0][0].{axis}')} AS anchor_{axis}" for axis in "xy")
+    anchor = (f"{grid.index(at)} AS anchor_{axis}" for axis, at in first_point("geom")._asdict().items())
     one, other = shapes.selectExpr("id_polygon AS a", "geom"), shapes.selectExpr("id_polygon AS b", *anchor, "geom")
     pairs = intersects_join(one, other, where="a < b")
     return pairs.selectExpr("a", "b", f"{z_order(Point('anchor_x', 'anchor_y'), _PLACE_BITS)} AS place")

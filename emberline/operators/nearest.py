@@ -53,7 +53,10 @@ def nearest_join(shapes: DataFrame, targets: DataFrame, near_m: float = 150.0) -
         bits = LEVEL_BITS * level
         return f"shiftleft(shiftright(cell_x - ({west}), {bits}), 32) + shiftright(cell_y - ({south}), {bits})"
 
-    candidates = remote.selectExpr("shape", "run", "x", "y", "z", "radius", "0L AS parent")
+    # The rows are small but each fans out, so Spark must not merge their partitions by size.
+    tasks = max(remote.rdd.getNumPartitions(), shapes.sparkSession.sparkContext.defaultParallelism)
+    searches = remote.selectExpr("shape", "run", "x", "y", "z", "radius", "0L AS parent")
+    candidates = searches.repartition(tasks, "shape", "run")
     levels = max(1, -(-span.bit_length() // LEVEL_BITS))
     for depth, level in enumerate(reversed(range(levels))):
         boxes = aggregate(

@@ -20,16 +20,20 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberline.functions.batches import Derived, derive_rows, numbers
 from emberline.functions.geodesy import closest_point, ground_distance
+from emberline.functions.outlines import bounding_box
 from emberline.functions.segments import on_edge, ray_crossing
-from emberline.functions.sql import Point, aggregate, columns_besides, double, pin
+from emberline.functions.sql import Point, aggregate, columns_besides, double, pin, stack
 from emberline.functions.vectors import edges_meet
 from emberline.operators.contact import MOST_REACH, Side, edge_distance, edge_reach, near_edges, vertex_gaps
 from emberline.operators.grid import DEFAULT_GRID, Grid, boxes_overlap, join_cells, place_points
 from emberline.operators.tiles import A, B, P, Q, path_edges, tile_outlines
+from emberline.runtime import checkpoint
 
+MOST_BROADCAST_CELLS = 1_000_000
 PATH_COLUMNS = ("l.path AS left_path", "r.path AS right_path")
 
 _MEASURES = {"distance_m": edge_distance, "reach_m": edge_reach}
@@ -143,6 +147,22 @@ def points_inside(edges: DataFrame, keys: Sequence[str], touches: str | None = N
     return aggregate(evidence, keys, "sum(crossing) != 0 OR bool_or(touches) AS holds").where("holds").drop("holds")
 
 
+def possibly_near(shapes: DataFrame, few: DataFrame, metres: float, grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """Drop shapes that are certainly more than ``metres`` from all of ``few``, without shuffling them.
+
+    This keeps the join of a small change with a whole map small. The cells around ``few`` are
+    broadcast, so if there are more than ``MOST_BROADCAST_CELLS``, no shape is dropped.
+    """
+    around = stack("near_x, near_y", [(f"cell_x + {dx}", f"cell_y + {dy}") for dx in (-1, 0) for dy in (-1, 0)])
+    cells = checkpoint(tile_outlines(few.select("geom"), grid, metres, packed=True).selectExpr(around).distinct())
+    if cells.count() > MOST_BROADCAST_CELLS:
+        return shapes
+    west, south, east, north = map(grid.index, bounding_box("geom").values())
+    placed = pin(shapes, near_x=west, near_y=south, far_x=east, far_y=north)
+    marked = placed.join(F.broadcast(cells.selectExpr("*", "true AS is_near")), ["near_x", "near_y"], "left")
+    return marked.where("is_near OR far_x > near_x + 1 OR far_y > near_y + 1").select(*shapes.columns)
+
+
 def carried_columns(left: DataFrame, right: DataFrame) -> list[str]:
     return columns_besides(left, "geom") + columns_besides(right, "geom", *left.columns)
 

@@ -1,28 +1,18 @@
-"""Exposure zones as outlines, and the share of other shapes that they cover."""
+"""Exposure zones by band, as outlines that can be drawn and measured."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from emberline.functions.batches import batch_column, numbers
-from emberline.functions.measures import measures
 from emberline.functions.outlines import PIECES_TYPE, outline
 from emberline.functions.overlay import trace_pieces, wound_positively
 from emberline.functions.rings import boundary
-from emberline.functions.segments import x_at
-from emberline.functions.sql import aggregate, clamp, columns_besides, double, pin, stack, total, union_all
-from emberline.functions.vectors import ratio
+from emberline.functions.sql import double, stack
 from emberline.functions.zones import offset_rings
-from emberline.operators.grid import DEFAULT_GRID, Grid, join_cells
-from emberline.operators.tiles import P, Q, path_edges, tile_outlines
-from emberline.runtime import checkpoint, spread
-
-_CLOSEST_LINES_DEG = 1e-7
-_OWN_OUTLINE = 0
 
 
 def for_each_band(rows: DataFrame, distances: Mapping[int, float]) -> DataFrame:
@@ -38,97 +28,3 @@ def with_dissolved_zone(shapes: DataFrame, metres: str) -> DataFrame:
 
     grown = shapes.withColumn("grown", batch_column(dissolve, PIECES_TYPE, "geom.pieces", f"double({metres})"))
     return grown.selectExpr("* EXCEPT (grown)", f"{outline('grown')} AS zone")
-
-
-def zone_coverage(
-    targets: DataFrame,
-    sources: DataFrame,
-    distances: Mapping[int, float],
-    scan_lines: int = 100,
-    grid: Grid = DEFAULT_GRID,
-) -> DataFrame:
-    """For each target, its ``area_m2`` and the share ``covered<band>`` that lies in any source's zone.
-
-    No union of zones is built. Parallels are laid across each target, the places where they
-    cross its outline and the zones' rims are sorted, and running sums tell which stretches are
-    in both. That is exact from west to east, and the midpoint rule from south to north. Work is
-    partitioned by target, parallel and grid column, so a large target spreads over many tasks.
-
-    A rectangle gets ``scan_lines`` parallels, and a shape with a longer outline for its area gets
-    more. A share is then off by at most ``1 / (2 * scan_lines)`` for each rim that runs right
-    across the target along a parallel, and by far less for any other.
-    """
-
-    def lay_out(pieces: pa.Array) -> pa.Array:
-        rings = boundary(pieces)
-        travel = np.bincount(rings.row, rings.total(np.abs((rings.points[rings.following] - rings.points).real)))
-        area = np.bincount(rings.row, rings.signed_areas())
-        spacing = np.maximum(_CLOSEST_LINES_DEG, ratio(2 * area, travel * scan_lines, 0.0))
-        south = np.minimum.reduceat(rings.points.imag, rings.first[np.diff(rings.row, prepend=-1) > 0])
-        return pa.StructArray.from_arrays([south + spacing / 2, spacing], ["first_lat", "spacing"])
-
-    keys = columns_besides(targets, "geom")
-    laid_out = targets.select(
-        "*",
-        measures("geom").alias("measured"),
-        batch_column(lay_out, "struct<first_lat:double,spacing:double>", "geom.pieces").alias("layout"),
-    )
-    target_tiles = checkpoint(tile_outlines(laid_out.select(*keys, "measured.area_m2", "layout.*", "geom"), grid))
-    frames = aggregate(
-        target_tiles,
-        [*keys, "first_lat", "spacing", "cell_x", "cell_y"],
-        *(f"{end}({axis}{end}) AS {axis}{end}" for axis in "xy" for end in ("min", "max")),
-    )
-    zone_tiles = tile_outlines(
-        for_each_band(spread(sources.select("geom")), distances),
-        grid,
-        reshape=lambda rings, batch: offset_rings(rings, numbers(batch["metres"])),
-    )
-    zone_paths = join_cells(zone_tiles, frames, grid).select("r.*", "l.band", "l.xs", "l.ys")
-    own_paths = target_tiles.selectExpr(*frames.columns, f"{_OWN_OUTLINE} AS band", "xs", "ys")
-    crossings = _scan_crossings(union_all([own_paths, zone_paths]), keys, grid)
-
-    # Winding numbers are counted from the east.
-    along = f"PARTITION BY {', '.join(keys)}, cell_x, line ORDER BY offset DESC"
-    stretches = crossings.selectExpr(
-        *keys,
-        f"offset - lead(offset, 1, 0D) OVER ({along}) AS width",
-        *(
-            f"sum(IF(band = {band}, northward, 0)) OVER ({along} ROWS UNBOUNDED PRECEDING) > 0 AS inside{band}"
-            for band in (_OWN_OUTLINE, *distances)
-        ),
-    ).where(f"inside{_OWN_OUTLINE}")
-    shares = (
-        clamp(f"try_divide({total('width', f'inside{band}')}, sum(width))", "0D", "1D") + f" AS covered{band}"
-        for band in distances
-    )
-    sizes = target_tiles.select(*keys, "area_m2")
-    return aggregate(union_all([stretches, sizes]), keys, "max(area_m2) AS area_m2", *shares)
-
-
-def _scan_crossings(paths: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
-    """Where paths cross the parallels in their frame and cell, and in which direction.
-
-    ``offset`` is proportional to the distance on the ground from the cell's western side.
-    """
-
-    def first_line_from(y: str) -> str:
-        return f"ceil(({y} - first_lat) / spacing)"
-
-    edges = pin(
-        path_edges(paths),
-        first_line=first_line_from(f"greatest(least({P.y}, {Q.y}), ymin, {grid.line('cell_y')})"),
-        end_line=first_line_from(f"least(greatest({P.y}, {Q.y}), ymax, {grid.line('cell_y + 1')})"),
-        frame_west=f"greatest(xmin, {grid.line('cell_x')})",
-        edge_east=f"greatest({P.x}, {Q.x})",
-    ).where("first_line < end_line AND edge_east >= frame_west")
-    lat = "(first_lat + line * spacing)"
-    x = clamp(x_at(P, Q, lat), "frame_west", grid.line("cell_x + 1"))
-    return edges.selectExpr("*", "explode(sequence(first_line, end_line - 1)) AS line").selectExpr(
-        *keys,
-        "cell_x",
-        "line",
-        "band",
-        f"IF({Q.y} > {P.y}, 1, -1) AS northward",
-        f"({x} - {grid.line('cell_x')}) * cos(radians({lat})) AS offset",
-    )

@@ -48,9 +48,7 @@ def settlement_exposure(spark: SparkSession, location: str, config: Config = DEF
     """Touching housing polygons joined into settlements, with each settlement's exposure."""
     analysis = Analysis(spark, location, config)
     housing = checkpoint(_with_groups(checkpoint(analysis.housing.drop("accum_pop_rel_area")), "settlement_id"))
-    contacts = checkpoint(
-        zone_contacts(analysis.sources.drop("accum_fuel_rel_area"), housing, max(config.distances.values()))
-    )
+    contacts = checkpoint(zone_contacts(analysis.sources.drop("accum_fuel_rel_area"), housing, config.widest_distance))
     exposed = aggregate(contacts, ["settlement_id", "pop_polygon", "accum_pop_ha"], "min(reach_m) AS reach_m")
     in_outer_band = contacts.where(f"reach_m <= {double(analysis.outer_metres)}")
     threats = in_outer_band.select("settlement_id", "fuel_polygon", "accum_fuel_ha").distinct()

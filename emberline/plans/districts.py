@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.config import BANDS, DEFAULT_CONFIG, Config
 from emberline.functions.outlines import box_centre
 from emberline.functions.sql import aggregate, columns_besides, stack, total, union_all, with_blank_row
+from emberline.operators.coverage import zone_coverage
 from emberline.operators.outlines import usable, with_measures
 from emberline.operators.overlap import overlap_join
 from emberline.operators.spatial_join import intersects_join, point_join
-from emberline.operators.zones import zone_coverage
 from emberline.plans.analysis import Analysis
 
-DISTRICT_SCAN_LINES = 200
+DISTRICT_SCAN_LINES = 256
 
 
 def home_districts(shapes: DataFrame, districts: DataFrame) -> DataFrame:

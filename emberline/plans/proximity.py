@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import BANDS, DEFAULT_CONFIG, Config
 from emberline.functions.sql import aggregate, double, union_all
+from emberline.operators.coverage import zone_coverage
 from emberline.operators.frontage import frontage
 from emberline.operators.nearest import nearest_join
 from emberline.operators.outlines import with_measures
 from emberline.operators.spatial_join import intersects_join, proximity_join
-from emberline.operators.zones import zone_coverage
 from emberline.plans.analysis import OUTER_BAND, Analysis
 from emberline.runtime import checkpoint, checkpoint_all
 
@@ -52,7 +52,7 @@ def exposure_screening(spark: SparkSession, location: str, config: Config = DEFA
     sources, housing = _sources_and_housing(analysis)
     own_source = sources.selectExpr("fuel_polygon AS pop_polygon")
     others = housing.join(own_source, "pop_polygon", "left_anti")
-    near = proximity_join(sources, others, SCREENING_ALLOWANCE * max(config.distances.values()), ["distance_m"])
+    near = proximity_join(sources, others, SCREENING_ALLOWANCE * config.widest_distance, ["distance_m"])
     flagged = union_all([own_source, near]).selectExpr("pop_polygon AS id_polygon", "true AS is_flagged").distinct()
     return analysis.housing.join(flagged, "id_polygon", "left").selectExpr(
         "id_polygon", "accum_pop_ha", "is_flagged IS NOT NULL AS maybe_exposed"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from emberline.config import BANDS, Config
 from emberline.functions.sql import text, union_all
 from emberline.operators.exposure import interface_polygons
 from emberline.operators.intermix import intermix, intermix_polygons
+from emberline.runtime import concurrently
 from emberline.sources.parameters import config_table, load_config
 from emberline.sources.store import NotPublishedError, TableSet
 
@@ -115,10 +117,26 @@ def register_views(relations: Mapping[str, DataFrame]) -> None:
     Spark keeps no comment on a temporary view itself, so those are in the view ``descriptions``.
     """
     for name, rows in relations.items():
-        described = rows
-        for column in COLUMN_DESCRIPTIONS.keys() & rows.columns:
-            described = described.withMetadata(column, {"comment": COLUMN_DESCRIPTIONS[column]})
-        described.createOrReplaceTempView(name)
+        _with_comments(rows).createOrReplaceTempView(name)
     listed = ", ".join(f"({text(name)}, {text(DESCRIPTIONS[name])})" for name in relations)
     spark = relations[CONFIG].sparkSession
     spark.sql(f"SELECT * FROM VALUES {listed} AS t(name, description)").createOrReplaceTempView("descriptions")
+
+
+def save_to_catalog(relations: Mapping[str, DataFrame], namespace: str) -> None:
+    """Copy relations to new tables in a namespace of the catalog, with their descriptions, for other sessions."""
+    spark = relations[CONFIG].sparkSession
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)", {"namespace": namespace})
+
+    def save(name: str, rows: DataFrame) -> None:
+        table, schema = f"{namespace}.{name}", _with_comments(rows).schema
+        spark.catalog.createTable(table, source="parquet", schema=schema, description=DESCRIPTIONS[name])
+        rows.write.insertInto(table)
+
+    concurrently(spark, *(partial(save, *relation) for relation in relations.items()))
+
+
+def _with_comments(rows: DataFrame) -> DataFrame:
+    for column in COLUMN_DESCRIPTIONS.keys() & rows.columns:
+        rows = rows.withMetadata(column, {"comment": COLUMN_DESCRIPTIONS[column]})
+    return rows

@@ -16,7 +16,7 @@ from emberline.functions.sql import aggregate, total, union_all
 from emberline.operators import revisions
 from emberline.operators.exposure import first_band
 from emberline.operators.observations import cover_totals
-from emberline.operators.spatial_join import proximity_join
+from emberline.operators.spatial_join import possibly_near, proximity_join
 from emberline.runtime import checkpoint, concurrently
 from emberline.sources.store import TableSet
 from emberline.streaming.feeds import keep_stored, merging_into
@@ -99,9 +99,9 @@ def track_exposure_alerts(
         vetted = checkpoint(revisions.vet_outline_revisions(tables.write("last_batch", batch)))
         drawn = revisions.accepted(vetted).where("NOT is_deleted").join(housing, "id_polygon", "left_semi")
         contacts = proximity_join(
-            known_fuel,
+            possibly_near(known_fuel, drawn, config.widest_distance),
             drawn.select(*revision, "geom"),
-            max(config.distances.values()),
+            config.widest_distance,
             ["reach_m"],
             where="fuel_polygon != id_polygon",
         )

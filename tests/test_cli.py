@@ -3,6 +3,7 @@
 import pyarrow.parquet as pq
 
 from emberline.cli import main
+from emberline.plans.stored import DESCRIPTIONS
 from tests.shapes import WORKED_EXAMPLE, write_map
 
 
@@ -23,6 +24,11 @@ def test_build_edit_query_and_refresh(spark, tmp_path, out):
     ask()
     assert answers == [(3, 4), (1, 4), (1, 5)]
 
+    assert main(["catalog", out, "published"]) == 0
+    tables = [table for table in spark.catalog.listTables("published") if not table.isTemporary]
+    assert {table.name: table.description for table in tables} == DESCRIPTIONS
+    assert spark.table("published.interface_polygons").count() == 5
+
 
 def test_jobs_are_listed_and_run(spark, tmp_path, capsys):
     assert main(["jobs"]) == 0

@@ -8,7 +8,7 @@ import pytest
 
 from emberline.operators.grid import DEFAULT_GRID, Grid, join_cells
 from emberline.operators.overlap import overlap_join
-from emberline.operators.spatial_join import intersects_join, point_join, proximity_join
+from emberline.operators.spatial_join import intersects_join, point_join, possibly_near, proximity_join
 from emberline.operators.tiles import RUN_EDGES, tile_outlines
 from emberline.runtime import small_table
 from tests import brute_force
@@ -61,6 +61,14 @@ def test_overlap_join(sides):
         assert {pair: row["shared_m2"] for pair, row in found.items()} == pytest.approx(expected, rel=5e-4)
 
 
+def test_thinning_keeps_every_near_shape_and_gives_up_beyond_its_bound(spark, sides, monkeypatch):
+    few = numbered(spark, "a", LEFT[1:4])
+    near = {b for (a, b), shapes in ALL_PAIRS.items() if a in (1, 2, 3) and brute_force.distance(*shapes) <= 100}
+    assert near <= keyed(possibly_near(sides[1], few, 100, GRIDS[1]), "b").keys() < set(range(len(RIGHT)))
+    monkeypatch.setattr("emberline.operators.spatial_join.MOST_BROADCAST_CELLS", 3)
+    assert possibly_near(sides[1], few, 100, GRIDS[1]) is sides[1]
+
+
 def test_reach_of_awkward_shapes(spark):
     clearing = shape([rectangle(0, 0, 500, 500), rectangle(100, 100, 400, 400)])
     elbow = shape([ring((0, 0), (500, 0), (500, 100), (100, 100), (100, 500), (0, 500))])

@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 from emberline import DEFAULT_CONFIG
 from emberline.functions.overlay import trace_pieces, wound_oddly
 from emberline.functions.rings import stored_rings
+from emberline.operators.coverage import zone_coverage
+from emberline.operators.grid import Grid
 from emberline.operators.zones import with_dissolved_zone
 from emberline.plans import districts, maps, products, proximity
 from tests import brute_force
@@ -101,6 +103,19 @@ def test_any_tangle_is_traced_to_a_valid_outline(tangles):
     assert (brute_force.covers(traced, x, y) == (enclosures % 2 == 1)).all()
 
 
+def test_coverage_does_not_depend_on_cells_or_strips(spark):
+    flat = shape([ring((0, 0), (10, 0), (20, 0))])
+    targets, sources = [*scattered_shapes(7, 20), flat], scattered_shapes(8, 20)
+    sides = numbered(spark, "n", targets), numbered(spark, "source", sources)
+    whole = keyed(zone_coverage(*sides, {1: 0, 2: 40}), "n")
+    split = keyed(zone_coverage(*sides, {1: 0, 2: 40}, grid=Grid(0.007), sources_per_strip=1), "n")
+    assert split == {n: pytest.approx(row) for n, row in whole.items()}
+    assert whole.pop(20)["covered2"] == 0
+    grown = [brute_force.zone(pieces_of(source), 40) for source in sources]
+    sampled = brute_force.covered_shares({n: pieces_of(targets[n]) for n in whole}, grown)
+    assert {n: row["covered2"] for n, row in whole.items()} == pytest.approx(sampled, abs=0.01)
+
+
 def test_exposed_area_clipped(spark, location, tables, outlines, zones):
     rows, exposed = keyed(proximity.exposed_area_clipped(spark, location), "id_polygon"), tables.expected("interface")
     assert rows.keys() == {row["id_polygon"] for row in exposed}
