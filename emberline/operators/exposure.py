@@ -108,12 +108,13 @@ def exposure_summary(pairs: DataFrame) -> DataFrame:
     )
 
 
-def interface(pairs: DataFrame, housing: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def interface(pairs: DataFrame, polygons: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
     """Per exposed housing polygon: its sources and their fuel by band, its first band and its compactness.
 
     Nothing is clipped: ``exposed_ha`` is all of its housing, and the fuel is all of each source's.
+    ``leading`` names columns of ``polygons`` to put first.
     """
-    return exposure_summary(pairs).join(with_measures(housing), "id_polygon").select(*within, *INTERFACE_COLUMNS)
+    return with_measures(exposure_summary(pairs).join(polygons, "id_polygon")).select(*leading, *INTERFACE_COLUMNS)
 
 
 def interface_polygons(interface: DataFrame, polygons: DataFrame) -> DataFrame:

@@ -6,6 +6,9 @@ put a great many small shapes in one cell, so each cell is divided again and aga
 it visits the coarser ones. Two boxes are compared only on the home level of the larger, where a
 cell has room for a bounded number of residents. Visitors are never compared with each other,
 so the work follows the number of true neighbours and not the square of a cell's population.
+
+The many visitors to one crowded cell still share a join key. The join is left as a plain sort-merge
+join of two shuffles, which is the shape that Spark's adaptive execution splits when it is skewed.
 """
 
 from __future__ import annotations

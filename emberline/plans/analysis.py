@@ -7,9 +7,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import DEFAULT_CONFIG, Config
-from emberline.functions.cover import is_intermix
 from emberline.operators import exposure, observations
-from emberline.operators.outlines import usable
+from emberline.operators.outlines import usable, with_outlines
 from emberline.runtime import spread
 from emberline.sources.tables import BASE_EDITION, Inputs
 
@@ -74,21 +73,18 @@ class Analysis:
 
     @cached_property
     def interface(self) -> DataFrame:
-        return exposure.interface(self.pairs, self.housing)
+        return exposure.interface(self.pairs, self.polygons)
 
     @cached_property
     def classes(self) -> DataFrame:
         """Every housing polygon as ``'intermix'``, ``'interface'``, ``'both'`` or ``'neither'``."""
-        mixed = is_intermix("true", "accum_fuel_rel_area", self.config)
-        return (
-            self.housing.join(observations.polygon_totals(self.fuel, "fuel"), "id_polygon", "left")
-            .join(self.exposed, "id_polygon", "left")
-            .selectExpr(
-                "id_polygon",
-                f"""IF(prevalent_exposure IS NULL, IF({mixed}, 'intermix', 'neither'),
-                       IF({mixed}, 'both', 'interface')) AS housing_class""",
-                "prevalent_exposure",
-                "accum_pop_ha AS housing_ha",
-                "coalesce(accum_fuel_rel_area, 0D) AS fuel_share",
-            )
+        housing = with_outlines(self.totals.where("housing_rows > 0"), self.polygons)
+        return housing.join(self.exposed, "id_polygon", "left").selectExpr(
+            "id_polygon",
+            """IF(prevalent_exposure IS NULL, IF(is_intermix, 'intermix', 'neither'),
+                  IF(is_intermix, 'both', 'interface')) AS housing_class""",
+            "prevalent_exposure",
+            "accum_pop_ha AS housing_ha",
+            "coalesce(accum_fuel_rel_area, 0D) AS fuel_share",
+            "area_code",
         )

@@ -17,7 +17,7 @@ from emberline.runtime import checkpoint, small_table
 
 def housing_classes(spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Every housing polygon classed as intermix, interface, both or neither."""
-    return Analysis(spark, location, config).classes
+    return Analysis(spark, location, config).classes.drop("area_code")
 
 
 def housing_type_exposure(spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG) -> DataFrame:

@@ -73,9 +73,8 @@ def field_check_sample(
     Polygons are drawn in the order of a seeded hash of their id, so the order of rows plays no
     part. Spark keeps only each partition's first draws before the shuffle.
     """
-    analysis = Analysis(spark, location, config)
     stratum = ["area_code", "housing_class"]
-    frame = checkpoint(analysis.classes.join(analysis.polygons, "id_polygon").select(*stratum, "id_polygon"))
+    frame = checkpoint(Analysis(spark, location, config).classes.select(*stratum, "id_polygon"))
     order = f"PARTITION BY {', '.join(stratum)} ORDER BY xxhash64({seed:d}, id_polygon), id_polygon"
     drawn = frame.selectExpr(*stratum, f"row_number() OVER ({order}) AS draw_no", "id_polygon")
     sizes = aggregate(frame, stratum, "count(*) AS stratum_size")

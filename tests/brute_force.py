@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 
 import numpy as np
 
-from tests.shapes import Ring
+from tests.shapes import Ring, degree_rectangle
 
 RADIUS, E2 = 6378137.0, 0.00669438002290
 
@@ -159,7 +159,10 @@ def shared_area(one: Pieces, other: Pieces) -> float:
                 kept.append((p[0] + along * (q[0] - p[0]), p[1] + along * (q[1] - p[1])))
         return kept + kept[:1]
 
+    other, one = sorted([one, other], key=lambda pieces: len(edges(pieces)))
     square_degrees, rings = 0.0, _land_on_left(one)
+    for side in pairwise(degree_rectangle(*bounds(other))):
+        rings = [kept for ring in rings if (kept := clipped(ring, *side))]
     for fan in _land_on_left(other):
         for a, b in pairwise(fan):
             sign = int(np.sign(plane_area([fan[0], a, b, fan[0]])))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,10 +24,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = session_builder("emberline-tests").master("local[4]").config(map=settings).getOrCreate()
+    session = session_builder("emberline-tests").master("local[4,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -76,6 +75,20 @@ def borders(tables: Tables) -> dict[int, dict]:
     return {row["id"]: row["geom"] for row in tables.expected("usable_shapes") if row["layer"] == "district"}
 
 
+@pytest.fixture
+def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
+    """Change session settings for one test."""
+    previous = {}
+
+    def change(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            previous.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield change
+    change(dict(previous))
+
+
 @pytest.fixture
 def out(tmp_path: Path) -> str:
     return str(tmp_path / "out")

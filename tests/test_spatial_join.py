@@ -104,7 +104,7 @@ def test_a_long_road_is_tiled_along_its_length_and_not_over_its_box(spark):
     assert count < 1500 and longest == RUN_EDGES + 3
 
 
-def test_a_crowded_cell_is_not_joined_with_itself_row_by_row(spark):
+def test_a_crowded_cell_is_not_joined_with_itself_row_by_row(spark, configure, capsys):
     side, step = 500, 2.0**-16
     houses = spark.range(side * side).selectExpr(
         "0L AS cell_x",
@@ -115,8 +115,13 @@ def test_a_crowded_cell_is_not_joined_with_itself_row_by_row(spark):
             for end, name in enumerate(("min", "max"))
         ),
     )
+    adaptive = {"skewJoin.skewedPartitionThresholdInBytes": "1m", "advisoryPartitionSizeInBytes": "1m"}
+    configure({"spark.sql.shuffle.partitions": "64"} | {f"spark.sql.adaptive.{k}": v for k, v in adaptive.items()})
     # Comparing all pairs of this one cell would take over sixty thousand million tests.
-    assert join_cells(houses, houses, DEFAULT_GRID).count() == (3 * side - 2) ** 2
+    pairs = join_cells(houses, houses, DEFAULT_GRID).selectExpr("count(*)")
+    assert pairs.collect() == [((3 * side - 2) ** 2,)]
+    pairs.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
 
 
 def test_the_join_is_an_equi_join_whose_code_the_jvm_will_compile(sides, capsys):
