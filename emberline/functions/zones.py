@@ -21,6 +21,8 @@ from emberline.functions.rings import Rings, boundary
 from emberline.functions.vectors import cross, dot, shrink, stretch
 
 CHORDS_PER_QUARTER_CIRCLE = 2
+# Each piece reaches 0.01 mm into the next, so that rounding opens no crack between them.
+_SEAM_OVERLAP_DEG = 1e-10
 
 
 class Spokes(NamedTuple):
@@ -70,6 +72,8 @@ def zone(geom: str, metres: str, quarter_chords: int = CHORDS_PER_QUARTER_CIRCLE
         points = np.repeat(b, sizes)
         points[starts(sizes)] = a
         points[ranges(starts(sizes) + 1, fan.counts)[1]] = fan.origin + numbers(distances)[row[fan.edge]] * fan.ray
+        onwards = b[rings.following] - b
+        points[np.cumsum(sizes) - 2] += (fan.turn >= 0) * _SEAM_OVERLAP_DEG * onwards / np.abs(onwards)
         edge_pieces = nest(Rings(points, sizes, row).to_arrow(), np.ones_like(sizes))
         return nest(edge_pieces, np.bincount(row, minlength=len(pieces)))
 

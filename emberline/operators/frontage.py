@@ -6,35 +6,47 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.measures import edge_length
 from emberline.functions.segments import dot, side
-from emberline.functions.sql import aggregate, clamp, columns_besides, stack, union_all
+from emberline.functions.sql import Point, aggregate, clamp, columns_besides, stack, union_all
 from emberline.operators.spatial_join import edge_join, point_join
 from emberline.operators.tiles import A, B, P, Q, outline_edges
 from emberline.runtime import checkpoint
 
+_FROM, _TO = Point("from_x", "from_y"), Point("to_x", "to_y")
+
 
 def frontage(shapes: DataFrame, others: DataFrame, where: str = "true") -> DataFrame:
-    """``frontage_m`` of each shape that has any. Sides and ``where`` are as in ``spatial_join``.
+    """``frontage_m`` of each shape that has any: the length of its ``fronting_stretches``."""
+    stretches = fronting_stretches(shapes, others, where)
+    return aggregate(stretches, columns_besides(shapes, "geom"), "sum(length_m) AS frontage_m")
+
+
+def fronting_stretches(shapes: DataFrame, others: DataFrame, where: str = "true") -> DataFrame:
+    """The straight stretches of each shape's boundary that lie on or inside any of ``others``, once each.
+
+    A stretch runs from ``from_x``, ``from_y`` to ``to_x``, ``to_y`` with its shape on the left, and
+    has a ``length_m``. Sides and ``where`` are as in ``spatial_join``.
 
     Every edge is cut where another outline meets it. A stretch between two cuts then either
     runs along such an outline, or is wholly inside or outside, which its midpoint tells.
     """
     keys = columns_besides(shapes, "geom")
-    edge = [*keys, "left_edge"]
     marks = stack("start, change", [("meets_from", 1), ("meets_to", -1)])
-    contacts = edge_join(shapes, others, where=where).selectExpr(*edge, *A, *B, *_shared_stretch())
-    starts = outline_edges(shapes).selectExpr(*keys, "edge AS left_edge", *A, *B, "0D AS start", "0 AS change")
-    cuts = union_all([contacts.selectExpr(*edge, *A, *B, marks), starts])
+    contacts = edge_join(shapes, others, where=where).selectExpr(*keys, "left_edge AS edge", *A, *B, *_shared_stretch())
+    starts = outline_edges(shapes).selectExpr("*", "0D AS start", "0 AS change")
+    cuts = union_all([contacts.selectExpr(*keys, "edge", *A, *B, marks), starts])
 
-    along = f"OVER (PARTITION BY {', '.join(edge)} ORDER BY start)"
-    middle = A.towards(B, "(start + finish) / 2D")
+    along = f"OVER (PARTITION BY {', '.join(keys)}, edge ORDER BY start)"
+    ends = zip((*_FROM, *_TO), (*A.towards(B, "start"), *B.towards(A, "(1D - finish)")), strict=True)
     stretches = checkpoint(
         cuts.selectExpr("*", f"lead(start, 1, 1D) {along} AS finish", f"sum(change) {along} > 0 AS runs_along")
         .where("start < finish")
-        .withColumn("length_m", edge_length(A.towards(B, "start"), A.towards(B, "finish")))
-        .selectExpr(*edge, "start", "length_m", "runs_along", f"{middle.x} AS x", f"{middle.y} AS y")
+        .selectExpr(*keys, "runs_along", *(f"{value} AS {name}" for name, value in ends))
     )
-    inside = point_join(stretches.where("NOT runs_along"), others, where).select(*edge, "start", "length_m").distinct()
-    return aggregate(union_all([stretches.where("runs_along"), inside]), keys, "sum(length_m) AS frontage_m")
+    middle = _FROM.towards(_TO, "0.5D")
+    undecided = stretches.where("NOT runs_along").selectExpr("*", f"{middle.x} AS x", f"{middle.y} AS y")
+    inside = point_join(undecided, others, where).select(*stretches.columns).distinct()
+    fronting = union_all([stretches.where("runs_along"), inside]).drop("runs_along")
+    return fronting.withColumn("length_m", edge_length(_FROM, _TO))
 
 
 def _shared_stretch() -> list[str]:

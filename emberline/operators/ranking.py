@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from emberline.functions.batches import batch_column, numbers
 from emberline.functions.sql import aggregate
-from emberline.runtime import checkpoint
+from emberline.runtime import PARTITIONS_SETTING, checkpoint
 
 DECIMALS = 6
 # A shortlist of this many sets splits the items into at most 2 ** 16 groups.
@@ -32,7 +32,7 @@ def with_rank(rows: DataFrame, value: str, key: str, name: str) -> DataFrame:
     its rows all tie, they can be dealt over many tasks by ``key``.
     """
     scored = checkpoint(rows.selectExpr("*", f"double({value}) AS score"))
-    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = int(rows.sparkSession.conf.get(PARTITIONS_SETTING))
     cuts = np.unique(scored.approxQuantile("score", [n / count for n in range(count)], 0.1 / count))
 
     def slice_of(scores: pa.Array) -> pa.Array:

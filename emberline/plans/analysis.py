@@ -24,6 +24,12 @@ class Analysis:
         self.inputs, self.config, self.edition = Inputs(spark, location), config, edition
         self.outer_metres = config.distances[OUTER_BAND]
 
+    def with_tables(self, cover: DataFrame, polygons: DataFrame) -> Analysis:
+        """The same analysis of other cover rows and polygons."""
+        other = Analysis(self.inputs.spark, self.inputs.location, self.config, self.edition)
+        other.cover, other.polygons = cover, polygons
+        return other
+
     @cached_property
     def cover(self) -> DataFrame:
         return self.inputs.cover(self.edition)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.config import BANDS, DEFAULT_CONFIG, Config
 from emberline.functions.sql import aggregate, double, union_all
 from emberline.operators.coverage import zone_coverage
-from emberline.operators.frontage import frontage
+from emberline.operators.frontage import frontage, fronting_stretches
 from emberline.operators.nearest import nearest_join
 from emberline.operators.outlines import with_measures
 from emberline.operators.spatial_join import intersects_join, proximity_join
@@ -15,6 +15,7 @@ from emberline.plans.analysis import OUTER_BAND, Analysis
 from emberline.runtime import checkpoint, checkpoint_all
 
 SCREENING_ALLOWANCE = 1.01
+_IS_OTHER = "fuel_polygon != pop_polygon"
 
 
 def polygon_adjacency(spark: SparkSession, location: str) -> DataFrame:
@@ -75,14 +76,12 @@ def exposed_area_clipped(spark: SparkSession, location: str, config: Config = DE
 
 def fuel_frontage(spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The length of each housing polygon's boundary that borders directly on a source, where firebreaks would go."""
-    sources, housing = checkpoint_all(*_sources_and_housing(Analysis(spark, location, config)))
-    is_other = "fuel_polygon != pop_polygon"
-    neighbours = intersects_join(housing, sources, where=is_other)
-    touching = checkpoint(aggregate(neighbours, ["pop_polygon"], "count(*) AS touching"))
+    sources, housing, touching = _touching_sources(Analysis(spark, location, config))
+    lengths = frontage(housing.join(touching, "pop_polygon", "left_semi"), sources, _IS_OTHER)
     return (
         with_measures(housing)
         .join(touching, "pop_polygon", "left")
-        .join(frontage(housing.join(touching, "pop_polygon", "left_semi"), sources, is_other), "pop_polygon", "left")
+        .join(lengths, "pop_polygon", "left")
         .selectExpr(
             "pop_polygon AS id_polygon",
             "coalesce(touching, 0L) AS touching_sources",
@@ -92,6 +91,20 @@ def fuel_frontage(spark: SparkSession, location: str, config: Config = DEFAULT_C
     )
 
 
+def firebreak_lines(spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
+    """The stretches of housing boundary that border directly on a source, as lines that can be drawn and costed."""
+    sources, housing, touching = _touching_sources(Analysis(spark, location, config))
+    lines = fronting_stretches(housing.join(touching, "pop_polygon", "left_semi"), sources, _IS_OTHER)
+    return lines.withColumnRenamed("pop_polygon", "id_polygon")
+
+
+def _touching_sources(analysis: Analysis) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sources, housing, and the number of other sources ``touching`` each housing polygon that has any."""
+    sources, housing = checkpoint_all(*_sources_and_housing(analysis))
+    neighbours = intersects_join(housing, sources, where=_IS_OTHER)
+    return sources, housing, checkpoint(aggregate(neighbours, ["pop_polygon"], "count(*) AS touching"))
+
+
 def _sources_and_housing(analysis: Analysis) -> tuple[DataFrame, DataFrame]:
     return (
         analysis.sources.selectExpr("id_polygon AS fuel_polygon", "geom"),

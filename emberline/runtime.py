@@ -6,8 +6,9 @@ import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import Any, TypeVar
 from urllib.parse import urlparse
 
@@ -22,6 +23,7 @@ from emberline.sources.files import file_size
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 _SETTING_UP = threading.Lock()
 
@@ -95,6 +97,21 @@ def gather(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if _reads_little(rows, cores) else rows.hint("rebalance", *keys)
 
 
+@contextmanager
+def partitions_fitting(rows: DataFrame) -> Iterator[None]:
+    """Within the block, use no more shuffle partitions than cores if ``rows`` come from a small input.
+
+    This is for starting a stream, whose state Spark keeps in that many partitions for good.
+    """
+    spark = rows.sparkSession
+    configured, cores = spark.conf.get(PARTITIONS_SETTING), spark.sparkContext.defaultParallelism
+    with ExitStack() as changes:
+        if int(configured) > cores and _reads_little(rows, cores):
+            spark.conf.set(PARTITIONS_SETTING, cores)
+            changes.callback(spark.conf.set, PARTITIONS_SETTING, configured)
+        yield
+
+
 def _reads_little(rows: DataFrame, cores: int) -> bool:
     # The list stays in the JVM until it is known to be short: there may be millions of files.
     files = rows._jdf.inputFiles()

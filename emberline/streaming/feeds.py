@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from emberline.runtime import concurrently
+from emberline.runtime import concurrently, partitions_fitting
 from emberline.sources.files import Folder
 from emberline.sources.store import TableSet
 
@@ -64,5 +64,7 @@ def replay(
     for delivery in zip(*deliveries.values(), strict=True):
         arrivals = list(zip(inboxes, delivery, strict=True))
         concurrently(spark, *(partial(rows.write.parquet, inbox, mode="append") for inbox, rows in arrivals))
-        follow(*(read_feed(spark, inbox, rows.schema) for inbox, rows in arrivals)).awaitTermination()
+        with partitions_fitting(delivery[0]):
+            query = follow(*(read_feed(spark, inbox, rows.schema) for inbox, rows in arrivals))
+        query.awaitTermination()
     return TableSet(spark, out)

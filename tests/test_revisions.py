@@ -1,11 +1,13 @@
 """Applying late, repeated and faulty revisions to stored tables and products."""
 
+import pytest
+
 from emberline.operators.revisions import in_arrival_order, vet_outline_revisions
 from emberline.plans import updates
 from emberline.plans.build import build_products
 from emberline.plans.lifecycle import describe_build
 from emberline.plans.quality import self_crossing_outlines
-from emberline.plans.refresh import apply_revisions, refresh_interface
+from emberline.plans.refresh import apply_revisions, refresh_interface, revision_impact
 from emberline.plans.stored import Build, all_bands
 from emberline.sources.store import TableSet
 from emberline.sources.tables import Inputs
@@ -14,6 +16,11 @@ from tests.compare import assert_same_rows, keyed
 from tests.expected import merged_polygons, vetted_revisions
 
 
+@pytest.fixture(scope="module")
+def merged(tables):
+    return tables.replacing(land_cover=tables.expected("merged_cover"), land_polygons=merged_polygons(tables))
+
+
 def test_merge_cover_revisions(spark, location, tables, out):
     assert_same_rows(updates.merge_cover_revisions(spark, location, out), tables.expected("merged_cover"))
     version = TableSet(spark, out).version
@@ -55,12 +62,11 @@ def test_self_crossing_outlines(spark, location, tables):
     assert_same_rows(self_crossing_outlines(spark, location), expected)
 
 
-def test_refreshing_in_steps_equals_a_fresh_build_on_the_merged_tables(spark, location, tables, out):
+def test_refreshing_in_steps_equals_a_fresh_build_on_the_merged_tables(spark, location, merged, out):
     inputs = Inputs(spark, location)
     early_cover = inputs.cover_revisions().where("month(received_at) < 4")
     apply_revisions(build_products(spark, location, out), early_cover, inputs.outline_revisions())
 
-    merged = tables.replacing(land_cover=tables.expected("merged_cover"), land_polygons=merged_polygons(tables))
     assert_same_rows(refresh_interface(spark, location, out=out), merged.expected("interface"))
     build = Build(spark, out)
     assert_same_rows(all_bands(build.relations()), merged.expected("exposure_pairs"))
@@ -68,3 +74,15 @@ def test_refreshing_in_steps_equals_a_fresh_build_on_the_merged_tables(spark, lo
 
     refresh_interface(spark, location, out=out)
     assert Build(spark, out).version == build.version == 3
+
+
+def test_revision_impact(spark, location, tables, merged):
+    before, after = (keyed(state.expected("interface"), "id_polygon") for state in (tables, merged))
+    expected = {}
+    for polygon in before.keys() | after.keys():
+        old, new = (state.get(polygon, {}).get("prevalent_exposure") for state in (before, after))
+        if old != new:
+            change = "exposed" if old is None else "cleared" if new is None else "raised" if new < old else "eased"
+            expected[polygon] = (old, new, change)
+    rows = keyed(revision_impact(spark, location), "id_polygon")
+    assert expected and {p: (r["class_before"], r["class_after"], r["change"]) for p, r in rows.items()} == expected

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from emberline.runtime import small_table
+from emberline.runtime import PARTITIONS_SETTING, small_table
 from emberline.sources.store import TableSet
 from emberline.sources.tables import Inputs
 from emberline.streaming import backfill, trackers
@@ -22,8 +22,11 @@ def test_stream_cover_totals(spark, location, tables, out):
         backfill.stream_cover_totals(spark, location, out=out)
 
 
-def test_stream_intermix_state(spark, location, tables):
-    assert_same_rows(backfill.stream_intermix_state(spark, location), tables.expected("intermix_state"))
+def test_stream_intermix_state_keeps_a_small_state_in_few_partitions(spark, location, tables, out, configure):
+    configure({PARTITIONS_SETTING: "200"})
+    assert_same_rows(backfill.stream_intermix_state(spark, location, out=out), tables.expected("intermix_state"))
+    assert len(list(Path(out, "progress/state/0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get(PARTITIONS_SETTING) == "200"
 
 
 def test_stream_daily_revisions_ignores_a_whole_feed_delivered_again(spark, location, tables, out):

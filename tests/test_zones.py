@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from emberline import DEFAULT_CONFIG
 from emberline.functions.overlay import trace_pieces, wound_oddly
 from emberline.functions.rings import stored_rings
+from emberline.functions.zones import zone
 from emberline.operators.coverage import zone_coverage
 from emberline.operators.grid import Grid
 from emberline.operators.zones import with_dissolved_zone
@@ -45,6 +46,14 @@ def test_buffer_zones(spark, location, outlines):
         assert_same_land(pieces_of(row["zone"]), expected)
 
 
+def test_no_crack_opens_between_the_pieces_of_a_zone(spark):
+    shapes = numbered(spark, "n", scattered_shapes(9, 10))
+    for row in records(shapes.select("geom", zone("geom", "100").alias("grown"), zone("geom", "0").alias("same"))):
+        parts = brute_force.zone(pieces_of(row["geom"]), 99.998)[len(row["geom"]["pieces"]) :]
+        assert brute_force.covers(pieces_of(row["grown"]), *brute_force.edges(parts).T[:2]).all()
+        assert row["same"] == row["geom"]
+
+
 def test_fuel_polygons(spark, location, tables, zones):
     rows = keyed(products.fuel_polygons(spark, location), "id_polygon")
     expected = {row["id"]: row for row in tables.expected("mapped_totals") if row["fuel_rows"]}
@@ -54,8 +63,8 @@ def test_fuel_polygons(spark, location, tables, zones):
         for total in ("accum_fuel_rel_area", "accum_fuel_ha"):
             assert row[total] == pytest.approx(expected[polygon][total])
     for band, by_source in zones.items():
-        for polygon, zone in by_source.items():
-            assert_same_land(pieces_of(rows[polygon][f"exposure{band}"]), zone)
+        for polygon, parts in by_source.items():
+            assert_same_land(pieces_of(rows[polygon][f"exposure{band}"]), parts)
 
 
 def test_dissolved_zones(spark, location, zones):
