@@ -85,9 +85,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _revise(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Apply the change logs to a build, updating only the affected rows."""
-    build, inputs = Build(spark, options.out), Inputs(spark, options.location)
-    apply_revisions(build, inputs.cover_revisions(), inputs.outline_revisions())
-    return describe_build(build)
+    inputs = Inputs(spark, options.location)
+    return describe_build(apply_revisions(options.out, inputs.cover_revisions(), inputs.outline_revisions()))
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

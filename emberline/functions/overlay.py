@@ -88,6 +88,7 @@ def _snap(a: np.ndarray, b: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np
     edge, strip = edge[order], strip[order]
     west, east = _key(strip, low.real[edge]), _key(strip, high.real[edge])
 
+    # The nodes are the vertices, and the crossings of edges that each straddle the other.
     nodes, node_rows = [a], [row]
     for one, other in _matches(np.arange(len(edge)) + 1, np.searchsorted(west, east, "right")):
         i, j = edge[one], edge[other]
@@ -101,6 +102,7 @@ def _snap(a: np.ndarray, b: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np
     distinct = np.unique(_key(_key(node_row, node.imag), node.real), return_index=True)[1]
     node, node_row = node[distinct], node_row[distinct]
 
+    # Each edge stops at the nodes whose pixels it passes, in the order of their distance from its start.
     place = _key(_key(node_row, node.imag // height[node_row]), node.real)
     by_place, passed = np.argsort(place), []
     place = place[by_place]
@@ -143,7 +145,9 @@ def _windings(a: np.ndarray, b: np.ndarray, weight: np.ndarray, row: np.ndarray)
 
 
 def _trace(a: np.ndarray, b: np.ndarray, row: np.ndarray, is_land: LandRule) -> tuple[Rings, np.ndarray, np.ndarray]:
+    """The borders between land and the rest, for edges on the lattice. Returns what ``_group_holes`` does."""
     node, node_row, (tail, head) = _snap(a[a != b], b[a != b], row[a != b])
+    # Links between the same nodes become one, weighted by how many more run north than south.
     link, copy_of = np.unique(np.minimum(tail, head) * len(node) + np.maximum(tail, head), return_inverse=True)
     weight = np.bincount(copy_of, np.sign(head - tail), len(link)).astype(np.int64)
     south, north = np.divmod(link[weight != 0], max(1, len(node)))

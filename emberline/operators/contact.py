@@ -129,9 +129,12 @@ def edge_reach(edges: EdgePairs) -> np.ndarray:
     fan = spokes(edges.a, edges.b, edges.c)
     p, q = edges.p[fan.edge] - fan.origin, edges.q[fan.edge] - fan.origin
     p_side, q_side = cross(fan.ray, p), cross(fan.ray, q)
+
+    # The spokes whose lines the edge crosses.
     crossed = np.flatnonzero(p_side * q_side <= 0)
     to_spoke = ratio(cross(p[crossed], q[crossed]), (q_side - p_side)[crossed])
 
+    # The sectors that hold its start, and the ray between their spokes that points at it.
     first = np.flatnonzero((fan.edge[:-1] == fan.edge[1:]) & (p_side[:-1] >= 0) & (p_side[1:] <= 0))
     last = first + 1
     across = ratio(p_side[first], p_side[first] - p_side[last], 0.0)

@@ -138,7 +138,7 @@ def _facing_edges(left: Side, right: Side) -> list[np.ndarray]:
     """Which edges of each side can hold the closest points of their pair.
 
     Seen along the line between the two runs, the foremost points are a known distance apart.
-    An edge that lags behind by more than that leaves room for is of no use.
+    An edge that lies farther than that from the other run's front cannot do better.
     """
     places = [earth_centred(side.points) for side in (left, right)]
     axis = places[1][right.first] - places[0][left.first]

@@ -47,6 +47,7 @@ def overlap_join(left: DataFrame, right: DataFrame, where: str = "true", grid: G
 
 
 def _shared_areas(batch: pa.RecordBatch) -> Iterator[Derived]:
+    """Each pair's share of the area, within the window in which its cell and both its rings' boxes overlap."""
     left, right = Side(batch, "left"), Side(batch, "right")
     west, south, east, north = (numbers(batch[name]) for name in ("west", "south", "east", "north"))
     square_degrees = np.zeros(len(batch))
@@ -55,20 +56,17 @@ def _shared_areas(batch: pa.RecordBatch) -> Iterator[Derived]:
         pair = block[position]
         low, high = np.maximum(left.low.imag[one], south[pair]), np.minimum(left.high.imag[one], north[pair])
         in_window = np.flatnonzero((low < high) & (left.high.real[one] > west[pair]))
+
+        # Two edges matter to each other only over the latitudes, low to high, that both span.
         position, other = right.edges(pair[in_window], sealed=True)
         position = in_window[position]
         low, high = np.maximum(low[position], right.low.imag[other]), np.minimum(high[position], right.high.imag[other])
         level = low < high
         pair, one, other, low, high = pair[position[level]], one[position[level]], other[level], low[level], high[level]
 
-        (one_low, one_high, one_sign), (other_low, other_high, other_sign) = (
-            _widths(side, edge, west[pair], low, high) for side, edge in ((left, one), (right, other))
-        )
-        swap_at = np.clip(ratio(one_low - other_low, one_low - other_low - one_high + other_high, 0.0), 0, 1)
-        at_swap = np.minimum(one_low + swap_at * (one_high - one_low), other_low + swap_at * (other_high - other_low))
-        full = (east - west)[pair]
-        width = swap_at * _mean_within(np.minimum(one_low, other_low), at_swap, full)
-        width += (1 - swap_at) * _mean_within(at_swap, np.minimum(one_high, other_high), full)
+        *one_widths, one_sign = _widths(left, one, west[pair], low, high)
+        *other_widths, other_sign = _widths(right, other, west[pair], low, high)
+        width = _mean_of_lesser(*one_widths, *other_widths, (east - west)[pair])
         np.add.at(square_degrees, pair, one_sign * other_sign * (high - low) * width)
     found = np.flatnonzero(square_degrees)
     scale = metres_per_degree(numbers(batch["latitude"])[found])
@@ -84,6 +82,17 @@ def _widths(
     return at_low, at_high, np.sign(step.imag)
 
 
+def _mean_of_lesser(
+    one_low: np.ndarray, one_high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray, full: np.ndarray
+) -> np.ndarray:
+    """The mean width of the window that lies west of both of two edges, which may swap places once."""
+    swap_at = np.clip(ratio(one_low - other_low, one_low - other_low - one_high + other_high, 0.0), 0, 1)
+    at_swap = np.minimum(one_low + swap_at * (one_high - one_low), other_low + swap_at * (other_high - other_low))
+    below = _mean_within(np.minimum(one_low, other_low), at_swap, full)
+    above = _mean_within(at_swap, np.minimum(one_high, other_high), full)
+    return swap_at * below + (1 - swap_at) * above
+
+
 def _mean_within(first: np.ndarray, last: np.ndarray, full: np.ndarray) -> np.ndarray:
     """The mean of a value that changes evenly from ``first`` to ``last`` but is held between 0 and ``full``."""
     low, high = np.minimum(first, last), np.maximum(first, last)

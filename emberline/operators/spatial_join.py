@@ -70,8 +70,10 @@ def proximity_join(
         winding = _probe(one, other, batch["left_is_probed"]) + _probe(other, one, batch["right_is_probed"])
         some_gap = vertex_gaps(one, other)
         touching = some_gap == 0
+        # Edges much farther apart than a known gap can hold neither the least distance nor the least reach.
+        worth_trying = np.where(touching, -1, np.minimum(metres, MOST_REACH * some_gap))
         least = {name: np.full(len(batch), np.inf) for name in measures}
-        for edges in near_edges(batch, one, other, np.where(touching, -1, np.minimum(metres, MOST_REACH * some_gap))):
+        for edges in near_edges(batch, one, other, worth_trying):
             touching[edges.pair[edges_meet(edges.a, edges.b, edges.p, edges.q)]] = True
             apart = edges.take(~touching[edges.pair] & (metres > 0))
             for name, values in least.items():
@@ -182,17 +184,12 @@ def _tile_pairs(
         "left_is_probed": _is_probed("l.", "r."),
         "right_is_probed": _is_probed("r.", "l."),
     }
-    pairs = join_cells(
-        tile_outlines(left, grid, metres, packed=True),
-        tile_outlines(right, grid, packed=True),
-        grid,
-        within,
-        f"({where}) AND ({' OR '.join(tests.values())})",
-        left_margin_m=metres,
-    )
-    return pairs.selectExpr(
+    tiles = tile_outlines(left, grid, metres, packed=True), tile_outlines(right, grid, packed=True)
+    # Pinned, these tests stay out of the join's inner loop, which sees every pair in a cell.
+    pairs = pin(join_cells(*tiles, grid, within, where, left_margin_m=metres), **tests)
+    return pairs.where(" OR ".join(tests)).selectExpr(
         *(f"l.{name}" if name in within else name for name in carried_columns(left, right)),
-        *(f"{test} AS {name}" for name, test in tests.items()),
+        *tests,
         *PATH_COLUMNS,
         "l.next_x",
         "l.next_y",

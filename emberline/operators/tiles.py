@@ -55,7 +55,17 @@ _TILE_COLUMNS = ", ".join(
 
 
 class Runs:
-    """The rings of a batch, cut into runs of at most ``RUN_EDGES`` edges."""
+    """The rings of a batch, cut into runs of at most ``RUN_EDGES`` edges.
+
+    Attributes:
+        points: The points of all runs. A run ends at the point where the next one starts.
+        sizes: The number of points of each run.
+        first: The first point of each run.
+        ring: The ring of each run.
+        starts_ring: Whether a run is the first of its ring.
+        first_edge: The number of a run's first edge within its outline.
+        next_point: The point after a run's last.
+    """
 
     def __init__(self, rings: Rings) -> None:
         self.ring, number = ranges(0, -(-rings.sizes // RUN_EDGES))
@@ -143,6 +153,7 @@ def _run_tiles(runs: Runs, bounds: np.ndarray, cell_deg: float) -> Iterator[Deri
     for block in blocks(runs.sizes[tile_run]):
         run = tile_run[block]
         cell_x, cell_y = west[run] + place[block] // height[run], south[run] + place[block] % height[run]
+        # A path repeats both ends of its run. An end east of the cell then drops below the cell.
         sizes = runs.sizes[run] + 2
         tile, position = ranges(-1, sizes)
         path = runs.points[runs.first[run][tile] + np.clip(position, 0, sizes[tile] - 3)]
@@ -185,15 +196,16 @@ def _fill_tiles(runs: Runs, bounds: np.ndarray, cell_deg: float) -> Iterator[Der
     for block in blocks(heights):
         position, cell_y = ranges(np.minimum(westward, eastward)[block], heights[block])
         stretch, count = block[position], len(position)
+        # The edge lies beyond the cell's eastern side, and runs north where the ring is anticlockwise.
         northwards = np.where((westward > eastward)[stretch, None], [-1, 2], [2, -1])
-        ends = column[stretch, None] + 2 + 1j * (cell_y[:, None] + northwards)
+        edge = column[stretch, None] + 2 + 1j * (cell_y[:, None] + northwards)
         columns = {
             "cell_x": column[stretch],
             "cell_y": cell_y,
             "first_edge": pa.nulls(count, pa.int64()),
             "is_westmost": np.zeros(count, bool),
             "is_southmost": np.zeros(count, bool),
-            "path": (ends.ravel() * cell_deg, np.full(count, 2)),
+            "path": (edge.ravel() * cell_deg, np.full(count, 2)),
         }
         unused = ["probe_x", "probe_y", "next_x", "next_y", *(f"run_{bound}" for bound in _BOUNDS)]
         yield ring[stretch], columns | dict.fromkeys(unused, pa.nulls(count, pa.float64()))

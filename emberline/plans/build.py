@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.config import DEFAULT_CONFIG, Config
+from emberline.config import DEFAULT_CONFIG, Config, InvalidConfigError
 from emberline.functions.sql import one_of, text
 from emberline.operators import exposure
 from emberline.operators.keys import require_unique
@@ -22,10 +22,12 @@ from emberline.plans.analysis import Analysis
 from emberline.plans.stored import CONFIG, PAIR_TABLES, STORED_PRODUCTS, Build, Recipe, all_bands, by_band
 from emberline.runtime import checkpoint, concurrently, gather
 from emberline.sources.parameters import config_table
-from emberline.sources.store import folder_name
+from emberline.sources.store import NotPublishedError, folder_name
 from emberline.sources.tables import BASE_EDITION, Inputs
 
-AREA, _AREA_FOLDER = "area_code", "area"
+AREA = "area_code"
+_AREA_FOLDER = "area"
+_AREAS_OF = "areas_of_edition"
 
 Tables = Mapping[str, DataFrame]
 
@@ -143,8 +145,10 @@ def build_areas(
     areas of an earlier build are built again, and the files of the others stay as they are.
     """
     build = Build(spark, out)
+    if only is not None and build.notes.get(_AREAS_OF) != edition:
+        raise NotPublishedError(f"No build of the areas of edition {edition} lies at {out}")
     if only is not None and build.config != config:
-        raise ValueError("Some areas cannot be rebuilt with other parameters than the rest")
+        raise InvalidConfigError("Some areas cannot be rebuilt with other parameters than the rest")
     analysis = Analysis(spark, location, config, edition)
     polygons = analysis.polygons.where(f"{AREA} IS NOT NULL" if only is None else one_of(AREA, map(text, only)))
 
@@ -178,6 +182,7 @@ def build_areas(
         done |= zip(planned, concurrently(spark, *(partial(save, *table) for table in planned.items())), strict=True)
         stage.check(done)
     build.write(CONFIG, config_table(spark, config))
+    build.notes[_AREAS_OF] = edition
     build.publish()
     return build
 

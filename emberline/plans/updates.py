@@ -23,21 +23,22 @@ KEY = ("id_polygon",)
 _LEDGER_COLUMNS = ("id_polygon", "revised_at", "revision_id")
 
 
-def merge_cover_batch(tables: TableSet, log: DataFrame) -> None:
-    """Apply cover revisions to the stored table ``cover``, wholly or not at all."""
+def merge_cover_batch(out: str, log: DataFrame) -> None:
+    """Apply cover revisions to the table ``cover`` stored at ``out``, wholly or not at all."""
+    tables = TableSet(log.sparkSession, out)
     winners = checkpoint(revisions.newer_than(log, tables.get("ledger")))
     if not winners.isEmpty():
         _apply(tables, "cover", revisions.revised_cover(winners), winners)
         tables.publish()
 
 
-def merge_outline_batch(tables: TableSet, vetted: DataFrame, area_codes: DataFrame) -> None:
-    """Apply vetted outline revisions to the stored table ``polygons``, wholly or not at all.
+def merge_outline_batch(out: str, vetted: DataFrame, area_codes: DataFrame) -> None:
+    """Apply vetted outline revisions to the table ``polygons`` stored at ``out``, wholly or not at all.
 
     Each rejected revision enters ``quarantine`` once. ``area_codes`` gives each known polygon's
     area, which it keeps even if it is withdrawn and later drawn again.
     """
-    refused = revisions.rejected(vetted)
+    tables, refused = TableSet(vetted.sparkSession, out), revisions.rejected(vetted)
     if "quarantine" in tables:
         refused = refused.join(tables.read("quarantine"), "revision_id", "left_anti")
     winners, refused = checkpoint_all(revisions.newer_than(revisions.accepted(vetted), tables.get("ledger")), refused)
@@ -56,28 +57,28 @@ def merge_cover_revisions(
     spark: SparkSession, location: str, out: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Store the cover table, merge its change log into it in order of arrival, and read the result."""
-    inputs = Inputs(spark, location)
+    out, inputs = out or scratch_folder(spark, "cover"), Inputs(spark, location)
     log = inputs.cover_revisions()
-    tables = _starting_from(inputs.cover(), "cover", log, out)
+    _store_base(out, "cover", inputs.cover(), log)
     for batch in revisions.in_arrival_order(log, batches):
-        merge_cover_batch(tables, batch)
-    return tables.read("cover")
+        merge_cover_batch(out, batch)
+    return TableSet(spark, out).read("cover")
 
 
 def merge_outline_revisions(
     spark: SparkSession, location: str, out: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Store the polygon table, merge the sound part of its change log in order of arrival, and read the result."""
-    inputs = Inputs(spark, location)
+    out, inputs = out or scratch_folder(spark, "polygons"), Inputs(spark, location)
     polygons, log = inputs.polygons(), inputs.outline_revisions()
-    tables, vetted = concurrently(
+    vetted, _ = concurrently(
         spark,
-        lambda: _starting_from(polygons, "polygons", log, out),
         lambda: checkpoint(revisions.vet_outline_revisions(log)),
+        lambda: _store_base(out, "polygons", polygons, log),
     )
     for batch in revisions.in_arrival_order(vetted, batches):
-        merge_outline_batch(tables, batch, polygons)
-    return tables.read("polygons")
+        merge_outline_batch(out, batch, polygons)
+    return TableSet(spark, out).read("polygons")
 
 
 def intermix_history(
@@ -101,12 +102,11 @@ def intermix_history(
     return history
 
 
-def _starting_from(base: DataFrame, name: str, log: DataFrame, out: str | None) -> TableSet:
-    tables = TableSet(base.sparkSession, out or scratch_folder(base.sparkSession, name))
+def _store_base(out: str, name: str, base: DataFrame, log: DataFrame) -> None:
+    tables = TableSet(base.sparkSession, out)
     if name not in tables:
         tables.write(name, base.selectExpr("*", f"CAST(NULL AS {dict(log.dtypes)['revision_id']}) AS revision_id"))
         tables.publish()
-    return tables
 
 
 def _apply(tables: TableSet, name: str, rows: DataFrame, winners: DataFrame) -> None:

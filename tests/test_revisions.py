@@ -28,21 +28,31 @@ def test_merge_cover_revisions(spark, location, tables, out):
     assert TableSet(spark, out).version == version
 
 
-def test_the_order_of_batches_does_not_matter(spark, location, tables, out):
-    inputs, stored = Inputs(spark, location), TableSet(spark, out)
+def test_batches_may_come_in_any_order_and_may_fail_halfway(spark, location, tables, out, monkeypatch):
+    inputs, stored, merge = Inputs(spark, location), TableSet(spark, out), TableSet.merge
     stored.write("cover", inputs.cover().selectExpr("*", "bigint(NULL) AS revision_id"))
-    for batch in reversed(in_arrival_order(inputs.cover_revisions(), 2)):
-        updates.merge_cover_batch(stored, batch)
-    assert_same_rows(stored.read("cover"), tables.expected("merged_cover"))
+    stored.publish()
+    early, late = in_arrival_order(inputs.cover_revisions(), 2)
+
+    def merge_only_the_ledger(self, name, *arguments, **options):
+        if name != "ledger":
+            raise OSError("a made-up failure")
+        return merge(self, name, *arguments, **options)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
+        patch.setattr(TableSet, "merge", merge_only_the_ledger)
+        updates.merge_cover_batch(out, late)
+    assert TableSet(spark, out).version == stored.version
+    for batch in (late, early):
+        updates.merge_cover_batch(out, batch)
+    assert_same_rows(TableSet(spark, out).read("cover"), tables.expected("merged_cover"))
 
 
 def test_merge_outline_revisions(spark, location, tables, out):
     assert_same_rows(updates.merge_outline_revisions(spark, location, out), merged_polygons(tables))
-    stored = TableSet(spark, out)
-    version = stored.version
-    inputs = Inputs(spark, location)
-    updates.merge_outline_batch(stored, vet_outline_revisions(inputs.outline_revisions()), inputs.polygons())
-    assert stored.version == version
+    stored, inputs = TableSet(spark, out), Inputs(spark, location)
+    updates.merge_outline_batch(out, vet_outline_revisions(inputs.outline_revisions()), inputs.polygons())
+    assert TableSet(spark, out).version == stored.version
     reasons = {number: row["reason"] for number, row in keyed(stored.read("quarantine"), "revision_id").items()}
     assert reasons == {row["revision_id"]: row["reason"] for row in vetted_revisions(tables) if row["reason"]}
 
@@ -65,7 +75,8 @@ def test_self_crossing_outlines(spark, location, tables):
 def test_refreshing_in_steps_equals_a_fresh_build_on_the_merged_tables(spark, location, merged, out):
     inputs = Inputs(spark, location)
     early_cover = inputs.cover_revisions().where("month(received_at) < 4")
-    apply_revisions(build_products(spark, location, out), early_cover, inputs.outline_revisions())
+    build_products(spark, location, out)
+    apply_revisions(out, early_cover, inputs.outline_revisions())
 
     assert_same_rows(refresh_interface(spark, location, out=out), merged.expected("interface"))
     build = Build(spark, out)
