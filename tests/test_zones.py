@@ -46,11 +46,12 @@ def test_buffer_zones(spark, location, outlines):
         assert_same_land(pieces_of(row["zone"]), expected)
 
 
-def test_no_crack_opens_between_the_pieces_of_a_zone(spark):
+def test_the_pieces_of_a_zone_are_simple_and_leave_no_crack(spark):
     shapes = numbered(spark, "n", scattered_shapes(9, 10))
     for row in records(shapes.select("geom", zone("geom", "100").alias("grown"), zone("geom", "0").alias("same"))):
         parts = brute_force.zone(pieces_of(row["geom"]), 99.998)[len(row["geom"]["pieces"]) :]
         assert brute_force.covers(pieces_of(row["grown"]), *brute_force.edges(parts).T[:2]).all()
+        assert not any(brute_force.self_crossings([piece]) for piece in pieces_of(row["grown"]))
         assert row["same"] == row["geom"]
 
 
