@@ -54,6 +54,13 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(staged, final):
             raise FileExistsError(final.toString())
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files that a Spark writer has just left here the suffix of their real format."""
+        for found in self._files.globStatus(self._path(self._root, f"part-*{old}")):
+            renamed = self._path(self._root, found.getPath().getName().removesuffix(old) + new)
+            if not self._files.rename(found.getPath(), renamed):
+                raise OSError(f"Could not make {renamed.toString()}")
+
 
 def numbered(number: int, suffix: str) -> str:
     return f"{number:012d}{suffix}"
