@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from xxhash import xxh3_64_intdigest
 
 T = TypeVar("T")
 
@@ -62,6 +63,19 @@ def bytes_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash for each run of ``size`` word hashes. Fewer words make one run, and no words none."""
+    size = max(1, min(size, len(words)))
+    hashes = np.zeros(len(words) - size + 1, np.uint64)
+    for shift in range(size):
+        hashes = scrambled(hashes + words[shift : shift + len(hashes)])
+    return hashes
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit numbers, one to one, with the finaliser of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -66,8 +66,8 @@ def train_language_model(
     sample = labelled_sample(labelled.selectExpr("string(lang) AS label", "text"), sample_bytes)
     random = np.random.default_rng(seed)
     languages, fitting, calibrating = [], [], []
-    for language, texts in sample.items():
-        worded = [text for text in texts if any(map(str.isalpha, text))]
+    for language, stratum in sample.items():
+        worded = [text for text in stratum.texts if any(map(str.isalpha, text))]
         for number, text in enumerate(worded, 1):
             examples = fitting if number % _CALIBRATION_EVERY else calibrating
             examples.extend((passage, len(languages)) for passage in _passages(text, random))
@@ -170,7 +170,8 @@ def _calibrated(model: LanguageModel, examples: Sequence[tuple[str, int]], preci
     surest_first = np.argsort(-score)
     right_so_far = np.cumsum((logits.argmax(axis=1) == truth[1])[surest_first])
     is_precise = right_so_far >= precision * np.arange(1, len(labels) + 1)
-    return replace(model, temperature=float(temperature), threshold=float(score[surest_first][is_precise].min(initial=1)))
+    threshold = score[surest_first][is_precise].min(initial=1)
+    return replace(model, temperature=float(temperature), threshold=float(threshold))
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,14 @@ MAX_LABELS = 1_000
 _DRAWS = 1 << 40
 
 
-def labelled_sample(rows: DataFrame, max_bytes: int) -> dict[object, list[str]]:
+class Stratum(NamedTuple):
+    """The sampled texts of a label, and the number of rows that they stand for."""
+
+    rows: int
+    texts: list[str]
+
+
+def labelled_sample(rows: DataFrame, max_bytes: int) -> dict[object, Stratum]:
     """Distinct whole texts by label, from the columns ``label`` and ``text``.
 
     Labels get equal shares of ``max_bytes``, which each exceeds by one text at most. Texts are drawn
@@ -21,7 +30,7 @@ def labelled_sample(rows: DataFrame, max_bytes: int) -> dict[object, list[str]]:
     usable = rows.where("label IS NOT NULL AND text != ''").selectExpr(
         "label", "text", "octet_length(text) AS bytes", f"pmod(xxhash64(text), {_DRAWS}) AS draw"
     )
-    totals = aggregate(usable, ["label"], "sum(bytes)", "min(draw)").orderBy("label").take(MAX_LABELS + 1)
+    totals = aggregate(usable, ["label"], "count(*)", "sum(bytes)", "min(draw)").orderBy("label").take(MAX_LABELS + 1)
     if len(totals) > MAX_LABELS:
         raise ValueError(f"There are more than {MAX_LABELS} different labels")
     if not totals:
@@ -29,11 +38,11 @@ def labelled_sample(rows: DataFrame, max_bytes: int) -> dict[object, list[str]]:
 
     # Thinning to about twice a label's share leaves little to shuffle and sort for the exact cut.
     share = max(1, max_bytes // len(totals))
-    limits = [(label, max(lowest, min(_DRAWS, 2 * share * _DRAWS // size))) for label, size, lowest in totals]
+    limits = [(label, max(lowest, min(_DRAWS, 2 * share * _DRAWS // size))) for label, _, size, lowest in totals]
     limit_of = F.create_map(*(F.lit(value) for pair in limits for value in pair))
     thinned = usable.where(F.col("draw") <= limit_of[F.col("label")]).distinct()
     ranked = thinned.selectExpr("*", "sum(bytes) OVER (PARTITION BY label ORDER BY draw, text) - bytes AS before")
-    sample = {label: [] for label, *_ in totals}
+    sample = {label: Stratum(count, []) for label, count, *_ in totals}
     for _, label, text in sorted(ranked.where(f"before < {share}").select("before", "label", "text").collect()):
-        sample[label].append(text)
+        sample[label].texts.append(text)
     return sample
