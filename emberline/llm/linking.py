@@ -1,0 +1,123 @@
+"""From buckets of possibly similar items to connected components, without listing a bucket's pairs.
+
+Items are ``bigint`` *nodes*. Two nodes are *candidates* if they share enough buckets. The result is
+what confirming every pair of candidates would give, but pairs that are already connected are not tried:
+
+1. Each node is tried against the most central node of each of its buckets, and against its neighbour
+   in order of length. A crowd of near copies is connected after a few comparisons per member.
+2. In buckets that still hold several components, nodes outside the largest one are tried against the
+   nodes of the other components.
+
+Large buckets are cut into tiles, so no task gets a whole one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emberline.functions.sql import aggregate, union_all
+from emberline.llm import shuffles
+from emberline.llm.components import connected_components
+from emberline.llm.shuffles import broadcast_if_few, salt, settle
+
+TILE_NODES = 256
+
+
+def shared_postings(postings: DataFrame) -> DataFrame:
+    """The rows of ``node`` and ``bucket`` whose bucket has other nodes too, with its ``size``.
+
+    Counting a bucket already names both nodes of a pair. Of the larger buckets, the largest are
+    found by a broadcast of bounded size, which leaves no hot key for the shuffle that finds the rest.
+    """
+    counted = aggregate(postings, ["bucket"], "count(*) AS size", "min(node) AS lowest", "max(node) AS highest")
+    shared = settle(counted.where("size > 1"))
+    larger = shared.where("size > 2").select("bucket", "size")
+    buckets, members = larger.selectExpr("count(*)", "sum(size)").first()
+    # At most n buckets can each hold more than one nth of the members.
+    limit = 0 if buckets <= shuffles.BROADCAST_ROWS else members // shuffles.BROADCAST_ROWS
+    largest = F.broadcast(larger.where(f"size > {limit}"))
+    parts = [
+        shared.where("size = 2").selectExpr("bucket", "explode(array(lowest, highest)) AS node", "size"),
+        postings.join(largest, "bucket"),
+    ]
+    if limit:
+        parts.append(postings.join(largest, "bucket", "left_anti").join(larger.where(f"size <= {limit}"), "bucket"))
+    return union_all(parts)
+
+
+def linked_components(
+    postings: DataFrame, lengths: DataFrame, confirm: Callable[[DataFrame], DataFrame], min_shared: int = 1
+) -> DataFrame:
+    """``node`` and ``component`` for every node with a confirmed link, as a settled table.
+
+    ``postings`` are rows of ``shared_postings``, and ``lengths`` gives each ``node`` a ``length``.
+    ``confirm`` takes settled pairs ``a`` and ``b``, and returns those that are links.
+    """
+    summaries = "sort_array(collect_list(struct(size, bucket))) AS listed", "sum(size) AS centrality"
+    nodes = aggregate(postings, ["node"], *summaries).where(f"size(listed) >= {min_shared}").join(lengths, "node")
+    entries = settle(nodes).selectExpr("node", "length", "centrality", "listed.bucket AS buckets", "inline(listed)")
+    members = entries.selectExpr("*", f"pmod(hash(node), {_tile_count()}) AS tile")
+
+    components = settle(connected_components(confirm(settle(_likely_pairs(members, min_shared)))))
+    placed = members.where("size > 2").join(broadcast_if_few(components), "node", "left")
+    remaining = settle(_pairs_across(placed.withColumn("component", F.coalesce("component", "node")), min_shared))
+    if remaining.isEmpty():
+        return components
+    known = components.selectExpr("node AS a", "component AS b")
+    return settle(connected_components(known.union(confirm(remaining).select("a", "b"))))
+
+
+def at_both_ends(pairs: DataFrame, values: DataFrame, ends: tuple[str, str] = ("a", "b")) -> DataFrame:
+    """Add ``one`` and ``other`` to settled pairs: the ``value`` that ``values`` has for the ``key`` at each end.
+
+    A key may repeat in ``values``, and may be in any number of pairs. If the pairs are few, the
+    values that none of them needs are dropped ahead of the shuffle.
+    """
+    requests = pairs.selectExpr("*", f"posexplode(array({', '.join(ends)})) AS (side, key)", salt(pairs, "a, b"))
+    if 2 * pairs.count() <= shuffles.BROADCAST_ROWS:
+        values = values.join(F.broadcast(requests.select("key")), "key", "left_semi")
+    wanted = aggregate(requests, ["key"], "collect_set(salt) AS salts").join(values.dropDuplicates(["key"]), "key")
+    answered = requests.join(wanted.selectExpr("key", "value", "explode(salts) AS salt"), ["key", "salt"])
+    sides = (f"first(IF(side = {side}, value, NULL), true) AS {name}" for side, name in enumerate(("one", "other")))
+    return aggregate(answered, pairs.columns, *sides)
+
+
+def _tile_count() -> str:
+    return f"(1 + (size - 1) DIV {TILE_NODES})"
+
+
+def _on_every_tile(rows: DataFrame, *columns: str) -> DataFrame:
+    return rows.selectExpr("bucket", f"explode(sequence(0, {_tile_count()} - 1)) AS tile", *columns)
+
+
+def _likely_pairs(members: DataFrame, min_shared: int) -> DataFrame:
+    entry = "struct(node, buckets)"
+    centres = aggregate(
+        members.where("size > 2"), ["bucket", "size"], f"max_by({entry}, struct(centrality, node)) AS centre"
+    )
+    partnered = members.join(_on_every_tile(centres, "centre"), ["bucket", "tile"], "left").selectExpr(
+        "node", "buckets", "centre", f"lag({entry}) OVER (PARTITION BY bucket, tile ORDER BY length, node) AS neighbour"
+    )
+    tried = partnered.selectExpr("node", "buckets", "explode(array(centre, neighbour)) AS partner")
+    candidates = tried.where(f"node != partner.node AND size(array_intersect(buckets, partner.buckets)) >= {min_shared}")
+    return candidates.selectExpr("least(node, partner.node) AS a", "greatest(node, partner.node) AS b").distinct()
+
+
+def _pairs_across(members: DataFrame, min_shared: int) -> DataFrame:
+    """The candidates that lie in different components. Each pair comes once, from the smallest bucket it shares."""
+    shares = aggregate(members, ["bucket", "size", "component"], "count(*) AS share")
+    buckets = aggregate(
+        shares, ["bucket", "size"], "max_by(component, struct(share, component)) AS largest", "count(*) AS components"
+    )
+    divided = _on_every_tile(buckets.where("components > 1"), "largest")
+    undecided = settle(members.join(divided, ["bucket", "tile"]))
+    outsiders = _on_every_tile(
+        undecided.where("component != largest"), "node AS b", "component AS b_component", "buckets AS b_buckets"
+    )
+    shared = "array_intersect(buckets, b_buckets)"
+    is_due = f"(component = largest OR component < b_component) AND get({shared}, 0) = bucket"
+    met = undecided.join(outsiders, ["bucket", "tile"]).where(f"{is_due} AND size({shared}) >= {min_shared}")
+    return met.selectExpr("node AS a", "b")

@@ -47,16 +47,35 @@ def broadcast_if_few(rows: DataFrame, size: str = "count(*)") -> DataFrame:
     return F.broadcast(rows) if (rows.selectExpr(size).first()[0] or 0) <= BROADCAST_ROWS else rows
 
 
+def salt(rows: DataFrame, spread_by: str) -> str:
+    """The column ``salt``, which deals the rows of any key over as many values as there are shuffle partitions."""
+    return f"pmod(hash({spread_by}), {shuffle_partitions(rows)}) AS salt"
+
+
+def look_up(
+    rows: DataFrame, entries: DataFrame, key: str, spread_by: str, how: str = "inner", are_few: bool = False
+) -> DataFrame:
+    """Join rows, in which a key may be hot, to the entries of their key.
+
+    Entries that are known to be few are broadcast. Others are copied to the salts that ask for them.
+    """
+    if are_few:
+        return rows.join(F.broadcast(entries), key, how)
+    salted = rows.selectExpr("*", salt(rows, spread_by))
+    copies = salted.select(key, "salt").distinct().join(entries, key)
+    return salted.join(copies, [key, "salt"], how).drop("salt")
+
+
 def with_group_values(
     rows: DataFrame, keys: Sequence[str], *aggregates: str, spread_by: str, having: str = "true", how: str = "inner"
 ) -> DataFrame:
     """Put aggregates of its group beside each row, without ever gathering a group in one task.
 
-    Rows are salted by ``spread_by``, with as many salts as there are shuffle partitions. Each
-    group's values are copied to just those salts that its rows use, so a small group costs few
-    copies and a hot one spreads over the cluster. Only groups that meet ``having`` are joined.
+    Rows are salted by ``spread_by``. Each group's values are copied to just those salts that its
+    rows use, so a small group costs few copies and a hot one spreads over the cluster. Only groups
+    that meet ``having`` are joined.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {shuffle_partitions(rows)}) AS salt")
+    salted = rows.selectExpr("*", salt(rows, spread_by))
     groups = aggregate(salted, keys, *aggregates, "collect_set(salt) AS salts").where(having)
     copies = groups.selectExpr("* EXCEPT (salts)", "explode(salts) AS salt")
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
