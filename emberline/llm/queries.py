@@ -4,12 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from emberline.functions.sql import aggregate
 from emberline.llm import bpe, quality, warc
+from emberline.llm.decontamination import find_contamination
 from emberline.llm.language import identify_language, train_language_model
-from emberline.llm.shuffles import settle, stored
+from emberline.llm.line_dedup import dedup_lines
+from emberline.llm.near_dedup import Similarity, near_duplicate_groups
+from emberline.llm.shuffles import broadcast_if_few, settle, stored
+from emberline.llm.substring_dedup import remove_repeats
+from emberline.llm.toxicity import score_toxicity, train_toxicity_model
 from emberline.runtime import scratch_folder
 from emberline.sources.tables import Inputs
 
+TOXIC_SCORE = 0.3
+
 
 def warc_round_trip(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Archive all pages in ``out``, read the archives back and describe the record of each page."""
@@ -41,6 +49,17 @@ def quality_ledger(spark: SparkSession, location: str, out: str | None = None) -
     )
 
 
+def substring_dedup(spark: SparkSession, location: str) -> DataFrame:
+    """Remove every repeated string of 400 bytes from all documents, and describe what is left of each."""
+    return remove_repeats(_documents(spark, location)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept_bytes) AS n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
+    )
+
+
 def language_id(spark: SparkSession, location: str) -> DataFrame:
     """Predict the language of all documents, with a model that has not seen the third that is ``held_out``."""
     docs, held_out = _documents(spark, location), _in_fold(1, of=3)
@@ -48,6 +67,35 @@ def language_id(spark: SparkSession, location: str) -> DataFrame:
     return predictions.selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score", "rejected")
 
 
+def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
+    """Say for all documents whether they hold a passage of the benchmark, and where."""
+    return find_contamination(_documents(spark, location), Inputs(spark, location).table("benchmark"))
+
+
+def line_dedup(spark: SparkSession, location: str) -> DataFrame:
+    """Keep one line of each group of similar lines over all documents."""
+    return dedup_lines(_documents(spark, location))
+
+
+def near_dedup(spark: SparkSession, location: str) -> DataFrame:
+    """Group all documents that share at least 80 % of their word pairs."""
+    return near_duplicate_groups(_documents(spark, location), Similarity(shingle_words=2))
+
+
+def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
+    """Score all documents, with a model that has not seen the quarter that is ``held_out``.
+
+    A document with conflicting labels is learned as toxic.
+    """
+    docs, held_out = _documents(spark, location), _in_fold(2, of=4)
+    seen = Inputs(spark, location).table("labels").where(f"NOT {held_out}")
+    labels = broadcast_if_few(settle(aggregate(seen, ["doc_id"], "max(toxic) AS toxic")))
+    model = train_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return score_toxicity(docs, model).selectExpr(
+        "doc_id", f"{held_out} AS held_out", "score", f"int(score >= {TOXIC_SCORE}D) AS predicted"
+    )
+
+
 def bpe_round_trip(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
     """Encode all documents and decode the ids again, giving a digest of both."""
     vocabulary = bpe.Vocabulary.load(folder=tokenizers)
