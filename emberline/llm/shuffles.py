@@ -49,7 +49,8 @@ def broadcast_if_few(rows: DataFrame, size: str = "count(*)") -> DataFrame:
 
 def salt(rows: DataFrame, spread_by: str) -> str:
     """The column ``salt``, which deals the rows of any key over as many values as there are shuffle partitions."""
-    return f"pmod(hash({spread_by}), {shuffle_partitions(rows)}) AS salt"
+    # For a key that could be null, Spark would push a filter down to the scan and compute the hash twice.
+    return f"coalesce(pmod(hash({spread_by}), {shuffle_partitions(rows)}), 0) AS salt"
 
 
 def look_up(

@@ -90,9 +90,8 @@ def _repeated_windows(fragments: DataFrame, min_bytes: int, shard_bytes: int, me
 
 def _cut_out(texts: DataFrame) -> DataFrame:
     """Join the ``covered`` spans where they touch, and keep what lies between. Their ends ascend with their starts."""
-    # Were the id pruned out of the key ahead of the shuffle, the joins could no longer share that shuffle.
     edges = pin(
-        pin(texts, key="doc", starts="coalesce(covered.start, array())", ends="coalesce(covered.end, array())"),
+        pin(texts, starts="coalesce(covered.start, array())", ends="coalesce(covered.end, array())"),
         opens="filter(starts, (at, i) -> i = 0 OR at > get(ends, i - 1))",
         closes="filter(ends, (at, i) -> i = size(ends) - 1 OR at < get(starts, i + 1))",
     )
@@ -101,7 +100,7 @@ def _cut_out(texts: DataFrame) -> DataFrame:
         "(first, last) -> string(substring(content, first + 1, last - first)))"
     )
     return edges.selectExpr(
-        "key.id AS doc_id",
+        "doc.id AS doc_id",
         "bigint(length(content)) AS n_bytes",
         "zip_with(opens, closes, (first, last) -> named_struct('start', first, 'end', last)) AS removed_spans",
         f"binary(array_join({kept}, '')) AS kept_bytes",
