@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import struct
+from collections.abc import Sequence
 from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from emberline.functions.batches import batch_column, nest, numbers, unnest
+from emberline.functions.batches import batch_column, nest, numbers, ranges, unnest
 from emberline.functions.outlines import OUTLINE_TYPE, SRID
 
 # Geometry type codes of WKB, and the flag with which extended WKB announces an SRID.
@@ -65,14 +66,54 @@ def _decode(blob: bytes | None) -> tuple[int | None, list[list[np.ndarray]]]:
 
 
 def _decode_all(blobs: pa.Array) -> pa.Array:
+    """Nearly all outlines have one ring, and those are decoded together. Only the others are read one by one."""
+    blobs = blobs.fill_null(b"").cast(pa.large_binary())
+    _, offsets, content = blobs.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(blobs) + 1, 8 * blobs.offset)
+    data, start, end = np.pad(np.frombuffer(content or b"", np.uint8), (0, 32)), bounds[:-1], bounds[1:]
+    kind, srid, members, after = _headers(data, start)
+    piece = np.where((kind == MULTIPOLYGON) & (members == 1), after, start)
+    kind, _, rings, after = _headers(data, piece)
+    sizes = _integers(data, after, piece)
+    is_plain = (kind == POLYGON) & (rings == 1) & (after + 4 + _POINT_BYTES * sizes == end)
+
+    plain, other = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+    blob, number = ranges(0, 2 * sizes[plain])
+    doubles = np.ndarray(len(data) - 7, "<u8", data, strides=1)[after[plain][blob] + 4 + 8 * number]
+    coordinates = np.where(data[piece[plain][blob]] == 1, doubles, doubles.byteswap()).view(np.float64)
+    ones = np.ones_like(plain)
+    together = _outlines(pa.array(srid[plain].astype(np.int32)), coordinates, sizes[plain], ones, ones)
+    return pa.concat_arrays([together, _decode_each(blobs.take(other))]).take(np.argsort(np.append(plain, other)))
+
+
+def _headers(data: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The type, SRID, member count and end of each header. An unknown byte order gives type 0."""
+    code = _integers(data, start + 1, start) * (data[start] <= 1)
+    has_srid = code & HAS_SRID > 0
+    count_at = start + 5 + 4 * has_srid
+    srid = np.where(has_srid, _integers(data, start + 5, start), SRID)
+    return code & ~HAS_SRID, srid, _integers(data, count_at, start), count_at + 4
+
+
+def _integers(data: np.ndarray, at: np.ndarray, order_at: np.ndarray) -> np.ndarray:
+    little_endian = np.ndarray(len(data) - 3, "<u4", data, strides=1)[at]
+    return np.where(data[order_at] == 1, little_endian, little_endian.byteswap()).astype(np.int64)
+
+
+def _decode_each(blobs: pa.Array) -> pa.Array:
     decoded = [_decode(blob) for blob in blobs.to_pylist()]
     pieces = [piece for _, shape in decoded for piece in shape]
     rings = [ring for piece in pieces for ring in piece]
-    coordinates = np.concatenate([np.empty(0), *rings])
-    nested = pa.StructArray.from_arrays([coordinates[0::2], coordinates[1::2]], ["x", "y"])
-    for counts in ([len(r) // 2 for r in rings], [len(p) for p in pieces], [len(shape) for _, shape in decoded]):
-        nested = nest(nested, np.array(counts, np.int64))
+    counts = [len(ring) // 2 for ring in rings], [len(piece) for piece in pieces], [len(shape) for _, shape in decoded]
     srids = pa.array([srid for srid, _ in decoded], pa.int32())
+    return _outlines(srids, np.concatenate([np.empty(0), *rings]), *counts)
+
+
+def _outlines(srids: pa.Array, coordinates: np.ndarray, *counts: Sequence[int]) -> pa.Array:
+    """``counts`` are the points of each ring, the rings of each piece and the pieces of each outline."""
+    nested = pa.StructArray.from_arrays([coordinates[0::2], coordinates[1::2]], ["x", "y"])
+    for level in counts:
+        nested = nest(nested, np.array(level, np.int64))
     return pa.StructArray.from_arrays([srids, nested], ["srid", "pieces"], mask=srids.is_null())
 
 
