@@ -10,6 +10,7 @@ from emberline.functions.sql import aggregate, union_all
 from emberline.operators.observations import TOTALS
 from emberline.operators.outlines import with_outlines
 from emberline.operators.skew import hot_keys, with_salts
+from emberline.runtime import checkpoint
 
 _KINDS = ("pop", "fuel")
 
@@ -29,9 +30,10 @@ def intermix(residential: DataFrame, fuel: DataFrame, config: Config = DEFAULT_C
     """Each housing observation of an intermix polygon beside each of its fuel observations.
 
     The pairs are the result here. Those of a hot polygon are split over a grid of salts, so
-    that neither its housing rows nor its fuel rows end up in one task.
+    that neither its housing rows nor its fuel rows end up in one task. The totals serve several
+    steps, so they are computed once, right away.
     """
-    totals = intermix_totals(residential, fuel, config)
+    totals = checkpoint(intermix_totals(residential, fuel, config))
     hot = hot_keys(totals, "id_polygon", pop="pop_rows", fuel="fuel_rows")
     keys = ["id_polygon", "pop_salt", "fuel_salt"]
     pairs = with_salts(totals, hot)

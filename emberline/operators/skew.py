@@ -9,22 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.sql import aggregate
+from emberline.functions.sql import aggregate, double
 
 ROWS_PER_SALT = 10_000
-MOST_SALTS = 256
-# This bounds the broadcast. Any further key has under 0.1 % of the rows and is joined unsalted.
-MOST_HOT_KEYS = 1_000
+# A salt takes at least this share of the rows of all hot keys. That bounds their number, and so the broadcast.
+LEAST_SHARE_PER_SALT = 1e-6
 
 
 def hot_keys(counts: DataFrame, key: str, **row_counts: str) -> DataFrame:
-    """The hot keys, with a number of salts for each named side, from one row of counts per key."""
+    """The hot keys, with as many salts for each named side as its rows need, from one row of counts per key."""
     largest = f"greatest(0, {', '.join(row_counts.values())})"
-    salts = (
-        f"int(least({MOST_SALTS}, 1 + {rows} DIV {ROWS_PER_SALT})) AS {side}_salts" for side, rows in row_counts.items()
-    )
-    hottest = counts.where(f"{largest} >= {ROWS_PER_SALT}").orderBy(F.expr(f"-{largest}"), key).limit(MOST_HOT_KEYS)
-    return F.broadcast(hottest.selectExpr(key, *salts))
+    large = counts.where(f"{largest} >= {ROWS_PER_SALT}")
+    per_salt = large.selectExpr(f"greatest({ROWS_PER_SALT}, ceil(sum({largest}) * {double(LEAST_SHARE_PER_SALT)}))")
+    hot = large.withColumn("rows_per_salt", per_salt.scalar()).where(f"{largest} >= rows_per_salt")
+    salts = (f"int(1 + {rows} DIV rows_per_salt) AS {side}_salts" for side, rows in row_counts.items())
+    return F.broadcast(hot.selectExpr(key, *salts))
 
 
 def with_salts(rows: DataFrame, hot: DataFrame, side: str | None = None) -> DataFrame:
@@ -42,7 +41,7 @@ def with_salts(rows: DataFrame, hot: DataFrame, side: str | None = None) -> Data
 
 
 def look_up(facts: DataFrame, entries: DataFrame, key: str, counted_in: str | None = None) -> DataFrame:
-    """Inner join of ``facts``, in which a key may be hot, and ``entries``, which has one row per key.
+    """Inner join of ``facts``, in which a key may be hot, and ``entries``, which has few rows per key.
 
     ``counted_in`` names a column of ``entries`` that already counts the facts of its key.
     """

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.config import CODE_LISTS, DISTANCES, PARAMETERS, Config, InvalidConfigError
 from emberline.functions.sql import double, text
 
-MOST_PARAMETER_SETS = 1_000
-
 
 def config_table(spark: SparkSession, config: Config) -> DataFrame:
     """A parameter set as a table of one row."""
@@ -45,7 +43,4 @@ def with_validity(configs: DataFrame) -> DataFrame:
 
 def valid_configs(configs: DataFrame) -> dict[str, Config]:
     """The valid parameter sets of a table by name."""
-    rows = with_validity(configs).where("is_valid").take(MOST_PARAMETER_SETS + 1)
-    if len(rows) > MOST_PARAMETER_SETS:
-        raise InvalidConfigError(f"At most {MOST_PARAMETER_SETS} parameter sets can be used in one run")
-    return {row["config_name"]: Config.from_mapping(row) for row in rows}
+    return {row["config_name"]: Config.from_mapping(row) for row in with_validity(configs).where("is_valid").collect()}
