@@ -15,6 +15,8 @@ ECCENTRICITY_SQUARED = 0.00669438002290
 FLATTENING = 1 - math.sqrt(1 - ECCENTRICITY_SQUARED)
 EQUATOR_DEGREE_M = math.radians(SEMI_MAJOR_M)
 SHORTEST_LATITUDE_DEGREE_M = EQUATOR_DEGREE_M * (1 - ECCENTRICITY_SQUARED)
+# Up to this distance, taking the ground as flat changes a least distance by under a millionth.
+_FLAT_M = 5_000
 
 
 def metres_per_degree(lat: np.ndarray) -> np.ndarray:
@@ -56,8 +58,27 @@ def ground_distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def closest_point(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
-    """The point of edge ``ab`` that is closest on the ground to ``p``."""
+    """The point of edge ``ab`` that is closest on the ground to a point ``p`` within some kilometres of it."""
     scale = metres_per_degree(p.imag)
     edge = stretch(b - a, scale)
     along = np.clip(ratio(dot(stretch(p - a, scale), edge), dot(edge, edge), 0.0), 0, 1)
     return np.where(along == 1, b, a + along * (b - a))
+
+
+def distance_to_edge(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """The metres from ``p`` to edge ``ab``, however far apart they are.
+
+    For a distant edge, the closest point in the plane is moved along the edge by Gauss-Newton steps
+    on the chord through the earth, which grows with the distance on the ground.
+    """
+    foot = closest_point(a, b, p)
+    least = ground_distance(p, foot)
+    far = np.flatnonzero((least > _FLAT_M) & (a != b))
+    start, step, target = a[far], (b - a)[far], earth_centred(p[far])
+    along, nudge = np.abs(foot[far] - start) / np.abs(step), 1e-3
+    for _ in range(5):
+        here = earth_centred(start + along * step)
+        heading = (earth_centred(start + (along + nudge) * step) - here) / nudge
+        along = np.clip(along + ratio(((target - here) * heading).sum(axis=1), (heading**2).sum(axis=1), 0.0), 0, 1)
+    least[far] = np.minimum(least[far], ground_distance(p[far], start + along * step))
+    return least

@@ -3,7 +3,8 @@
 Most shapes have one close by, and an ordinary distance join settles them. For the others,
 widening that join would pair each with ever more targets. They instead descend a pyramid of
 the targets' bounding boxes, keeping on each level only the boxes that could still hold the
-nearest point (Roussopoulos, Kelley and Vincent, 1995). Each step down is an equi-join.
+nearest point (Roussopoulos, Kelley and Vincent, 1995). Each step down is an equi-join, which is
+salted because a whole region may be nearest to one box.
 """
 
 from __future__ import annotations
@@ -16,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.batches import Derived, blocks, derive_rows, owners, pack
-from emberline.functions.geodesy import SEMI_MAJOR_M, closest_point, earth_centred, ground_distance
+from emberline.functions.geodesy import SEMI_MAJOR_M, distance_to_edge, earth_centred, ground_distance
 from emberline.functions.rings import boundary
 from emberline.functions.sql import aggregate, pin, union_all
 from emberline.operators.contact import Side
+from emberline.operators.skew import look_up
 from emberline.operators.spatial_join import proximity_join
 from emberline.operators.tiles import Runs
 from emberline.runtime import checkpoint, concurrently
@@ -66,14 +68,17 @@ def nearest_join(shapes: DataFrame, targets: DataFrame, near_m: float = 150.0) -
             *(f"max({axis} + radius) AS high_{axis}" for axis in "xyz"),
             "min(struct(x, y, z)) AS witness",
         )
-        candidates = _promising(candidates.join(F.broadcast(boxes) if depth < BROADCAST_LEVELS else boxes, "parent"))
+        if depth < BROADCAST_LEVELS:
+            candidates = _promising(candidates.join(F.broadcast(boxes), "parent"))
+        else:
+            candidates = _promising(look_up(checkpoint(candidates), boxes, "parent"))
 
     own_runs = remote.selectExpr("shape", "run", "path AS left_path")
     target_runs = leaves.selectExpr(f"{node(0)} AS parent", "target", "(x, y, z, radius) AS ball", "path AS right_path")
     pairs = (
-        candidates.join(own_runs, ["shape", "run"])
-        .join(target_runs, "parent")
+        look_up(checkpoint(candidates), target_runs, "parent")
         .where(f"{_distance_to('ball')} - radius - ball.radius <= bound")
+        .join(own_runs, ["shape", "run"])
         .select("shape", "target", "left_path", "right_path")
     )
     return union_all([settled, _closest(derive_rows(pairs, ["shape", "target"], _run_distances, "distance_m double"))])
@@ -129,8 +134,7 @@ def _run_distances(batch: pa.RecordBatch) -> Iterator[Derived]:
         position, other = right.edges(pair, sealed=True)
         pair, one, other = (column[right_faces[other]] for column in (pair[position], one[position], other))
         for point, side, edge in ((left.points[one], right, other), (right.points[other], left, one)):
-            foot = closest_point(side.points[edge], side.points[edge + 1], point)
-            np.minimum.at(least, pair, ground_distance(point, foot))
+            np.minimum.at(least, pair, distance_to_edge(side.points[edge], side.points[edge + 1], point))
     yield np.arange(len(batch)), {"distance_m": least}
 
 
