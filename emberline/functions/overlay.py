@@ -35,11 +35,14 @@ def wound_oddly(winding: np.ndarray) -> np.ndarray:
     return winding % 2 == 1
 
 
-def trace_pieces(rings: Rings, row_count: int, is_land: LandRule, finest_step: float = FINEST_STEP_DEG) -> pa.Array:
+def trace_pieces(
+    rings: Rings, row_count: int, is_land: LandRule, finest_step: float = FINEST_STEP_DEG, exact_vertices: bool = False
+) -> pa.Array:
     """For each row, the valid pieces that cover the points whose winding number ``is_land``.
 
     Points move to multiples of ``finest_step``, by default 0.1 mm, or of a step that is
-    larger by a power of two in rows too wide for that.
+    larger by a power of two in rows too wide for that. With ``exact_vertices`` only new points do:
+    the given ones that remain get their own coordinates back, so they still touch what they touched.
     """
     traced = []
     for rows in blocks(BLOCK_COST // _ROWS_PER_BLOCK + 2 * np.bincount(rings.row[rings.ring], minlength=row_count)):
@@ -52,8 +55,14 @@ def trace_pieces(rings: Rings, row_count: int, is_land: LandRule, finest_step: f
         step = np.maximum(finest_step, 2 ** np.ceil(np.log2(extent) - _COORDINATE_BITS + 2))
         origin = np.floor(low[:, 0] / step) + 1j * np.floor(low[:, 1] / step)
         points = np.rint(part.points / step[row]) - origin[row]
-        found, rings_per_piece, piece_row = _trace(points, points[part.following], row, is_land)
-        found.points = (found.points + origin[found.row[found.ring]]) * step[found.row[found.ring]]
+        found, rings_per_piece, piece_row = _trace(points, points[part.following], row, is_land, exact_vertices)
+        found_row = found.row[found.ring]
+        nodes = _key(_key(found_row, found.points.imag), found.points.real)
+        found.points = (found.points + origin[found_row]) * step[found_row]
+        if exact_vertices:
+            given, vertex = np.unique(_key(_key(row, points.imag), points.real), return_index=True)
+            was_given = np.isin(nodes, given)
+            found.points[was_given] = part.points[vertex[np.searchsorted(given, nodes[was_given])]]
         traced.append(nest(nest(found.to_arrow(), rings_per_piece), np.bincount(piece_row, minlength=len(rows))))
     return pa.concat_arrays(traced)
 
@@ -144,7 +153,9 @@ def _windings(a: np.ndarray, b: np.ndarray, weight: np.ndarray, row: np.ndarray)
     return winding
 
 
-def _trace(a: np.ndarray, b: np.ndarray, row: np.ndarray, is_land: LandRule) -> tuple[Rings, np.ndarray, np.ndarray]:
+def _trace(
+    a: np.ndarray, b: np.ndarray, row: np.ndarray, is_land: LandRule, keep_straight: bool
+) -> tuple[Rings, np.ndarray, np.ndarray]:
     """The borders between land and the rest, for edges on the lattice. Returns what ``_group_holes`` does."""
     node, node_row, (tail, head) = _snap(a[a != b], b[a != b], row[a != b])
     # Links between the same nodes become one, weighted by how many more run north than south.
@@ -164,7 +175,7 @@ def _trace(a: np.ndarray, b: np.ndarray, row: np.ndarray, is_land: LandRule) ->
     is_corner = np.zeros(len(step), bool)
     is_corner[rings.following] = (cross(step, step[rings.following]) != 0) | (dot(step, step[rings.following]) < 0)
     is_sliver = np.abs(rings.signed_areas()) < rings.total(np.abs(step)) / 2
-    return _group_holes(rings.keep_points(is_corner).take(np.flatnonzero(~is_sliver)))
+    return _group_holes(rings.keep_points(is_corner | keep_straight).take(np.flatnonzero(~is_sliver)))
 
 
 def _follow_borders(node: np.ndarray, tail: np.ndarray, head: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
