@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from emberline.functions.batches import nest, numbers, owners, ranges, starts, unnest
+from emberline.functions.batches import nest, numbers, owners, ranges, starts, unnest, unpack
 from emberline.functions.vectors import cross
 
 
@@ -53,10 +53,14 @@ class Rings:
         mirrored = (2 * self.first + self.sizes - 1)[self.ring] - position
         return Rings(self.points[np.where(backwards[self.ring], mirrored, position)], self.sizes, self.row)
 
+    def closed(self) -> np.ndarray:
+        """The points of all rings, each ring followed by its first point again."""
+        ring, position = ranges(0, self.sizes + 1)
+        return self.points[self.first[ring] + position % self.sizes[ring]]
+
     def to_arrow(self) -> pa.Array:
         """One closed ``array<struct<x, y>>`` per ring."""
-        ring, position = ranges(0, self.sizes + 1)
-        points = self.points[self.first[ring] + position % self.sizes[ring]]
+        points = self.closed()
         return nest(pa.StructArray.from_arrays([points.real, points.imag], ["x", "y"]), self.sizes + 1)
 
 
@@ -77,3 +81,9 @@ def boundary(pieces: pa.Array) -> Rings:
     """The rings of usable outlines, each turned so that the land lies on its left."""
     rings, is_shell = stored_rings(pieces)
     return rings.reverse((rings.signed_areas() >= 0) != is_shell)
+
+
+def unpacked_rings(lists: pa.Array) -> Rings:
+    """The rings in a column that holds, for each row, a list of packed rings without their closing points."""
+    rings, counts = unnest(lists)
+    return Rings(*unpack(rings), owners(counts))

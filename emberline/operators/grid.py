@@ -77,6 +77,7 @@ def join_cells(
     within: Sequence[str] = (),
     where: str = "true",
     left_margin_m: float = 0.0,
+    stays_coarse: str = "false",
 ) -> DataFrame:
     """Pair the rows that lie in the same cell and whose boxes overlap, once each.
 
@@ -88,6 +89,7 @@ def join_cells(
         where: A further condition on the pair.
         left_margin_m: How far the left boxes have been grown. Their home follows from their own
             size, except that no level is used whose cells are much smaller than the margin.
+        stays_coarse: Which rows of either side are at home on the coarsest level, whatever their size.
     """
     margin_deg = left_margin_m / SHORTEST_LATITUDE_DEGREE_M
     finest = sum(margin_deg <= 8 * grid.largest_resident(level) for level in range(1, FINEST_LEVEL + 1))
@@ -103,7 +105,8 @@ def join_cells(
     keys = ["cell_x", "cell_y"]
     conditions = [boxes_overlap("l.", "r."), f"({where})"]
     if finest:
-        left, right = _place(left, grid, finest, left_lanes, margin_deg), _place(right, grid, finest, right_lanes, 0.0)
+        left = _place(left, grid, finest, left_lanes, margin_deg, stays_coarse)
+        right = _place(right, grid, finest, right_lanes, 0.0, stays_coarse)
         keys = ["lane", "fine_x", "fine_y"]
         # Of the fine cells that two boxes share, only the south-western one reports the pair.
         conditions += [f"l.fine_{axis} = greatest(l.first_{axis}, r.first_{axis})" for axis in "xy"]
@@ -112,7 +115,9 @@ def join_cells(
     return left.alias("l").join(right.hint("merge").alias("r"), F.expr(condition))
 
 
-def _place(rows: DataFrame, grid: Grid, finest: int, lanes: Callable[[int], list[int]], margin_deg: float) -> DataFrame:
+def _place(
+    rows: DataFrame, grid: Grid, finest: int, lanes: Callable[[int], list[int]], margin_deg: float, stays_coarse: str
+) -> DataFrame:
     """Copy each row to its lanes, and on each to the fine cells that its box covers in its cell."""
 
     def listed(home: int) -> str:
@@ -125,7 +130,8 @@ def _place(rows: DataFrame, grid: Grid, finest: int, lanes: Callable[[int], list
         f"WHEN {size} <= {double(grid.largest_resident(home))} THEN {listed(home)}" for home in range(finest, 0, -1)
     )
     split = f"shiftleft(1L, {LEVEL_BITS} * shiftright(lane, 1))"
-    rows = rows.selectExpr("*", f"explode(CASE {homes} ELSE {listed(0)} END) AS lane")
+    own_lanes = f"CASE WHEN {stays_coarse} THEN {listed(0)} {homes} ELSE {listed(0)} END"
+    rows = rows.selectExpr("*", f"explode({own_lanes}) AS lane")
     for axis in "xy":
         first = f"greatest({grid.index(f'{axis}min * {split}')}, cell_{axis} * {split})"
         last = f"least({grid.index(f'{axis}max * {split}')}, (cell_{axis} + 1) * {split} - 1)"

@@ -1,8 +1,11 @@
 """The area that two shapes share, without building their intersection.
 
-Within a cell, a shape is the signed sum of the land west of each edge of its paths. The shared
-area of two shapes is therefore a signed sum over pairs of edges, which can be split over tiles
-and tasks in any way and added up by Spark. Shared borders cancel and need no special care.
+Rings are cut into parts of a few edges, each within one grid cell, and only parts whose own boxes
+overlap are joined. So the work follows the length of two outlines and not their product.
+
+A part is the signed sum of the land west of each of its edges. The shared area of two shapes is
+therefore a signed sum over pairs of edges, which can be split over parts and tasks in any way and
+added up by Spark. Shared borders cancel and need no special care.
 """
 
 from __future__ import annotations
@@ -13,16 +16,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from emberline.functions.batches import Derived, blocks, derive_rows, numbers
+from emberline.functions.batches import Derived, blocks, derive_rows, numbers, pack
+from emberline.functions.clipping import cut_to_cells
 from emberline.functions.geodesy import metres_per_degree
-from emberline.functions.sql import aggregate
-from emberline.functions.vectors import ratio
+from emberline.functions.rings import boundary
+from emberline.functions.sql import aggregate, columns_besides
+from emberline.functions.vectors import boxes, ratio
 from emberline.operators.contact import Side
 from emberline.operators.grid import DEFAULT_GRID, Grid, join_cells
 from emberline.operators.spatial_join import PATH_COLUMNS, carried_columns
-from emberline.operators.tiles import tile_outlines
 
 NOISE_M2 = 1e-4
+PART_POINTS = 40
 
 
 def overlap_join(left: DataFrame, right: DataFrame, where: str = "true", grid: Grid = DEFAULT_GRID) -> DataFrame:
@@ -32,22 +37,37 @@ def overlap_join(left: DataFrame, right: DataFrame, where: str = "true", grid: G
     grid that is good to about 0.01 %.
     """
     carried = carried_columns(left, right)
-    tiles = (tile_outlines(side, grid, packed=True) for side in (left, right))
-    pairs = join_cells(*tiles, grid, where=where).selectExpr(
+    pairs = part_pairs(left, right, where, grid).selectExpr(
         *carried,
         *PATH_COLUMNS,
-        f"greatest(l.xmin, r.xmin, {grid.line('l.cell_x')}) AS west",
-        f"greatest(l.ymin, r.ymin, {grid.line('l.cell_y')}) AS south",
-        f"least(l.xmax, r.xmax, {grid.line('l.cell_x + 1')}) AS east",
-        f"least(l.ymax, r.ymax, {grid.line('l.cell_y + 1')}) AS north",
+        "greatest(l.xmin, r.xmin) AS west",
+        "greatest(l.ymin, r.ymin) AS south",
+        "least(l.xmax, r.xmax) AS east",
+        "least(l.ymax, r.ymax) AS north",
         f"{grid.line('l.cell_y + 0.5D')} AS latitude",
     )
     parts = derive_rows(pairs, carried, _shared_areas, "signed_m2 double")
     return aggregate(parts, carried, "sum(signed_m2) AS shared_m2").where(f"shared_m2 > {NOISE_M2}D")
 
 
+def part_pairs(left: DataFrame, right: DataFrame, where: str = "true", grid: Grid = DEFAULT_GRID) -> DataFrame:
+    """The parts ``l`` and ``r`` of both sides whose boxes overlap, each with its ring as a closed ``path``."""
+
+    def derive(batch: pa.RecordBatch) -> Iterator[Derived]:
+        for parts, (cell_x, cell_y) in cut_to_cells(boundary(batch["pieces"]), grid.cell_deg, PART_POINTS):
+            box = dict(zip(("xmin", "ymin", "xmax", "ymax"), boxes(parts.points, parts.first), strict=True))
+            yield parts.row, {"cell_x": cell_x, "cell_y": cell_y, "path": pack(parts.closed(), parts.sizes + 1), **box}
+
+    def cut(shapes: DataFrame) -> DataFrame:
+        carried = columns_besides(shapes, "geom")
+        added = "cell_x bigint, cell_y bigint, xmin double, ymin double, xmax double, ymax double, path binary"
+        return derive_rows(shapes.selectExpr(*carried, "geom.pieces"), carried, derive, added)
+
+    return join_cells(cut(left), cut(right), grid, where=where)
+
+
 def _shared_areas(batch: pa.RecordBatch) -> Iterator[Derived]:
-    """Each pair's share of the area, within the window in which its cell and both its rings' boxes overlap."""
+    """Each pair's share of the area, within the window in which its boxes overlap."""
     left, right = Side(batch, "left"), Side(batch, "right")
     west, south, east, north = (numbers(batch[name]) for name in ("west", "south", "east", "north"))
     square_degrees = np.zeros(len(batch))

@@ -20,7 +20,6 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from emberline.functions.batches import Derived, derive_rows, numbers
 from emberline.functions.geodesy import closest_point, ground_distance
@@ -29,13 +28,17 @@ from emberline.functions.segments import on_edge, ray_crossing
 from emberline.functions.sql import Point, aggregate, columns_besides, double, pin, stack
 from emberline.functions.vectors import edges_meet
 from emberline.operators.contact import MOST_REACH, Side, edge_distance, edge_reach, near_edges, vertex_gaps
-from emberline.operators.grid import DEFAULT_GRID, Grid, boxes_overlap, join_cells, place_points
+from emberline.operators.grid import DEFAULT_GRID, Grid, join_cells, place_points
 from emberline.operators.tiles import A, B, P, Q, path_edges, tile_outlines
 from emberline.runtime import checkpoint
 
 MOST_BROADCAST_CELLS = 1_000_000
 PATH_COLUMNS = ("l.path AS left_path", "r.path AS right_path")
 
+# Tiles meet in three channels: run against run, and the probes of either side against the paths of the other.
+_RUNS, _LEFT_PROBES, _RIGHT_PROBES = range(3)
+# A probe is the second point of its path.
+_PROBE_BYTES = 32
 _MEASURES = {"distance_m": edge_distance, "reach_m": edge_reach}
 
 
@@ -83,7 +86,7 @@ def proximity_join(
         yield found, {"winding": winding[found], **gaps}
 
     carried = carried_columns(left, right)
-    pairs = _tile_pairs(left, right, metres, within, where, grid)
+    pairs = tile_pairs(left, right, metres, within, where, grid, probed=True)
     evidence = derive_rows(pairs, carried, compare, ", ".join(["winding bigint", *(f"{m} double" for m in measures)]))
     least = (f"IF(sum(winding) != 0, 0D, min({name})) AS {name}" for name in measures)
     return aggregate(evidence, carried, *least).where(f"{measures[0]} <= {double(metres)}")
@@ -106,7 +109,7 @@ def edge_join(
             yield found.pair, columns
 
     added = ", ".join(["left_edge bigint, right_edge bigint", *(f"{name} double" for name in (*A, *B, *P, *Q))])
-    pairs = _tile_pairs(left, right, 0.0, within, where, grid)
+    pairs = tile_pairs(left, right, 0.0, within, where, grid)
     return derive_rows(pairs, carried_columns(left, right), list_edges, added)
 
 
@@ -127,7 +130,7 @@ def vertex_join(
             yield edges.pair[near], {name: values[near] for name, values in columns.items()}
 
     added = ", ".join(["vertex bigint", *(f"{name} double" for name in ("distance_m", *A, *P))])
-    pairs = _tile_pairs(left, right, metres, (), where, grid)
+    pairs = tile_pairs(left, right, metres, (), where, grid)
     return derive_rows(pairs, carried_columns(left, right), list_vertices, added)
 
 
@@ -150,18 +153,18 @@ def points_inside(edges: DataFrame, keys: Sequence[str], touches: str | None = N
 
 
 def possibly_near(shapes: DataFrame, few: DataFrame, metres: float, grid: Grid = DEFAULT_GRID) -> DataFrame:
-    """Drop shapes that are certainly more than ``metres`` from all of ``few``, without shuffling them.
+    """Drop shapes that are certainly more than ``metres`` from all of ``few``, before they are tiled.
 
-    This keeps the join of a small change with a whole map small. The cells around ``few`` are
-    broadcast, so if there are more than ``MOST_BROADCAST_CELLS``, no shape is dropped.
+    This keeps the join of a small change with a whole map small. Up to ``MOST_BROADCAST_CELLS``
+    cells around ``few`` are broadcast, and more are joined by a shuffle, with the same result.
     """
     around = stack("near_x, near_y", [(f"cell_x + {dx}", f"cell_y + {dy}") for dx in (-1, 0) for dy in (-1, 0)])
     cells = checkpoint(tile_outlines(few.select("geom"), grid, metres, packed=True).selectExpr(around).distinct())
-    if cells.count() > MOST_BROADCAST_CELLS:
-        return shapes
+    strategy = "broadcast" if cells.count() <= MOST_BROADCAST_CELLS else "merge"
+    near = cells.selectExpr("*", "true AS is_near").hint(strategy)
     west, south, east, north = map(grid.index, bounding_box("geom").values())
     placed = pin(shapes, near_x=west, near_y=south, far_x=east, far_y=north)
-    marked = placed.join(F.broadcast(cells.selectExpr("*", "true AS is_near")), ["near_x", "near_y"], "left")
+    marked = placed.join(near, ["near_x", "near_y"], "left")
     return marked.where("is_near OR far_x > near_x + 1 OR far_y > near_y + 1").select(*shapes.columns)
 
 
@@ -169,24 +172,33 @@ def carried_columns(left: DataFrame, right: DataFrame) -> list[str]:
     return columns_besides(left, "geom") + columns_besides(right, "geom", *left.columns)
 
 
-def _tile_pairs(
-    left: DataFrame, right: DataFrame, metres: float, within: Sequence[str], where: str, grid: Grid
+def tile_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    metres: float,
+    within: Sequence[str] = (),
+    where: str = "true",
+    grid: Grid = DEFAULT_GRID,
+    probed: bool = False,
 ) -> DataFrame:
     """The pairs of tiles that need an exact test, and which tests they need.
 
-    Two runs are compared in the first cell that they share. Shapes whose edges never meet can
-    still share points if one lies in the other, so the first point of every ring is also
-    probed against the other shape, in the cell that holds it.
+    Two runs are compared if their own boxes overlap, in the first cell that they share. Shapes
+    whose edges never meet can still share points if one lies in the other. So with ``probed``,
+    the first point of every ring is also held against the other shape, in the cell that holds it.
     """
     in_first_shared_cell = "(l.is_westmost OR r.is_westmost) AND (l.is_southmost OR r.is_southmost)"
     tests = {
-        "runs_are_near": f"coalesce({boxes_overlap('l.run_', 'r.run_')} AND {in_first_shared_cell}, false)",
-        "left_is_probed": _is_probed("l.", "r."),
-        "right_is_probed": _is_probed("r.", "l."),
+        "runs_are_near": f"l.channel = {_RUNS} AND {in_first_shared_cell}",
+        "left_is_probed": _is_probed("l.", "r.", _LEFT_PROBES) if probed else "false",
+        "right_is_probed": _is_probed("r.", "l.", _RIGHT_PROBES) if probed else "false",
     }
-    tiles = tile_outlines(left, grid, metres, packed=True), tile_outlines(right, grid, packed=True)
+    tiles = (
+        _in_channels(tile_outlines(left, grid, metres, packed=True), grid, probed, _LEFT_PROBES, _RIGHT_PROBES),
+        _in_channels(tile_outlines(right, grid, packed=True), grid, probed, _RIGHT_PROBES, _LEFT_PROBES),
+    )
     # Pinned, these tests stay out of the join's inner loop, which sees every pair in a cell.
-    pairs = pin(join_cells(*tiles, grid, within, where, left_margin_m=metres), **tests)
+    pairs = pin(join_cells(*tiles, grid, [*within, "channel"], where, metres, f"channel != {_RUNS}"), **tests)
     return pairs.where(" OR ".join(tests)).selectExpr(
         *(f"l.{name}" if name in within else name for name in carried_columns(left, right)),
         *tests,
@@ -198,9 +210,33 @@ def _tile_pairs(
     )
 
 
-def _is_probed(own: str, other: str) -> str:
+def _in_channels(tiles: DataFrame, grid: Grid, probed: bool, own_probes: int, other_probes: int) -> DataFrame:
+    """Copy each tile to the channels that it takes part in, with the box that matters there.
+
+    A whole ring needs no copy for the other side's probes, because their runs meet it anyway.
+    """
+    takes_part = {_RUNS: "first_edge IS NOT NULL"}
+    if probed:
+        takes_part |= {own_probes: "probe_x IS NOT NULL", other_probes: "NOT is_whole"}
+    channels = ", ".join(f"IF({condition}, {channel}, NULL)" for channel, condition in takes_part.items())
+    probed_in = {"xmin": "xmin", "xmax": "xmax", "ymin": "greatest(ymin, path_ymin)", "ymax": "least(ymax, path_ymax)"}
+    copies = tiles.selectExpr("*", f"explode(array({channels})) AS channel").where("channel IS NOT NULL")
+    boxed = copies.selectExpr(
+        f"* EXCEPT ({', '.join(probed_in)}, path)",
+        *(
+            f"CASE channel WHEN {_RUNS} THEN run_{name} WHEN {own_probes} THEN probe_{name[0]} "
+            f"ELSE {bound} END AS {name}"
+            for name, bound in probed_in.items()
+        ),
+        f"IF(channel = {own_probes}, substring(path, 1, {_PROBE_BYTES}), path) AS path",
+    )
+    return boxed.where(f"ymin <= ymax AND cell_y BETWEEN {grid.index('ymin')} AND {grid.index('ymax')}")
+
+
+def _is_probed(own: str, other: str, channel: int) -> str:
     in_box = (f"{own}probe_{axis} >= {other}{axis}min AND {own}probe_{axis} <= {other}{axis}max" for axis in "xy")
-    return f"coalesce({' AND '.join(in_box)}, false)"
+    meets_whole_ring = f"l.channel = {_RUNS} AND {other}is_whole AND {' AND '.join(in_box)}"
+    return f"coalesce(l.channel = {channel} OR {meets_whole_ring}, false)"
 
 
 def _probe(own: Side, other: Side, is_probed: pa.Array) -> np.ndarray:

@@ -16,6 +16,8 @@ Tile columns, besides those that the caller brings along:
 * ``cell_x``, ``cell_y``: the cell.
 * ``xmin`` to ``ymax``: the box of the whole ring, grown by the margin.
 * ``run_xmin`` to ``run_ymax``: the box of the run, grown alike. Null for a fill.
+* ``path_ymin``, ``path_ymax``: the latitudes that the path spans.
+* ``is_whole``: whether the run is its whole ring.
 * ``first_edge``: the number, within the outline, of the run's first edge. Null for a fill.
 * ``is_westmost``, ``is_southmost``: whether the cell is in the first column and row of that box.
 * ``probe_x``, ``probe_y``: the ring's first point, in the one tile that holds it. Otherwise null.
@@ -48,6 +50,7 @@ _TILE_COLUMNS = ", ".join(
     [
         "cell_x bigint, cell_y bigint",
         *(f"{extent}{bound} double" for extent in ("", "run_") for bound in _BOUNDS),
+        "path_ymin double, path_ymax double, is_whole boolean",
         "first_edge bigint, is_westmost boolean, is_southmost boolean",
         "probe_x double, probe_y double, next_x double, next_y double",
     ]
@@ -102,7 +105,7 @@ def tile_outlines(
         ring_boxes, run_boxes = ring_boxes + growth, run_boxes + growth[:, runs.ring]
         for make_tiles in (_run_tiles, _fill_tiles):
             for ring, columns in make_tiles(runs, run_boxes, grid.cell_deg):
-                columns |= _path_columns(*columns.pop("path"), packed)
+                columns |= _path_columns(*columns.pop("path"), packed) | {"is_whole": rings.sizes[ring] <= RUN_EDGES}
                 yield rings.row[ring], columns | dict(zip(_BOUNDS, ring_boxes[:, ring], strict=True))
 
     carried = columns_besides(shapes, "geom")
@@ -136,8 +139,10 @@ def path_edges(rows: DataFrame, tile: str = "") -> DataFrame:
     )
 
 
-def _path_columns(points: np.ndarray, sizes: np.ndarray, packed: bool) -> dict[str, pa.Array]:
-    return {"path": pack(points, sizes)} if packed else {"xs": nest(points.real, sizes), "ys": nest(points.imag, sizes)}
+def _path_columns(points: np.ndarray, sizes: np.ndarray, packed: bool) -> dict[str, np.ndarray | pa.Array]:
+    _, south, _, north = boxes(points, starts(sizes))
+    path = {"path": pack(points, sizes)} if packed else {"xs": nest(points.real, sizes), "ys": nest(points.imag, sizes)}
+    return path | {"path_ymin": south, "path_ymax": north}
 
 
 def _cells(coordinates: np.ndarray, cell_deg: float) -> np.ndarray:

@@ -43,6 +43,13 @@ def box(west: float, south: float, east: float, north: float) -> dict:
     return shape([rectangle(west, south, east, north)])
 
 
+def detailed_ring(x: float, y: float, radius: float, points: int) -> Ring:
+    """A wavy circle with as many points as wanted."""
+    angles = [2 * math.pi * n / points for n in range(points)]
+    radii = [radius * (1 + 0.05 * math.sin(40 * angle)) for angle in angles]
+    return ring(*((x + r * math.cos(angle), y + r * math.sin(angle)) for r, angle in zip(radii, angles, strict=True)))
+
+
 def star(rng: random.Random, x: int, y: int, inner: int, outer: int, corners: int, unit: float) -> Ring:
     """A star around a point of a lattice at 40° N, running either way and at times repeating a point."""
     points = []

@@ -7,14 +7,14 @@ import numpy as np
 import pytest
 
 from emberline.operators.grid import DEFAULT_GRID, Grid, join_cells
-from emberline.operators.overlap import overlap_join
-from emberline.operators.spatial_join import intersects_join, point_join, possibly_near, proximity_join
+from emberline.operators.overlap import overlap_join, part_pairs
+from emberline.operators.spatial_join import intersects_join, point_join, possibly_near, proximity_join, tile_pairs
 from emberline.operators.tiles import RUN_EDGES, tile_outlines
 from emberline.runtime import small_table
 from tests import brute_force
 from tests.brute_force import pieces_of
 from tests.compare import keyed
-from tests.shapes import box, degree_rectangle, numbered, rectangle, ring, scattered_shapes, shape
+from tests.shapes import box, degree_rectangle, detailed_ring, numbered, rectangle, ring, scattered_shapes, shape
 
 GRIDS = [Grid(2.0**-10), Grid(0.0031), DEFAULT_GRID, Grid(4.0)]
 LEFT, RIGHT = scattered_shapes(1, 40), scattered_shapes(2, 40)
@@ -61,12 +61,13 @@ def test_overlap_join(sides):
         assert {pair: row["shared_m2"] for pair, row in found.items()} == pytest.approx(expected, rel=5e-4)
 
 
-def test_thinning_keeps_every_near_shape_and_gives_up_beyond_its_bound(spark, sides, monkeypatch):
+def test_thinning_keeps_every_near_shape_with_or_without_a_broadcast(spark, sides, monkeypatch):
     few = numbered(spark, "a", LEFT[1:4])
     near = {b for (a, b), shapes in ALL_PAIRS.items() if a in (1, 2, 3) and brute_force.distance(*shapes) <= 100}
-    assert near <= keyed(possibly_near(sides[1], few, 100, GRIDS[1]), "b").keys() < set(range(len(RIGHT)))
+    kept = keyed(possibly_near(sides[1], few, 100, GRIDS[1]), "b").keys()
+    assert near <= kept < set(range(len(RIGHT)))
     monkeypatch.setattr("emberline.operators.spatial_join.MOST_BROADCAST_CELLS", 3)
-    assert possibly_near(sides[1], few, 100, GRIDS[1]) is sides[1]
+    assert keyed(possibly_near(sides[1], few, 100, GRIDS[1]), "b").keys() == kept
 
 
 def test_reach_of_awkward_shapes(spark):
@@ -104,6 +105,16 @@ def test_a_long_road_is_tiled_along_its_length_and_not_over_its_box(spark):
     assert count < 1500 and longest == RUN_EDGES + 3
 
 
+def test_two_detailed_rings_in_one_cell_are_joined_in_proportion_to_their_points(spark):
+    def joined_rows(points):
+        left, right = (numbered(spark, key, [shape([detailed_ring(930, 850, 500, points)])]) for key in "ab")
+        parts = part_pairs(left, right).groupBy("l.lane", "l.fine_x", "l.fine_y").count()
+        return *parts.selectExpr("count(*)", "sum(count)").first(), tile_pairs(left, right, 0, probed=True).count()
+
+    (_, few_parts, few_tiles), (keys, parts, tiles) = joined_rows(8000), joined_rows(32_000)
+    assert keys > 10 and parts < 5 * few_parts and tiles < 5 * few_tiles and max(parts, tiles) < 20_000
+
+
 def test_a_crowded_cell_is_not_joined_with_itself_row_by_row(spark, configure, capsys):
     side, step = 500, 2.0**-16
     houses = spark.range(side * side).selectExpr(
