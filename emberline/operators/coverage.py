@@ -1,157 +1,43 @@
-"""The share of a shape that lies in the exposure zone of any source, with overlaps counted once.
-
-No union of zones is built. Parallels are laid across each target, the places where they cross
-its outline and the zones' rims are sorted, and running sums tell which stretches are in both.
-That is exact from west to east, and the midpoint rule from south to north.
-
-The unit of work is a *frame*: the part of a target in one grid cell, or in one strip of a cell
-that is crowded with sources. A frame gets only the tiles of the zones that reach it, so a large
-target is spread over many tasks, and Spark adds up its frames.
-"""
+"""The share of a shape that lies in the exposure zone of any source, with overlaps counted once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial
+from collections.abc import Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from emberline.functions.batches import (
-    Derived,
-    batch_column,
-    blocks,
-    derive_rows,
-    numbers,
-    owners,
-    ranges,
-    starts,
-    unnest,
-    unpack,
-)
-from emberline.functions.measures import measures
-from emberline.functions.outlines import first_point
-from emberline.functions.rings import boundary
-from emberline.functions.sql import aggregate, clamp, columns_besides, union_all
-from emberline.functions.vectors import box_of, ratio
-from emberline.functions.zones import offset_rings
-from emberline.operators.grid import DEFAULT_GRID, Grid, join_cells
-from emberline.operators.tiles import tile_outlines
-from emberline.operators.zones import for_each_band
-from emberline.runtime import checkpoint, spread
-
-SOURCES_PER_STRIP = 500
-_CLOSEST_LINES_DEG = 1e-7
-_OWN_OUTLINE = 0
-_CELL = ["cell_x", "cell_y"]
+from emberline.functions.sql import aggregate, clamp, columns_besides, total, union_all
+from emberline.operators.grid import DEFAULT_GRID, Grid
+from emberline.operators.outlines import with_measures
+from emberline.operators.overlap import overlap_join
+from emberline.operators.zones import POINTS_PER_PART, for_each_band, zone_parts
+from emberline.runtime import checkpoint, concurrently
 
 
 def zone_coverage(
     targets: DataFrame,
     sources: DataFrame,
     distances: Mapping[int, float],
-    scan_lines: int = 128,
     grid: Grid = DEFAULT_GRID,
-    sources_per_strip: int = SOURCES_PER_STRIP,
+    points_per_part: int = POINTS_PER_PART,
 ) -> DataFrame:
     """Replace each target's ``geom`` by its ``area_m2`` and, for each band, its share ``covered<band>``.
 
-    A rectangle gets ``scan_lines`` parallels, and a shape with a longer outline for its area gets
-    more. A share is then off by at most ``1 / (2 * scan_lines)`` for each rim that runs right
-    across the target along a parallel, and by far less for any other.
+    The zones of a band are dissolved into parts that share no land, and the areas that these share
+    with a target are added up. Nothing is sampled, so the thinnest zone counts in full.
     """
-    keys = columns_besides(targets, "geom")
-    layout = batch_column(partial(_lay_out, scan_lines), "struct<first_lat:double,spacing:double>", "geom.pieces")
-    laid_out = targets.select("*", measures("geom").alias("measured"), layout.alias("layout"))
-    own_tiles = tile_outlines(laid_out.select(*keys, "measured.area_m2", "layout.*", "geom"), grid, packed=True)
-    own_tiles = checkpoint(_in_strips(own_tiles, sources, grid, sources_per_strip))
-
-    frame = [*keys, "area_m2", "first_lat", "spacing", *_CELL, "strip"]
-    box = [f"{end}({axis}{end}) AS {axis}{end}" for axis in "xy" for end in ("min", "max")]
-    frames = aggregate(own_tiles, frame, *box)
-    zone_tiles = tile_outlines(
-        for_each_band(spread(sources.select("geom")), distances),
-        grid,
-        packed=True,
-        reshape=lambda rings, batch: offset_rings(rings, numbers(batch["metres"])),
-    )
-    paths = [
-        own_tiles.selectExpr(*frames.columns, f"{_OWN_OUTLINE} AS band", "path"),
-        join_cells(zone_tiles, frames, grid).select("r.*", "l.band", "l.path"),
-    ]
-    filled = aggregate(union_all(paths), frame, *box, "collect_list(struct(band, path)) AS paths")
-
-    bands = [_OWN_OUTLINE, *distances]
-    added = ", ".join(f"width{band} double" for band in bands)
-    widths = derive_rows(filled, [*keys, "area_m2"], partial(_scan, bands), added)
-    shares = (
-        f"{clamp(f'try_divide(sum(width{band}), sum(width{_OWN_OUTLINE}))', '0D', '1D')} AS covered{band}"
-        for band in distances
-    )
-    return aggregate(widths, [*keys, "area_m2"], *shares)
-
-
-def _lay_out(scan_lines: int, pieces: pa.Array) -> pa.Array:
-    rings = boundary(pieces)
-    travel = np.bincount(rings.row, rings.total(np.abs((rings.points[rings.following] - rings.points).real)))
-    area = np.bincount(rings.row, rings.signed_areas())
-    spacing = np.maximum(_CLOSEST_LINES_DEG, ratio(2 * area, travel * scan_lines, 0.0))
-    south = np.minimum.reduceat(rings.points.imag, rings.first[np.diff(rings.row, prepend=-1) > 0])
-    return pa.StructArray.from_arrays([south + spacing / 2, spacing], ["first_lat", "spacing"])
-
-
-def _in_strips(tiles: DataFrame, sources: DataFrame, grid: Grid, sources_per_strip: int) -> DataFrame:
-    """Copy each tile to the strips of its cell that it reaches, with its box cut to the strip."""
-    homes = sources.selectExpr(*map(grid.index, first_point("geom"))).toDF(*_CELL)
-    crowded = aggregate(homes, _CELL, f"count(*) DIV {sources_per_strip:d} AS cuts").where("cuts > 0")
-    strips = tiles.join(crowded, _CELL, "left").selectExpr("*", "explode(sequence(0, coalesce(cuts, 0))) AS strip")
-    south, north = (grid.line(f"cell_y + {strip} / coalesce(cuts + 1, 1)") for strip in ("strip", "(strip + 1)"))
-    return strips.selectExpr(
-        "* EXCEPT (xmin, xmax, ymin, ymax)",
-        f"greatest(xmin, {grid.line('cell_x')}) AS xmin",
-        f"least(xmax, {grid.line('cell_x + 1')}) AS xmax",
-        f"{clamp('ymin', south, north)} AS ymin",
-        f"{clamp('ymax', south, north)} AS ymax",
-    ).where("cuts IS NULL OR ymin < ymax OR area_m2 = 0")
-
-
-def _scan(bands: Sequence[int], batch: pa.RecordBatch) -> Iterator[Derived]:
-    """For each frame, the summed length of its parallels inside the target, and inside each band too."""
-    west, south, east, north, first_lat, spacing = (
-        numbers(batch[name]) for name in ("xmin", "ymin", "xmax", "ymax", "first_lat", "spacing")
-    )
-    members, path_counts = unnest(batch["paths"])
-    points, sizes = unpack(members.field("path"))
-    path, start = ranges(starts(sizes), sizes - 1)
-    a, b = points[start], points[start + 1]
-    frame_of, band_of = owners(path_counts)[path], numbers(members.field("band"))[path]
-    low, high = box_of(a, b)
-    first_line, end_line = (
-        np.ceil((np.clip(end.imag, south[frame_of], north[frame_of]) - first_lat[frame_of]) / spacing[frame_of])
-        for end in (low, high)
+    zones = for_each_band(sources.select("geom"), distances)
+    measured, parts = concurrently(
+        targets.sparkSession,
+        lambda: checkpoint(with_measures(targets).select(*targets.columns, "area_m2")),
+        lambda: zone_parts(zones, ["band"], grid, points_per_part),
     )
-    crossed = np.where(high.real >= west[frame_of], end_line - first_line, 0).astype(np.int64)
+    overlaps = overlap_join(measured, parts.select("band", "geom"), grid=grid)
 
-    widths = {band: np.zeros(len(batch)) for band in bands}
-    for block in blocks(np.bincount(frame_of, crossed)):
-        edges = np.arange(*np.searchsorted(frame_of, [block[0], block[-1] + 1]))
-        position, line = ranges(first_line[edges], crossed[edges])
-        edge = edges[position]
-        frame, step = frame_of[edge], b[edge] - a[edge]
-        lat = first_lat[frame] + line * spacing[frame]
-        lon = np.clip(a.real[edge] + (lat - a.imag[edge]) / step.imag * step.real, west[frame], east[frame])
+    def share(band: int) -> str:
+        # A wider zone holds the narrower ones, and rounding must not say otherwise.
+        within = (total("shared_m2", f"band = {other}") for other in distances if distances[other] <= distances[band])
+        return clamp(f"try_divide(greatest(0D, {', '.join(within)}), area_m2)", "0D", "1D")
 
-        # Winding numbers are counted from the east, afresh along each parallel of a frame.
-        parallel = np.unique(line * len(batch) + frame, return_inverse=True)[1]
-        order = np.argsort(parallel + ratio(east[frame] - lon, 2 * (east - west)[frame], 0.0))
-        parallel, frame, lon, band = parallel[order], frame[order], lon[order], band_of[edge[order]]
-        first_crossing, northward = starts(np.bincount(parallel))[parallel], np.sign(step.imag[order])
-        next_lon = np.where(np.diff(parallel, append=-1) == 0, np.roll(lon, -1), west[frame])
-        width = (lon - next_lon) * np.cos(np.radians(lat[order]))
-        for wanted in bands:
-            turns = np.append(0, np.cumsum(northward * (band == wanted)))
-            inside = width * (turns[1:] > turns[first_crossing])
-            widths[wanted] += np.bincount(frame, inside, len(batch))
-            width = inside if wanted == _OWN_OUTLINE else width
-    yield np.arange(len(batch)), {f"width{band}": values for band, values in widths.items()}
+    shares = (f"{share(band)} AS covered{band}" for band in distances)
+    return aggregate(union_all([overlaps, measured.drop("geom")]), columns_besides(measured, "geom"), *shares)

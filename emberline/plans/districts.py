@@ -13,8 +13,6 @@ from emberline.operators.overlap import overlap_join
 from emberline.operators.spatial_join import intersects_join, point_join
 from emberline.plans.analysis import Analysis
 
-DISTRICT_SCAN_LINES = 256
-
 
 def home_districts(shapes: DataFrame, districts: DataFrame) -> DataFrame:
     """Replace ``geom`` by the ``district_id`` that holds the centre of its box. Shapes in no district drop out.
@@ -80,7 +78,7 @@ def zone_area_by_district(spark: SparkSession, location: str, config: Config = D
     """How much of each district lies within each band of any source, counting overlapping zones once."""
     analysis = Analysis(spark, location, config)
     borders = _borders(analysis.inputs.districts())
-    coverage = zone_coverage(borders, analysis.sources, config.distances, DISTRICT_SCAN_LINES)
+    coverage = zone_coverage(borders, analysis.sources, config.distances)
     bands = stack(
         "band, district_ha, zone_ha", [(band, "area_m2 / 1e4", f"covered{band} * area_m2 / 1e4") for band in BANDS]
     )

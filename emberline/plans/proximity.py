@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import BANDS, DEFAULT_CONFIG, Config
-from emberline.functions.sql import aggregate, double, union_all
+from emberline.functions.sql import aggregate, double
 from emberline.operators.coverage import zone_coverage
 from emberline.operators.frontage import frontage, fronting_stretches
 from emberline.operators.nearest import nearest_join
 from emberline.operators.outlines import with_measures
+from emberline.operators.screening import screen
 from emberline.operators.spatial_join import intersects_join, proximity_join
 from emberline.plans.analysis import OUTER_BAND, Analysis
 from emberline.runtime import checkpoint, checkpoint_all
 
-SCREENING_ALLOWANCE = 1.01
 _IS_OTHER = "fuel_polygon != pop_polygon"
 
 
@@ -45,32 +45,28 @@ def pairs_within_distance(spark: SparkSession, location: str, config: Config = D
 
 
 def exposure_screening(spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """Flag the housing that may be exposed, missing none, without working out any zone.
-
-    A zone never reaches farther than its distance. Housing that is a source needs no search at all.
-    """
-    analysis = Analysis(spark, location, config)
-    sources, housing = _sources_and_housing(analysis)
-    own_source = sources.selectExpr("fuel_polygon AS pop_polygon")
-    others = housing.join(own_source, "pop_polygon", "left_anti")
-    near = proximity_join(sources, others, SCREENING_ALLOWANCE * config.widest_distance, ["distance_m"])
-    flagged = union_all([own_source, near]).selectExpr("pop_polygon AS id_polygon", "true AS is_flagged").distinct()
-    return analysis.housing.join(flagged, "id_polygon", "left").selectExpr(
-        "id_polygon", "accum_pop_ha", "is_flagged IS NOT NULL AS maybe_exposed"
-    )
+    """Flag the housing that may be exposed, missing none, in one pass and without comparing any outlines."""
+    roles = {
+        "is_source": f"coalesce(accum_fuel_rel_area >= {double(config.interface_min_fuel_area)}, false)",
+        "is_housing": "housing_rows > 0",
+    }
+    land = Analysis(spark, location, config).land.where(" OR ".join(roles.values()))
+    flags = (f"{condition} AS {name}" for name, condition in roles.items())
+    return screen(land.selectExpr("id_polygon", "accum_pop_ha", *flags, "geom"), config.widest_distance)
 
 
 def exposed_area_clipped(spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The share of each exposed housing polygon that really lies inside the zones of each band."""
     analysis = Analysis(spark, location, config)
-    targets = analysis.housing.join(analysis.sources, "id_polygon", "left_anti").select("id_polygon", "geom")
-    coverage = zone_coverage(targets, analysis.sources, config.distances)
+    exposed = checkpoint(analysis.exposed)
+    partly_exposed = analysis.polygons.join(exposed.where("NOT selfexposed"), "id_polygon", "left_semi")
+    coverage = zone_coverage(partly_exposed.select("id_polygon", "geom"), analysis.sources, config.distances)
     shares = (
         f"CASE WHEN selfexposed THEN 1D WHEN exposure{band}_cardinality = 0 THEN 0D ELSE covered{band} END"
         f" AS covered{band}"
         for band in BANDS
     )
-    clipped = analysis.exposed.join(coverage, "id_polygon", "left").selectExpr("id_polygon", "exposed_ha", *shares)
+    clipped = exposed.join(coverage, "id_polygon", "left").selectExpr("id_polygon", "exposed_ha", *shares)
     return clipped.selectExpr("*", f"exposed_ha * covered{OUTER_BAND} AS clipped_ha")
 
 

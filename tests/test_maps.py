@@ -18,7 +18,7 @@ from emberline.sources.store import TableSet
 from tests import brute_force
 from tests.brute_force import pieces_of
 from tests.compare import assert_same_rows, keyed, records
-from tests.shapes import degree_rectangle, numbered, scattered_shapes, wkb
+from tests.shapes import degree_rectangle, detailed_ring, numbered, scattered_shapes, shape, wkb
 
 GEOHASH_DEG = 360 / 2**13
 
@@ -142,3 +142,10 @@ def test_map_tiles_hold_all_three_layers(spark, location, tables, sources, outli
         if layer != "zone":
             assert brute_force.bounds(drawn(tiles)) == pytest.approx(brute_force.bounds(exact), abs=3)
     assert {path.name for path in Path(TableSet(spark, out).folder("tiles")).glob("zoom=*")} == {"zoom=12", "zoom=16"}
+
+
+def test_the_tiles_of_a_great_forest_are_drawn_by_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    tiles = web_tiles(numbered(spark, "n", [shape([detailed_ring(0, 0, 8000, 120_000)])]), [14])
+    tasks = [row[0] for row in tiles.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) > 60 and len(set(tasks)) > 2

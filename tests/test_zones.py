@@ -12,12 +12,23 @@ from emberline.functions.rings import stored_rings
 from emberline.functions.zones import zone
 from emberline.operators.coverage import zone_coverage
 from emberline.operators.grid import Grid
-from emberline.operators.zones import with_dissolved_zone
+from emberline.operators.outlines import with_measures
+from emberline.operators.zones import welded, zone_parts
 from emberline.plans import districts, maps, products, proximity
 from tests import brute_force
 from tests.brute_force import pieces_of
 from tests.compare import keyed, records
-from tests.shapes import PIECES, box, numbered, rectangle, ring, scattered_shapes, shape
+from tests.shapes import (
+    PIECES,
+    box,
+    degree_rectangle,
+    detailed_ring,
+    numbered,
+    rectangle,
+    ring,
+    scattered_shapes,
+    shape,
+)
 
 DISTANCES = DEFAULT_CONFIG.distances
 
@@ -88,11 +99,13 @@ def test_growth_fills_holes_joins_pieces_and_closes_bays(spark):
         (box(0, 0, 0.01, 0.01), [1]),
     ]
     shapes = [geom for geom, _ in cases] + scattered_shapes(3, 20)
-    rows = records(with_dissolved_zone(numbered(spark, "n", shapes), "10"))
+    parts = zone_parts(numbered(spark, "n", shapes).selectExpr("*", "10 AS metres"), ["n"], Grid(0.001))
+    rows = records(welded(parts, ["n"]).orderBy("n"))
+    assert len(rows) == len(shapes)
     assert [sorted(map(len, row["zone"]["pieces"])) for row in rows[: len(cases)]] == [rings for _, rings in cases]
     for row in rows:
         brute_force.assert_valid(pieces_of(row["zone"]))
-        assert_same_land(pieces_of(row["zone"]), brute_force.zone(pieces_of(row["geom"]), 10))
+        assert_same_land(pieces_of(row["zone"]), brute_force.zone(pieces_of(shapes[row["n"]]), 10))
 
 
 _TANGLES = st.lists(st.tuples(st.integers(0, 7), st.integers(0, 7)), min_size=3, max_size=14)
@@ -113,19 +126,58 @@ def test_any_tangle_is_traced_to_a_valid_outline(tangles):
     assert (brute_force.covers(traced, x, y) == (enclosures % 2 == 1)).all()
 
 
-def test_coverage_does_not_depend_on_cells_or_strips(spark):
+def test_coverage_does_not_depend_on_cells_or_their_division(spark):
     flat = shape([ring((0, 0), (10, 0), (20, 0))])
     targets, sources = [*scattered_shapes(7, 20), flat], scattered_shapes(8, 20)
     sides = numbered(spark, "n", targets), numbered(spark, "source", sources)
     whole = keyed(zone_coverage(*sides, {1: 0, 2: 40}), "n")
-    split = keyed(zone_coverage(*sides, {1: 0, 2: 40}, grid=Grid(0.007), sources_per_strip=1), "n")
-    assert split == {n: pytest.approx(row) for n, row in whole.items()}
+    split = keyed(zone_coverage(*sides, {1: 0, 2: 40}, grid=Grid(0.007), points_per_part=60), "n")
+    assert split == {n: pytest.approx(row, abs=1e-4) for n, row in whole.items()}
     assert whole.pop(20)["covered2"] == 0
     grown = [brute_force.zone(pieces_of(source), 40) for source in sources]
     sampled = brute_force.covered_shares({n: pieces_of(targets[n]) for n in whole}, grown)
     assert {n: row["covered2"] for n, row in whole.items()} == pytest.approx(sampled, abs=0.01)
 
 
+@pytest.mark.parametrize(
+    ("width", "height", "half_strip", "middles"),
+    [(2000, 25_600, 30, range(1000, 10_001, 1000)), (300, 1280, 4, (300, 600, 900))],
+)
+def test_thin_zones_along_parallels_count_in_full(spark, width, height, half_strip, middles):
+    strips = [box(-200, y - half_strip, width + 200, y + half_strip) for y in middles]
+    target = numbered(spark, "n", [box(0, 0, width, height)])
+    row = zone_coverage(target, numbered(spark, "s", strips), DISTANCES).first()
+    for band, metres in DISTANCES.items():
+        assert row[f"covered{band}"] == pytest.approx(len(middles) * 2 * (half_strip + metres) / height, rel=2e-3)
+
+
+def test_a_great_forest_is_dissolved_by_several_tasks(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    forest = shape([detailed_ring(0, 0, 8000, 120_000)])
+    parts = zone_parts(numbered(spark, "n", [forest]).repartition(2).selectExpr("*", "10 AS metres"), ["n"])
+    loads = parts.selectExpr("spark_partition_id() AS task", "size(flatten(flatten(geom.pieces))) AS points").collect()
+    assert len({row.task for row in loads}) > 2 and max(row.points for row in loads) < 20_000
+
+    [(dissolved,)] = pieces_of(records(welded(parts, ["n"]))[0]["zone"])
+    perimeter = with_measures(numbered(spark, "n", [forest])).select("perimeter_m").first()[0]
+    growth = brute_force.area([[dissolved]]) - brute_force.area(pieces_of(forest))
+    assert growth == pytest.approx(10 * perimeter, rel=2e-3)
+
+
+def test_merged_zone_map(spark, location, zones):
+    rows = keyed(maps.merged_zone_map(spark, location), "band", "cell_x", "cell_y")
+    for (_, x, y), row in rows.items():
+        pieces, cell = pieces_of(row["zone"]), [[degree_rectangle(x / 100, y / 100, (x + 1) / 100, (y + 1) / 100)]]
+        brute_force.assert_valid(pieces)
+        assert brute_force.bounds(pieces + cell) == pytest.approx(brute_force.bounds(cell), abs=1e-8)
+        assert row["area_m2"] == pytest.approx(brute_force.area(pieces), rel=1e-4)
+    for band, by_source in zones.items():
+        layer = [piece for key, row in rows.items() if key[0] == band for piece in pieces_of(row["zone"])]
+        grown = [piece for pieces in by_source.values() for piece in pieces]
+        x, y = np.hstack([brute_force.spread_points(pieces, 20, margin_deg=1e-4) for pieces in by_source.values()])
+        assert (brute_force.covers(layer, x, y) == brute_force.covers(grown, x, y)).all()
+
+
 def test_exposed_area_clipped(spark, location, tables, outlines, zones):
     rows, exposed = keyed(proximity.exposed_area_clipped(spark, location), "id_polygon"), tables.expected("interface")
     assert rows.keys() == {row["id_polygon"] for row in exposed}
