@@ -7,16 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.config import DEFAULT_CONFIG, Config
 from emberline.functions.cover import is_fuel, is_housing
 from emberline.functions.sql import aggregate, total, union_all
+from emberline.operators.exposure import zone_contacts
 from emberline.operators.outlines import with_measures
 from emberline.operators.overlap import overlap_join
 from emberline.plans.analysis import Analysis
 from emberline.plans.districts import home_districts
-from emberline.runtime import checkpoint, concurrently
+from emberline.runtime import checkpoint, checkpoint_all, concurrently
 from emberline.sources.tables import BASE_EDITION, Inputs
 
 EDITIONS = (BASE_EDITION, 2011)
 UNCHANGED_SHARE_PERCENT = 0.001
-SKETCH_BITS = 14
+SKETCH_ERROR = 0.0125
 
 Editions = tuple[int, int]
 
@@ -60,19 +61,15 @@ def edition_cover_change(
 def approx_distinct_polygons(spark: SparkSession, location: str, editions: Editions = EDITIONS) -> DataFrame:
     """About how many polygons carry each cover code, per edition and over both, to help choose fuel codes.
 
-    HyperLogLog sketches keep the shuffle to a few kilobytes per code, with an error near 1 %.
+    HyperLogLog++ keeps the shuffle to a few kilobytes per code, with an error near 1 %. Its estimate
+    depends on the set of ids alone, not on how often or in which order they come.
     """
-    sketches = aggregate(
+    counted = {year: f"IF(edition = {year}, id_polygon, NULL)" for year in editions} | {"either": "id_polygon"}
+    return aggregate(
         _both_covers(Inputs(spark, location), editions).where("id_coberturas IS NOT NULL"),
         ["id_coberturas"],
         "count(*) AS observation_count",
-        *(f"hll_sketch_agg(IF(edition = {year}, id_polygon, NULL), {SKETCH_BITS}) AS ids_{year}" for year in editions),
-    )
-    return sketches.selectExpr(
-        "id_coberturas",
-        "observation_count",
-        *(f"hll_sketch_estimate(ids_{year}) AS polygons_{year}" for year in editions),
-        f"hll_sketch_estimate(hll_union(ids_{editions[0]}, ids_{editions[1]})) AS polygons_either",
+        *(f"approx_count_distinct({ids}, {SKETCH_ERROR}D) AS polygons_{name}" for name, ids in counted.items()),
     )
 
 
@@ -138,6 +135,39 @@ def district_exposure_trend(
     ).selectExpr("*", _ha_ratio(editions))
 
 
+def exposure_change_causes(
+    spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG, editions: Editions = EDITIONS
+) -> DataFrame:
+    """Why housing became exposed, or ceased to be: a change in the housing, in the fuel around it, or in both.
+
+    The outline of a polygon that is exposed in one edition only is held against the sources of the other.
+    If one of those ``other_sources`` reaches it, the ``cause`` is the polygon's ``'outline'``, or its
+    ``'housing'`` if it has none there. If none does, the cause is the ``'fuel'``, or ``'both'``.
+    """
+    analyses = {year: Analysis(spark, location, config, year) for year in editions}
+    exposed = dict(zip(editions, checkpoint_all(*(analysis.exposed for analysis in analyses.values())), strict=True))
+
+    def only_in(year: int, other: int, change_type: str) -> DataFrame:
+        changed = exposed[year].join(exposed[other], "id_polygon", "left_anti")
+        outlines = analyses[year].polygons.join(changed, "id_polygon", "left_semi")
+        sides = (rows.select("id_polygon", "geom") for rows in (analyses[other].sources, outlines))
+        contacts = zone_contacts(*sides, analyses[year].outer_metres).withColumnRenamed("pop_polygon", "id_polygon")
+        return (
+            changed.join(aggregate(contacts, ["id_polygon"], "count(*) AS reaching"), "id_polygon", "left")
+            .join(analyses[other].housing.selectExpr("id_polygon", "true AS in_both"), "id_polygon", "left")
+            .selectExpr(
+                "id_polygon",
+                f"'{change_type}' AS change_type",
+                "prevalent_exposure",
+                "exposed_ha",
+                "coalesce(reaching, 0L) AS other_sources",
+                "IF(reaching > 0, IF(in_both, 'outline', 'housing'), IF(in_both, 'fuel', 'both')) AS cause",
+            )
+        )
+
+    return union_all([only_in(*editions, "lost"), only_in(*reversed(editions), "gained")])
+
+
 def _both_covers(inputs: Inputs, editions: Editions) -> DataFrame:
     return union_all(inputs.cover(year).selectExpr(f"{year:d} AS edition", "*") for year in editions)
 

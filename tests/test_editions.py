@@ -7,6 +7,7 @@ import pytest
 
 from emberline.plans import editions
 from tests import brute_force
+from tests.brute_force import pieces_of
 from tests.compare import assert_same_rows, keyed
 from tests.expected import later_edition
 
@@ -78,3 +79,34 @@ def test_approx_distinct_polygons(spark, location, tables):
         WHERE id_coberturas IS NOT NULL GROUP BY ALL""")
     expected = {code: pytest.approx(row, rel=0.03) for code, row in keyed(exact, "id_coberturas").items()}
     assert keyed(editions.approx_distinct_polygons(spark, location), "id_coberturas") == expected
+
+
+def test_estimates_do_not_change_when_rows_repeat_or_move(spark, tmp_path):
+    def estimates(copies, partitions):
+        cover = spark.range(60_000 * copies, numPartitions=partitions).selectExpr(
+            "id % 60000 AS id_polygon", "smallint(id % 3) AS id_coberturas", "'' AS atributos", "1D AS superf_por"
+        )
+        for name in ("land_cover", "land_cover_2011"):
+            cover.selectExpr("*", "1D AS superf_ha").write.parquet(str(tmp_path / str(copies) / f"{name}.parquet"))
+        found = editions.approx_distinct_polygons(spark, tmp_path / str(copies))
+        return sorted(found.drop("observation_count").collect())
+
+    once = estimates(1, 1)
+    assert once == estimates(3, 7)
+    assert all(row[1:] == pytest.approx([20_000] * 3, rel=0.05) for row in once)
+
+
+def test_exposure_change_causes(spark, location, both):
+    exposed = [keyed(edition.expected("interface_polygons"), "id_polygon") for edition in both]
+    expected = []
+    for own, other, change_type in ((0, 1, "lost"), (1, 0, "gained")):
+        sources = [pieces_of(row["geom"]) for row in both[other].expected("mapped_totals") if row["is_source"]]
+        housing = keyed(both[other].expected("residential_polygons"), "id_polygon")
+        for polygon in exposed[own].keys() - exposed[other].keys():
+            row = exposed[own][polygon]
+            reaching = sum(brute_force.zone_meets(source, 100, pieces_of(row["geom"])) for source in sources)
+            cause = [["both", "housing"], ["fuel", "outline"]][polygon in housing][reaching > 0]
+            expected.append((polygon, change_type, row["prevalent_exposure"], row["exposed_ha"], reaching, cause))
+    found = editions.exposure_change_causes(spark, location)
+    assert len({row[-1] for row in expected}) > 1
+    assert_same_rows(found, [dict(zip(found.columns, row, strict=True)) for row in expected])

@@ -92,6 +92,8 @@ def test_held_out_scores_tell_land_that_gains_housing(spark, samples, out):
     stored = TableSet(spark, out)
     assert auc >= 0.65 and stored.read("quality").first().auc == pytest.approx(auc, abs=0.005)
     assert {row.term for row in stored.read("model").collect()} == {"intercept", *FEATURES}
+    again = keyed(predict_new_housing(spark, location), "id_polygon")
+    assert [again[polygon]["score"] for polygon in rows] == pytest.approx(scores, abs=1e-9)
 
 
 def test_scores_exist_even_if_nothing_was_ever_built(spark, tmp_path):
