@@ -17,8 +17,10 @@ from emberline.config import CODE_LISTS, DEFAULT_CONFIG, PARAMETERS, Config, Inv
 from emberline.operators.keys import DuplicateKeyError
 from emberline.plans.build import build_areas, build_products, refresh_products
 from emberline.plans.lifecycle import describe_build
+from emberline.plans.reading import LAYERS, Window, read_polygons, read_window
 from emberline.plans.refresh import apply_revisions
-from emberline.plans.stored import Build, register_views, save_to_catalog
+from emberline.plans.stored import Build, register_views
+from emberline.plans.upkeep import STATISTICS, tidy_build
 from emberline.runtime import session_builder
 from emberline.sources.store import NotPublishedError
 from emberline.sources.tables import BASE_EDITION, Inputs, NoEditionError, SchemaError
@@ -79,7 +81,7 @@ def _configure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Build all products again with the stored parameters."""
+    """Build all products again with the stored parameters, keeping applied revisions."""
     return describe_build(refresh_products(spark, options.out))
 
 
@@ -96,12 +98,31 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Copy the products of a build to new, described tables in the catalog."""
+    """Give the products lasting, described names in the catalog, which follow the build."""
     build = Build(spark, options.out)
-    save_to_catalog(build.relations(), options.namespace)
+    build.name_in_catalog(options.namespace)
     return describe_build(build)
 
 
+def _window(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Read what one layer of a build shows in a map window."""
+    return read_window(spark, options.out, options.layer, Window(*(getattr(options, side) for side in Window._fields)))
+
+
+def _polygons(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fetch all that a build holds on some polygons."""
+    has_text_ids = ("id_polygon", "string") in Build(spark, options.out).read("fuel").dtypes
+    return read_polygons(spark, options.out, options.ids if has_text_ids else list(map(int, options.ids)))
+
+
+def _tidy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Rewrite a revised build without its superseded rows, gather statistics and list the folders now unused."""
+    build = tidy_build(spark, options.out)
+    for folder in build.superseded_folders():
+        print(f"unused: {folder}")
+    return build.read(STATISTICS)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run one job on the input tables."""
     job, config = jobs()[options.job], _edited(DEFAULT_CONFIG, options)
@@ -147,6 +168,12 @@ def _parser() -> argparse.ArgumentParser:
     command("revise", _revise, location, out)
     command("sql", _sql, out).add_argument("query")
     command("catalog", _catalog, out).add_argument("namespace")
+    command("polygons", _polygons, out).add_argument("ids", nargs="+", metavar="id")
+    command("tidy", _tidy, out)
+    window = command("window", _window, out)
+    window.add_argument("layer", choices=LAYERS)
+    for side in Window._fields:
+        window.add_argument(side, type=float)
     run = command("run", _run, parameters)
     run.add_argument("job", choices=jobs(), metavar="job")
     run.add_argument("location", help="folder of the input tables, or catalog:<namespace>")

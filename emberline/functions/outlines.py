@@ -6,7 +6,9 @@ holds points, with ``x`` the longitude and ``y`` the latitude in degrees.
 
 from __future__ import annotations
 
-from emberline.functions.sql import Point
+from collections.abc import Callable, Iterable
+
+from emberline.functions.sql import Point, one_of
 
 # EPSG code of ETRS89 longitude and latitude, the only coordinate system that is analysed.
 SRID = 4258
@@ -54,17 +56,18 @@ def has_three_distinct_points(ring: str) -> str:
                 OR size({search}) = 3)"""
 
 
-def outline_status(geom: str) -> str:
+def outline_status(geom: str, srids: Iterable[int] = (SRID,), in_range: Callable[[str], str] = is_lon_lat) -> str:
     """``'ok'`` for a usable outline, else the first fault that applies.
 
     The faults are ``'missing'``, ``'wrong_srid'``, ``'bad_coordinate'`` (null, NaN or out of
     range) and ``'bad_ring'`` (an empty piece, or a ring that is null, open or collapsed).
+    ``srids`` and ``in_range`` may admit other coordinate systems.
     """
-    has_bad_point = f"exists(ring, p -> NOT {is_lon_lat('p')})"
+    has_bad_point = f"exists(ring, p -> NOT {in_range('p')})"
     sound_ring = f"get(ring, 0) = try_element_at(ring, -1) AND {has_three_distinct_points('ring')}"
     return f"""CASE
         WHEN coalesce(size({geom}.pieces), 0) <= 0 THEN 'missing'
-        WHEN NOT ({geom}.srid <=> {SRID}) THEN 'wrong_srid'
+        WHEN NOT ({one_of(f"{geom}.srid", map(str, srids))} <=> true) THEN 'wrong_srid'
         WHEN exists({geom}.pieces, piece -> exists(piece, ring -> {has_bad_point})) THEN 'bad_coordinate'
         WHEN forall({geom}.pieces, piece -> size(piece) > 0 AND forall(piece, ring -> {sound_ring})) THEN 'ok'
         ELSE 'bad_ring' END"""

@@ -7,6 +7,7 @@ at each vertex, and sides run straight in degrees.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -60,25 +61,35 @@ def zone(geom: str, metres: str, quarter_chords: int = CHORDS_PER_QUARTER_CIRCLE
     """The zone of a usable outline as overlapping pieces: the polygon's own, and one per edge.
 
     An edge's piece is its strip together with the fan at its end. This form suits tests of
-    contact. To draw or measure a zone, use ``operators.zones.with_dissolved_zone``.
+    contact. To draw or measure a zone, use ``operators.zones``.
     """
+    return zones(geom, {"zone": metres}, quarter_chords)[0]
 
-    def rim(pieces: pa.Array, distances: pa.Array) -> pa.Array:
+
+def zones(geom: str, metres: Mapping[str, str], quarter_chords: int = CHORDS_PER_QUARTER_CIRCLE) -> list[Column]:
+    """A named ``zone`` for each distance. The outline is unpacked, and its spokes are worked out, only once."""
+
+    def rims(pieces: pa.Array, *distances: pa.Array) -> pa.Array:
         rings = boundary(pieces)
-        rings = rings.take(numbers(distances)[rings.row] > 0)
         a, b, row = rings.points, rings.points[rings.following], rings.row[rings.ring]
         fan = spokes(a, b, b[rings.following], quarter_chords)
-        sizes = fan.counts + 2
-        points = np.repeat(b, sizes)
-        points[starts(sizes)] = a
-        points[ranges(starts(sizes) + 1, fan.counts)[1]] = fan.origin + numbers(distances)[row[fan.edge]] * fan.ray
-        onwards = b[rings.following] - b
-        points[np.cumsum(sizes) - 2] += (fan.turn >= 0) * _SEAM_OVERLAP_DEG * onwards / np.abs(onwards)
-        edge_pieces = nest(Rings(points, sizes, row).to_arrow(), np.ones_like(sizes))
-        return nest(edge_pieces, np.bincount(row, minlength=len(pieces)))
-
-    pieces = F.concat(F.expr(f"{geom}.pieces"), batch_column(rim, PIECES_TYPE, f"{geom}.pieces", f"double({metres})"))
-    return F.struct(F.expr(f"{SRID} AS srid"), pieces.alias("pieces"))
+        sizes, onwards = fan.counts + 2, b[rings.following] - b
+        on_rim, grown = ranges(starts(sizes) + 1, fan.counts)[1], []
+        for distance in map(numbers, distances):
+            points = np.repeat(b, sizes)
+            points[starts(sizes)] = a
+            points[on_rim] = fan.origin + distance[row[fan.edge]] * fan.ray
+            points[np.cumsum(sizes) - 2] += (fan.turn >= 0) * _SEAM_OVERLAP_DEG * onwards / np.abs(onwards)
+            strips = Rings(points, sizes, row)
+            strips = strips if (distance > 0).all() else strips.take(distance[row] > 0)
+            edge_pieces = nest(strips.to_arrow(), np.ones_like(strips.sizes))
+            grown.append(nest(edge_pieces, np.bincount(strips.row, minlength=len(pieces))))
+        return pa.StructArray.from_arrays(grown, list(metres))
+
+    fields = ", ".join(f"{name} {PIECES_TYPE}" for name in metres)
+    rim_of = batch_column(rims, fields, f"{geom}.pieces", *(f"double({distance})" for distance in metres.values()))
+    srid, own = F.expr(f"{SRID} AS srid"), F.expr(f"{geom}.pieces")
+    return [F.struct(srid, F.concat(own, rim_of[name]).alias("pieces")).alias(name) for name in metres]
 
 
 def offset_rings(rings: Rings, metres_by_row: np.ndarray) -> Rings:

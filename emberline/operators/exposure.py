@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 
 from emberline.config import BANDS, DEFAULT_CONFIG, Config
 from emberline.functions.sql import aggregate, double, total
-from emberline.functions.zones import zone
+from emberline.functions.zones import zones
 from emberline.operators.observations import polygon_totals
 from emberline.operators.outlines import with_measures, with_outlines
 from emberline.operators.spatial_join import proximity_join
 from emberline.operators.zones import for_each_band
-from emberline.runtime import spread
+from emberline.runtime import gather
 
 PAIR_KEY = ("fuel_polygon", "pop_polygon")
 BAND_COLUMNS = tuple(f"exposure{band}_{measure}" for measure in ("cardinality", "fuel_ha") for band in BANDS)
@@ -43,15 +43,15 @@ def residential_polygons(residential: DataFrame, polygons: DataFrame, within: Se
 
 
 def fuel_polygons(fuel: DataFrame, polygons: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
-    """``fuel_land`` with the zone of each band."""
-    return with_zones(spread(fuel_land(fuel, polygons), "id_polygon"), config)
+    """``fuel_land`` with the zone of each band. Zones dwarf their outlines, so those are shared out first."""
+    return with_zones(gather(fuel_land(fuel, polygons), "id_polygon"), config)
 
 
 def with_zones(land: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Put the zones ``exposure1`` to ``exposure3`` after the outline in ``geom``."""
-    zones = (zone("geom", double(metres)).alias(f"exposure{band}") for band, metres in config.distances.items())
+    named = {f"exposure{band}": double(metres) for band, metres in config.distances.items()}
     after_outline = land.columns.index("geom") + 1
-    return land.select(*land.columns[:after_outline], *zones, *land.columns[after_outline:])
+    return land.select(*land.columns[:after_outline], *zones("geom", named), *land.columns[after_outline:])
 
 
 def sources(fuel_polygons: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
@@ -80,27 +80,32 @@ def first_band(reach_m: str, config: Config = DEFAULT_CONFIG) -> str:
 
 
 def exposure_pairs(
-    fuel_polygons: DataFrame, housing: DataFrame, config: Config = DEFAULT_CONFIG, within: Sequence[str] = ()
+    fuel_polygons: DataFrame,
+    housing: DataFrame,
+    config: Config = DEFAULT_CONFIG,
+    within: Sequence[str] = (),
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """One row per band, source and housing polygon that the source's zone of that band meets.
 
     Bands are cumulative, and a polygon that is both source and housing pairs with itself.
+    ``carried`` names further columns of ``housing`` to keep.
     """
     contacts = zone_contacts(
         sources(fuel_polygons, config).select(*within, "id_polygon", "accum_fuel_ha", "geom"),
-        housing.select(*within, "id_polygon", "accum_pop_ha", "geom"),
+        housing.select(*within, "id_polygon", "accum_pop_ha", *carried, "geom"),
         config.widest_distance,
         within,
     )
     in_band = for_each_band(contacts, config.distances).where("reach_m <= metres")
-    return in_band.select(*within, "band", *PAIR_KEY, "accum_fuel_ha", "accum_pop_ha")
+    return in_band.select(*within, "band", *PAIR_KEY, "accum_fuel_ha", "accum_pop_ha", *carried)
 
 
-def exposure_summary(pairs: DataFrame) -> DataFrame:
+def exposure_summary(pairs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One row per exposed housing polygon: ``interface`` without the measure of its shape."""
     return aggregate(
         pairs.withColumnsRenamed({"pop_polygon": "id_polygon", "accum_pop_ha": "exposed_ha"}),
-        ["id_polygon", "exposed_ha"],
+        ["id_polygon", "exposed_ha", *carried],
         "min(band) AS prevalent_exposure",
         *(f"count_if(band = {band}) AS exposure{band}_cardinality" for band in BANDS),
         *(f"{total('accum_fuel_ha', f'band = {band}')} AS exposure{band}_fuel_ha" for band in BANDS),

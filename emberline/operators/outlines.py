@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from emberline.functions.batches import batch_column
 from emberline.functions.measures import isoperimetric_quotient, measures
 from emberline.functions.outlines import bounding_box, outline_status
+from emberline.functions.rings import boundary
 from emberline.functions.sql import pin
+from emberline.functions.vectors import box_of, ray_crossing, south_west_of, straddle
 
 
 def with_status(shapes: DataFrame) -> DataFrame:
@@ -29,6 +34,23 @@ def with_bounding_box(shapes: DataFrame) -> DataFrame:
     return shapes.selectExpr("*", *(f"{bound} AS {name}" for name, bound in bounding_box("geom").items()))
 
 
+def meeting_box(shapes: DataFrame, geom: str, west: float, south: float, east: float, north: float) -> DataFrame:
+    """The rows whose usable outline or zone shares a point with a box: an edge meets it, or it lies inside."""
+    low, high = complex(west, south), complex(east, north)
+    other_diagonal = complex(west, north), complex(east, south)
+
+    def meets(pieces: pa.Array) -> pa.Array:
+        rings = boundary(pieces)
+        a, b, row = rings.points, rings.points[rings.following], rings.row[rings.ring]
+        edge_low, edge_high = box_of(a, b)
+        splits_box = (straddle(a, b, low, high) <= 0) | (straddle(a, b, *other_diagonal) <= 0)
+        touches = splits_box & south_west_of(edge_low, high) & south_west_of(low, edge_high)
+        edges, winding = (np.bincount(row, values, len(pieces)) for values in (touches, ray_crossing(a, b, low)))
+        return pa.array((edges > 0) | (winding > 0))
+
+    return shapes.where(batch_column(meets, "boolean", f"{geom}.pieces"))
+
+
 def with_measures(shapes: DataFrame, geom: str = "geom") -> DataFrame:
     """Add ``area_m2``, ``perimeter_m`` and ``isoperimetric_quotient`` of a usable outline."""
     return shapes.withColumn("measured", measures(geom)).selectExpr(

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import DEFAULT_CONFIG, Config
-from emberline.operators import exposure, observations
-from emberline.operators.outlines import usable, with_outlines
-from emberline.runtime import spread
+from emberline.functions.sql import union_all
+from emberline.operators import exposure, observations, revisions
+from emberline.operators.outlines import usable, with_measures, with_outlines
 from emberline.sources.tables import BASE_EDITION, Inputs
 
 OUTER_BAND = 3
@@ -30,6 +31,12 @@ class Analysis:
         other.cover, other.polygons = cover, polygons
         return other
 
+    def revised(self, new_cover: DataFrame, new_outlines: DataFrame) -> Analysis:
+        """The same analysis once the winning cover and outline revisions are applied."""
+        unrevised = self.cover.join(new_cover, "id_polygon", "left_anti")
+        cover = union_all([unrevised, revisions.revised_cover(new_cover)]).select(*self.cover.columns)
+        return self.with_tables(cover, revisions.revised_polygons(self.polygons, new_outlines))
+
     @cached_property
     def cover(self) -> DataFrame:
         return self.inputs.cover(self.edition)
@@ -41,7 +48,7 @@ class Analysis:
     @cached_property
     def outlines(self) -> DataFrame:
         """The polygons with a usable outline."""
-        return usable(spread(self.polygons, "id_polygon"))
+        return usable(self.polygons)
 
     @cached_property
     def fuel(self) -> DataFrame:
@@ -56,6 +63,11 @@ class Analysis:
         """Fuel and housing totals of every polygon that has either, with or without an outline."""
         return observations.cover_totals(self.cover, self.config)
 
+    @cached_property
+    def land(self) -> DataFrame:
+        """``totals`` with usable outlines. A plan that takes both sources and housing from here shuffles them once."""
+        return with_outlines(self.totals, self.polygons)
+
     @cached_property
     def fuel_land(self) -> DataFrame:
         return exposure.fuel_land(self.fuel, self.polygons)
@@ -70,7 +82,7 @@ class Analysis:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return exposure.exposure_pairs(self.fuel_land, self.housing, self.config)
+        return self._pairs(self.land.where("housing_rows > 0"))
 
     @cached_property
     def exposed(self) -> DataFrame:
@@ -79,12 +91,15 @@ class Analysis:
 
     @cached_property
     def interface(self) -> DataFrame:
-        return exposure.interface(self.pairs, self.polygons)
+        """Compactness travels with the housing through the spatial join, so outlines are not joined on again."""
+        measure = ["isoperimetric_quotient"]
+        pairs = self._pairs(with_measures(self.land.where("housing_rows > 0")), measure)
+        return exposure.exposure_summary(pairs, measure).select(*exposure.INTERFACE_COLUMNS)
 
     @cached_property
     def classes(self) -> DataFrame:
         """Every housing polygon as ``'intermix'``, ``'interface'``, ``'both'`` or ``'neither'``."""
-        housing = with_outlines(self.totals.where("housing_rows > 0"), self.polygons)
+        housing = self.land.where("housing_rows > 0")
         return housing.join(self.exposed, "id_polygon", "left").selectExpr(
             "id_polygon",
             """IF(prevalent_exposure IS NULL, IF(is_intermix, 'intermix', 'neither'),
@@ -94,3 +109,6 @@ class Analysis:
             "coalesce(accum_fuel_rel_area, 0D) AS fuel_share",
             "area_code",
         )
+
+    def _pairs(self, housing: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+        return exposure.exposure_pairs(self.land, housing, self.config, carried=carried)

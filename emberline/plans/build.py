@@ -17,9 +17,20 @@ from emberline.config import DEFAULT_CONFIG, Config, InvalidConfigError
 from emberline.functions.sql import one_of, text
 from emberline.operators import exposure
 from emberline.operators.keys import require_unique
+from emberline.operators.outlines import with_bounding_box
 from emberline.operators.skew import look_up
 from emberline.plans.analysis import Analysis
-from emberline.plans.stored import CONFIG, PAIR_TABLES, STORED_PRODUCTS, Build, Recipe, all_bands, by_band
+from emberline.plans.stored import (
+    BOX,
+    CONFIG,
+    PAIR_TABLES,
+    STORED_PRODUCTS,
+    Build,
+    Recipe,
+    all_bands,
+    by_band,
+    in_order_of_place,
+)
 from emberline.runtime import checkpoint, concurrently, gather
 from emberline.sources.parameters import config_table
 from emberline.sources.store import NotPublishedError, folder_name
@@ -50,7 +61,10 @@ def _stages(classed_land: Callable[[], Tables], config: Config, within: Sequence
         return by_band(checkpoint(gather(found, *within) if within else found))
 
     def summary(done: Tables) -> Tables:
-        return {"interface": exposure.interface(all_bands(done), done["residentialpolygons"], within)}
+        if within:
+            return {"interface": exposure.interface(all_bands(done), done["residentialpolygons"], within)}
+        boxed = exposure.interface(all_bands(done), with_bounding_box(done["residentialpolygons"]), BOX)
+        return {"interface": in_order_of_place(checkpoint(boxed))}
 
     polygon_tables, pair_tables = ["fuelpolygons", "residentialpolygons"], list(PAIR_TABLES.values())
     return [
@@ -72,7 +86,8 @@ def build_products(
     """Build and publish all products of an edition at ``out``, along with their parameters.
 
     A finished build of the same location, edition and parameters is left alone, and an
-    unfinished one is resumed.
+    unfinished one is resumed. Revisions that were applied to an earlier build of the same location
+    and edition stay applied.
 
     Args:
         force: Start afresh in either case, for instance because the input tables have changed.
@@ -88,19 +103,26 @@ def build_products(
     if build.follows(recipe) and not force:
         return build
 
-    analysis = Analysis(spark, location, config, edition)
+    analysis, ledgers = Analysis(spark, location, config, edition), build.revisions_for(recipe)
+    if ledgers:
+        analysis = analysis.revised(*map(build.read, ledgers))
 
     def classed_land() -> Tables:
+        land = checkpoint(in_order_of_place(with_bounding_box(analysis.land)))
+        fuel_land, housing = (
+            land.where(f"{rows} > 0").select("id_polygon", "geom", f"accum_{kind}_rel_area", f"accum_{kind}_ha", *BOX)
+            for kind, rows in (("fuel", "fuel_rows"), ("pop", "housing_rows"))
+        )
         return {
-            "fuelpolygons": exposure.fuel_polygons(analysis.fuel, analysis.polygons, config),
-            "residentialpolygons": analysis.housing,
+            "fuelpolygons": exposure.with_zones(fuel_land, config),
+            "residentialpolygons": housing,
             "fuel": analysis.fuel,
             "residential": analysis.residential,
             CONFIG: config_table(spark, config),
         }
 
     if force or not build.resume_draft(recipe.fingerprint()):
-        build.clear()
+        build.clear(keep=ledgers)
     done = {name: build.read(name) for name in STORED_PRODUCTS if name in build}
     for stage in _stages(classed_land, config):
         if stop_before in stage.products:
@@ -113,13 +135,14 @@ def build_products(
     return build
 
 
-def refresh_products(spark: SparkSession, out: str) -> Build:
-    """Build all products at ``out`` again, from their input tables and the parameters now stored there.
+def refresh_products(spark: SparkSession, out: str, edited: Config | None = None) -> Build:
+    """Build all products at ``out`` again, from their input tables, applied revisions and stored parameters.
 
-    Revisions that had been applied to the old products must then be applied again.
+    ``edited`` parameters are stored in the draft and published along with the products that follow
+    from them, so no reader sees one without the other, even if the refresh fails.
     """
     build = Build(spark, out)
-    config, recipe = build.config, build.recipe
+    config, recipe = edited or build.config, build.recipe
     return build_products(spark, recipe.location, out, config, recipe.edition, force=config == recipe.config)
 
 

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import PARAMETERS
-from emberline.functions.outlines import all_points
-from emberline.functions.sql import aggregate, union_all
+from emberline.functions.outlines import SRID, all_points, is_lon_lat, outline, outline_status
+from emberline.functions.sql import aggregate, pin, union_all
+from emberline.functions.utm import ZONE_SRIDS, is_easting_northing, unprojected
+from emberline.operators.keys import require_unique
 from emberline.operators.outlines import with_bounding_box, with_status
 from emberline.operators.skew import look_up
-from emberline.runtime import checkpoint, scratch_folder, spread
+from emberline.runtime import checkpoint, concurrently, scratch_folder
 from emberline.sources.parameters import with_validity
 from emberline.sources.store import TableSet, folder_name
-from emberline.sources.tables import Inputs, resolve_deliveries
+from emberline.sources.tables import POLYGONS, Inputs, resolve_deliveries
 
 
 def load_outlines(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Store the usable ``outlines`` with their sizes and boxes, ``quarantine`` the rest, and list both."""
-    checked = with_status(spread(Inputs(spark, location).polygons(), "id_polygon"))
+    checked = with_status(Inputs(spark, location).polygons())
     sound = checked.where("status = 'ok'").selectExpr(
         "*",
         "size(geom.pieces) AS piece_count",
@@ -50,6 +54,32 @@ def import_wkb_outlines(spark: SparkSession, location: str, out: str | None = No
     return union_all(outcomes).select("id_polygon", "delivered_rows", "status", "geom")
 
 
+def reproject_outlines(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Bring outlines that were delivered in UTM back to longitude and latitude, and list each one's outcome.
+
+    The sound ones become a new table ``land_polygons`` in ``out``, where a build can read them beside
+    a cover table. The others go to ``quarantine`` there, as delivered. Nothing is guessed or repaired.
+    """
+
+    def in_range(point: str) -> str:
+        return f"IF(geom.srid = {SRID}, {is_lon_lat(point)}, {is_easting_northing(point)})"
+
+    delivered = Inputs(spark, location).projected_polygons()
+    checked = pin(delivered, source_srid="geom.srid", status=outline_status("geom", [SRID, *ZONE_SRIDS], in_range))
+    degrees = unprojected(f"IF(source_srid = {SRID}, NULL, geom.pieces)", "source_srid")
+    converted = checked.where("status = 'ok'").withColumn("degrees", degrees)
+    geom = f"IF(source_srid = {SRID}, geom, {outline('degrees')}) AS geom"
+    out = out or scratch_folder(spark, "reprojected")
+    tables = {
+        f"{out}/{POLYGONS}.parquet": converted.selectExpr("id_polygon", geom, "area_code", "source_srid"),
+        f"{out}/quarantine.parquet": checked.where("status != 'ok'"),
+    }
+    concurrently(spark, *(partial(rows.write.parquet, folder) for folder, rows in tables.items()))
+    sound, set_aside = (spark.read.schema(rows.schema).parquet(folder) for folder, rows in tables.items())
+    outcomes = union_all([sound.selectExpr("*", "'ok' AS status"), set_aside.drop("geom")])
+    return outcomes.select("id_polygon", "source_srid", "status", "geom")
+
+
 def validate_configs(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Check every parameter set, save the valid ones and list them as restored.
 
@@ -58,6 +88,7 @@ def validate_configs(spark: SparkSession, location: str, out: str | None = None)
     checked = with_validity(Inputs(spark, location).configs())
     valid = checked.where("is_valid").selectExpr("config_name", *PARAMETERS, f"{folder_name('config_name')} AS name")
     tables = TableSet(spark, out or scratch_folder(spark, "configs"))
-    restored = tables.write("configs", valid, partition_by=["name"]).drop("name")
+    restored = tables.write("configs", valid, partition_by=["name"])
+    require_unique({"configs": restored}, ["name"])
     tables.publish()
-    return checked.drop(*PARAMETERS).join(restored, "config_name", "left")
+    return checked.drop(*PARAMETERS).join(restored.drop("name"), "config_name", "left")

@@ -3,23 +3,69 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from emberline.config import BANDS, Config
-from emberline.functions.sql import text, union_all
-from emberline.operators.exposure import interface_polygons
+from emberline.functions.geohash import cell_degrees, z_order
+from emberline.functions.sql import Point, pin, text, union_all
+from emberline.operators.exposure import PAIR_KEY, interface_polygons
+from emberline.operators.grid import Grid
 from emberline.operators.intermix import intermix, intermix_polygons
 from emberline.runtime import concurrently
 from emberline.sources.parameters import config_table, load_config
 from emberline.sources.store import NotPublishedError, TableSet
 
-CONFIG, _RECIPE = "config", "recipe"
+CONFIG, _RECIPE, _NAMESPACES = "config", "recipe", "namespaces"
+# The winning revision of every revised polygon, whole, so that a refresh can apply them again.
+LEDGERS = COVER_LEDGER, OUTLINE_LEDGER = "cover_ledger", "outline_ledger"
+# Stored beside the products that have one row per polygon, for readers of a region.
+BOX = ("xmin", "ymin", "xmax", "ymax")
 PAIR_TABLES = {band: f"interface{band}" for band in BANDS}
 STORED_PRODUCTS = ("fuel", "residential", "fuelpolygons", "residentialpolygons", *PAIR_TABLES.values(), "interface")
+# For each product, the polygon that a row is about, and its hectares.
+POLYGON_AND_HECTARES = {
+    "fuel": ("id_polygon", "ha"),
+    "residential": ("id_polygon", "ha"),
+    "fuelpolygons": ("id_polygon", "accum_fuel_ha"),
+    "residentialpolygons": ("id_polygon", "accum_pop_ha"),
+    **dict.fromkeys(PAIR_TABLES.values(), ("pop_polygon", "accum_fuel_ha")),
+    "interface": ("id_polygon", "exposed_ha"),
+    "intermix": ("id_polygon", "pop_ha"),
+    "intermix_polygons": ("id_polygon", "accum_pop_ha"),
+    "interface_polygons": ("id_polygon", "exposed_ha"),
+}
+_PLACE_BITS, _VAST_DEG = 16, 0.1
+
+# The products that are never stored, as views over the others in the namespace ``{0}``.
+_DERIVED_VIEWS = {
+    "intermix": """
+        WITH pop_totals AS (
+            SELECT id_polygon, double(sum(rel_area)) AS accum_pop_rel_area, double(sum(ha)) AS accum_pop_ha
+            FROM {0}.residential GROUP BY id_polygon
+        ), fuel_totals AS (
+            SELECT id_polygon, double(sum(rel_area)) AS accum_fuel_rel_area, double(sum(ha)) AS accum_fuel_ha
+            FROM {0}.fuel GROUP BY id_polygon
+        )
+        SELECT id_polygon,
+            r.category AS pop_type, r.rel_area AS pop_rel_area, r.ha AS pop_ha, accum_pop_rel_area, accum_pop_ha,
+            f.category AS fuel_type, f.rel_area AS fuel_rel_area, f.ha AS fuel_ha, accum_fuel_rel_area, accum_fuel_ha
+        FROM pop_totals JOIN fuel_totals USING (id_polygon)
+        JOIN {0}.residential AS r USING (id_polygon) JOIN {0}.fuel AS f USING (id_polygon)
+        WHERE accum_fuel_rel_area >= (SELECT intermix_min_fuel_area FROM {0}.config)""",
+    "intermix_polygons": """
+        SELECT id_polygon, accum_pop_rel_area, accum_pop_ha, accum_fuel_rel_area, accum_fuel_ha, housing.geom
+        FROM {0}.residentialpolygons AS housing JOIN {0}.fuelpolygons USING (id_polygon)
+        WHERE accum_fuel_rel_area >= (SELECT intermix_min_fuel_area FROM {0}.config)""",
+    "interface_polygons": """
+        SELECT exposed.*, housing.geom
+        FROM {0}.interface AS exposed
+        JOIN {0}.residentialpolygons AS housing ON housing.id_polygon = exposed.id_polygon""",
+}
 
 DESCRIPTIONS = {
     CONFIG: "The one row of parameters that drives the analysis.",
@@ -60,6 +106,12 @@ class Recipe:
 class Build(TableSet):
     """The published products at a location, all from one run."""
 
+    # Ids say nothing about place, so Bloom filters are what lets a reader of one polygon skip row groups.
+    WRITE_OPTIONS: ClassVar[Mapping[str, str]] = {
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        **{f"parquet.bloom.filter.enabled#{name}": "true" for name in ("id_polygon", *PAIR_KEY)},
+    }
+
     @property
     def config(self) -> Config:
         """The stored parameters. They may have been edited since the products were built."""
@@ -73,6 +125,37 @@ class Build(TableSet):
         noted = self.notes[_RECIPE]
         return Recipe(noted["location"], noted["edition"], Config.from_mapping(noted["config"]))
 
+    def read(self, name: str) -> DataFrame:
+        return self.read_with_boxes(name).drop(*BOX)
+
+    def read_with_boxes(self, name: str) -> DataFrame:
+        return super().read(name)
+
+    def clear(self, keep: Sequence[str] = ()) -> None:
+        super().clear([*keep, _NAMESPACES])
+
+    def publish(self) -> None:
+        """Publish, and then point the names in the catalog at the new version."""
+        super().publish()
+        for namespace in self.notes.get(_NAMESPACES, ()):
+            self._define_views(namespace)
+
+    def name_in_catalog(self, namespace: str) -> None:
+        """Give the parameters and all eleven products lasting, described names, which follow every publication.
+
+        They are views over the stored files, so no row is copied. Naming a build again changes nothing.
+        """
+        self._define_views(namespace)
+        if namespace not in self.notes.setdefault(_NAMESPACES, []):
+            self.notes[_NAMESPACES].append(namespace)
+            super().publish()
+
+    def revisions_for(self, recipe: Recipe) -> Sequence[str]:
+        """The ledgers that a new build of the same input tables has to take over."""
+        if _RECIPE in self.notes and COVER_LEDGER in self and replace(self.recipe, config=recipe.config) == recipe:
+            return LEDGERS
+        return ()
+
     def follows(self, recipe: Recipe) -> bool:
         return _RECIPE in self.notes and self.recipe == recipe
 
@@ -90,6 +173,32 @@ class Build(TableSet):
         """The parameters and all eleven products by name."""
         return with_derived_products({name: self.read(name) for name in (CONFIG, *STORED_PRODUCTS)}, self.config)
 
+    def _define_views(self, namespace: str) -> None:
+        quoted = ".".join(f"`{part.replace('`', '``')}`" for part in namespace.split("."))
+
+        def define(name: str, query: str, columns: Sequence[str] = ()) -> None:
+            comments = {column: f" COMMENT '{meaning}'" for column, meaning in COLUMN_DESCRIPTIONS.items()}
+            listed = f"({', '.join(column + comments.get(column, '') for column in columns)})" if columns else ""
+            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted}.{name} {listed} COMMENT '{DESCRIPTIONS[name]}' AS {query}")
+
+        stored = {name: self.read(name).columns for name in (CONFIG, *STORED_PRODUCTS)}
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted}")
+        views = (partial(define, name, self.query(name, columns), columns) for name, columns in stored.items())
+        concurrently(self.spark, *views)
+        concurrently(self.spark, *(partial(define, name, sql.format(quoted)) for name, sql in _DERIVED_VIEWS.items()))
+
+
+def in_order_of_place(rows: DataFrame) -> DataFrame:
+    """Sort rows with a box along a Z-order curve, so that each file covers a small region.
+
+    Vast shapes come last, where they do not widen the boxes of ordinary files.
+    """
+    grid = Grid(cell_degrees(_PLACE_BITS))
+    cells = pin(rows, place_x=grid.index("xmin"), place_y=grid.index("ymin"))
+    is_vast = f"greatest(xmax - xmin, ymax - ymin) > {_VAST_DEG}D"
+    placed = pin(cells, is_vast=is_vast, place=z_order(Point("place_x", "place_y"), _PLACE_BITS))
+    return placed.orderBy("is_vast", "place").select(*rows.columns)
+
 
 def all_bands(products: Mapping[str, DataFrame]) -> DataFrame:
     """The three pair tables as one, with a ``band`` column."""
@@ -123,19 +232,6 @@ def register_views(relations: Mapping[str, DataFrame]) -> None:
     spark.sql(f"SELECT * FROM VALUES {listed} AS t(name, description)").createOrReplaceTempView("descriptions")
 
 
-def save_to_catalog(relations: Mapping[str, DataFrame], namespace: str) -> None:
-    """Copy relations to new tables in a namespace of the catalog, with their descriptions, for other sessions."""
-    spark = relations[CONFIG].sparkSession
-    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:namespace)", {"namespace": namespace})
-
-    def save(name: str, rows: DataFrame) -> None:
-        table, schema = f"{namespace}.{name}", _with_comments(rows).schema
-        spark.catalog.createTable(table, source="parquet", schema=schema, description=DESCRIPTIONS[name])
-        rows.write.insertInto(table)
-
-    concurrently(spark, *(partial(save, *relation) for relation in relations.items()))
-
-
 def _with_comments(rows: DataFrame) -> DataFrame:
     for column in COLUMN_DESCRIPTIONS.keys() & rows.columns:
         rows = rows.withMetadata(column, {"comment": COLUMN_DESCRIPTIONS[column]})

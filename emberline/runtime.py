@@ -8,7 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from typing import Any, TypeVar
 from urllib.parse import urlparse
 
@@ -18,19 +18,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from emberline.sources.files import file_size
-
 T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 _SETTING_UP = threading.Lock()
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -81,43 +79,22 @@ def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
     return concurrently(tables[0].sparkSession, *(rows.checkpoint for rows in tables))
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share out the rows of a small input over all cores, ahead of heavy work.
-
-    Spark reads a small file in one task, however much work its rows cause. A large input passes
-    unchanged, so this never adds a shuffle that grows with the data.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if _reads_little(rows, cores) else rows
-
-
 def gather(rows: DataFrame, *keys: str) -> DataFrame:
-    """Bring the rows of each key together, ahead of writing a folder per key. A large key is split over tasks."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if _reads_little(rows, cores) else rows.hint("rebalance", *keys)
+    """Bring the rows of each key together, in tasks of even size. A large key is split over tasks."""
+    return rows.hint("rebalance", *keys)
 
 
 @contextmanager
-def partitions_fitting(rows: DataFrame) -> Iterator[None]:
-    """Within the block, use no more shuffle partitions than cores if ``rows`` come from a small input.
-
-    This is for starting a stream, whose state Spark keeps in that many partitions for good.
-    """
-    spark = rows.sparkSession
-    configured, cores = spark.conf.get(PARTITIONS_SETTING), spark.sparkContext.defaultParallelism
-    with ExitStack() as changes:
-        if int(configured) > cores and _reads_little(rows, cores):
-            spark.conf.set(PARTITIONS_SETTING, cores)
-            changes.callback(spark.conf.set, PARTITIONS_SETTING, configured)
+def default_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Within the block, give a setting this value unless the session has chosen one of its own."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, value)
+    try:
         yield
-
-
-def _reads_little(rows: DataFrame, cores: int) -> bool:
-    # The list stays in the JVM until it is known to be short: there may be millions of files.
-    files = rows._jdf.inputFiles()
-    if not 0 < len(files) <= 2 * min(cores, 16):
-        return False
-    return sum(file_size(rows.sparkSession, file) for file in files) <= cores * SMALL_INPUT_BYTES_PER_CORE
+    finally:
+        if is_unset:
+            spark.conf.unset(name)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str) -> DataFrame:

@@ -36,13 +36,16 @@ def write_cover_dump(cover: DataFrame, folder: str) -> None:
     cover.write.options(**_DIALECT, lineSep="\n").csv(folder)
 
 
-def read_cover_dump(spark: SparkSession, path: str, id_type: str = "bigint", line_end: str = "\n") -> DataFrame:
+def read_cover_dump(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
     """One row per record, with ``status`` ``'ok'`` or ``'malformed'`` and the ``raw_text`` of the latter.
 
     A field that cannot be read as its type is null. Columns may come in any order, and others
     are ignored. A missing one raises ``SchemaError``, and a file with another header fails the job.
+    Records end in LF or in CRLF, as the first header does.
     """
     types = COVER_TYPES | {"id_polygon": id_type}
+    first_line = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
     # Spark reads text that equals the null marker as null even in quotes, so no text may equal it.
     options = _DIALECT | {"multiLine": True, "lineSep": line_end, "nullValue": uuid.uuid4().hex}
     header = spark.read.options(**options).csv(path).columns

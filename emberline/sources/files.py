@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import uuid
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,13 +15,8 @@ def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
     return path, path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    path, files = _locate(spark, unquote(uri))
-    return files.getFileStatus(path).getLen()
-
-
 class Folder:
-    """A folder reached through Hadoop's file system API. Nothing here deletes or overwrites."""
+    """A folder reached through Hadoop's file system API. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, _HADOOP_PATH)
@@ -31,10 +25,19 @@ class Folder:
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path(self._root, name))
 
+    def names(self, pattern: str = "*", last: int | None = None) -> list[str]:
+        """The names that match a pattern in ascending order, or only the ``last`` few of them."""
+        found = self._files.globStatus(self._path(self._root, pattern)) or ()
+        return [found[at].getPath().getName() for at in range(len(found))[-(last or 0) :]]
+
+    def uri(self) -> str:
+        """The folder's full address, which does not depend on a working directory."""
+        return self._files.makeQualified(self._root).toString()
+
     def last_number(self, suffix: str) -> int:
         """The highest number among the files that ``numbered`` names, or 0 if there is none."""
-        found = self._files.globStatus(self._path(self._root, f"[0-9]*{suffix}"))
-        return int(found[-1].getPath().getName().removesuffix(suffix)) if found else 0
+        found = self.names(f"[0-9]*{suffix}", last=1)
+        return int(found[0].removesuffix(suffix)) if found else 0
 
     def read(self, name: str) -> str:
         stream = self._files.open(self._path(self._root, name))
@@ -56,10 +59,19 @@ class Folder:
 
     def change_suffix(self, old: str, new: str) -> None:
         """Give the files that a Spark writer has just left here the suffix of their real format."""
-        for found in self._files.globStatus(self._path(self._root, f"part-*{old}")):
-            renamed = self._path(self._root, found.getPath().getName().removesuffix(old) + new)
-            if not self._files.rename(found.getPath(), renamed):
-                raise OSError(f"Could not make {renamed.toString()}")
+        for name in self.names(f"part-*{old}"):
+            self.move(name, self, name.removesuffix(old) + new)
+
+    def move(self, name: str, target: Folder, new_name: str) -> None:
+        """Move a file to a folder on the same file system."""
+        moved = self._path(target._root, new_name)
+        self._files.mkdirs(target._root)
+        if self._files.exists(moved) or not self._files.rename(self._path(self._root, name), moved):
+            raise FileExistsError(moved.toString())
+
+    def remove(self) -> None:
+        """Remove the folder and all in it. This is only for folders that the caller has made in this run."""
+        self._files.delete(self._root, True)
 
 
 def numbered(number: int, suffix: str) -> str:

@@ -2,28 +2,31 @@
 
 Every write goes to a new folder under ``tables/``. A small manifest under ``versions/`` then
 names the folders that make up the current tables, and readers follow the newest manifest. So a
-job that dies midway leaves nothing half done in sight, and no file is ever deleted or
-overwritten. Folders that only old manifests name can be cleared by whoever owns the location.
+job that dies midway leaves nothing half done in sight, and no file is ever overwritten. Folders
+that only old manifests name can be cleared by whoever owns the location.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
-from typing import Any
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from emberline.functions.sql import union_all
-from emberline.runtime import concurrently
+from emberline.runtime import concurrently, gather
 from emberline.sources.files import Folder, numbered
 
-MOST_PATCHES = 16
+PATCHES_PER_TIER = 8
 _MANIFEST = ".json"
+_WRITTEN_IN_THIS_RUN: set[str] = set()
+
+Layer = dict[str, Any]
 
 
 class NotPublishedError(LookupError):
@@ -40,6 +43,8 @@ class TableSet:
         notes: JSON values that are published along with the tables.
     """
 
+    WRITE_OPTIONS: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark, self.location = spark, location
         self._tables: dict[str, dict[str, Any]] = {}
@@ -55,16 +60,22 @@ class TableSet:
         return f"{self.location}/{self._entry(name)['layers'][0]['rows'][0]}"
 
     def read(self, name: str) -> DataFrame:
-        entry = self._entry(name)
-        layers = list(enumerate(entry["layers"]))
-        if len(layers) == 1:
-            return self._scan(name, entry["layers"][0]["rows"])
-        rows = union_all(self._scan(name, layer["rows"]).selectExpr("*", f"{n} AS _layer") for n, layer in layers)
-        retired = union_all(
-            self._scan(name, [layer["retires"]]).selectExpr(*entry["keys"], f"{n} AS _layer") for n, layer in layers[1:]
-        )
-        superseded = " AND ".join([*(f"old.{key} = new.{key}" for key in entry["keys"]), "old._layer < new._layer"])
-        return rows.alias("old").join(retired.alias("new"), F.expr(superseded), "left_anti").drop("_layer")
+        return self._current(name, self._entry(name)["layers"])
+
+    def query(self, name: str, columns: Sequence[str]) -> str:
+        """The text of an SQL query that gives what ``read`` does for a Parquet table, in any session."""
+        entry, root = self._entry(name), Folder(self.spark, self.location).uri().replace("`", "``")
+
+        def stacked(selected: Sequence[str], folders: Iterable[tuple[int, str]]) -> str:
+            return " UNION ALL ".join(
+                f"SELECT {', '.join(selected)}, {n} AS _layer FROM parquet.`{root}/{folder}`" for n, folder in folders
+            )
+
+        rows = stacked(columns, ((n, folder) for n, layer in enumerate(entry["layers"]) for folder in layer["rows"]))
+        query = f"SELECT {', '.join(columns)} FROM ({rows}) AS old"
+        if retiring := _retiring(entry["layers"]):
+            query += f" ANTI JOIN ({stacked(entry['keys'], retiring)}) AS new ON {_is_superseded(entry['keys'])}"
+        return query
 
     def get(self, name: str) -> DataFrame | None:
         return self.read(name) if name in self else None
@@ -89,15 +100,14 @@ class TableSet:
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without partitions, or start the table with them."""
         if name in self:
-            self._tables[name]["layers"][-1]["rows"].append(self._save(name, rows, self._tables[name]))
+            self._add_patch(name, {"rows": [self._save(name, rows, self._tables[name])]})
         else:
             self.write(name, rows)
 
     def merge(self, name: str, rows: DataFrame, keys: Sequence[str], retired: DataFrame | None = None) -> DataFrame:
         """Put ``rows`` in place of the stored rows whose ``keys`` are in ``retired``, by default in ``rows``.
 
-        Only the change is written, as a patch that readers apply. A table that has gathered
-        ``MOST_PATCHES`` is then rewritten in one piece. Returns ``rows`` as read from their files.
+        Only the change is written, as a patch that readers apply. Returns ``rows`` as read from their files.
         """
         if name not in self:
             return self.write(name, rows)
@@ -108,11 +118,29 @@ class TableSet:
         if retired is not None:
             saves.append(partial(self._save, name, retired.select(*keys), entry | {"partition_by": []}))
         folders = concurrently(self.spark, *saves)
-        entry["layers"].append({"rows": [folders[0]], "retires": folders[-1]})
-        if len(entry["layers"]) > MOST_PATCHES:
-            entry["layers"] = [{"rows": [self._save(name, self.read(name), entry)]}]
+        self._add_patch(name, {"rows": [folders[0]], "retires": folders[-1]})
         return self._scan(name, folders[:1])
 
+    def compact(self, name: str, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite a table that has patches in one piece, without its superseded rows."""
+        entry = self._entry(name)
+        if len(entry["layers"]) > 1:
+            entry["layers"] = [{"rows": [self._save(name, arrange(self._current(name, entry["layers"])), entry)]}]
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that the present tables do not use. Older versions and unfinished drafts may."""
+        layers = [layer for entry in self._tables.values() for layer in entry["layers"]]
+        used = {f"{self.location}/{folder}" for layer in layers for folder in (*layer["rows"], layer.get("retires"))}
+        tables = (f"{self.location}/tables/{name}" for name in Folder(self.spark, f"{self.location}/tables").names())
+        present = (f"{table}/{name}" for table in tables for name in Folder(self.spark, table).names())
+        return [folder for folder in present if folder not in used]
+
+    def remove_own_superseded_folders(self) -> None:
+        """Of the superseded folders, remove those that this process has written, and no others."""
+        for folder in _WRITTEN_IN_THIS_RUN.intersection(self.superseded_folders()):
+            Folder(self.spark, folder).remove()
+            _WRITTEN_IN_THIS_RUN.discard(folder)
+
     def publish(self) -> None:
         """Show readers everything written so far, in one step."""
         self._versions.create(numbered(self.version + 1, _MANIFEST), self._manifest())
@@ -127,9 +155,36 @@ class TableSet:
         """Take up the newest draft of that label made since the last publication, if there is one."""
         return self._load_newest(self._drafts(label)) > 0
 
-    def clear(self) -> None:
-        """Leave all present tables and notes out of the next version."""
-        self._tables, self.notes = {}, {}
+    def clear(self, keep: Sequence[str] = ()) -> None:
+        """Leave all present tables and notes out of the next version, except those named."""
+        self._tables = {name: entry for name, entry in self._tables.items() if name in keep}
+        self.notes = {name: note for name, note in self.notes.items() if name in keep}
+
+    def _current(self, name: str, layers: Sequence[Layer]) -> DataFrame:
+        """The rows of some layers that no later one of them retires."""
+        rows = [self._scan(name, layer["rows"]) for layer in layers]
+        if not (retiring := _retiring(layers)):
+            return union_all(rows)
+        keys = self._tables[name]["keys"]
+        old = union_all(part.selectExpr("*", f"{n} AS _layer") for n, part in enumerate(rows))
+        new = union_all(self._scan(name, [folder]).selectExpr(*keys, f"{n} AS _layer") for n, folder in retiring)
+        return old.alias("old").join(new.alias("new"), F.expr(_is_superseded(keys)), "left_anti").drop("_layer")
+
+    def _add_patch(self, name: str, patch: Layer) -> None:
+        """Whenever ``PATCHES_PER_TIER`` patches of one tier have gathered, they become one of the next.
+
+        So layers stay few, a changed row is rewritten only a few times, and unchanged rows never are.
+        """
+        entry = self._tables[name]
+        layers, tier = entry["layers"], 0
+        layers.append(patch | {"tier": tier})
+        while [layer.get("tier") for layer in layers[-PATCHES_PER_TIER:]] == [tier] * PATCHES_PER_TIER:
+            gathered, tier = layers[-PATCHES_PER_TIER:], tier + 1
+            folded = {"rows": [self._save(name, gather(self._current(name, gathered)), entry)], "tier": tier}
+            if retiring := _retiring(gathered):
+                keys = union_all(self._scan(name, [folder]).select(*entry["keys"]) for _, folder in retiring)
+                folded["retires"] = self._save(name, keys.distinct(), entry | {"partition_by": []})
+            layers[-PATCHES_PER_TIER:] = [folded]
 
     def _entry(self, name: str) -> dict[str, Any]:
         if name not in self:
@@ -144,7 +199,9 @@ class TableSet:
 
     def _save(self, name: str, rows: DataFrame, layout: Mapping[str, Any]) -> str:
         folder = f"tables/{name}/{uuid.uuid4().hex}"
-        rows.write.save(f"{self.location}/{folder}", layout["format"], partitionBy=layout["partition_by"] or None)
+        writer = rows.write.options(**self.WRITE_OPTIONS)
+        writer.save(f"{self.location}/{folder}", layout["format"], partitionBy=layout["partition_by"] or None)
+        _WRITTEN_IN_THIS_RUN.add(f"{self.location}/{folder}")
         return folder
 
     def _drafts(self, label: str) -> Folder:
@@ -162,5 +219,13 @@ class TableSet:
 
 
 def folder_name(value: str) -> str:
-    """A partition value for any text. Spark itself would turn empty text into null."""
-    return f"concat('_', left(url_encode({value}), 80))"
+    """A partition value for any text: its beginning, to be read by people, and a digest of the whole."""
+    return f"concat('_', left(url_encode({value}), 40), '-', sha2({value}, 256))"
+
+
+def _retiring(layers: Sequence[Layer]) -> list[tuple[int, str]]:
+    return [(n, layer["retires"]) for n, layer in enumerate(layers) if "retires" in layer]
+
+
+def _is_superseded(keys: Sequence[str]) -> str:
+    return " AND ".join([*(f"old.{key} = new.{key}" for key in keys), "old._layer < new._layer"])

@@ -123,6 +123,10 @@ class Inputs:
         rows = self.delivered_polygons(edition)
         return checkpoint(resolve_deliveries(rows).select(*rows.columns)) if ("geom", "binary") in rows.dtypes else rows
 
+    def projected_polygons(self) -> DataFrame:
+        """A delivery of outlines in which each may have its own coordinate system."""
+        return self._checked(f"{POLYGONS}_utm", _POLYGON_COLUMNS | {"geom": (OUTLINE_TYPE,)})
+
     def districts(self) -> DataFrame:
         columns = {"district_id": _KEY, "district_name": ("string",), "province": ("string",), "geom": (OUTLINE_TYPE,)}
         return self._checked("districts", columns)

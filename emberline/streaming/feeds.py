@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
@@ -9,12 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from emberline.runtime import concurrently, partitions_fitting
+from emberline.runtime import concurrently, default_setting
 from emberline.sources.files import Folder
 from emberline.sources.store import TableSet
 
 Store = Callable[[TableSet, DataFrame], object]
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_feed(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that are delivered to a folder, as a stream with a declared schema."""
@@ -32,6 +36,9 @@ def keep_stored(changes: DataFrame, out: str, store: Store, interval: str | None
     The batch number is published with the tables, so a batch that is run again after a failure
     is not stored twice. Progress and state are kept under ``out``, and a new query carries on from
     there. It runs every ``interval``, or else stops once it has caught up.
+
+    State lives in RocksDB, off the heap, unless the session names another store. It keeps for good
+    the number of shuffle partitions that the session has when the query first starts.
     """
     spark = changes.sparkSession
 
@@ -47,24 +54,40 @@ def keep_stored(changes: DataFrame, out: str, store: Store, interval: str | None
 
     writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{out}/progress")
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return timed.foreachBatch(handle).start()
+    with default_setting(spark, STATE_STORE_SETTING, ROCKSDB):
+        return timed.foreachBatch(handle).start()
 
 
 def replay(
     spark: SparkSession, deliveries: Mapping[str, Sequence[DataFrame]], out: str, follow: Callable[..., StreamingQuery]
 ) -> TableSet:
-    """Fill a stream's tables at a new location from history, given as a series of deliveries per feed.
+    """Fill a stream's tables from history, given as a series of deliveries per feed.
 
     ``follow`` starts the query on one stream per feed. It is stopped after each delivery and resumed
     for the next, as a scheduled job would be. Later deliveries can go to the same ``inbox`` folders.
+    A replay that was interrupted can be run again, and delivers only what is still missing.
     """
-    if Folder(spark, out).holds("inbox"):
-        raise FileExistsError(f"{out} has already received deliveries, which a replay would repeat")
-    inboxes = [f"{out}/inbox/{feed}" for feed in deliveries]
-    for delivery in zip(*deliveries.values(), strict=True):
-        arrivals = list(zip(inboxes, delivery, strict=True))
-        concurrently(spark, *(partial(rows.write.parquet, inbox, mode="append") for inbox, rows in arrivals))
-        with partitions_fitting(delivery[0]):
-            query = follow(*(read_feed(spark, inbox, rows.schema) for inbox, rows in arrivals))
-        query.awaitTermination()
+    series = list(zip(*deliveries.values(), strict=True))
+    records = Folder(spark, f"{out}/deliveries")
+    if any(not name.endswith(f"-of-{len(series)}") for name in records.names("*-of-*")):
+        raise FileExistsError(f"{out} has received another series of deliveries, which this one would repeat")
+    for number, delivery in enumerate(series, 1):
+        arrivals = dict(zip(deliveries, delivery, strict=True))
+        label = f"{number}-of-{len(series)}"
+        concurrently(spark, *(partial(_deliver, rows, out, feed, label) for feed, rows in arrivals.items()))
+        feeds = (read_feed(spark, f"{out}/inbox/{feed}", rows.schema) for feed, rows in arrivals.items())
+        follow(*feeds).awaitTermination()
     return TableSet(spark, out)
+
+
+def _deliver(rows: DataFrame, out: str, feed: str, label: str) -> None:
+    """Put rows into a feed's inbox exactly once: write them aside, record that, and hand over what is still there."""
+    spark, name = rows.sparkSession, f"{feed}-{label}"
+    records = Folder(spark, f"{out}/deliveries")
+    if not records.holds(name):
+        attempt = uuid.uuid4().hex
+        rows.write.parquet(f"{out}/staged/{attempt}")
+        records.create(name, attempt)
+    staged, inbox = Folder(spark, f"{out}/staged/{records.read(name)}"), Folder(spark, f"{out}/inbox/{feed}")
+    for file in staged.names("part-*"):
+        staged.move(file, inbox, file)

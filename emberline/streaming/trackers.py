@@ -1,8 +1,7 @@
 """Streaming queries over cover observations and the two change logs.
 
 None of them has a watermark: a revision counts however late it is. Their state is one small row
-per polygon or revision, for which the RocksDB state store is the right choice on a large map.
-``out`` and ``interval`` are as in ``feeds.keep_stored``.
+per polygon or revision, kept in RocksDB. ``out`` and ``interval`` are as in ``feeds.keep_stored``.
 """
 
 from __future__ import annotations

@@ -13,9 +13,10 @@ from pyspark.sql import SparkSession
 
 from emberline.runtime import session_builder
 from tests.compare import Tables
+from tests.expected import merged_polygons
 from tests.odd_rows import ODD_ROWS
 
-INPUT_TABLES = (*ODD_ROWS, "analysis_configs", "cover_codes", "attribute_codes")
+INPUT_TABLES = (*ODD_ROWS, "analysis_configs", "cover_codes", "attribute_codes", "land_polygons_utm")
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture(scope="session")
 def samples() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +56,12 @@ def tables(location: str) -> Tables:
     return Tables(location)
 
 
+@pytest.fixture(scope="session")
+def merged(tables: Tables) -> Tables:
+    """The tables with both change logs applied."""
+    return tables.replacing(land_cover=tables.expected("merged_cover"), land_polygons=merged_polygons(tables))
+
+
 @pytest.fixture(scope="session")
 def outlines(tables: Tables) -> dict[int, dict]:
     """The usable outlines by id."""

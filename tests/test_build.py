@@ -9,7 +9,7 @@ import pytest
 from emberline import DEFAULT_CONFIG, Config
 from emberline.operators.keys import DuplicateKeyError
 from emberline.plans import lifecycle
-from emberline.plans.build import build_areas, build_edition, build_products, read_areas
+from emberline.plans.build import build_areas, build_edition, build_products, read_areas, refresh_products
 from emberline.plans.stored import DESCRIPTIONS, STORED_PRODUCTS, Build, all_bands
 from emberline.sources.store import NotPublishedError
 from emberline.sources.tables import NoEditionError, SchemaError
@@ -91,10 +91,21 @@ def test_rebuild_after_config_edit(spark, location, tables, out):
     expected = tables.expected("interface", parameters=parameters(wide))
     assert_same_rows(lifecycle.rebuild_after_config_edit(spark, location, out), expected)
     build = Build(spark, out)
-    assert build.config == build.recipe.config == wide
+    assert build.config == build.recipe.config == wide and build.version == 2
     assert_same_rows(lifecycle.describe_build(build), tables.expected("product_sizes", parameters=parameters(wide)))
 
 
+def test_a_failed_refresh_publishes_neither_parameters_nor_products(spark, tmp_path, out, monkeypatch):
+    def fail(*_):
+        raise OSError("a made-up failure")
+
+    build_products(spark, write_map(tmp_path / "map", WORKED_EXAMPLE), out)
+    monkeypatch.setattr("emberline.operators.exposure.exposure_pairs", fail)
+    with pytest.raises(OSError):
+        refresh_products(spark, out, Config(exposure_distance3=250))
+    assert (Build(spark, out).version, Build(spark, out).config) == (1, DEFAULT_CONFIG)
+
+
 def test_build_per_area(spark, location, tables, out):
     polygons = tables.rows("land_polygons WHERE area_code IS NOT NULL")
     expected = []

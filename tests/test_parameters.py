@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import asdict
+from pathlib import Path
 
 import pytest
 
@@ -57,7 +58,8 @@ def test_validate_configs(spark, location, tables, out):
         assert (row["has_null"], row["has_negative_distance"]) == faults(given)
         assert row["is_valid"] is not any(faults(given))
         assert [row[name] for name in PARAMETERS] == [given[name] if row["is_valid"] else None for name in PARAMETERS]
-    assert load_config(spark.read.parquet(TableSet(spark, out).folder("configs") + "/name=_default")) == DEFAULT_CONFIG
+    saved = spark.read.parquet(TableSet(spark, out).folder("configs") + "/name=_default-*")
+    assert load_config(saved) == DEFAULT_CONFIG
 
 
 def test_each_scenario_equals_its_own_analysis(spark, location, tables):
@@ -83,3 +85,17 @@ def test_each_scenario_equals_its_own_analysis(spark, location, tables):
 def test_no_scenarios_give_no_rows(spark, location):
     inputs = Inputs(spark, location)
     assert compare_scenarios(inputs.cover(), inputs.polygons(), {}).collect() == []
+
+
+def test_long_names_that_begin_alike_are_saved_apart(spark, tmp_path, out):
+    names = "explode(array('Σενάριο πυρκαγιάς 1', 'Σενάριο πυρκαγιάς 2')) AS config_name"
+    config_table(spark, DEFAULT_CONFIG).selectExpr(names, "*").write.parquet(str(tmp_path / "analysis_configs.parquet"))
+    assert validate_configs(spark, str(tmp_path), out).count() == 2
+    folders = Path(TableSet(spark, out).folder("configs")).glob("name=*")
+    assert [load_config(spark.read.parquet(str(folder))) for folder in folders] == [DEFAULT_CONFIG] * 2
+
+
+def test_scenarios_in_groups_equal_all_at_once(spark, location, monkeypatch):
+    at_once = scenario_comparison(spark, location).toArrow()
+    monkeypatch.setattr("emberline.plans.scenarios.SCENARIOS_PER_JOIN", 4)
+    assert_same_rows(scenario_comparison(spark, location), at_once)

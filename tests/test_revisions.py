@@ -16,11 +16,6 @@ from tests.compare import assert_same_rows, keyed
 from tests.expected import merged_polygons, vetted_revisions
 
 
-@pytest.fixture(scope="module")
-def merged(tables):
-    return tables.replacing(land_cover=tables.expected("merged_cover"), land_polygons=merged_polygons(tables))
-
-
 def test_merge_cover_revisions(spark, location, tables, out):
     assert_same_rows(updates.merge_cover_revisions(spark, location, out), tables.expected("merged_cover"))
     version = TableSet(spark, out).version

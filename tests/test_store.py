@@ -1,4 +1,4 @@
-"""Stored tables appear together, and nothing that was written is ever touched again."""
+"""Stored tables appear together, and nothing that was written is ever changed."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -34,9 +34,9 @@ def test_the_second_of_two_writers_is_refused(spark, out):
         second.publish()
 
 
-@pytest.mark.parametrize("most_patches", [1, 16])
-def test_merges_insert_replace_and_delete(spark, out, monkeypatch, most_patches):
-    monkeypatch.setattr(store, "MOST_PATCHES", most_patches)
+@pytest.mark.parametrize("patches_per_tier", [2, 3, 8])
+def test_merges_insert_replace_and_delete(spark, out, monkeypatch, patches_per_tier):
+    monkeypatch.setattr(store, "PATCHES_PER_TIER", patches_per_tier)
     tables = TableSet(spark, out)
     tables.write("t", table(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
     first_files = set(Path(out).rglob("*.parquet"))
@@ -45,7 +45,43 @@ def test_merges_insert_replace_and_delete(spark, out, monkeypatch, most_patches)
     tables.merge("t", table(spark, (4, "i"), (2, "j")), ["k"])
     tables.publish()
     assert "".join(sorted(row.v for row in TableSet(spark, out).read("t").collect())) == "defhij"
-    assert first_files < set(Path(out).rglob("*.parquet"))
+    assert "".join(sorted(row.v for row in spark.sql(tables.query("t", ["k", "v"])).collect())) == "defhij"
+    assert first_files == set(Path(tables.folder("t")).glob("*.parquet"))
+
+
+def test_appended_batches_are_folded_into_few_folders(spark, out, monkeypatch):
+    monkeypatch.setattr(store, "PATCHES_PER_TIER", 3)
+    tables = TableSet(spark, out)
+    for number in range(10):
+        tables.append("t", table(spark, (number, "a")))
+    assert sorted(row.k for row in tables.read("t").collect()) == list(range(10))
+    assert len(tables.read("t").inputFiles()) == 2
+
+
+def test_only_superseded_folders_that_this_run_wrote_are_removed(spark, out):
+    tables, foreign = TableSet(spark, out), Path(out, "tables", "t", "of-an-earlier-run")
+    tables.write("t", table(spark, (1, "a"), (2, "b")))
+    tables.merge("t", table(spark, (1, "c")), ["k"])
+    foreign.mkdir()
+    tables.compact("t")
+    tables.publish()
+    assert len(tables.superseded_folders()) == 3
+    tables.remove_own_superseded_folders()
+    assert tables.superseded_folders() == [str(foreign)]
+    assert sorted(TableSet(spark, out).read("t").collect()) == [(1, "c"), (2, "b")]
+
+
+def test_a_hot_key_is_split_when_patches_are_applied(spark, out, configure, capsys):
+    adaptive = {"skewJoin.skewedPartitionThresholdInBytes": "100k", "advisoryPartitionSizeInBytes": "100k"}
+    configure({f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()})
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tables = TableSet(spark, out)
+    tables.write("t", spark.range(300_000).selectExpr("int(IF(id % 3 = 0, 0, id)) AS k", "string(id) AS v"))
+    tables.merge("t", table(spark, (1, "new")), ["k"])
+    counted = tables.read("t").selectExpr("count(v)")
+    assert counted.collect() == [(300_000,)]
+    counted.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

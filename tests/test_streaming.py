@@ -1,15 +1,17 @@
 """Streams end up with the batch result, although they stop and resume between deliveries."""
 
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from emberline.runtime import PARTITIONS_SETTING, small_table
+from emberline.sources.files import Folder
 from emberline.sources.store import TableSet
 from emberline.sources.tables import Inputs
 from emberline.streaming import backfill, trackers
-from emberline.streaming.feeds import keep_stored, read_feed
+from emberline.streaming.feeds import ROCKSDB, STATE_STORE_SETTING, keep_stored, read_feed
 from tests import brute_force
 from tests.compare import assert_same_rows, keyed
 from tests.expected import vetted_revisions
@@ -19,14 +21,29 @@ def test_stream_cover_totals(spark, location, tables, out):
     assert_same_rows(backfill.stream_cover_totals(spark, location, out=out), tables.expected("polygon_totals"))
     assert TableSet(spark, out).version == backfill.BATCHES
     with pytest.raises(FileExistsError):
+        backfill.stream_cover_totals(spark, location, out=out, batches=2)
+
+
+@pytest.mark.parametrize(("owner", "step"), [(Folder, "move"), (TableSet, "publish")])
+def test_an_interrupted_backfill_finishes_on_a_rerun(spark, location, tables, out, monkeypatch, owner, step):
+    original, calls = getattr(owner, step), count()
+
+    def fail_the_second_time(*arguments):
+        if next(calls):
+            raise OSError("a made-up failure")
+        original(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises((OSError, StreamingQueryException)):
+        patch.setattr(owner, step, fail_the_second_time)
         backfill.stream_cover_totals(spark, location, out=out)
+    assert_same_rows(backfill.stream_cover_totals(spark, location, out=out), tables.expected("polygon_totals"))
 
 
-def test_stream_intermix_state_keeps_a_small_state_in_few_partitions(spark, location, tables, out, configure):
-    configure({PARTITIONS_SETTING: "200"})
+def test_stream_intermix_state_keeps_its_state_in_rocksdb(spark, location, tables, out, configure):
+    configure({PARTITIONS_SETTING: "3"})
     assert_same_rows(backfill.stream_intermix_state(spark, location, out=out), tables.expected("intermix_state"))
-    assert len(list(Path(out, "progress/state/0").glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
-    assert spark.conf.get(PARTITIONS_SETTING) == "200"
+    assert len(list(Path(out, "progress/state/0").glob("[0-9]*"))) == 3
+    assert ROCKSDB in Path(out, "progress/offsets/0").read_text() and spark.conf.get(STATE_STORE_SETTING) != ROCKSDB
 
 
 def test_stream_daily_revisions_ignores_a_whole_feed_delivered_again(spark, location, tables, out):
