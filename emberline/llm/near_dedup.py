@@ -6,10 +6,10 @@ than a shingle is one shingle. A null or wordless text has an empty set and is l
 Each distinct set is posted under every pair of a coordinate and its value, and two sets *collide* in
 each list that they share. Similar sets collide at least ``match_threshold`` times. Lists are ordered
 by length, and every set skips its longest ones, as many as still leaves ``PREFIX_COLLISIONS`` for any
-pair over that threshold. Only these prefixes are merged, so a frequent word pair causes no work. The
-skipped lists are then probed for each surviving pair, and pairs over the threshold are confirmed on
-their full sets. See Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for Approximate String
-Searches" (2008).
+pair over that threshold. Only these prefixes decide which sets meet, so a frequent word pair causes no
+work. Where sets meet, their collisions are counted over the skipped lists too, and pairs over the
+threshold are confirmed on their full sets of 64-bit shingle hashes. See Li, Lu and Lu, "Efficient
+Merging and Filtering Algorithms for Approximate String Searches" (2008).
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import accumulate, islice
+from functools import cached_property, partial
+from itertools import accumulate, groupby
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -27,10 +27,12 @@ from xxhash import xxh3_128_digest
 from emberline.functions.sql import aggregate
 from emberline.llm.arrays import map_rows, scrambled, shingle_hashes, word_hashes
 from emberline.llm.documents import keyed, packed
-from emberline.llm.linking import at_both_ends, linked_components, shared_postings
+from emberline.llm.neighbourhoods import merged_components, shared_postings
 from emberline.llm.shuffles import broadcast_if_few, settle, with_group_values
 
 PREFIX_COLLISIONS = 3
+BLOCK_SETS = 256
+_HOT_LIST_SETS = 100
 _SHINGLES_AT_ONCE = 512
 
 
@@ -50,13 +52,34 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100 or self.match_threshold < PREFIX_COLLISIONS:
             raise ValueError(f"{self} needs a word per shingle, a percentage, and enough coordinates for its miss rate")
 
-    @property
+    @cached_property
     def match_threshold(self) -> int:
         """The number of equal coordinates that a candidate needs. It is binomial, given the similarity."""
         total, share = self.coordinates, self.percent / 100
         chances = (math.comb(total, equal) * share**equal * (1 - share) ** (total - equal) for equal in range(total))
         return sum(up_to <= self.miss_rate for up_to in accumulate(chances))
 
+    def shingles(self, raw: bytes) -> np.ndarray:
+        """The set of a text in UTF-8, as ascending hashes."""
+        hashes = np.sort(shingle_hashes(word_hashes(raw.lower().split()), self.shingle_words))
+        return np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
+
+    def signature(self, shingles: np.ndarray) -> np.ndarray:
+        """Each entry is a hash of a coordinate together with its value, and so names a list."""
+        least, multipliers = np.full(self.coordinates, np.iinfo(np.uint64).max), self._multipliers[:, None]
+        for first in range(0, len(shingles), _SHINGLES_AT_ONCE):
+            least = np.minimum(least, (multipliers * shingles[first : first + _SHINGLES_AT_ONCE]).min(axis=1))
+        return (least ^ self._multipliers).view(np.int64)
+
+    def links(self, one: np.ndarray, other: np.ndarray) -> bool:
+        """Whether two sets that are not empty are similar enough."""
+        common = np.count_nonzero(one.take(one.searchsorted(other), mode="clip") == other)
+        return 100 * common >= self.percent * (len(one) + len(other) - common)
+
+    @cached_property
+    def _multipliers(self) -> np.ndarray:
+        return scrambled(np.arange(1, self.coordinates + 1, dtype=np.uint64)) | np.uint64(1)
+
 
 DEFAULT_SIMILARITY = Similarity()
 
@@ -75,19 +98,14 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMI
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the smallest id, once even if it is repeated."""
-    verdicts = aggregate(_with_leaders(docs, similarity), ["doc"], "bool_and(doc = leader) AS leads", "count(*) AS rows")
+    led = _with_leaders(docs, similarity)
+    verdicts = aggregate(led, ["doc"], "bool_and(doc = leader) AS leads", "count(*) AS rows")
     affected = broadcast_if_few(settle(verdicts.where("NOT leads OR rows > 1")))
     rows = packed(docs)
     repeated_leaders = rows.join(affected.where("leads"), "doc", "left_semi").dropDuplicates(["doc"])
     return rows.join(affected, "doc", "left_anti").unionByName(repeated_leaders).select("row.*")
 
 
-def shingles(raw: bytes, size: int) -> set[tuple[bytes, ...]]:
-    """The set of a text in UTF-8."""
-    words = raw.lower().split()
-    return set(zip(*(islice(words, skipped, None) for skipped in range(min(size, len(words)))), strict=False))
-
-
 def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row: ``doc``, ``n_shingles`` and ``leader``, the key of the first document of its group."""
     texts = keyed(docs).selectExpr("doc", "binary(text) AS content")
@@ -96,11 +114,16 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     distinct = signed.where("n_shingles > 0").dropDuplicates(["digest"])
     sets = settle(distinct.selectExpr("*", "monotonically_increasing_id() AS node"))
 
-    postings = shared_postings(sets.selectExpr("node", "explode(signature) AS bucket"))
-    ranked = postings.selectExpr("*", "row_number() OVER (PARTITION BY node ORDER BY size DESC, bucket DESC) AS place")
-    prefixes = ranked.where(f"place > {similarity.match_threshold - PREFIX_COLLISIONS}").drop("place")
-    confirm = partial(_confirmed, sets=sets, texts=texts, similarity=similarity)
-    components = linked_components(prefixes, sets.selectExpr("node", "n_shingles AS length"), confirm, PREFIX_COLLISIONS)
+    prefixes = settle(_prefixes(sets, similarity))
+    involved = settle(sets.select("node", "doc").join(prefixes.select("node").distinct(), "node"))
+    contents = settle(texts.join(broadcast_if_few(involved), "doc").select("node", "content").dropDuplicates(["node"]))
+
+    def find_links(places: DataFrame) -> DataFrame:
+        filled = places.join(contents, "node").select("block", "is_visitor", "node", "component", "content")
+        blocks = filled.repartition("block").sortWithinPartitions("block", "is_visitor", "node")
+        return map_rows(blocks, partial(_links, similarity=similarity), "a bigint, b bigint")
+
+    components = merged_components(prefixes, PREFIX_COLLISIONS, find_links, BLOCK_SETS)
 
     # Each step is salted, since one text or one component may hold a large share of the rows.
     linked_sets = sets.select("node", "digest").join(components, "node").select("digest", "component")
@@ -114,36 +137,37 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return led.selectExpr("doc", "n_shingles", "IF(n_shingles = 0, doc, first) AS leader")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Finish counting collisions over the skipped lists, then compare the full sets of pairs over the threshold."""
-    probed = at_both_ends(pairs, sets.selectExpr("node AS key", "struct(doc, n_shingles, signature) AS value"))
-    sizes = "one.n_shingles, other.n_shingles"
-    matching = probed.where(
-        f"100 * least({sizes}) >= {similarity.percent} * greatest({sizes}) "
-        f"AND size(array_intersect(one.signature, other.signature)) >= {similarity.match_threshold}"
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shared lists that each set does not skip. A set that is left with too few has no partner."""
+    postings = shared_postings(sets.selectExpr("node", "explode(signature) AS bucket"), _HOT_LIST_SETS)
+    ranked = postings.selectExpr(
+        "*",
+        "row_number() OVER (PARTITION BY node ORDER BY size DESC, bucket DESC) AS place",
+        "count(*) OVER (PARTITION BY node) AS lists",
     )
-    retained = settle(matching.selectExpr("a", "b", "one.doc AS a_doc", "other.doc AS b_doc"))
-    compared = at_both_ends(retained, texts.selectExpr("doc AS key", "content AS value"), ("a_doc", "b_doc"))
-    keep_links = partial(_links, similarity=similarity)
-    return map_rows(compared.select("a", "b", "one", "other"), keep_links, "a bigint, b bigint")
+    threshold = similarity.match_threshold
+    return ranked.where(f"lists >= {threshold} AND place > {threshold - PREFIX_COLLISIONS}").drop("place", "lists")
 
 
 def _signed(texts: Iterable[tuple], similarity: Similarity) -> Iterator[tuple]:
-    """Each entry of a signature is a hash of a coordinate together with its value, and so names a list."""
-    seeds = scrambled(np.arange(1, similarity.coordinates + 1, dtype=np.uint64))
-    multipliers = (seeds | np.uint64(1))[:, None]
     for doc, raw in texts:
-        hashes = np.sort(shingle_hashes(word_hashes(raw.lower().split()), similarity.shingle_words))
-        distinct = np.concatenate([hashes[:1], hashes[1:][hashes[1:] != hashes[:-1]]])
-        least = np.full(len(seeds), np.iinfo(np.uint64).max)
-        for first in range(0, len(distinct), _SHINGLES_AT_ONCE):
-            least = np.minimum(least, (multipliers * distinct[first : first + _SHINGLES_AT_ONCE]).min(axis=1))
-        yield doc, len(distinct), xxh3_128_digest(distinct.tobytes()), (least ^ seeds).view(np.int64)
-
-
-def _links(pairs: Iterable[tuple], similarity: Similarity) -> Iterator[tuple]:
-    for a, b, *texts in pairs:
-        one, other = (shingles(raw, similarity.shingle_words) for raw in texts)
-        common = len(one & other)
-        if 100 * common >= similarity.percent * (len(one) + len(other) - common):
-            yield a, b
+        shingles = similarity.shingles(raw)
+        yield doc, len(shingles), xxh3_128_digest(shingles.tobytes()), similarity.signature(shingles)
+
+
+def _links(blocks: Iterable[tuple], similarity: Similarity) -> Iterator[tuple]:
+    """Hold each set against the residents before it, most collisions first, unless they are connected by then."""
+    for _, block in groupby(blocks, lambda row: row[0]):
+        residents, components, signatures = [], np.empty(0, np.int64), np.empty((0, similarity.coordinates), np.int64)
+        for _, is_visitor, node, component, raw in block:
+            shingles = similarity.shingles(raw)
+            signature = similarity.signature(shingles)
+            collisions = np.count_nonzero(signatures == signature, axis=1)
+            retained = np.flatnonzero(collisions >= similarity.match_threshold)
+            for at in retained[np.argsort(-collisions[retained])].tolist():
+                if components[at] != component and similarity.links(shingles, residents[at][1]):
+                    components[components == components[at]] = component
+                    yield node, residents[at][0]
+            if not is_visitor:
+                residents.append((node, shingles))
+                components, signatures = np.append(components, component), np.vstack([signatures, signature])

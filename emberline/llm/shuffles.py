@@ -39,12 +39,14 @@ def stored(rows: DataFrame, location: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def broadcast_if_few(rows: DataFrame, size: str = "count(*)") -> DataFrame:
-    """Mark a settled table for broadcast if it holds few narrow entries. A larger one is joined by a shuffle.
+def holds_few(rows: DataFrame, size: str = "count(*)") -> bool:
+    """Whether a settled table of narrow entries may be broadcast. ``size`` counts the entries, also within lists."""
+    return (rows.selectExpr(size).first()[0] or 0) <= BROADCAST_ROWS
 
-    ``size`` is the aggregate that counts the entries, for rows that hold lists.
-    """
-    return F.broadcast(rows) if (rows.selectExpr(size).first()[0] or 0) <= BROADCAST_ROWS else rows
+
+def broadcast_if_few(rows: DataFrame, size: str = "count(*)") -> DataFrame:
+    """Mark a settled table for broadcast if it holds few entries. A larger one is joined by a shuffle."""
+    return F.broadcast(rows) if holds_few(rows, size) else rows
 
 
 def salt(rows: DataFrame, spread_by: str) -> str:
