@@ -9,10 +9,11 @@ are then merged into tokens. The ids are those of an encoder that reads the text
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from array import array
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 from itertools import accumulate, groupby, pairwise
@@ -27,7 +28,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 
 from emberline.functions.batches import batch_column, nest, unnest
-from emberline.llm.arrays import map_rows
+from emberline.llm.arrays import bytes_of, map_rows
 from emberline.llm.documents import keyed
 
 # The pre-token pattern that goes with the rank files.
@@ -64,24 +65,34 @@ class Scan(NamedTuple):
 
 
 def encode(
-    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    chunk_chars: int = CHUNK_CHARS,
+    overlap_chars: int = OVERLAP_CHARS,
+    audited: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``token_ids`` for each row. Special tokens are ordinary text.
 
     The chunks of a long text are shuffled, so that many tasks pre-tokenise it. A text of one chunk
     takes the same steps where it lies. Null and empty texts give no ids, repeated rows give
     repeated results, a null ``doc_id`` stays null and other columns are ignored.
+
+    ``audited`` adds ``decoded_sha256``, the digest of what the ids decode to, without a second Python worker.
     """
     texts = keyed(docs).selectExpr("bigint(doc.id) AS doc_id", "doc.text_hash", "text")
     is_short = f"length(text) <= {chunk_chars + overlap_chars}"
-    result = "doc_id bigint, token_ids array<int>"
+
+    def encoded(rows: DataFrame, step: Callable[..., Iterator[tuple]]) -> DataFrame:
+        columns = "doc_id bigint, token_ids array<int>"
+        if not audited:
+            return map_rows(rows, partial(step, vocabulary=vocabulary), columns)
+        return map_rows(rows, partial(_audited, step=step, vocabulary=vocabulary), f"{columns}, decoded_sha256 string")
 
     cut = partial(_chunks, size=chunk_chars, overlap=overlap_chars)
     chunks = map_rows(texts.where(f"NOT {is_short}"), cut, _CHUNK_COLUMNS).repartition("doc_id", "text_hash", "start")
     scanned = map_rows(chunks, _with_piece_lengths, f"{_CHUNK_COLUMNS}, lengths binary")
     ordered = scanned.repartition("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash", "start")
-    long = map_rows(ordered, partial(_encode_chunks, vocabulary=vocabulary), result)
-    return map_rows(texts.where(is_short), partial(_encode_whole, vocabulary=vocabulary), result).union(long)
+    return encoded(texts.where(is_short), _encode_whole).union(encoded(ordered, _encode_chunks))
 
 
 def decoded(token_ids: str, vocabulary: Vocabulary) -> Column:
@@ -162,6 +173,12 @@ def _with_piece_lengths(chunks: Iterable[tuple]) -> Iterator[tuple]:
         yield *place, text, array("i", map(len, pre_tokens(text))).tobytes()
 
 
+def _audited(rows: Iterable[tuple], step: Callable[..., Iterator[tuple]], vocabulary: Vocabulary) -> Iterator[tuple]:
+    tokens = pa.array(vocabulary.tokens, pa.large_binary())
+    for doc_id, ids in step(rows, vocabulary):
+        yield doc_id, ids, hashlib.sha256(bytes_of(tokens.take(ids))[0]).hexdigest()
+
+
 def _encode_whole(texts: Iterable[tuple], vocabulary: Vocabulary) -> Iterator[tuple]:
     encoder = _PieceEncoder(vocabulary)
     for doc_id, _, text in texts:

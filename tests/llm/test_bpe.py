@@ -19,7 +19,8 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def in_one_go(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens)}
-    return tiktoken.Encoding("whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    whole = tiktoken.Encoding("whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return whole.encode_ordinary
 
 
 @settings(max_examples=1000, deadline=None)
@@ -31,7 +32,8 @@ def test_stitched_chunks_give_the_pre_tokens_of_the_whole_text(text, size, overl
 
 
 def test_odd_rows_encode_as_in_one_go_and_decode_to_their_bytes(spark, vocabulary, in_one_go):
-    every_kind = " ".join(f"a{chr(code)}{chr(code)} 1" for code in [*range(0x300), *range(0x2000, 0x2070), 0x3000, 0xFEFF])
+    codes = [*range(0x300), *range(0x2000, 0x2070), 0x3000, 0xFEFF]
+    every_kind = " ".join(f"a{chr(code)}{chr(code)} 1" for code in codes)
     rows = [*ODD_DOCUMENTS, (1, every_kind), (2, "a" * 5000 + " " * 900 + "we're <|endoftext|>" + "\n" * 700)]
     encoded = bpe.encode(documents(spark, rows), vocabulary, chunk_chars=200, overlap_chars=20)
     expected = [(doc_id, in_one_go(text or ""), (text or "").encode()) for doc_id, text in rows]
@@ -41,7 +43,8 @@ def test_odd_rows_encode_as_in_one_go_and_decode_to_their_bytes(spark, vocabular
 def test_digests_of_the_sample(spark, sample, in_one_go):
     def digests(doc_id, text):
         ids = in_one_go(text)
-        return doc_id, len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in (" ".join(map(str, ids)), text))
+        listed = " ".join(map(str, ids))
+        return doc_id, len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in (listed, text))
 
     expected = [digests(row["doc_id"], row["text"]) for row in Tables(sample).rows("documents")]
     assert bag(bpe_round_trip(spark, sample)) == bag(expected)
