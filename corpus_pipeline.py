@@ -43,13 +43,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, location: str)
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Give ``doc_id``, ``token_ids``, ``n_tokens`` and a digest of what the ids decode to."""
-    vocabulary = bpe.Vocabulary.load()
-    return bpe.encode(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("bigint"),
-            "decoded_sha256": F.sha2(bpe.decoded("token_ids", vocabulary), 256),
-        }
-    )
+    encoded = bpe.encode(docs, bpe.Vocabulary.load(), audited=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [
