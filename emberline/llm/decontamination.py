@@ -37,7 +37,9 @@ class Overlap:
         if set(self.masks[0]) != {"1"} or any(mask.strip("0") != mask for mask in self.masks):
             raise ValueError("The first mask must be solid, and every mask must begin and end with 1")
         placements = [
-            {start + at for at in _selected(mask)} for mask in self.masks for start in range(self.window - len(mask) + 1)
+            {start + at for at in _selected(mask)}
+            for mask in self.masks
+            for start in range(self.window - len(mask) + 1)
         ]
         for replaced in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(replaced) for placement in placements):
@@ -90,10 +92,10 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     )
     suspects = settle(aggregate(alignments, ["doc"], "collect_list(struct(item, shift, first, last)) AS alignments"))
     suspect_texts = texts.join(broadcast_if_few(suspects, "sum(size(alignments))"), "doc")
-    passages = suspect_texts.selectExpr("doc", f"{_WORDS} AS all_words", "alignments").selectExpr(
-        "doc", "all_words", "inline(alignments)"
+    split = suspect_texts.selectExpr("doc", f"{_WORDS} AS all_words", "alignments")
+    excerpts = split.selectExpr("doc", "all_words", "inline(alignments)").selectExpr(
+        "doc", "item", "shift", "first", "slice(all_words, first + 1, last - first) AS excerpt"
     )
-    excerpts = passages.selectExpr("doc", "item", "shift", "first", "slice(all_words, first + 1, last - first) AS excerpt")
     verified = _verified(look_up(excerpts, items, "item", "doc", are_few=are_few), overlap)
     longest = aggregate(verified, ["doc", "item", "item_id"], "max(stretch) AS best")
     found = "sort_array(collect_list(struct(item_id, -best.earliness AS first_word, best.n_words))) AS overlaps"

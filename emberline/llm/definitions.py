@@ -21,7 +21,8 @@ WITH parts AS (
         [line FOR line IN string_split(whole, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), phrases AS (
-    SELECT place, unnest([{first: first, phrase: words[first:first + 7]} FOR first IN range(1, len(words) - 6)]) AS found
+    SELECT place,
+        unnest([{first: first, phrase: words[first:first + 7]} FOR first IN range(1, len(words) - 6)]) AS found
     FROM parts
 ), repeated AS (
     SELECT place, found.first FROM phrases QUALIFY count(*) OVER (PARTITION BY place, found.phrase) > 1

@@ -58,8 +58,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
 
     # What follows is one plan, so that its joins share a single shuffle of the texts.
     places = texts.join(suspects, "doc").selectExpr("doc", "content", "inline(places)")
-    cut = places.selectExpr("doc", "anchor", "first", f"substring(content, first + 1, windows + {min_bytes - 1}) AS body")
-    digest = "unhex(md5(body)) AS fragment"
+    body, digest = f"substring(content, first + 1, windows + {min_bytes - 1}) AS body", "unhex(md5(body)) AS fragment"
+    cut = places.selectExpr("doc", "anchor", "first", body)
     fragments = aggregate(cut, ["anchor", "body"], "count(*) AS copies").selectExpr("anchor", digest, "body", "copies")
     marks = _repeated_windows(fragments, min_bytes, shard_bytes, merges)
     located = look_up(cut.selectExpr("doc", "first", digest), marks, "fragment", spread_by="doc")

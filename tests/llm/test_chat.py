@@ -6,7 +6,13 @@ import random
 from hypothesis import given
 from hypothesis import strategies as st
 
-from emberline.llm.chat import DEFAULT_TEMPLATE, EVENT_COLUMNS, conversation_digests, final_messages, format_conversations
+from emberline.llm.chat import (
+    DEFAULT_TEMPLATE,
+    EVENT_COLUMNS,
+    conversation_digests,
+    final_messages,
+    format_conversations,
+)
 from tests.llm.corpus import bag, prose, table, with_clashes
 
 LOG = [
@@ -27,7 +33,8 @@ LOG = [
     (1, 3, 4, 13, None, None, None, "no kind"),
     (None, None, None, None, "start", None, None, None),
 ]
-tricky_text = st.lists(st.sampled_from([*DEFAULT_TEMPLATE.controls, *"<[\\/|\n😀", "s>", "INST]", "|im_end|>"])).map("".join)
+SCRAPS = [*DEFAULT_TEMPLATE.controls, *"<[\\/|\n😀", "s>", "INST]", "|im_end|>"]
+tricky_text = st.lists(st.sampled_from(SCRAPS)).map("".join)
 
 
 def events(spark, rows):

@@ -50,7 +50,7 @@ def test_the_whole_text_decides_and_doubtful_texts_are_rejected(spark, language_
     mostly_second = f"{prose(1, 3000, SYLLABLES['aa'])} {prose(2, 30_000, SYLLABLES['bb'])}"
     rows = [(1, mostly_second), (2, prose(99, 9, SYLLABLES["cc"]).upper()), (3, "未知の文字だけの文章"), (4, "an")]
     found = keyed(identify_language(documents(spark, rows), language_model), "doc_id")
-    assert [(found[number]["lang_pred"], found[number]["rejected"]) for number in (1, 2)] == [("bb", False), ("cc", False)]
+    assert [(found[n]["lang_pred"], found[n]["rejected"]) for n in (1, 2)] == [("bb", False), ("cc", False)]
     assert found[3]["rejected"] and found[3]["lang_pred"] in SYLLABLES
     assert found[4]["score"] < 0.9
 
@@ -74,7 +74,8 @@ def test_held_out_toxicity_of_the_sample_is_mostly_right(spark, samples):
 
 def test_toxicity_is_found_anywhere_in_a_text_and_odd_rows_score_low(spark):
     rows = [(1, insulting(seed, 30 + 3 * seed)) for seed in range(100)] + [(1, insulting(0, 30))] * 50
-    rows += [(0, prose(seed, seed - 170)) for seed in range(200, 500)] + [(None, "snerd"), (1, None), (7, "x"), (0, "!")]
+    rows += [(0, prose(seed, seed - 170)) for seed in range(200, 500)]
+    rows += [(None, "snerd"), (1, None), (7, "x"), (0, "!")]
     model = train_toxicity_model(with_clashes(table(spark, rows, "toxic int, text string")))
     toxic = [(1, insulting(900, 80).upper().replace(" ", "» «")), (2, f"{prose(901, 1500)} {insulting(902, 1500)}")]
     scores = [row.score for row in score_toxicity(documents(spark, toxic + ODD_DOCUMENTS), model).collect()]

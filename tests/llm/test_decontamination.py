@@ -37,7 +37,8 @@ def test_every_pair_of_substitutions_is_tolerated_as_brute_force_says(spark, not
     rows = [*enumerate(texts), *ODD_DOCUMENTS]
     found = find_contamination(documents(spark, rows), benchmark(spark, items))
     expected = [(doc_id, [number for number, item in items if overlap_exists(text, item)]) for doc_id, text in rows]
-    assert bag(found.select("doc_id", "overlaps.item_id", "contaminated")) == bag((*row, bool(row[1])) for row in expected)
+    verdicts = found.select("doc_id", "overlaps.item_id", "contaminated")
+    assert bag(verdicts) == bag((*row, bool(row[1])) for row in expected)
 
 
 def test_the_overlap_is_located_and_equal_items_count_once(spark):

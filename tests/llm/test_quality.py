@@ -3,7 +3,15 @@ from dataclasses import replace
 import pytest
 
 from emberline.llm.definitions import BASE_MEASUREMENTS_SQL
-from emberline.llm.quality import CURRENT_POLICY, POLICIES, RULES, ablations, apply_policy, build_ledger, drop_low_quality
+from emberline.llm.quality import (
+    CURRENT_POLICY,
+    POLICIES,
+    RULES,
+    ablations,
+    apply_policy,
+    build_ledger,
+    drop_low_quality,
+)
 from emberline.llm.queries import quality_ledger
 from tests.compare import Tables, assert_same_rows, keyed
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, plan_of, prose, whole_rows
@@ -47,8 +55,8 @@ def test_each_rule_catches_its_junk_and_none_catches_prose(spark):
 
 def test_verdicts_agree_with_the_labels(spark, sample):
     tables = Tables(sample, verdicts=quality_ledger(spark, sample).toArrow())
-    kept = "SELECT quality, avg(kept::INT) AS share FROM verdicts JOIN labels USING (doc_id) WHERE n_words >= 20 GROUP BY 1"
-    shares = keyed(tables.sql(kept), "quality")
+    labelled = "verdicts JOIN labels USING (doc_id) WHERE n_words >= 20"
+    shares = keyed(tables.sql(f"SELECT quality, avg(kept::INT) AS share FROM {labelled} GROUP BY 1"), "quality")
     assert shares[1]["share"] > 0.97
     assert shares[0]["share"] < 0.1
 
