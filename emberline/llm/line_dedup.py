@@ -2,43 +2,41 @@
 
 Lines end at ``\\n`` and are compared without the white space around them. Two lines are linked if
 their sets of character shingles are similar enough; a line shorter than a shingle is one shingle.
-Banded MinHash signatures propose pairs, exact Jaccard similarity confirms them, and chains of links
-make a group. Between stages a line is known by a 64-bit hash, its *node*.
+Banded MinHash signatures bring lines together, their exact Jaccard similarity decides, and chains of
+links make a group. Lines and shingles are known by 63-bit hashes.
 """
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberline.functions.sql import aggregate, pin, text
-from emberline.llm import shuffles
+from emberline.functions.sql import aggregate, pin, text, union_all
+from emberline.llm.block_jaccard import similar_in_blocks
 from emberline.llm.documents import keyed, packed
-from emberline.llm.linking import at_both_ends, linked_components, shared_postings
-from emberline.llm.shuffles import broadcast_if_few, look_up, settle, with_group_values
+from emberline.llm.neighbourhoods import merged_components, shared_postings
+from emberline.llm.shuffles import broadcast_if_few, holds_few, look_up, settle, with_group_values
 
+BLOCK_LINES = 24
 _LINES = r"split(text, '\n', -1)"
 _SPACE = text(" \t\v\f\r")
 
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """Lines are linked at a Jaccard similarity of ``percent``, and proposed if they agree in all rows of a band."""
+    """Lines are linked at a Jaccard similarity of ``percent``, and compared if they agree in all rows of a band.
+
+    Of the pairs that only just reach the threshold, the standard bands find over 99 %. Closer pairs fare better.
+    """
 
     shingle_chars: int = 7
     percent: int = 80
     bands: int = 12
     rows_per_band: int = 4
 
-    @property
-    def recall(self) -> float:
-        """The chance that a pair which just reaches the threshold is proposed. Closer pairs fare better."""
-        return 1 - (1 - (self.percent / 100) ** self.rows_per_band) ** self.bands
-
 
 DEFAULT_LINE_SIMILARITY = LineSimilarity()
 
@@ -65,22 +63,32 @@ def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     removals = broadcast_if_few(settle(_removals(docs, similarity)), "sum(size(places))")
     joined = pin(packed(docs).join(removals, "doc", "left"), lines=_LINES, removed_lines="coalesce(places, array())")
     left = r"array_join(transform(array_except(sequence(0, size(lines) - 1), places), place -> lines[place]), '\n')"
-    return pin(joined, n_lines="bigint(IF(text = '', 0, size(lines)))", remaining=f"IF(places IS NULL, row.text, {left})")
+    n_lines = "bigint(IF(text = '', 0, size(lines)))"
+    return pin(joined, n_lines=n_lines, remaining=f"IF(places IS NULL, row.text, {left})")
 
 
 def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each ``doc`` that loses lines, their ``places``."""
     exploded = keyed(docs).selectExpr("doc", f"posexplode({_LINES}) AS (place, raw)")
     trimmed = pin(exploded, line=f"btrim(raw, {_SPACE})").where("line != ''")
-    lines = trimmed.selectExpr("doc", "place", "line", "xxhash64(line) AS node")
+    lines = trimmed.selectExpr("doc", "place", "line", "shiftrightunsigned(xxhash64(line), 1) AS node")
 
     signed = settle(_banded(lines, similarity))
-    postings = shared_postings(signed.selectExpr("node", "explode(bands) AS bucket"))
-    confirm = partial(_confirmed, lines=lines, similarity=similarity)
-    components = linked_components(postings, signed.select("node", "length"), confirm)
+    postings = settle(shared_postings(signed.selectExpr("node", "explode(bands) AS bucket")))
+    # From here on, only the lines that repeat or share a band matter, and only the text of the latter.
+    marked = union_all([postings.select("node", "size"), signed.where("repeats").select("node")])
+    suspects = settle(aggregate(marked, ["node"], "count(size) > 0 AS shares_band"))
+    found = look_up(lines, suspects, "node", "doc, place", are_few=holds_few(suspects))
+    found = settle(found.selectExpr("doc", "place", "node", "IF(shares_band, line, NULL) AS line"))
 
-    are_few = components.count() <= shuffles.BROADCAST_ROWS
-    placed = look_up(settle(lines.drop("line")), components, "node", "doc, place", "left", are_few)
+    def shingles(rows: DataFrame) -> DataFrame:
+        return _shingled(rows, similarity.shingle_chars, "UTF-32", 4)
+
+    texts = settle(found.where("line IS NOT NULL").select("node", "line").dropDuplicates(["node"]))
+    find_links = partial(similar_in_blocks, values=texts, elements=shingles, percent=similarity.percent)
+    components = merged_components(postings, 1, find_links, BLOCK_LINES)
+
+    placed = look_up(found.drop("line"), components, "node", "doc, place", "left", holds_few(components))
     occurrences = placed.selectExpr("doc", "place", "coalesce(component, node) AS group")
     position = "named_struct('is_last', doc.id IS NULL, 'doc', doc, 'place', place)"
     compared = with_group_values(
@@ -95,37 +103,30 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _banded(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each distinct line: ``node``, ``length`` and the hash of each band.
+    """For each distinct line: ``node``, whether it ``repeats``, and the hash of each band.
 
-    Shingles exist only inside one generated loop, which feeds a partial aggregate. Multiplying a
-    32-bit hash by an odd number is a permutation, and cannot overflow a ``bigint``.
+    One hash per shingle serves all coordinates, as in Li, Owen and Zhang, "One Permutation Hashing"
+    (2012). Its remainder names a row, and its top bits a bin. A band flips those bits before it takes
+    the least hash of a row, which gives the least of its own bin, or of a nearby one if that is empty.
+    Shingles exist only inside one generated loop, and the one shuffle is that of the distinct lines.
     """
-    size, rows = similarity.shingle_chars, similarity.rows_per_band
-    widened = lines.selectExpr("node", f"{_fixed_width('line')} AS wide")
-    starts = widened.selectExpr("node", "wide", f"explode({_shingle_starts('wide', size)}) AS at")
-    hashed = starts.selectExpr("node", "at", f"shiftrightunsigned(xxhash64(substring(wide, at, {4 * size})), 32) AS hash")
-    multipliers = random.Random(0).sample(range(1 + (1 << 30), 1 << 31, 2), similarity.bands * rows)
-    least = [f"min(hash * {multiplier}L & {(1 << 32) - 1}L)" for multiplier in multipliers]
-    bands = (f"xxhash64({first}, {', '.join(least[first : first + rows])})" for first in range(0, len(least), rows))
-    return aggregate(hashed, ["node"], "max(at) AS length", f"array({', '.join(bands)}) AS bands")
-
-
-def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    def shingles(wide: str) -> str:
-        size = similarity.shingle_chars
-        return f"transform({_shingle_starts(wide, size)}, at -> string(substring({wide}, at, {4 * size})))"
-
-    compared = at_both_ends(pairs, lines.selectExpr("node AS key", "line AS value"))
-    widened = pin(compared, one_wide=_fixed_width("one"), other_wide=_fixed_width("other"))
-    sets = pin(widened, ours=shingles("one_wide"), theirs=shingles("other_wide"))
-    is_link = f"100L * size(array_intersect(ours, theirs)) >= {similarity.percent}L * size(array_union(ours, theirs))"
-    return sets.where(is_link).select("a", "b")
-
+    bands = range(similarity.bands)
+    distinct = aggregate(lines, ["node"], "count(*) > 1 AS repeats", "first(line) AS line")
+    hashed = _shingled(distinct, similarity.shingle_chars, "UTF-16LE", 2).selectExpr(
+        "node", "repeats", "element", f"int(element & {(1 << 30) - 1}) % {similarity.rows_per_band} AS row"
+    )
+    least = (f"min(element ^ {(band << 63) // len(bands)}L) AS band{band}" for band in bands)
+    rows = aggregate(hashed, ["node", "row"], "max(repeats) AS repeats", *least)
+    hashes = ", ".join(f"xxhash64({band}, bit_xor(band{band}))" for band in bands)
+    return aggregate(rows, ["node"], "max(repeats) AS repeats", f"array({hashes}) AS bands")
 
-def _fixed_width(line: str) -> str:
-    """Four bytes per character, so that a shingle is found without scanning the line."""
-    return f"encode(make_valid_utf8({line}), 'UTF-32')"
 
+def _shingled(rows: DataFrame, size: int, encoding: str, width: int) -> DataFrame:
+    """One row per shingle of each ``line``, with its hash as ``element`` and its first byte ``at``.
 
-def _shingle_starts(wide: str, size: int) -> str:
-    return f"sequence(1, greatest(1, length({wide}) - {4 * size - 1}), 4)"
+    An encoding of fixed ``width`` lets a shingle be found without scanning the line.
+    """
+    widened = rows.selectExpr("* EXCEPT (line)", f"encode(make_valid_utf8(line), '{encoding}') AS wide")
+    last = f"greatest(1, length(wide) - {width * size - 1})"
+    starts = widened.selectExpr("*", f"explode(sequence(1, {last}, {width})) AS at")
+    return starts.selectExpr("*", f"shiftrightunsigned(xxhash64(substring(wide, at, {width * size})), 1) AS element")

@@ -1,14 +1,15 @@
 import pytest
 
-from emberline.llm import decontamination, linking, shuffles
+from emberline.llm import decontamination, line_dedup, near_dedup, shuffles
 
 
 @pytest.fixture
 def nothing_is_small(monkeypatch: pytest.MonkeyPatch, configure) -> None:
-    """Make small inputs take the joins and tiles that large ones take."""
+    """Make small inputs take the joins and blocks that large ones take."""
     monkeypatch.setattr(shuffles, "BROADCAST_ROWS", 20)
     monkeypatch.setattr(decontamination, "BROADCAST_WORDS", 0)
-    monkeypatch.setattr(linking, "TILE_NODES", 8)
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 8)
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 8)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 

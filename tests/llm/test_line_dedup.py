@@ -1,6 +1,6 @@
 import random
 
-from emberline.llm.line_dedup import DEFAULT_LINE_SIMILARITY, LineSimilarity, dedup_lines, drop_duplicate_lines
+from emberline.llm.line_dedup import LineSimilarity, dedup_lines, drop_duplicate_lines
 from tests.compare import Tables
 from tests.llm.corpus import ODD_DOCUMENTS, bag, changed, documents, groups, prose, whole_rows
 
@@ -53,5 +53,11 @@ def test_an_empty_table_gives_no_rows(spark):
     assert dedup_lines(documents(spark, [])).collect() == []
 
 
-def test_the_standard_bands_have_high_recall():
-    assert DEFAULT_LINE_SIMILARITY.recall > 0.99
+def test_pairs_that_just_reach_the_threshold_are_found(spark):
+    draw, rows = random.Random(0), []
+    for number, shift in enumerate([4, 40] * 1000):
+        # Both lines have nine times this many shingles, and share eight of those nine parts.
+        text = "".join(draw.choices("abcdefghijklmnopqrstuvwxyzé", k=10 * shift + 6))
+        rows.append((number, f"{text[:-shift]}\n{text[shift:]}"))
+    found = bag(dedup_lines(documents(spark, rows)).where("removed_lines = array(1)").selectExpr("length(text)"))
+    assert found[42,] > 980 and found[366,] > 990

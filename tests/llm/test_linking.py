@@ -1,8 +1,9 @@
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise
 
+from emberline.llm.block_jaccard import similar_in_blocks
 from emberline.llm.components import connected_components
-from emberline.llm.linking import linked_components, shared_postings
+from emberline.llm.neighbourhoods import merged_components, shared_postings
 from emberline.llm.shuffles import look_up, with_group_values
 from tests.llm.corpus import bag, table
 
@@ -22,24 +23,36 @@ def test_chains_stars_and_loops_become_components(spark):
     assert found == set(map(frozenset, [range(300), shuffled, range(1000, 2000), [7000]]))
 
 
-def test_a_crowd_costs_few_comparisons_and_its_only_link_to_a_stranger_is_found(spark):
-    crowd, stranger, friend, tried = 3000, 3000, 1234, []
-    nodes = spark.range(crowd + 2).selectExpr("id AS node", "id AS length")
+def test_a_crowd_costs_few_copies_and_its_only_link_to_a_stranger_is_found(spark):
+    crowd, stranger, friend, copies = 3000, 1, 1234, []
 
-    def confirm(pairs):
-        tried.append(pairs.count())
-        return pairs.where(f"greatest(a, b) < {crowd} OR least(a, b) = {friend} AND greatest(a, b) = {stranger}")
+    def find_links(places):
+        copies.append(places.count())
+        residents = places.where("NOT is_visitor").selectExpr("block", "node AS a")
+        met = residents.join(places.selectExpr("block", "node AS b"), "block")
+        return met.where(f"a > 1 AND b = {crowd - 1} OR a = {friend} AND b = {stranger}").select("a", "b")
 
-    postings = shared_postings(nodes.selectExpr("node", "explode(array(1L, 2L, 3L)) AS bucket"))
-    assert partition(linked_components(postings, nodes, confirm)) == {frozenset(range(crowd + 1))}
-    assert sum(tried) < 5 * crowd
+    postings = shared_postings(spark.range(crowd).selectExpr("id AS node", "explode(array(1L, 2L, 3L)) AS bucket"))
+    assert partition(merged_components(postings, 1, find_links, 100)) == {frozenset(range(1, crowd))}
+    assert sum(copies) < 2.1 * crowd
+
+
+def test_all_similar_sets_of_a_block_are_linked_across_its_tiles(spark):
+    draw = random.Random(0)
+    sets = [draw.choices(range(9), k=draw.randint(1, 12)) for _ in range(130)]
+    values = table(spark, enumerate(sets), "node bigint, members array<bigint>")
+    places = values.selectExpr("7L AS block", "node", "node AS component", "node >= 64 AS is_visitor")
+    links = similar_in_blocks(places, values, lambda rows: rows.selectExpr("*", "explode(members) AS element"), 80)
+    pairs = [(a, b, set(sets[a]), set(sets[b])) for a, b in combinations(range(130), 2) if a < 64]
+    assert bag(links) == bag((a, b) for a, b, one, other in pairs if 5 * len(one & other) >= 4 * len(one | other))
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, nothing_is_small, configure):
     configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(6000).selectExpr("id", "IF(id % 2 = 0, -1, id) AS key")
     firsts = rows.groupBy("key").min("id").toDF("key", "first")
-    for joined in (with_group_values(rows, ["key"], "min(id) AS first", spread_by="id"), look_up(rows, firsts, "key", "id")):
+    grouped = with_group_values(rows, ["key"], "min(id) AS first", spread_by="id")
+    for joined in (grouped, look_up(rows, firsts, "key", "id")):
         found = joined.selectExpr("id", "first", "spark_partition_id()").collect()
         assert bag(row[:2] for row in found) == bag((number, number % 2 * number) for number in range(6000))
         assert max(bag(row[2:] for row in found).values()) < 800
