@@ -10,7 +10,6 @@ from emberline.functions.sql import aggregate, union_all
 from emberline.operators.observations import TOTALS
 from emberline.operators.outlines import with_outlines
 from emberline.operators.skew import hot_keys, with_salts
-from emberline.runtime import checkpoint
 
 _KINDS = ("pop", "fuel")
 
@@ -26,14 +25,16 @@ def intermix_totals(residential: DataFrame, fuel: DataFrame, config: Config = DE
     ).where(is_intermix("pop_rows > 0", "accum_fuel_rel_area", config))
 
 
-def intermix(residential: DataFrame, fuel: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
+def intermix(
+    residential: DataFrame, fuel: DataFrame, config: Config = DEFAULT_CONFIG, totals: DataFrame | None = None
+) -> DataFrame:
     """Each housing observation of an intermix polygon beside each of its fuel observations.
 
     The pairs are the result here. Those of a hot polygon are split over a grid of salts, so
-    that neither its housing rows nor its fuel rows end up in one task. The totals serve several
-    steps, so they are computed once, right away.
+    that neither its housing rows nor its fuel rows end up in one task. Several steps read the
+    ``intermix_totals``, so a caller that need not stay lazy should pass them from a checkpoint.
     """
-    totals = checkpoint(intermix_totals(residential, fuel, config))
+    totals = intermix_totals(residential, fuel, config) if totals is None else totals
     hot = hot_keys(totals, "id_polygon", pop="pop_rows", fuel="fuel_rows")
     keys = ["id_polygon", "pop_salt", "fuel_salt"]
     pairs = with_salts(totals, hot)

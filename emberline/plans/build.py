@@ -17,7 +17,7 @@ from emberline.config import DEFAULT_CONFIG, Config, InvalidConfigError
 from emberline.functions.sql import one_of, text
 from emberline.operators import exposure
 from emberline.operators.keys import require_unique
-from emberline.operators.outlines import with_bounding_box
+from emberline.operators.outlines import usable, with_bounding_box, with_measures
 from emberline.operators.skew import look_up
 from emberline.plans.analysis import Analysis
 from emberline.plans.stored import (
@@ -63,8 +63,9 @@ def _stages(classed_land: Callable[[], Tables], config: Config, within: Sequence
     def summary(done: Tables) -> Tables:
         if within:
             return {"interface": exposure.interface(all_bands(done), done["residentialpolygons"], within)}
-        boxed = exposure.interface(all_bands(done), with_bounding_box(done["residentialpolygons"]), BOX)
-        return {"interface": in_order_of_place(checkpoint(boxed))}
+        exposed = exposure.exposure_summary(all_bands(done)).join(done["residentialpolygons"], "id_polygon")
+        measured = with_measures(in_order_of_place(with_bounding_box(exposed)))
+        return {"interface": measured.select(*exposure.INTERFACE_COLUMNS, *BOX)}
 
     polygon_tables, pair_tables = ["fuelpolygons", "residentialpolygons"], list(PAIR_TABLES.values())
     return [
@@ -108,7 +109,9 @@ def build_products(
         analysis = analysis.revised(*map(build.read, ledgers))
 
     def classed_land() -> Tables:
-        land = checkpoint(in_order_of_place(with_bounding_box(analysis.land)))
+        # A sort reads its input twice, so outlines are checked after it.
+        boxed = with_bounding_box(analysis.totals.join(analysis.polygons, "id_polygon"))
+        land = checkpoint(usable(in_order_of_place(boxed)))
         fuel_land, housing = (
             land.where(f"{rows} > 0").select("id_polygon", "geom", f"accum_{kind}_rel_area", f"accum_{kind}_ha", *BOX)
             for kind, rows in (("fuel", "fuel_rows"), ("pop", "housing_rows"))

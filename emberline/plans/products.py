@@ -39,7 +39,8 @@ def fuel_with_totals(spark: SparkSession, location: str, config: Config = DEFAUL
 def intermix(spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """Each pairing of a housing and a fuel observation in a polygon that has enough fuel to be intermix."""
     analysis = Analysis(spark, location, config)
-    return mixing.intermix(analysis.residential, analysis.fuel, config)
+    totals = checkpoint(analysis.totals.where("is_intermix").withColumnRenamed("housing_rows", "pop_rows"))
+    return mixing.intermix(analysis.residential, analysis.fuel, config, totals)
 
 
 def intermix_polygons(spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG) -> DataFrame:

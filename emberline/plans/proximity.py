@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.config import BANDS, DEFAULT_CONFIG, Config
 from emberline.functions.sql import aggregate, double
 from emberline.operators.coverage import zone_coverage
+from emberline.operators.exposure import exposure_summary
 from emberline.operators.frontage import frontage, fronting_stretches
 from emberline.operators.nearest import nearest_join
 from emberline.operators.outlines import with_measures
@@ -58,9 +59,11 @@ def exposure_screening(spark: SparkSession, location: str, config: Config = DEFA
 def exposed_area_clipped(spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The share of each exposed housing polygon that really lies inside the zones of each band."""
     analysis = Analysis(spark, location, config)
-    exposed = checkpoint(analysis.exposed)
-    partly_exposed = analysis.polygons.join(exposed.where("NOT selfexposed"), "id_polygon", "left_semi")
-    coverage = zone_coverage(partly_exposed.select("id_polygon", "geom"), analysis.sources, config.distances)
+    pairs, outlines = checkpoint(analysis.pairs), analysis.polygons.select("id_polygon", "geom")
+    exposed = exposure_summary(pairs)
+    partly_exposed = outlines.join(exposed.where("NOT selfexposed"), "id_polygon", "left_semi")
+    exposing = outlines.join(pairs.selectExpr("fuel_polygon AS id_polygon").distinct(), "id_polygon")
+    coverage = zone_coverage(partly_exposed, exposing, config.distances)
     shares = (
         f"CASE WHEN selfexposed THEN 1D WHEN exposure{band}_cardinality = 0 THEN 0D ELSE covered{band} END"
         f" AS covered{band}"

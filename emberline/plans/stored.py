@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from emberline.config import BANDS, Config
 from emberline.functions.geohash import cell_degrees, z_order
-from emberline.functions.sql import Point, pin, text, union_all
+from emberline.functions.sql import Point, clamp, pin, text, union_all
 from emberline.operators.exposure import PAIR_KEY, interface_polygons
 from emberline.operators.grid import Grid
 from emberline.operators.intermix import intermix, intermix_polygons
@@ -107,7 +107,10 @@ class Build(TableSet):
     """The published products at a location, all from one run."""
 
     # Ids say nothing about place, so Bloom filters are what lets a reader of one polygon skip row groups.
+    # Coordinates hardly repeat, so only the codes are worth a dictionary.
     WRITE_OPTIONS: ClassVar[Mapping[str, str]] = {
+        "parquet.enable.dictionary": "false",
+        "parquet.enable.dictionary#category": "true",
         "parquet.bloom.filter.adaptive.enabled": "true",
         **{f"parquet.bloom.filter.enabled#{name}": "true" for name in ("id_polygon", *PAIR_KEY)},
     }
@@ -194,7 +197,8 @@ def in_order_of_place(rows: DataFrame) -> DataFrame:
     Vast shapes come last, where they do not widen the boxes of ordinary files.
     """
     grid = Grid(cell_degrees(_PLACE_BITS))
-    cells = pin(rows, place_x=grid.index("xmin"), place_y=grid.index("ymin"))
+    west, south = clamp("xmin", "-180D", "180D"), clamp("ymin", "-90D", "90D")
+    cells = pin(rows, place_x=grid.index(west), place_y=grid.index(south))
     is_vast = f"greatest(xmax - xmin, ymax - ymin) > {_VAST_DEG}D"
     placed = pin(cells, is_vast=is_vast, place=z_order(Point("place_x", "place_y"), _PLACE_BITS))
     return placed.orderBy("is_vast", "place").select(*rows.columns)
