@@ -40,7 +40,6 @@ _LOOKAHEAD = 3
 _CACHED_PIECES = 250_000
 _CACHED_PIECE_CHARS = 64
 _DECODED_AT_ONCE = 256
-_CHUNK_COLUMNS = "doc_id bigint, text_hash bigint, start bigint, text string"
 
 
 @dataclass(frozen=True)
@@ -79,18 +78,20 @@ def encode(
 
     ``audited`` adds ``decoded_sha256``, the digest of what the ids decode to, without a second Python worker.
     """
-    texts = keyed(docs).selectExpr("bigint(doc.id) AS doc_id", "doc.text_hash", "text")
+    texts = keyed(docs).selectExpr("doc.id AS doc_id", "doc.text_hash", "text")
+    id_column = f"doc_id {dict(texts.dtypes)['doc_id']}"
+    chunk_columns = f"{id_column}, text_hash bigint, start bigint, text string"
     is_short = f"length(text) <= {chunk_chars + overlap_chars}"
 
     def encoded(rows: DataFrame, step: Callable[..., Iterator[tuple]]) -> DataFrame:
-        columns = "doc_id bigint, token_ids array<int>"
+        columns = f"{id_column}, token_ids array<int>"
         if not audited:
             return map_rows(rows, partial(step, vocabulary=vocabulary), columns)
         return map_rows(rows, partial(_audited, step=step, vocabulary=vocabulary), f"{columns}, decoded_sha256 string")
 
     cut = partial(_chunks, size=chunk_chars, overlap=overlap_chars)
-    chunks = map_rows(texts.where(f"NOT {is_short}"), cut, _CHUNK_COLUMNS).repartition("doc_id", "text_hash", "start")
-    scanned = map_rows(chunks, _with_piece_lengths, f"{_CHUNK_COLUMNS}, lengths binary")
+    chunks = map_rows(texts.where(f"NOT {is_short}"), cut, chunk_columns).repartition("doc_id", "text_hash", "start")
+    scanned = map_rows(chunks, _with_piece_lengths, f"{chunk_columns}, lengths binary")
     ordered = scanned.repartition("doc_id", "text_hash").sortWithinPartitions("doc_id", "text_hash", "start")
     return encoded(texts.where(is_short), _encode_whole).union(encoded(ordered, _encode_chunks))
 
