@@ -6,9 +6,9 @@ toxic dictionary does better. Savings above a calibrated threshold are added up
 probability.
 
 Even in a toxic text few words are toxic, and on raw bytes their saving drowns in chance matches of
-syllables and common words. So every word is first replaced by a code of fixed width, which matches
-whole or not at all, and each dictionary is trained on those words of its texts that are clearly
-more frequent there than in the other class.
+syllables and common words. So every word is first replaced by two codes of fixed width, which match
+whole or not at all: one for its stem and one for itself. Each dictionary is trained on those codes of
+its texts that are clearly more frequent there than in the other class.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ from emberline.functions.batches import batch_column
 from emberline.llm.arrays import shingle_hashes, values_of, word_hashes
 from emberline.llm.sampling import labelled_sample
 
-WINDOW_WORDS = 24
+WINDOW_CODES = 24
+STEM_BYTES = 5
 DICTIONARY_BYTES = 1 << 16
-# A word tells of a class if it is this many times as frequent there, and the log-likelihood ratio is this high.
+# A code tells of a class if it is this many times as frequent there, and the log-likelihood ratio is this high.
 _LEAST_LIFT = 4
 _LEAST_EVIDENCE = 6
-_SKETCH_WORDS, _SKETCH_SIZE = 3, 16
+_SKETCH_CODES, _SKETCH_SIZE = 6, 16
 _FOLDS = 5
 _THRESHOLDS = range(8)
 # Zstandard stores a block as it is unless compression pays well. It does, as windows and dictionaries end alike.
@@ -51,7 +52,7 @@ class ToxicityModel:
     coefficients: np.ndarray
 
 
-def train_toxicity_model(labelled: DataFrame, sample_bytes: int = 24 << 20) -> ToxicityModel:
+def train_toxicity_model(labelled: DataFrame, sample_bytes: int = 16 << 20) -> ToxicityModel:
     """Fit a model to the columns ``text`` and ``toxic``, on a sample of about ``sample_bytes`` at most.
 
     Rows without text or with a label other than 0 or 1 are left out, and near copies count once.
@@ -99,14 +100,15 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def _codes(text: str) -> np.ndarray:
     spaced = text if text.isascii() else _WIDE_SEPARATORS.sub(" ", text)
-    return word_hashes(spaced.lower().encode().translate(_ASCII_SEPARATORS).split())
+    words = spaced.lower().encode().translate(_ASCII_SEPARATORS).split()
+    return np.column_stack([~word_hashes([word[:STEM_BYTES] for word in words]), word_hashes(words)]).ravel()
 
 
 def _unrelated(texts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Skip texts that mostly repeat earlier ones. Every word of a much-copied text would seem to tell of its class."""
     seen = set()
     for codes in texts:
-        sketch = set(np.sort(shingle_hashes(codes, _SKETCH_WORDS))[:_SKETCH_SIZE].tolist())
+        sketch = set(np.sort(shingle_hashes(codes, _SKETCH_CODES))[:_SKETCH_SIZE].tolist())
         if 2 * len(sketch & seen) <= len(sketch):
             yield codes
         seen |= sketch
@@ -129,7 +131,7 @@ def _trainer(texts: Sequence[np.ndarray], labels: np.ndarray) -> Callable[[np.nd
 
 
 def _is_telling(own: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Which words tell of a class, from the number of its own and of other texts that hold each."""
+    """Which codes tell of a class, from the number of its own and of other texts that hold each."""
     expected, both = (own.sum() + 1) / (own.sum() + other.sum() + 2), np.maximum(own + other, 1)
     evidence = sum(
         count * np.log(np.maximum(count, 1) / both / share) for count, share in ((own, expected), (other, 1 - expected))
@@ -147,7 +149,7 @@ def _dictionary(codes: np.ndarray) -> bytes:
 
 
 def _windows(codes: np.ndarray) -> list[bytes]:
-    content, width = codes.tobytes(), WINDOW_WORDS * codes.itemsize
+    content, width = codes.tobytes(), WINDOW_CODES * codes.itemsize
     return [content[first : first + width] + _ENDING for first in range(0, len(content), width)]
 
 
