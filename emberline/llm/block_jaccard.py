@@ -13,9 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from emberline.functions.sql import aggregate
-from emberline.llm.shuffles import shuffle_partitions
+from emberline.llm.shuffles import settle, shuffle_partitions
 
 TILE_NODES = 32
+BITMAP_WORDS = 64
 
 
 def similar_in_blocks(
@@ -24,7 +25,8 @@ def similar_in_blocks(
     """Links ``a``, ``b`` between the components of nodes that share a block and whose sets are similar enough.
 
     ``places`` is as in ``merged_components``, and ``values`` has one row per ``node``. ``elements`` turns
-    rows with those values into one row per ``element`` of the set, in which elements may repeat.
+    rows with those values into one row per ``element`` of the set, in which elements may repeat. The link of
+    a node to itself has the ``size`` of its set.
     """
     seats = _seats(places)
     # Rows fan out from here, so Spark must not merge their partitions by size.
@@ -51,7 +53,34 @@ def similar_in_blocks(
         "size", "shared", "sizes", "second_tile[seat] AS b", "posexplode(first_tile) AS (other, a)"
     )
     is_similar = f"100 * shared[other] >= {percent} * (size + sizes[other] - shared[other])"
-    return met.where(f"a != b AND {is_similar}").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    link = "least(a, b) AS a", "greatest(a, b) AS b", "IF(a = b, size, NULL) AS size"
+    return met.where(is_similar).selectExpr(*link).distinct()
+
+
+def promising_places(
+    places: DataFrame, values: DataFrame, elements: Callable[[DataFrame], DataFrame], percent: int
+) -> DataFrame:
+    """The visitors and residents that may be similar to each other. Elements must be hashes that are not negative.
+
+    Each set is folded into a bitmap. Two bitmaps differ in no more bits than their sets differ in
+    elements, so this rules out no link (Sandes, Teodoro and Melo, "Bitmap Filter", 2020). Where a
+    row has no ``size``, the number of elements with their repeats stands in for it.
+    """
+    places, words = settle(places), range(BITMAP_WORDS)
+    needed = values.repartition(shuffle_partitions(places), "node").join(places.select("node").distinct(), "node")
+    marks = elements(needed).selectExpr("node", "element", f"int(shiftright(element, 6) & {BITMAP_WORDS - 1}) AS word")
+    bits = "bit_or(shiftleft(1L, int(element & 63))) AS bits"
+    by_word = aggregate(marks, ["node", "word"], bits, "count(*) AS marks")
+    folded = (f"bit_or(IF(word = {word}, bits, 0L)) AS bits{word}" for word in words)
+    mapped = places.join(settle(aggregate(by_word, ["node"], "sum(marks) AS marks", *folded)), "node")
+
+    visitors, residents = mapped.where("is_visitor").alias("v"), mapped.where("NOT is_visitor").alias("r")
+    differing = " + ".join(f"bit_count(v.bits{word} ^ r.bits{word})" for word in words)
+    sizes = "coalesce(v.size, v.marks) + coalesce(r.size, r.marks)"
+    may_link = f"v.component != r.component AND {100 + percent} * ({differing}) <= {100 - percent} * ({sizes})"
+    both = ", ".join(f"struct({side}.node, {side}.component, {side}.is_visitor)" for side in "vr")
+    pairs = visitors.join(residents, "block").where(may_link)
+    return settle(pairs.selectExpr("block", f"inline(array({both}))").distinct())
 
 
 def _seats(places: DataFrame) -> DataFrame:

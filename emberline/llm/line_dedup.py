@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.sql import aggregate, pin, text, union_all
-from emberline.llm.block_jaccard import similar_in_blocks
+from emberline.llm.block_jaccard import promising_places, similar_in_blocks
 from emberline.llm.documents import keyed, packed
 from emberline.llm.neighbourhoods import merged_components, shared_postings
-from emberline.llm.shuffles import broadcast_if_few, holds_few, look_up, settle, with_group_values
+from emberline.llm.shuffles import holds_few, look_up, settle, with_group_values
 
 BLOCK_LINES = 24
 _LINES = r"split(text, '\n', -1)"
@@ -60,7 +60,7 @@ def drop_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = DEFAULT_L
 
 
 def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    removals = broadcast_if_few(settle(_removals(docs, similarity)), "sum(size(places))")
+    removals = settle(_removals(docs, similarity))
     joined = pin(packed(docs).join(removals, "doc", "left"), lines=_LINES, removed_lines="coalesce(places, array())")
     left = r"array_join(transform(array_except(sequence(0, size(lines) - 1), places), place -> lines[place]), '\n')"
     n_lines = "bigint(IF(text = '', 0, size(lines)))"
@@ -85,8 +85,11 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return _shingled(rows, similarity.shingle_chars, "UTF-32", 4)
 
     texts = settle(found.where("line IS NOT NULL").select("node", "line").dropDuplicates(["node"]))
-    find_links = partial(similar_in_blocks, values=texts, elements=shingles, percent=similarity.percent)
-    components = merged_components(postings, 1, find_links, BLOCK_LINES)
+    find_links, sift = (
+        partial(step, values=texts, elements=shingles, percent=similarity.percent)
+        for step in (similar_in_blocks, promising_places)
+    )
+    components = merged_components(postings, 1, find_links, BLOCK_LINES, similarity.percent, sift)
 
     placed = look_up(found.drop("line"), components, "node", "doc, place", "left", holds_few(components))
     occurrences = placed.selectExpr("doc", "place", "coalesce(component, node) AS group")

@@ -121,9 +121,9 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     def find_links(places: DataFrame) -> DataFrame:
         filled = places.join(contents, "node").select("block", "is_visitor", "node", "component", "content")
         blocks = filled.repartition("block").sortWithinPartitions("block", "is_visitor", "node")
-        return map_rows(blocks, partial(_links, similarity=similarity), "a bigint, b bigint")
+        return map_rows(blocks, partial(_links, similarity=similarity), "a bigint, b bigint, size bigint")
 
-    components = merged_components(prefixes, PREFIX_COLLISIONS, find_links, BLOCK_SETS)
+    components = merged_components(prefixes, PREFIX_COLLISIONS, find_links, BLOCK_SETS, similarity.percent)
 
     # Each step is salted, since one text or one component may hold a large share of the rows.
     linked_sets = sets.select("node", "digest").join(components, "node").select("digest", "component")
@@ -167,7 +167,8 @@ def _links(blocks: Iterable[tuple], similarity: Similarity) -> Iterator[tuple]:
             for at in retained[np.argsort(-collisions[retained])].tolist():
                 if components[at] != component and similarity.links(shingles, residents[at][1]):
                     components[components == components[at]] = component
-                    yield node, residents[at][0]
+                    yield node, residents[at][0], None
             if not is_visitor:
+                yield node, node, len(shingles)
                 residents.append((node, shingles))
                 components, signatures = np.append(components, component), np.vstack([signatures, signature])

@@ -1,13 +1,14 @@
 """From posting lists to connected components, by merging the lists block by block inside tasks.
 
-Items are *nodes*, with numbers that are not negative, and a ``bucket`` names each list. Any two nodes that
+Sets are *nodes*, with numbers that are not negative, and a ``bucket`` names each list. Any two nodes that
 share enough lists meet in some block, unless they are already known to be connected. Pairs of candidates
 are never listed: a node travels once to each of its blocks.
 
 1. Each node follows a *hub*, the most central node with which it shares enough lists. A hub's followers are
    cut into blocks, and the hub visits them all. That connects a crowd of near copies at linear cost.
 2. The nodes now form *groups*: the components, and for each hub the *strays* that it did not connect.
-   Where two groups share enough lists, the nodes of the smaller visit the blocks of the larger.
+   They are split by the size of their sets. Where two groups share enough lists and their sizes allow a
+   link, the nodes of the smaller group visit the blocks of the larger.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from emberline.llm import shuffles
 from emberline.llm.components import connected_components
 from emberline.llm.shuffles import holds_few, look_up, settle, with_group_values
 
+# Within a group, the sizes of sets differ by this factor at most.
+_SIZE_STEP = 1.1
+
 
 def shared_postings(postings: DataFrame, broadcast_above: int = 2) -> DataFrame:
     """The rows of ``node`` and ``bucket`` whose list has other nodes too, with its ``size``.
@@ -47,30 +51,41 @@ def shared_postings(postings: DataFrame, broadcast_above: int = 2) -> DataFrame:
 
 
 def merged_components(
-    postings: DataFrame, min_shared: int, find_links: Callable[[DataFrame], DataFrame], block_nodes: int
+    postings: DataFrame,
+    min_shared: int,
+    find_links: Callable[[DataFrame], DataFrame],
+    block_nodes: int,
+    percent: int,
+    sift: Callable[[DataFrame], DataFrame] = lambda places: places,
 ) -> DataFrame:
     """``node`` and ``component`` for every node with a link, from settled rows of ``node``, ``bucket`` and ``size``.
 
     ``find_links`` takes rows of ``block``, ``node``, ``component`` and ``is_visitor``. It must return
     links ``a``, ``b`` that connect each node with every similar node of its block that is no visitor.
-    A block has about ``block_nodes`` of those at most.
+    A block has about ``block_nodes`` of those at most. A link of a node to itself may tell the ``size`` of its
+    set, which then visits no sets that are too large or too small to share ``percent`` of their union. Few visits
+    of the second step yield a link, and ``sift`` may use each row's ``size`` to drop those that cannot.
     """
     followers = settle(_counted(_with_hubs(postings, min_shared), block_nodes))
     residents = _residents(followers.where("node != group").selectExpr("*", "node AS component"), "group")
     hubs = residents.selectExpr("block", "group AS node", "group AS component", "true AS is_visitor").distinct()
-    components = settle(connected_components(find_links(residents.drop("group").union(hubs))))
+    found = settle(find_links(residents.drop("group").union(hubs)))
+    components = settle(connected_components(found.where("a != b")))
 
-    grouped = settle(_counted(_regrouped(followers, components), block_nodes))
-    visits = settle(_visits(postings, grouped, min_shared))
+    regrouped = _regrouped(followers, components, found.where("a = b").selectExpr("a AS node", "size"))
+    grouped = settle(_counted(regrouped, block_nodes, "min(size) AS smallest", "max(size) AS largest"))
+    visits = settle(_visits(postings, grouped, min_shared, percent))
     if visits.isEmpty():
         return components
     are_few = holds_few(visits)
     hosts = look_up(grouped, visits.selectExpr("host AS group"), "group", "node", "left_semi", are_few)
     visitors = look_up(grouped, visits, "group", "node", are_few=are_few)
     copies = visitors.selectExpr("*", "explode(sequence(0, host_blocks - 1)) AS part").selectExpr(
-        "xxhash64(host, part) AS block", "node", "component", "true AS is_visitor"
+        "xxhash64(host, part) AS block", "node", "component", "true AS is_visitor", "size"
     )
-    return settle(connected_components(find_links(_residents(hosts).union(copies)).union(components)))
+    places = sift(_residents(hosts, "size").union(copies))
+    further = settle(find_links(places).where("a != b").select("a", "b"))
+    return settle(connected_components(further.union(components)))
 
 
 def _with_hubs(postings: DataFrame, min_shared: int) -> DataFrame:
@@ -81,29 +96,35 @@ def _with_hubs(postings: DataFrame, min_shared: int) -> DataFrame:
     return aggregate(offers, ["node"], f"coalesce(max(IF(lists >= {min_shared}, centre, NULL)).node, node) AS group")
 
 
-def _counted(nodes: DataFrame, block_nodes: int) -> DataFrame:
-    sizes = "count(*) AS members", f"1 + (count(*) - 1) DIV {block_nodes} AS blocks"
-    return with_group_values(nodes, ["group"], *sizes, spread_by="node")
+def _counted(nodes: DataFrame, block_nodes: int, *further: str) -> DataFrame:
+    counts = "count(*) AS members", f"1 + (count(*) - 1) DIV {block_nodes} AS blocks"
+    return with_group_values(nodes, ["group"], *counts, *further, spread_by="node")
 
 
-def _regrouped(followers: DataFrame, components: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``component`` and new ``group``. Groups of strays get negative numbers."""
-    are_few = holds_few(components)
-    placed = look_up(followers, components, "node", "node", "left", are_few)
+def _regrouped(followers: DataFrame, components: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each ``node`` with its new ``group``, which is its ``kin`` split by size. The kin of strays is negative."""
+    are_few = holds_few(followers)
+    placed = followers
+    for known in (sizes, components):
+        placed = placed.join(F.broadcast(known) if are_few else known, "node", "left")
     placed = look_up(placed, components.toDF("group", "of_hub"), "group", "node", "left", are_few)
     own = "coalesce(component, node)"
-    group = f"IF(node = group OR component = of_hub, {own}, ~group)"
-    return placed.selectExpr("node", f"{own} AS component", f"{group} AS group")
+    kin = f"IF(node = group OR component = of_hub, {own}, ~group)"
+    group = f"xxhash64({kin}, floor(log({_SIZE_STEP}D, size)))"
+    return placed.selectExpr("node", "size", f"{own} AS component", f"{kin} AS kin", f"{group} AS group")
 
 
-def _visits(postings: DataFrame, grouped: DataFrame, min_shared: int) -> DataFrame:
+def _visits(postings: DataFrame, grouped: DataFrame, min_shared: int, percent: int) -> DataFrame:
     """Which ``group`` has to visit which ``host``. Strays may not have met yet, and so visit each other."""
-    present = postings.join(grouped, "node").select("bucket", "group", "members", "blocks").distinct()
-    is_smaller = "members < host_members OR members = host_members AND group < host"
-    shared = present.join(present.toDF("bucket", "host", "host_members", "host_blocks"), "bucket").where(
-        f"{is_smaller} OR group = host AND group < 0 AND members > 1"
+    traits = "struct(members, group, kin, blocks, smallest, largest)"
+    present = postings.join(grouped, "node").selectExpr("bucket", f"{traits} AS guest").distinct()
+    is_open = "guest.kin != host.kin OR guest.kin < 0 AND (guest.group != host.group OR host.members > 1)"
+    fits = f"100 * least(guest.largest, host.largest) >= {percent} * greatest(guest.smallest, host.smallest)"
+    shared = present.join(present.toDF("bucket", "host"), "bucket").where(
+        f"guest <= host AND ({is_open}) AND coalesce({fits}, true)"
     )
-    return aggregate(shared, ["group", "host", "host_blocks"], "count(*) AS lists").where(f"lists >= {min_shared}")
+    named = shared.selectExpr("guest.group", "host.group AS host", "host.blocks AS host_blocks")
+    return aggregate(named, named.columns, "count(*) AS lists").where(f"lists >= {min_shared}")
 
 
 def _residents(nodes: DataFrame, *kept: str) -> DataFrame:

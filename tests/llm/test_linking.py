@@ -30,10 +30,11 @@ def test_a_crowd_costs_few_copies_and_its_only_link_to_a_stranger_is_found(spark
         copies.append(places.count())
         residents = places.where("NOT is_visitor").selectExpr("block", "node AS a")
         met = residents.join(places.selectExpr("block", "node AS b"), "block")
-        return met.where(f"a > 1 AND b = {crowd - 1} OR a = {friend} AND b = {stranger}").select("a", "b")
+        links = met.where(f"a > 1 AND b = {crowd - 1} OR a = {friend} AND b = {stranger}")
+        return links.selectExpr("a", "b", "bigint(NULL) AS size")
 
     postings = shared_postings(spark.range(crowd).selectExpr("id AS node", "explode(array(1L, 2L, 3L)) AS bucket"))
-    assert partition(merged_components(postings, 1, find_links, 100)) == {frozenset(range(1, crowd))}
+    assert partition(merged_components(postings, 1, find_links, 100, 80)) == {frozenset(range(1, crowd))}
     assert sum(copies) < 2.1 * crowd
 
 
@@ -44,7 +45,8 @@ def test_all_similar_sets_of_a_block_are_linked_across_its_tiles(spark):
     places = values.selectExpr("7L AS block", "node", "node AS component", "node >= 64 AS is_visitor")
     links = similar_in_blocks(places, values, lambda rows: rows.selectExpr("*", "explode(members) AS element"), 80)
     pairs = [(a, b, set(sets[a]), set(sets[b])) for a, b in combinations(range(130), 2) if a < 64]
-    assert bag(links) == bag((a, b) for a, b, one, other in pairs if 5 * len(one & other) >= 4 * len(one | other))
+    expected = [(a, b, None) for a, b, one, other in pairs if 5 * len(one & other) >= 4 * len(one | other)]
+    assert bag(links) == bag(expected + [(node, node, len(set(sets[node]))) for node in range(64)])
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, nothing_is_small, configure):
