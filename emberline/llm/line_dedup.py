@@ -19,8 +19,11 @@ from emberline.llm.block_jaccard import promising_places, similar_in_blocks
 from emberline.llm.documents import keyed, packed
 from emberline.llm.neighbourhoods import merged_components, shared_postings
 from emberline.llm.shuffles import holds_few, look_up, settle, with_group_values
+from emberline.runtime import default_setting
 
 BLOCK_LINES = 24
+# Spark keeps 2 to this power groups per task in its quickest hash map. The usual 16 is too few for a task's lines.
+_QUICK_GROUPS_SETTING = "spark.sql.codegen.aggregate.fastHashMap.capacityBit"
 _LINES = r"split(text, '\n', -1)"
 _SPACE = text(" \t\v\f\r")
 
@@ -60,7 +63,8 @@ def drop_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = DEFAULT_L
 
 
 def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    removals = settle(_removals(docs, similarity))
+    with default_setting(docs.sparkSession, _QUICK_GROUPS_SETTING, "18"):
+        removals = settle(_removals(docs, similarity))
     joined = pin(packed(docs).join(removals, "doc", "left"), lines=_LINES, removed_lines="coalesce(places, array())")
     left = r"array_join(transform(array_except(sequence(0, size(lines) - 1), places), place -> lines[place]), '\n')"
     n_lines = "bigint(IF(text = '', 0, size(lines)))"
@@ -115,13 +119,13 @@ def _banded(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     bands = range(similarity.bands)
     distinct = aggregate(lines, ["node"], "count(*) > 1 AS repeats", "first(line) AS line")
-    hashed = _shingled(distinct, similarity.shingle_chars, "UTF-16LE", 2).selectExpr(
-        "node", "repeats", "element", f"int(element & {(1 << 30) - 1}) % {similarity.rows_per_band} AS row"
-    )
+    # The flag rides in the sign of the row, where it costs the loop over all shingles nothing.
+    row = f"(int(element & {(1 << 30) - 1}) % {similarity.rows_per_band}) ^ IF(repeats, -1, 0) AS row"
+    hashed = _shingled(distinct, similarity.shingle_chars, "UTF-16LE", 2).selectExpr("node", "element", row)
     least = (f"min(element ^ {(band << 63) // len(bands)}L) AS band{band}" for band in bands)
-    rows = aggregate(hashed, ["node", "row"], "max(repeats) AS repeats", *least)
+    rows = aggregate(hashed, ["node", "row"], *least)
     hashes = ", ".join(f"xxhash64({band}, bit_xor(band{band}))" for band in bands)
-    return aggregate(rows, ["node"], "max(repeats) AS repeats", f"array({hashes}) AS bands")
+    return aggregate(rows, ["node"], "min(row) < 0 AS repeats", f"array({hashes}) AS bands")
 
 
 def _shingled(rows: DataFrame, size: int, encoding: str, width: int) -> DataFrame:
