@@ -8,6 +8,7 @@ links make a group. Lines and shingles are known by 63-bit hashes.
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 from functools import partial
 
@@ -86,7 +87,7 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     found = settle(found.selectExpr("doc", "place", "node", "IF(shares_band, line, NULL) AS line"))
 
     def shingles(rows: DataFrame) -> DataFrame:
-        return _shingled(rows, similarity.shingle_chars, "UTF-32", 4)
+        return _shingled(rows, similarity.shingle_chars)
 
     texts = settle(found.where("line IS NOT NULL").select("node", "line").dropDuplicates(["node"]))
     find_links, sift = (
@@ -112,28 +113,27 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _banded(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each distinct line: ``node``, whether it ``repeats``, and the hash of each band.
 
-    One hash per shingle serves all coordinates, as in Li, Owen and Zhang, "One Permutation Hashing"
-    (2012). Its remainder names a row, and its top bits a bin. A band flips those bits before it takes
-    the least hash of a row, which gives the least of its own bin, or of a nearby one if that is empty.
-    Shingles exist only inside one generated loop, and the one shuffle is that of the distinct lines.
+    Every row of every band takes its minimum under a permutation of its own, so bands fail independently
+    however few shingles a line has. Multiplying a 32-bit hash by an odd number is such a permutation, and
+    cannot overflow a ``bigint``. Shingles exist only inside one generated loop, and the one shuffle is that
+    of the distinct lines.
     """
-    bands = range(similarity.bands)
+    rows = similarity.rows_per_band
     distinct = aggregate(lines, ["node"], "count(*) > 1 AS repeats", "first(line) AS line")
-    # The flag rides in the sign of the row, where it costs the loop over all shingles nothing.
-    row = f"(int(element & {(1 << 30) - 1}) % {similarity.rows_per_band}) ^ IF(repeats, -1, 0) AS row"
-    hashed = _shingled(distinct, similarity.shingle_chars, "UTF-16LE", 2).selectExpr("node", "element", row)
-    least = (f"min(element ^ {(band << 63) // len(bands)}L) AS band{band}" for band in bands)
-    rows = aggregate(hashed, ["node", "row"], *least)
-    hashes = ", ".join(f"xxhash64({band}, bit_xor(band{band}))" for band in bands)
-    return aggregate(rows, ["node"], "min(row) < 0 AS repeats", f"array({hashes}) AS bands")
+    shingles = _shingled(distinct, similarity.shingle_chars)
+    hashed = shingles.selectExpr("node", "repeats", "shiftright(element, 31) AS hash")
+    multipliers = random.Random(0).sample(range(1 + (1 << 30), 1 << 31, 2), similarity.bands * rows)
+    least = [f"min(hash * {multiplier}L & {(1 << 32) - 1}L)" for multiplier in multipliers]
+    bands = (f"xxhash64({first}, {', '.join(least[first : first + rows])})" for first in range(0, len(least), rows))
+    return aggregate(hashed, ["node", "repeats"], f"array({', '.join(bands)}) AS bands")
 
 
-def _shingled(rows: DataFrame, size: int, encoding: str, width: int) -> DataFrame:
+def _shingled(rows: DataFrame, size: int) -> DataFrame:
     """One row per shingle of each ``line``, with its hash as ``element`` and its first byte ``at``.
 
-    An encoding of fixed ``width`` lets a shingle be found without scanning the line.
+    Four bytes per character let a shingle be found without scanning the line.
     """
-    widened = rows.selectExpr("* EXCEPT (line)", f"encode(make_valid_utf8(line), '{encoding}') AS wide")
-    last = f"greatest(1, length(wide) - {width * size - 1})"
-    starts = widened.selectExpr("*", f"explode(sequence(1, {last}, {width})) AS at")
-    return starts.selectExpr("*", f"shiftrightunsigned(xxhash64(substring(wide, at, {width * size})), 1) AS element")
+    widened = rows.selectExpr("* EXCEPT (line)", "encode(make_valid_utf8(line), 'UTF-32') AS wide")
+    last = f"greatest(1, length(wide) - {4 * size - 1})"
+    starts = widened.selectExpr("*", f"explode(sequence(1, {last}, 4)) AS at")
+    return starts.selectExpr("*", f"shiftrightunsigned(xxhash64(substring(wide, at, {4 * size})), 1) AS element")

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 from emberline.llm.line_dedup import LineSimilarity, dedup_lines, drop_duplicate_lines
 from tests.compare import Tables
@@ -61,3 +62,22 @@ def test_pairs_that_just_reach_the_threshold_are_found(spark):
         rows.append((number, f"{text[:-shift]}\n{text[shift:]}"))
     found = bag(dedup_lines(documents(spark, rows)).where("removed_lines = array(1)").selectExpr("length(text)"))
     assert found[42,] > 980 and found[366,] > 990
+
+
+def pairs_with_few_shingles(count):
+    """Made-up pairs of lines by kind. The second line adds one shingle to every four, so they share exactly 80 %."""
+    draw, letters = random.Random(0), "abcdefghijklmnopqrstuvwxyzéABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    for _ in range(count):
+        for length in range(10, 35, 4):
+            text = "".join(draw.choices(letters, k=length + (length - 6) // 4))
+            yield f"{length} characters", f"{text[:length]}\n{text}"
+        heading, pattern = "".join(draw.choices(letters, k=10)), "".join(draw.sample(letters, 8)) * 12
+        yield "with an emoji", f"{heading}\n{heading}\N{FIRE}"
+        yield "long but periodic", f"{pattern}\n{pattern}.."
+
+
+def test_lines_with_few_shingles_are_found_at_the_threshold(spark):
+    kinds, texts = zip(*pairs_with_few_shingles(1000), strict=True)
+    found = dedup_lines(documents(spark, list(enumerate(texts)))).where("removed_lines = array(1)")
+    counts = Counter(kinds[row.doc_id] for row in found.collect())
+    assert all(counts[kind] > 990 for kind in set(kinds)), counts
