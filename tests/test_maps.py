@@ -13,6 +13,7 @@ from emberline import Config
 from emberline.operators.grid import Grid
 from emberline.operators.raster import cells_met
 from emberline.operators.web_tiles import TILE_PIXELS, web_tiles
+from emberline.operators.zones import welded, zone_parts
 from emberline.plans import maps
 from emberline.sources.store import TableSet
 from tests import brute_force
@@ -149,3 +150,28 @@ def test_the_tiles_of_a_great_forest_are_drawn_by_several_tasks(spark, configure
     tiles = web_tiles(numbered(spark, "n", [shape([detailed_ring(0, 0, 8000, 120_000)])]), [14])
     tasks = [row[0] for row in tiles.selectExpr("spark_partition_id()").collect()]
     assert len(tasks) > 60 and len(set(tasks)) > 2
+
+
+def test_map_tiles_weld_no_whole_zone(spark, location, sources, out, monkeypatch):
+    monkeypatch.setattr(maps, "welded", lambda *_: pytest.fail("a whole zone was gathered in one row"))
+    zones = maps.map_tiles(spark, location, out=out, zooms=[14]).where("layer = 'zone' AND band = 3")
+    assert {row.id_polygon for row in zones.select("id_polygon").collect()} == sources.keys()
+
+
+def test_the_parts_of_a_zone_join_in_each_tile_without_cracks(spark):
+    forest = numbered(spark, "n", [shape([detailed_ring(0, 0, 3000, 2000)])]).selectExpr("*", "100 AS metres")
+    parts, zooms = zone_parts(forest, ["n"], points_per_part=300).select("n", "geom"), [7, 8, 10, 12, 14]
+    whole = welded(parts, ["n"]).selectExpr("n", "zone AS geom")
+    tiles, expected = (keyed(web_tiles(rows, zooms), "zoom", "tile_x", "tile_y") for rows in (parts, whole))
+    assert parts.count() > 20 and tiles.keys() == expected.keys()
+    for place, tile in tiles.items():
+        brute_force.assert_valid(pieces_of(tile))
+        assert sorted(map(len, tile["pieces"])) == sorted(map(len, expected[place]["pieces"]))
+    geom = records(whole)[0]["geom"]
+    for zoom in zooms:
+        exact, pieces = in_pixels(geom, zoom), drawn(tile for tile in tiles.values() if tile["zoom"] == zoom)
+        x, y = brute_force.spread_points(exact, 1000, margin_deg=3)
+        wrong = brute_force.covers(pieces, x, y) != brute_force.covers(exact, x, y)
+        x1, y1, x2, y2 = brute_force.edges(exact).T
+        start, step = x1 + 1j * y1 - (x + 1j * y)[wrong, None], x2 - x1 + 1j * (y2 - y1)
+        assert (np.abs(start + step * np.clip(-(start / step).real, 0, 1)).min(axis=1) < 2).all()
