@@ -7,16 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.functions.sql import aggregate
 from emberline.llm import bpe, quality, warc
 from emberline.llm.decontamination import find_contamination
+from emberline.llm.filter_audit import audit_filters
 from emberline.llm.language import identify_language, train_language_model
 from emberline.llm.line_dedup import dedup_lines
 from emberline.llm.near_dedup import Similarity, near_duplicate_groups
-from emberline.llm.shuffles import broadcast_if_few, settle, stored
+from emberline.llm.shuffles import broadcast_if_few, look_up, settle, stored
 from emberline.llm.substring_dedup import remove_repeats
 from emberline.llm.toxicity import score_toxicity, train_toxicity_model
-from emberline.runtime import scratch_folder
+from emberline.llm.url_filter import judge_urls, mine_rules
+from emberline.llm.urls import ALLOW, BLOCK, with_parts
+from emberline.runtime import scratch_folder, small_table
 from emberline.sources.tables import Inputs
 
 TOXIC_SCORE = 0.3
+# The hosts and paths that are allowed or blocked whatever the labels say.
+LISTED_URLS = (
+    ("org", "/", ALLOW),
+    ("example.org", "/es/", BLOCK),
+    ("example.org", "/en/1", BLOCK),
+    ("com", "/fr/", ALLOW),
+    ("com", "/de/", BLOCK),
+)
 
 
 def warc_round_trip(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
@@ -49,6 +60,11 @@ def quality_ledger(spark: SparkSession, location: str, out: str | None = None) -
     )
 
 
+def quality_ablations(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
+    """Store the rule ledger of all documents in ``out``, and count what each rule of the current policy costs."""
+    return quality.ablations(stored(quality.build_ledger(_documents(spark, location)), out))
+
+
 def substring_dedup(spark: SparkSession, location: str) -> DataFrame:
     """Remove every repeated string of 400 bytes from all documents, and describe what is left of each."""
     return remove_repeats(_documents(spark, location)).selectExpr(
@@ -108,6 +124,27 @@ def bpe_round_trip(spark: SparkSession, location: str, tokenizers: str | None =
     )
 
 
+def filter_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Count for each source what the five standard filters do to its documents, in each of their orders."""
+    return audit_filters(_documents(spark, location), Inputs(spark, location).table("labels"))
+
+
+def url_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Judge the URLs of all pages by ``LISTED_URLS``, and where none fits by rules mined from the labels.
+
+    A page shows the document whose id is the first number in its path. It is unwanted if a label
+    marks that document as toxic or of low quality.
+    """
+    inputs = Inputs(spark, location)
+    pages = inputs.table("pages")
+    marks = aggregate(inputs.table("labels"), ["doc_id"], "bool_or(quality = 0 OR toxic = 1) AS unwanted")
+    shown = with_parts(pages.select("page_id", "url")).selectExpr(
+        "page_id", "url", "try_cast(regexp_extract(path, '[0-9]+', 0) AS bigint) AS doc_id"
+    )
+    mined = mine_rules(look_up(shown, marks, "doc_id", spread_by="page_id"))
+    return judge_urls(pages, small_table(spark, LISTED_URLS, "host string, path string, verdict string"), mined)
+
+
 def _documents(spark: SparkSession, location: str) -> DataFrame:
     return Inputs(spark, location).table("documents")
 
