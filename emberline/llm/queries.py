@@ -66,13 +66,18 @@ def quality_ablations(spark: SparkSession, location: str, out: str | None = None
 
 
 def substring_dedup(spark: SparkSession, location: str) -> DataFrame:
-    """Remove every repeated string of 400 bytes from all documents, and describe what is left of each."""
+    """Remove every repeated string of 400 bytes from all documents, and give what is left of each.
+
+    In the remaining ``text``, a character that a cut has split is U+FFFD.
+    """
     return remove_repeats(_documents(spark, location)).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept_bytes) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
+        "size(removed_spans) > 0 AS has_duplicates",
+        "make_valid_utf8(string(kept_bytes)) AS text",
     )
 
 
