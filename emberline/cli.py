@@ -19,9 +19,12 @@ from emberline.plans.build import build_areas, build_products, refresh_products
 from emberline.plans.lifecycle import describe_build
 from emberline.plans.reading import LAYERS, Window, read_polygons, read_window
 from emberline.plans.refresh import apply_revisions
-from emberline.plans.stored import Build, register_views
-from emberline.plans.upkeep import STATISTICS, tidy_build
+from emberline.plans.search import Range, find_rows
+from emberline.plans.stored import STORED_PRODUCTS, Build, register_views
+from emberline.plans.upkeep import STATISTICS, superseded_folders, tidy_build
+from emberline.plans.versions import compare_versions
 from emberline.runtime import session_builder
+from emberline.sources.partitions import CELL_DEG
 from emberline.sources.store import NotPublishedError
 from emberline.sources.tables import BASE_EDITION, Inputs, NoEditionError, SchemaError
 
@@ -61,7 +64,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build and publish all products, or resume a stopped build."""
     config, edition = _edited(DEFAULT_CONFIG, options), Inputs(spark, options.location).choose_edition(options.editions)
-    return describe_build(build_products(spark, options.location, options.out, config, edition, options.force))
+    choices = {"force": options.force, "cell_deg": options.cell_deg}
+    return describe_build(build_products(spark, options.location, options.out, config, edition, **choices))
 
 
 def _build_areas(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -77,6 +81,8 @@ def _configure(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     stored = build.config
     if (edited := _edited(stored, options)) != stored:
         build.edit_config(edited)
+    else:
+        build.switch_names()
     return build.read("config")
 
 
@@ -115,10 +121,32 @@ def _polygons(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return read_polygons(spark, options.out, options.ids if has_text_ids else list(map(int, options.ids)))
 
 
+def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Find the rows of a stored product by the values of its numeric columns."""
+    return find_rows(spark, options.out, options.product, dict(options.conditions))
+
+
+def _condition(written: str) -> tuple[str, Range | list[float]]:
+    def number(digits: str) -> float:
+        return int(digits) if digits.removeprefix("-").isdigit() else float(digits)
+
+    column, wanted = written.split("=")
+    if ".." not in wanted:
+        return column, [number(value) for value in wanted.split(",")]
+    low, high = (number(bound) if bound else None for bound in wanted.split(".."))
+    return column, Range(at_least=low, at_most=high)
+
+
+def _diff(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the product rows that differ between two versions of a build, by default the last two."""
+    new = options.new or Build(spark, options.out).version
+    return compare_versions(spark, options.out, options.old or new - 1, new)
+
+
 def _tidy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Rewrite a revised build without its superseded rows, gather statistics and list the folders now unused."""
+    """Gather the column statistics of a build, and list the folders that only its older versions use."""
     build = tidy_build(spark, options.out)
-    for folder in build.superseded_folders():
+    for folder in superseded_folders(build):
         print(f"unused: {folder}")
     return build.read(STATISTICS)
 
@@ -157,9 +185,9 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("build", _build, location, out, editions, parameters).add_argument(
-        "--force", action="store_true", help="start afresh even if this build is finished or under way"
-    )
+    build = command("build", _build, location, out, editions, parameters)
+    build.add_argument("--force", action="store_true", help="start afresh even if this build is finished or under way")
+    build.add_argument("--cell-deg", type=float, default=CELL_DEG, help="width of the partitions by place, in degrees")
     command("build-areas", _build_areas, location, out, editions, parameters).add_argument(
         "--only", nargs="+", metavar="AREA", help="rebuild just these areas"
     )
@@ -170,6 +198,12 @@ def _parser() -> argparse.ArgumentParser:
     command("catalog", _catalog, out).add_argument("namespace")
     command("polygons", _polygons, out).add_argument("ids", nargs="+", metavar="id")
     command("tidy", _tidy, out)
+    diff = command("diff", _diff, out)
+    for version in ("old", "new"):
+        diff.add_argument(version, type=int, nargs="?", help="a version, counted from 1")
+    search = command("search", _search, out)
+    search.add_argument("product", choices=STORED_PRODUCTS)
+    search.add_argument("conditions", type=_condition, nargs="+", help="column=1,2 or column=low..high, ends optional")
     window = command("window", _window, out)
     window.add_argument("layer", choices=LAYERS)
     for side in Window._fields:

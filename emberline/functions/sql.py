@@ -10,6 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# One digit short of the most that Spark allows, so that adding two such numbers rounds nothing.
+EXACT_TYPE = "decimal(37, 25)"
+
 
 class Point(NamedTuple):
     """A point or a vector, as one SQL expression for each coordinate."""
@@ -60,6 +63,16 @@ def total(value: str, where: str = "true") -> str:
     return f"coalesce(sum(IF({where}, {value}, NULL)), 0D)"
 
 
+def exact_sum(value: str, over: str = "") -> str:
+    """The sum of numbers as they are written in decimal, rounded once to a DOUBLE. Of nulls only, it is null.
+
+    So 33.3 + 33.3 + 8.4 is 75 in any order and under any partitioning, which adding doubles does not
+    ensure. Only numbers too large for ``EXACT_TYPE`` fall back on that. ``over`` may hold a window clause.
+    """
+    exact = f"double(try_sum(try_cast({value} AS {EXACT_TYPE})) {over})"
+    return f"coalesce(IF(max(abs(double({value}))) {over} < 1e12D, {exact}, NULL), sum(double({value})) {over})"
+
+
 def stack(names: str, rows: Sequence[Sequence[object]]) -> str:
     """Turn each row into several, with the named columns taken from one of ``rows`` each."""
     return f"stack({len(rows)}, {', '.join(str(value) for row in rows for value in row)}) AS ({names})"

@@ -1,28 +1,31 @@
-"""Intermix: housing that stands within land that is largely fuel."""
+"""Intermix: housing that stands within land that is largely fuel.
+
+The steps are SQL, so that one definition serves DataFrames and views in a catalog alike. A name
+in braces stands for a table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from emberline.config import DEFAULT_CONFIG, Config
-from emberline.functions.cover import is_intermix
-from emberline.functions.sql import aggregate, union_all
+from emberline.functions.sql import double, exact_sum
 from emberline.operators.observations import TOTALS
 from emberline.operators.outlines import with_outlines
-from emberline.operators.skew import hot_keys, with_salts
+from emberline.operators.skew import every_salt, hot_keys_query, own_salt
+
+_OBSERVATIONS = {"pop": "{residential}", "fuel": "{fuel}"}
 
-_KINDS = ("pop", "fuel")
+
+def intermix_query(least_share: str) -> str:
+    """``intermix`` over ``{residential}`` and ``{fuel}``, with an SQL expression for the threshold."""
+    return f"WITH totals AS ({_totals_query(least_share)}) SELECT * FROM ({_pairs_query('totals')})"
 
 
 def intermix_totals(residential: DataFrame, fuel: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """One row per polygon with housing and enough fuel: its four totals, ``pop_rows`` and ``fuel_rows``."""
-    observations = union_all([_named(residential, "pop"), _named(fuel, "fuel")]).where("id_polygon IS NOT NULL")
-    return aggregate(
-        observations,
-        ["id_polygon"],
-        *(f"double(sum({name.removeprefix('accum_')})) AS {name}" for name in TOTALS),
-        *(f"count({kind}_type) AS {kind}_rows" for kind in _KINDS),
-    ).where(is_intermix("pop_rows > 0", "accum_fuel_rel_area", config))
+    query = _totals_query(double(config.intermix_min_fuel_area))
+    return fuel.sparkSession.sql(query, residential=residential, fuel=fuel)
 
 
 def intermix(
@@ -35,13 +38,7 @@ def intermix(
     ``intermix_totals``, so a caller that need not stay lazy should pass them from a checkpoint.
     """
     totals = intermix_totals(residential, fuel, config) if totals is None else totals
-    hot = hot_keys(totals, "id_polygon", pop="pop_rows", fuel="fuel_rows")
-    keys = ["id_polygon", "pop_salt", "fuel_salt"]
-    pairs = with_salts(totals, hot)
-    for kind, observations in zip(_KINDS, (residential, fuel), strict=True):
-        pairs = pairs.join(with_salts(_named(observations, kind), hot, kind), keys)
-    layout = ("{}_type", "{}_rel_area", "{}_ha", "accum_{}_rel_area", "accum_{}_ha")
-    return pairs.select("id_polygon", *(name.format(kind) for kind in _KINDS for name in layout))
+    return fuel.sparkSession.sql(_pairs_query("{totals}"), totals=totals, residential=residential, fuel=fuel)
 
 
 def intermix_polygons(
@@ -51,7 +48,34 @@ def intermix_polygons(
     return with_outlines(intermix_totals(residential, fuel, config), polygons).select("id_polygon", *TOTALS, "geom")
 
 
-def _named(observations: DataFrame, kind: str) -> DataFrame:
-    return observations.selectExpr(
-        "id_polygon", f"category AS {kind}_type", f"rel_area AS {kind}_rel_area", f"ha AS {kind}_ha"
+def _totals_query(least_share: str) -> str:
+    stacked = (f"SELECT '{kind}' AS kind, id_polygon, rel_area, ha FROM {rows}" for kind, rows in _OBSERVATIONS.items())
+    sums = (
+        f"""{exact_sum(f"IF(kind = '{kind}', rel_area, NULL)")} AS accum_{kind}_rel_area,
+            double(sum(IF(kind = '{kind}', ha, NULL))) AS accum_{kind}_ha, count_if(kind = '{kind}') AS {kind}_rows"""
+        for kind in _OBSERVATIONS
+    )
+    return f"""SELECT id_polygon, {", ".join(sums)} FROM ({" UNION ALL ".join(stacked)})
+               WHERE id_polygon IS NOT NULL GROUP BY id_polygon
+               HAVING pop_rows > 0 AND accum_fuel_rel_area >= {least_share}"""
+
+
+def _pairs_query(totals: str) -> str:
+    def salted(rows: str, dealt: str | None = None) -> str:
+        salts = {kind: every_salt(f"{kind}_salts") for kind in _OBSERVATIONS}
+        if dealt:
+            salts[dealt] = own_salt(f"{dealt}_salts", ["category", "rel_area", "ha"])
+        named = ", ".join(f"{salt} AS {kind}_salt" for kind, salt in salts.items())
+        return f"(SELECT /*+ BROADCAST(hot) */ own.*, {named} FROM {rows} AS own LEFT JOIN hot USING (id_polygon))"
+
+    columns = (
+        f"""{kind}.category AS {kind}_type, {kind}.rel_area AS {kind}_rel_area, {kind}.ha AS {kind}_ha,
+            accum_{kind}_rel_area, accum_{kind}_ha"""
+        for kind in _OBSERVATIONS
+    )
+    joins = (
+        f"JOIN {salted(rows, kind)} AS {kind} USING (id_polygon, pop_salt, fuel_salt)"
+        for kind, rows in _OBSERVATIONS.items()
     )
+    return f"""WITH hot AS ({hot_keys_query(totals, "id_polygon", pop="pop_rows", fuel="fuel_rows")})
+               SELECT id_polygon, {", ".join(columns)} FROM {salted(totals)} {" ".join(joins)}"""

@@ -1,13 +1,18 @@
-"""Checks that a key is unique."""
+"""Checks that a key is unique, and sets of keys by which rows are picked or dropped."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emberline.functions.sql import aggregate, text, union_all
 from emberline.operators.skew import look_up
+from emberline.runtime import checkpoint
+
+MOST_LISTED_KEYS = 200
+MOST_BROADCAST_KEYS = 1_000_000
 
 
 class DuplicateKeyError(ValueError):
@@ -38,3 +43,37 @@ def require_unique(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> None
     if offender:
         key = ", ".join(f"{column}={offender[column]!r}" for column in keys)
         raise DuplicateKeyError(f"{offender['name']} has {offender['row_count']} rows for {key}")
+
+
+class KeySet:
+    """The distinct ``rows`` of a table of keys, computed once. A key with a null matches nothing.
+
+    A handful of ids become a filter, which reaches Parquet and its Bloom filters. More keys are
+    broadcast, and beyond ``MOST_BROADCAST_KEYS`` they are joined with salts. All three give the same rows.
+    """
+
+    def __init__(self, keys: DataFrame) -> None:
+        self.rows = checkpoint(keys.dropna().distinct())
+        self._first = self.rows.take(MOST_LISTED_KEYS + 1)
+        self._count = len(self._first) if len(self._first) <= MOST_LISTED_KEYS else self.rows.count()
+
+    def __len__(self) -> int:
+        return self._count
+
+    def picked_from(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows that have one of the keys, in the named columns or else in those of the keys' own names."""
+        return self._sifted(rows, columns or self.rows.columns, True)
+
+    def dropped_from(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The other rows."""
+        return self._sifted(rows, columns or self.rows.columns, False)
+
+    def _sifted(self, rows: DataFrame, columns: Sequence[str], is_wanted: bool) -> DataFrame:
+        if self._count <= MOST_LISTED_KEYS and len(columns) == 1:
+            is_listed = F.col(columns[0]).isin([key for (key,) in self._first])
+            return rows.where(is_listed if is_wanted else ~is_listed.eqNullSafe(True))
+        keys, how = self.rows.toDF(*columns), "left_semi" if is_wanted else "left_anti"
+        if self._count <= MOST_BROADCAST_KEYS:
+            return rows.join(F.broadcast(keys), list(columns), how).select(*rows.columns)
+        whole = f"struct({', '.join(columns)}) AS whole_key"
+        return look_up(rows.selectExpr("*", whole), keys.selectExpr(whole), "whole_key", how=how).select(*rows.columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from emberline.config import DEFAULT_CONFIG, Config
 from emberline.functions.cover import is_fuel, is_housing, is_intermix
-from emberline.functions.sql import aggregate, union_all
+from emberline.functions.sql import aggregate, exact_sum, union_all
 from emberline.operators.skew import look_up
 
 TOTALS = ("accum_pop_rel_area", "accum_pop_ha", "accum_fuel_rel_area", "accum_fuel_ha")
@@ -27,8 +27,7 @@ def polygon_totals(observations: DataFrame, kind: str) -> DataFrame:
     return aggregate(
         observations.where("id_polygon IS NOT NULL"),
         ["id_polygon"],
-        f"double(sum(rel_area)) AS accum_{kind}_rel_area",
-        f"double(sum(ha)) AS accum_{kind}_ha",
+        *_totals(kind, "rel_area", "ha"),
     )
 
 
@@ -52,15 +51,17 @@ def cover_totals(cover: DataFrame, config: Config = DEFAULT_CONFIG) -> DataFrame
         ["id_polygon"],
         f"count_if({housing_row}) AS housing_rows",
         f"count_if({fuel_row}) AS fuel_rows",
-        *(
-            f"double(sum(IF({wanted}, {column}, NULL))) AS accum_{kind}_{measure}"
-            for kind, wanted in (("pop", housing_row), ("fuel", fuel_row))
-            for measure, column in (("rel_area", "superf_por"), ("ha", "superf_ha"))
-        ),
+        *_totals("pop", f"IF({housing_row}, superf_por, NULL)", f"IF({housing_row}, superf_ha, NULL)"),
+        *_totals("fuel", f"IF({fuel_row}, superf_por, NULL)", f"IF({fuel_row}, superf_ha, NULL)"),
     )
     return totals.selectExpr("*", f"{is_intermix('housing_rows > 0', 'accum_fuel_rel_area', config)} AS is_intermix")
 
 
+def _totals(kind: str, share: str, hectares: str) -> list[str]:
+    """Shares are held against thresholds, so their sum must not depend on the order of the rows."""
+    return [f"{exact_sum(share)} AS accum_{kind}_rel_area", f"double(sum({hectares})) AS accum_{kind}_ha"]
+
+
 def _observations(cover: DataFrame, category: str) -> DataFrame:
     return cover.selectExpr(
         "id_polygon", f"try_cast({category} AS smallint) AS category", "superf_por AS rel_area", "superf_ha AS ha"

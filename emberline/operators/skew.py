@@ -6,6 +6,8 @@ keys have a single salt, so they cost no copies.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +18,27 @@ ROWS_PER_SALT = 10_000
 LEAST_SHARE_PER_SALT = 1e-6
 
 
-def hot_keys(counts: DataFrame, key: str, **row_counts: str) -> DataFrame:
-    """The hot keys, with as many salts for each named side as its rows need, from one row of counts per key."""
+def hot_keys_query(counts: str, key: str, **row_counts: str) -> str:
+    """SQL for the hot keys, with as many salts for each named side as its rows need, from one row of counts per key."""
     largest = f"greatest(0, {', '.join(row_counts.values())})"
-    large = counts.where(f"{largest} >= {ROWS_PER_SALT}")
-    per_salt = large.selectExpr(f"greatest({ROWS_PER_SALT}, ceil(sum({largest}) * {double(LEAST_SHARE_PER_SALT)}))")
-    hot = large.withColumn("rows_per_salt", per_salt.scalar()).where(f"{largest} >= rows_per_salt")
-    salts = (f"int(1 + {rows} DIV rows_per_salt) AS {side}_salts" for side, rows in row_counts.items())
-    return F.broadcast(hot.selectExpr(key, *salts))
+    large = f"FROM {counts} WHERE {largest} >= {ROWS_PER_SALT}"
+    per_salt = f"SELECT greatest({ROWS_PER_SALT}, ceil(sum({largest}) * {double(LEAST_SHARE_PER_SALT)})) {large}"
+    salts = ", ".join(f"int(1 + {rows} DIV rows_per_salt) AS {side}_salts" for side, rows in row_counts.items())
+    return f"SELECT {key}, {salts} FROM (SELECT *, ({per_salt}) AS rows_per_salt {large}) WHERE {largest} >= rows_per_salt"
+
+
+def hot_keys(counts: DataFrame, key: str, **row_counts: str) -> DataFrame:
+    """The result of ``hot_keys_query``, marked for broadcast."""
+    return F.broadcast(counts.sparkSession.sql(hot_keys_query("{counts}", key, **row_counts), counts=counts))
+
+
+def own_salt(count: str, columns: Sequence[str]) -> str:
+    """One of ``count`` salts. The input partition tells identical rows apart, and is the same when a task is run again."""
+    return f"IF({count} IS NULL, 0, pmod(hash(spark_partition_id(), {', '.join(columns)}), {count}))"
+
+
+def every_salt(count: str) -> str:
+    return f"explode(sequence(0, coalesce({count}, 1) - 1))"
 
 
 def with_salts(rows: DataFrame, hot: DataFrame, side: str | None = None) -> DataFrame:
@@ -31,20 +46,18 @@ def with_salts(rows: DataFrame, hot: DataFrame, side: str | None = None) -> Data
     key, *salt_counts = hot.columns
     salted = rows.join(hot, key, "left")
     for count in salt_counts:
-        if count == f"{side}_salts":
-            # The input partition tells identical rows apart, and is the same when a task is run again.
-            salt = f"IF({count} IS NULL, 0, pmod(hash(spark_partition_id(), {', '.join(rows.columns)}), {count}))"
-        else:
-            salt = f"explode(sequence(0, coalesce({count}, 1) - 1))"
+        salt = own_salt(count, rows.columns) if count == f"{side}_salts" else every_salt(count)
         salted = salted.selectExpr(f"* EXCEPT ({count})", f"{salt} AS {count.removesuffix('s')}")
     return salted
 
 
-def look_up(facts: DataFrame, entries: DataFrame, key: str, counted_in: str | None = None) -> DataFrame:
-    """Inner join of ``facts``, in which a key may be hot, and ``entries``, which has few rows per key.
+def look_up(
+    facts: DataFrame, entries: DataFrame, key: str, counted_in: str | None = None, how: str = "inner"
+) -> DataFrame:
+    """Join ``facts``, in which a key may be hot, to ``entries``, which has few rows per key. ``how`` is inner or left.
 
     ``counted_in`` names a column of ``entries`` that already counts the facts of its key.
     """
     counts = entries if counted_in else aggregate(facts, [key], "count(*) AS fact_rows")
     hot = hot_keys(counts, key, fact=counted_in or "fact_rows")
-    return with_salts(facts, hot, "fact").join(with_salts(entries, hot), [key, "fact_salt"]).drop("fact_salt")
+    return with_salts(facts, hot, "fact").join(with_salts(entries, hot), [key, "fact_salt"], how).drop("fact_salt")

@@ -29,6 +29,7 @@ from emberline.functions.sql import Point, aggregate, columns_besides, double, p
 from emberline.functions.vectors import edges_meet
 from emberline.operators.contact import MOST_REACH, Side, edge_distance, edge_reach, near_edges, vertex_gaps
 from emberline.operators.grid import DEFAULT_GRID, Grid, join_cells, place_points
+from emberline.operators.outlines import BOX
 from emberline.operators.tiles import A, B, P, Q, path_edges, tile_outlines
 from emberline.runtime import checkpoint
 
@@ -157,12 +158,13 @@ def possibly_near(shapes: DataFrame, few: DataFrame, metres: float, grid: Grid =
 
     This keeps the join of a small change with a whole map small. Up to ``MOST_BROADCAST_CELLS``
     cells around ``few`` are broadcast, and more are joined by a shuffle, with the same result.
+    Shapes that bring their box along are judged by it, without a look at their points.
     """
     around = stack("near_x, near_y", [(f"cell_x + {dx}", f"cell_y + {dy}") for dx in (-1, 0) for dy in (-1, 0)])
     cells = checkpoint(tile_outlines(few.select("geom"), grid, metres, packed=True).selectExpr(around).distinct())
     strategy = "broadcast" if cells.count() <= MOST_BROADCAST_CELLS else "merge"
     near = cells.selectExpr("*", "true AS is_near").hint(strategy)
-    west, south, east, north = map(grid.index, bounding_box("geom").values())
+    west, south, east, north = map(grid.index, BOX if BOX[0] in shapes.columns else bounding_box("geom").values())
     placed = pin(shapes, near_x=west, near_y=south, far_x=east, far_y=north)
     marked = placed.join(near, ["near_x", "near_y"], "left")
     return marked.where("is_near OR far_x > near_x + 1 OR far_y > near_y + 1").select(*shapes.columns)

@@ -96,6 +96,12 @@ class Analysis:
         pairs = self._pairs(with_measures(self.land.where("housing_rows > 0")), measure)
         return exposure.exposure_summary(pairs, measure).select(*exposure.INTERFACE_COLUMNS)
 
+    @cached_property
+    def interface_polygons(self) -> DataFrame:
+        """The outlines are those that ``land`` has shuffled already, or that lie in buckets, so none moves for this."""
+        mapped = exposure.interface(self.pairs, self.polygons.select("id_polygon", "geom"), ["geom"])
+        return mapped.select(*exposure.INTERFACE_COLUMNS, "geom")
+
     @cached_property
     def classes(self) -> DataFrame:
         """Every housing polygon as ``'intermix'``, ``'interface'``, ``'both'`` or ``'neither'``."""

@@ -7,7 +7,7 @@ finished stage, and readers see nothing until all are done.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,61 +17,62 @@ from emberline.config import DEFAULT_CONFIG, Config, InvalidConfigError
 from emberline.functions.sql import one_of, text
 from emberline.operators import exposure
 from emberline.operators.keys import require_unique
-from emberline.operators.outlines import usable, with_bounding_box, with_measures
 from emberline.operators.skew import look_up
 from emberline.plans.analysis import Analysis
 from emberline.plans.stored import (
-    BOX,
     CONFIG,
+    OBSERVATION_TABLES,
+    ORDER,
     PAIR_TABLES,
+    PLACE,
+    POLYGON_TABLES,
     STORED_PRODUCTS,
     Build,
     Recipe,
-    all_bands,
-    by_band,
-    in_order_of_place,
+    stored_interface,
+    with_place,
 )
-from emberline.runtime import checkpoint, concurrently, gather
+from emberline.runtime import checkpoint, concurrently, gather, small_table
 from emberline.sources.parameters import config_table
-from emberline.sources.store import NotPublishedError, folder_name
+from emberline.sources.partitions import CELL_DEG, parts_of, write_by_key
+from emberline.sources.store import PART, NotPublishedError, folder_name
 from emberline.sources.tables import BASE_EDITION, Inputs
 
 AREA = "area_code"
-_AREA_FOLDER = "area"
 _AREAS_OF = "areas_of_edition"
 
-Tables = Mapping[str, DataFrame]
-
 
 class _Stage(NamedTuple):
-    """Products that are written together, the key that some must not repeat, and how they follow from earlier ones."""
+    """Products that are written together, the key that some must not repeat, and the step that writes them."""
 
     products: Sequence[str]
     keyed_products: Sequence[str]
     key: Sequence[str]
-    plan: Callable[[Tables], Tables]
+    write: Callable[[], object]
+
+    def run(self, build: Build, parts: set[str] | None = None) -> None:
+        self.write()
+        require_unique({name: build.scan(name, parts) for name in self.keyed_products}, self.key)
 
-    def check(self, done: Tables) -> None:
-        require_unique({name: done[name] for name in self.keyed_products}, self.key)
 
+def _stages(
+    build: Build, write_land: Callable[[], object], config: Config, within: Sequence[str] = (), parts: set[str] | None = None
+) -> list[_Stage]:
+    """The stages that make all partitions, or just ``parts``."""
 
-def _stages(classed_land: Callable[[], Tables], config: Config, within: Sequence[str] = ()) -> list[_Stage]:
-    def pairs(done: Tables) -> Tables:
-        found = exposure.exposure_pairs(done["fuelpolygons"], done["residentialpolygons"], config, within)
-        return by_band(checkpoint(gather(found, *within) if within else found))
+    def write_pairs() -> None:
+        land = (build.scan(name, parts) for name in POLYGON_TABLES)
+        build.write_pairs(exposure.exposure_pairs(*land, config, within, carried=[PART]), parts)
 
-    def summary(done: Tables) -> Tables:
-        if within:
-            return {"interface": exposure.interface(all_bands(done), done["residentialpolygons"], within)}
-        exposed = exposure.exposure_summary(all_bands(done)).join(done["residentialpolygons"], "id_polygon")
-        measured = with_measures(in_order_of_place(with_bounding_box(exposed)))
-        return {"interface": measured.select(*exposure.INTERFACE_COLUMNS, *BOX)}
+    def write_summary() -> None:
+        rows = stored_interface(build.scan_pairs(parts), build.scan("residentialpolygons", parts), within)
+        build.write_parts(["interface"], rows, ORDER["interface"], parts)
 
-    polygon_tables, pair_tables = ["fuelpolygons", "residentialpolygons"], list(PAIR_TABLES.values())
+    pair_tables = list(PAIR_TABLES.values())
     return [
-        _Stage(["fuel", "residential", *polygon_tables], polygon_tables, ["id_polygon"], lambda _: classed_land()),
-        _Stage(pair_tables, pair_tables, exposure.PAIR_KEY, pairs),
-        _Stage(["interface"], ["interface"], ["id_polygon"], summary),
+        _Stage([*OBSERVATION_TABLES, *POLYGON_TABLES], POLYGON_TABLES, ["id_polygon"], write_land),
+        _Stage(pair_tables, pair_tables, exposure.PAIR_KEY, write_pairs),
+        _Stage(["interface"], ["interface"], ["id_polygon"], write_summary),
     ]
 
 
@@ -83,6 +84,7 @@ def build_products(
     edition: int = BASE_EDITION,
     force: bool = False,
     stop_before: str | None = None,
+    cell_deg: float = CELL_DEG,
 ) -> Build:
     """Build and publish all products of an edition at ``out``, along with their parameters.
 
@@ -93,6 +95,7 @@ def build_products(
     Args:
         force: Start afresh in either case, for instance because the input tables have changed.
         stop_before: A product. The build halts, unpublished, ahead of the stage that makes it.
+        cell_deg: The width of the partitions by place. The default divides a large country into about a thousand.
 
     Raises:
         SchemaError: An input lacks a column. Nothing has been written.
@@ -100,39 +103,39 @@ def build_products(
     """
     if stop_before not in (None, *STORED_PRODUCTS):
         raise ValueError(f"{stop_before!r} is none of the products {', '.join(STORED_PRODUCTS)}")
-    recipe, build = Recipe(str(location), edition, config), Build(spark, out)
+    recipe, build = Recipe(str(location), edition, config, cell_deg), Build(spark, out)
     if build.follows(recipe) and not force:
+        build.switch_names()
         return build
 
-    analysis, ledgers = Analysis(spark, location, config, edition), build.revisions_for(recipe)
-    if ledgers:
-        analysis = analysis.revised(*map(build.read, ledgers))
+    original, ledgers = Analysis(spark, location, config, edition), build.revisions_for(recipe)
+    analysis = original.revised(*map(build.read, ledgers)) if ledgers else original
 
-    def classed_land() -> Tables:
-        # A sort reads its input twice, so outlines are checked after it.
-        boxed = with_bounding_box(analysis.totals.join(analysis.polygons, "id_polygon"))
-        land = checkpoint(usable(in_order_of_place(boxed)))
+    def write_polygons(land: DataFrame) -> None:
+        land = checkpoint(gather(with_place(land, cell_deg), PART))
         fuel_land, housing = (
-            land.where(f"{rows} > 0").select("id_polygon", "geom", f"accum_{kind}_rel_area", f"accum_{kind}_ha", *BOX)
+            land.where(f"{rows} > 0").select("id_polygon", "geom", f"accum_{kind}_rel_area", f"accum_{kind}_ha", *PLACE)
             for kind, rows in (("fuel", "fuel_rows"), ("pop", "housing_rows"))
         )
-        return {
-            "fuelpolygons": exposure.with_zones(fuel_land, config),
-            "residentialpolygons": housing,
-            "fuel": analysis.fuel,
-            "residential": analysis.residential,
-            CONFIG: config_table(spark, config),
-        }
+        tables = zip(POLYGON_TABLES, (exposure.with_zones(fuel_land, config), housing), strict=True)
+        concurrently(spark, *(partial(build.write_parts, [name], rows, ORDER[name]) for name, rows in tables))
+
+    def write_observations() -> None:
+        most_rows = original.cover.count()
+        for name, rows in zip(OBSERVATION_TABLES, (analysis.fuel, analysis.residential), strict=True):
+            write_by_key(build, name, rows, ["id_polygon"], most_rows, ORDER[name])
+        build.write(CONFIG, config_table(spark, config))
+
+    def write_land() -> None:
+        concurrently(spark, partial(write_polygons, analysis.land), write_observations)
 
     if force or not build.resume_draft(recipe.fingerprint()):
         build.clear(keep=ledgers)
-    done = {name: build.read(name) for name in STORED_PRODUCTS if name in build}
-    for stage in _stages(classed_land, config):
+    for stage in _stages(build, write_land, config):
         if stop_before in stage.products:
             return Build(spark, out)
-        if stage.products[0] not in done:
-            done |= build.write_all(stage.plan(done))
-            stage.check(done)
+        if stage.products[0] not in build:
+            stage.run(build)
             build.save_draft(recipe.fingerprint())
     build.finish(recipe)
     return build
@@ -146,7 +149,8 @@ def refresh_products(spark: SparkSession, out: str, edited: Config | None = None
     """
     build = Build(spark, out)
     config, recipe = edited or build.config, build.recipe
-    return build_products(spark, recipe.location, out, config, recipe.edition, force=config == recipe.config)
+    is_unedited = config == recipe.config
+    return build_products(spark, recipe.location, out, config, recipe.edition, is_unedited, cell_deg=recipe.cell_deg)
 
 
 def build_edition(
@@ -177,36 +181,25 @@ def build_areas(
         raise InvalidConfigError("Some areas cannot be rebuilt with other parameters than the rest")
     analysis = Analysis(spark, location, config, edition)
     polygons = analysis.polygons.where(f"{AREA} IS NOT NULL" if only is None else one_of(AREA, map(text, only)))
+    parts = None if only is None else _parts_of_areas(spark, only)
 
     def in_areas(observations: DataFrame) -> DataFrame:
         located = look_up(observations, polygons.select("id_polygon", AREA), "id_polygon")
-        return gather(located.select(AREA, *observations.columns), AREA)
+        return _by_area(located.select(AREA, *observations.columns))
 
-    def classed_land() -> Tables:
-        fuel_land = exposure.fuel_land(analysis.fuel, polygons, [AREA])
-        return {
-            "fuelpolygons": exposure.with_zones(gather(fuel_land, AREA), config),
-            "residentialpolygons": gather(exposure.residential_polygons(analysis.residential, polygons, [AREA]), AREA),
+    def write_land() -> None:
+        tables = {
+            "fuelpolygons": exposure.with_zones(_by_area(exposure.fuel_land(analysis.fuel, polygons, [AREA])), config),
+            "residentialpolygons": _by_area(exposure.residential_polygons(analysis.residential, polygons, [AREA])),
             "fuel": in_areas(analysis.fuel),
             "residential": in_areas(analysis.residential),
         }
-
-    def save(name: str, rows: DataFrame) -> DataFrame:
-        filed = rows.selectExpr("*", f"{folder_name(AREA)} AS {_AREA_FOLDER}")
-        if only is None:
-            return build.write(name, filed, [_AREA_FOLDER])
-        filed = checkpoint(filed)
-        codes = f"CAST(array({', '.join(map(text, only))}) AS array<string>)"
-        build.merge(name, filed, [AREA], retired=spark.sql(f"SELECT explode({codes}) AS {AREA}"))
-        return filed
+        concurrently(spark, *(partial(build.write_parts, [name], rows, (), parts) for name, rows in tables.items()))
 
     if only is None:
         build.clear()
-    done: dict[str, DataFrame] = {}
-    for stage in _stages(classed_land, config, [AREA]):
-        planned = stage.plan(done)
-        done |= zip(planned, concurrently(spark, *(partial(save, *table) for table in planned.items())), strict=True)
-        stage.check(done)
+    for stage in _stages(build, write_land, config, [AREA], parts):
+        stage.run(build, parts)
     build.write(CONFIG, config_table(spark, config))
     build.notes[_AREAS_OF] = edition
     build.publish()
@@ -215,7 +208,12 @@ def build_areas(
 
 def read_areas(build: Build, product: str, area_code: str | None = None) -> DataFrame:
     """A product of ``build_areas``. Given an area, only that area's folder is read."""
-    rows = build.read(product)
-    if area_code is not None:
-        rows = rows.where(f"{_AREA_FOLDER} = {folder_name(text(area_code))} AND {AREA} = {text(area_code)}")
-    return rows.drop(_AREA_FOLDER)
+    return build.read(product, None if area_code is None else _parts_of_areas(build.spark, [area_code]))
+
+
+def _by_area(rows: DataFrame) -> DataFrame:
+    return gather(rows.selectExpr("*", f"{folder_name(AREA)} AS {PART}"), PART)
+
+
+def _parts_of_areas(spark: SparkSession, area_codes: Sequence[str]) -> set[str]:
+    return parts_of(_by_area(small_table(spark, zip(area_codes), f"{AREA} string")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import DEFAULT_CONFIG, Config
 from emberline.functions.cover import is_fuel, is_housing
-from emberline.functions.sql import aggregate, total, union_all
+from emberline.functions.sql import aggregate, exact_sum, total, union_all
 from emberline.operators.exposure import zone_contacts
 from emberline.operators.outlines import with_measures
 from emberline.operators.overlap import overlap_join
@@ -42,7 +42,7 @@ def edition_cover_change(
     """The polygons that were added or retired, or whose fuel or housing share changed."""
     earlier, later = editions
     shares = {
-        f"{kind}_{year}": f"sum(IF(edition = {year}, coalesce(IF({wanted}, superf_por, NULL), 0D), NULL))"
+        f"{kind}_{year}": exact_sum(f"IF(edition = {year}, coalesce(IF({wanted}, superf_por, NULL), 0D), NULL)")
         for year in editions
         for kind, wanted in (("fuel", is_fuel(config)), ("housing", is_housing(config)))
     }

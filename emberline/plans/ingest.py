@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import PARAMETERS
@@ -13,7 +11,7 @@ from emberline.functions.utm import ZONE_SRIDS, is_easting_northing, unprojected
 from emberline.operators.keys import require_unique
 from emberline.operators.outlines import with_bounding_box, with_status
 from emberline.operators.skew import look_up
-from emberline.runtime import checkpoint, concurrently, scratch_folder
+from emberline.runtime import checkpoint, scratch_folder
 from emberline.sources.parameters import with_validity
 from emberline.sources.store import TableSet, folder_name
 from emberline.sources.tables import POLYGONS, Inputs, resolve_deliveries
@@ -57,8 +55,9 @@ def import_wkb_outlines(spark: SparkSession, location: str, out: str | None = No
 def reproject_outlines(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Bring outlines that were delivered in UTM back to longitude and latitude, and list each one's outcome.
 
-    The sound ones become a new table ``land_polygons`` in ``out``, where a build can read them beside
-    a cover table. The others go to ``quarantine`` there, as delivered. Nothing is guessed or repaired.
+    The sound ones are published as ``land_polygons`` in ``out``, where a build can read them beside
+    a cover table. The others go to ``quarantine`` there, as delivered. Both tables appear together, and
+    another run replaces them. Nothing is guessed or repaired.
     """
 
     def in_range(point: str) -> str:
@@ -69,13 +68,14 @@ def reproject_outlines(spark: SparkSession, location: str, out: str | None = Non
     degrees = unprojected(f"IF(source_srid = {SRID}, NULL, geom.pieces)", "source_srid")
     converted = checked.where("status = 'ok'").withColumn("degrees", degrees)
     geom = f"IF(source_srid = {SRID}, geom, {outline('degrees')}) AS geom"
-    out = out or scratch_folder(spark, "reprojected")
-    tables = {
-        f"{out}/{POLYGONS}.parquet": converted.selectExpr("id_polygon", geom, "area_code", "source_srid"),
-        f"{out}/quarantine.parquet": checked.where("status != 'ok'"),
-    }
-    concurrently(spark, *(partial(rows.write.parquet, folder) for folder, rows in tables.items()))
-    sound, set_aside = (spark.read.schema(rows.schema).parquet(folder) for folder, rows in tables.items())
+    tables = TableSet(spark, out or scratch_folder(spark, "reprojected"))
+    sound, set_aside = tables.write_all(
+        {
+            POLYGONS: converted.selectExpr("id_polygon", geom, "area_code", "source_srid"),
+            "quarantine": checked.where("status != 'ok'"),
+        }
+    ).values()
+    tables.publish()
     outcomes = union_all([sound.selectExpr("*", "'ok' AS status"), set_aside.drop("geom")])
     return outcomes.select("id_polygon", "source_srid", "status", "geom")
 

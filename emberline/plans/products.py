@@ -88,8 +88,7 @@ def interface(spark: SparkSession, location: str, config: Config = DEFAULT_CONFI
 
 def interface_polygons(spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG) -> DataFrame:
     """The map of exposed housing: ``interface`` with outlines."""
-    analysis = Analysis(spark, location, config)
-    return exposure.interface(analysis.pairs, analysis.polygons, ["geom"]).select(*exposure.INTERFACE_COLUMNS, "geom")
+    return Analysis(spark, location, config).interface_polygons
 
 
 def polygon_measures(spark: SparkSession, location: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import DEFAULT_CONFIG, Config
 from emberline.functions.cover import is_fuel, is_housing, is_housing_code, is_intermix
-from emberline.functions.sql import aggregate, union_all
+from emberline.functions.sql import aggregate, exact_sum, union_all
 from emberline.operators import keys
 from emberline.operators.outlines import with_measures
 from emberline.operators.overlap import overlap_join
@@ -78,7 +78,7 @@ def multi_code_housing(spark: SparkSession, location: str, config: Config = DEFA
         "count_if(is_missed) AS missed_rows",
         "sum(IF(is_missed, superf_ha, NULL)) AS missed_ha",
         f"count_if({is_housing(config)}) AS housing_rows",
-        f"sum(IF({is_fuel(config)}, superf_por, NULL)) AS fuel_share",
+        f"{exact_sum(f'IF({is_fuel(config)}, superf_por, NULL)')} AS fuel_share",
     )
     return per_polygon.where("missed_rows > 0").selectExpr(
         "* EXCEPT (fuel_share)", f"{is_intermix('housing_rows = 0', 'fuel_share', config)} AS would_join_intermix"

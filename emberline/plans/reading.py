@@ -1,38 +1,29 @@
 """Small questions to a large build: what a map window shows, and what is known of one polygon.
 
-Both are plain filters that reach Parquet. The polygon tables are stored in order of place with their
-bounding boxes, and ids have Bloom filters, so most row groups are skipped unread.
+A window opens only the partitions around it, and an id only the partition of its observations. The rest
+is plain filters that reach Parquet, which skips pages by the stored boxes and files by the ids' Bloom filters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.config import BANDS
 from emberline.functions.cover import is_intermix
-from emberline.functions.geodesy import degree_margin
 from emberline.functions.sql import aggregate, double, text, union_all
-from emberline.operators.exposure import PAIR_KEY, interface_polygons
+from emberline.operators.exposure import PAIR_KEY
+from emberline.operators.keys import KeySet
 from emberline.operators.observations import TOTALS
 from emberline.operators.outlines import meeting_box
 from emberline.plans.build import build_products
-from emberline.plans.stored import BOX, POLYGON_AND_HECTARES, STORED_PRODUCTS, Build
-from emberline.runtime import concurrently, scratch_folder
-
-
-class Window(NamedTuple):
-    """A rectangle in degrees. Its edges belong to it."""
-
-    west: float
-    south: float
-    east: float
-    north: float
-
+from emberline.plans.stored import OBSERVATION_TABLES, PLACE, POLYGON_AND_HECTARES, STORED_PRODUCTS, Build
+from emberline.runtime import concurrently, scratch_folder, small_table
+from emberline.sources.partitions import Box, places_near, read_by_key
 
+Window = Box
 ZONE_LAYERS = {f"exposure{band}": band for band in BANDS}
 LAYERS = ("fuelpolygons", "residentialpolygons", "intermix_polygons", "interface_polygons", *ZONE_LAYERS)
 WINDOWS = {
@@ -54,17 +45,14 @@ def read_window(spark: SparkSession, out: str, layer: str, window: Window) -> Da
     build = Build(spark, out)
 
     def near(product: str, metres: float = 0.0) -> DataFrame:
-        margin = degree_margin(metres, window.south, window.north)
-        overlaps = (
-            f"xmax >= {double(window.west - margin.real)} AND xmin <= {double(window.east + margin.real)} AND "
-            f"ymax >= {double(window.south - margin.imag)} AND ymin <= {double(window.north + margin.imag)}"
-        )
-        return build.read_with_boxes(product).where(overlaps).drop(*BOX)
+        west, south, east, north = map(double, window.grown(metres))
+        rows = build.scan(product, places_near(build.folders(product), [window], metres))
+        return rows.where(f"xmax >= {west} AND xmin <= {east} AND ymax >= {south} AND ymin <= {north}").drop(*PLACE)
 
     if layer in ZONE_LAYERS:
         return meeting_box(near("fuelpolygons", build.recipe.config.distances[ZONE_LAYERS[layer]]), layer, *window)
     if layer == "interface_polygons":
-        rows = interface_polygons(near("interface"), near("residentialpolygons"))
+        rows = near("interface")
     elif layer == "intermix_polygons":
         both = near("residentialpolygons").join(near("fuelpolygons").drop("geom"), "id_polygon")
         mixed = both.where(is_intermix("true", "accum_fuel_rel_area", build.config))
@@ -77,8 +65,9 @@ def read_window(spark: SparkSession, out: str, layer: str, window: Window) -> Da
 def read_polygons(spark: SparkSession, out: str, ids: Sequence[int | str]) -> DataFrame:
     """One row per id and row that names it, in any ``product`` stored at ``out``. Unknown ids give none."""
     build, found = Build(spark, out), []
+    wanted = KeySet(small_table(spark, zip(ids), f"id_polygon {dict(build.read('fuel').dtypes)['id_polygon']}"))
     for product in STORED_PRODUCTS:
-        rows = build.read(product)
+        rows = read_by_key(build, product, wanted) if product in OBSERVATION_TABLES else build.read(product)
         keys = [name for name in ("id_polygon", *PAIR_KEY) if name in rows.columns]
         share = next((name for name in _SHARES if name in rows.columns), "NULL")
         named = rows.where(F.col(keys[0]).isin(*ids) | F.col(keys[-1]).isin(*ids)).selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import DEFAULT_CONFIG, Config
 from emberline.functions.cover import is_intermix
-from emberline.functions.sql import aggregate, total, union_all
+from emberline.functions.sql import aggregate, exact_sum, total, union_all
 from emberline.operators.exposure import zone_contacts
 from emberline.operators.ranking import comparable, greedy_cover, with_rank
 from emberline.plans.analysis import OUTER_BAND, Analysis
@@ -54,7 +54,8 @@ def intermix_type_matrix(spark: SparkSession, location: str, config: Config = DE
     Observations are totalled by kind first, so a polygon joins at most one row per listed code.
     """
     analysis = Analysis(spark, location, config)
-    fuel = _by_category(analysis.fuel).selectExpr("*", "sum(rel_area) OVER (PARTITION BY id_polygon) AS fuel_share")
+    fuel_share = exact_sum("rel_area", "OVER (PARTITION BY id_polygon)")
+    fuel = _by_category(analysis.fuel).selectExpr("*", f"{fuel_share} AS fuel_share")
     pop, fuel = (
         rows.selectExpr("id_polygon", f"category AS {kind}_type", f"observations AS {kind}_rows", f"ha AS {kind}_ha")
         for kind, rows in (
@@ -153,6 +154,6 @@ def _by_category(observations: DataFrame) -> DataFrame:
         observations.where("id_polygon IS NOT NULL"),
         ["id_polygon", "category"],
         "count(*) AS observations",
-        "double(sum(rel_area)) AS rel_area",
+        f"{exact_sum('rel_area')} AS rel_area",
         "double(sum(ha)) AS ha",
     )

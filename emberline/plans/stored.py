@@ -3,30 +3,39 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 
 from emberline.config import BANDS, Config
-from emberline.functions.geohash import cell_degrees, z_order
-from emberline.functions.sql import Point, clamp, pin, text, union_all
-from emberline.operators.exposure import PAIR_KEY, interface_polygons
-from emberline.operators.grid import Grid
-from emberline.operators.intermix import intermix, intermix_polygons
-from emberline.runtime import concurrently
+from emberline.functions.sql import text, union_all
+from emberline.operators.exposure import INTERFACE_COLUMNS, PAIR_KEY, exposure_summary
+from emberline.operators.intermix import intermix, intermix_polygons, intermix_query
+from emberline.operators.observations import TOTALS
+from emberline.operators.outlines import BOX, with_bounding_box, with_measures
+from emberline.runtime import gather
+from emberline.sources.catalog import Names, View
 from emberline.sources.parameters import config_table, load_config
-from emberline.sources.store import NotPublishedError, TableSet
+from emberline.sources.partitions import CELL_DEG, by_place
+from emberline.sources.store import PART, TABLE, NotPublishedError, TableSet
 
 CONFIG, _RECIPE, _NAMESPACES = "config", "recipe", "namespaces"
 # The winning revision of every revised polygon, whole, so that a refresh can apply them again.
 LEDGERS = COVER_LEDGER, OUTLINE_LEDGER = "cover_ledger", "outline_ledger"
-# Stored beside the products that have one row per polygon, for readers of a region.
-BOX = ("xmin", "ymin", "xmax", "ymax")
+OBSERVATION_TABLES, POLYGON_TABLES = ("fuel", "residential"), ("fuelpolygons", "residentialpolygons")
 PAIR_TABLES = {band: f"interface{band}" for band in BANDS}
-STORED_PRODUCTS = ("fuel", "residential", "fuelpolygons", "residentialpolygons", *PAIR_TABLES.values(), "interface")
+STORED_PRODUCTS = (*OBSERVATION_TABLES, *POLYGON_TABLES, *PAIR_TABLES.values(), "interface")
+# The order of the rows in a file, which lets Parquet skip the pages that a search or a map window does not need.
+ORDER = {
+    **dict.fromkeys(OBSERVATION_TABLES, ("category", "ha")),
+    **dict.fromkeys(POLYGON_TABLES, ("strip", "xmin")),
+    "interface": ("prevalent_exposure", "exposure1_fuel_ha"),
+}
+# What a polygon's row holds on its place: its box, its strip of latitude and its partition.
+PLACE = (*BOX, "strip", PART)
+_STRIPS_PER_CELL = 16
 # For each product, the polygon that a row is about, and its hectares.
 POLYGON_AND_HECTARES = {
     "fuel": ("id_polygon", "ha"),
@@ -39,32 +48,16 @@ POLYGON_AND_HECTARES = {
     "intermix_polygons": ("id_polygon", "accum_pop_ha"),
     "interface_polygons": ("id_polygon", "exposed_ha"),
 }
-_PLACE_BITS, _VAST_DEG = 16, 0.1
 
-# The products that are never stored, as views over the others in the namespace ``{0}``.
+_LEAST_INTERMIX_SHARE = "(SELECT intermix_min_fuel_area FROM {config})"
+# The products that have no table of their own.
 _DERIVED_VIEWS = {
-    "intermix": """
-        WITH pop_totals AS (
-            SELECT id_polygon, double(sum(rel_area)) AS accum_pop_rel_area, double(sum(ha)) AS accum_pop_ha
-            FROM {0}.residential GROUP BY id_polygon
-        ), fuel_totals AS (
-            SELECT id_polygon, double(sum(rel_area)) AS accum_fuel_rel_area, double(sum(ha)) AS accum_fuel_ha
-            FROM {0}.fuel GROUP BY id_polygon
-        )
-        SELECT id_polygon,
-            r.category AS pop_type, r.rel_area AS pop_rel_area, r.ha AS pop_ha, accum_pop_rel_area, accum_pop_ha,
-            f.category AS fuel_type, f.rel_area AS fuel_rel_area, f.ha AS fuel_ha, accum_fuel_rel_area, accum_fuel_ha
-        FROM pop_totals JOIN fuel_totals USING (id_polygon)
-        JOIN {0}.residential AS r USING (id_polygon) JOIN {0}.fuel AS f USING (id_polygon)
-        WHERE accum_fuel_rel_area >= (SELECT intermix_min_fuel_area FROM {0}.config)""",
-    "intermix_polygons": """
-        SELECT id_polygon, accum_pop_rel_area, accum_pop_ha, accum_fuel_rel_area, accum_fuel_ha, housing.geom
-        FROM {0}.residentialpolygons AS housing JOIN {0}.fuelpolygons USING (id_polygon)
-        WHERE accum_fuel_rel_area >= (SELECT intermix_min_fuel_area FROM {0}.config)""",
-    "interface_polygons": """
-        SELECT exposed.*, housing.geom
-        FROM {0}.interface AS exposed
-        JOIN {0}.residentialpolygons AS housing ON housing.id_polygon = exposed.id_polygon""",
+    "intermix": intermix_query(_LEAST_INTERMIX_SHARE),
+    "intermix_polygons": f"""
+        SELECT id_polygon, {", ".join(TOTALS)}, housing.geom
+        FROM {{residentialpolygons}} AS housing JOIN {{fuelpolygons}} USING (id_polygon)
+        WHERE accum_fuel_rel_area >= {_LEAST_INTERMIX_SHARE}""",
+    "interface_polygons": f"SELECT {', '.join(INTERFACE_COLUMNS)}, geom FROM {{interface}}",
 }
 
 DESCRIPTIONS = {
@@ -93,24 +86,31 @@ COLUMN_DESCRIPTIONS = {
 
 @dataclass(frozen=True)
 class Recipe:
-    """What a build is made from."""
+    """What a build is made from, and the width of the cells in which it is stored."""
 
     location: str
     edition: int
     config: Config
+    cell_deg: float = CELL_DEG
 
     def fingerprint(self) -> str:
         return hashlib.sha256(repr(self).encode()).hexdigest()[:16]
 
 
 class Build(TableSet):
-    """The published products at a location, all from one run."""
+    """The published products at a location, all from one run.
+
+    Observations are divided by the hash of their polygon's id, and polygons by place. A pair, and a row
+    of ``interface``, lies in the partition of its housing polygon. ``interface`` also holds that polygon's
+    outline, so that ``interface_polygons`` needs no join. ``read`` leaves these aids out; ``scan`` shows them.
+    """
 
     # Ids say nothing about place, so Bloom filters are what lets a reader of one polygon skip row groups.
     # Coordinates hardly repeat, so only the codes are worth a dictionary.
     WRITE_OPTIONS: ClassVar[Mapping[str, str]] = {
         "parquet.enable.dictionary": "false",
-        "parquet.enable.dictionary#category": "true",
+        **{f"parquet.enable.dictionary#{name}": "true" for name in ("category", PART)},
+        "parquet.page.row.count.limit": "1000",
         "parquet.bloom.filter.adaptive.enabled": "true",
         **{f"parquet.bloom.filter.enabled#{name}": "true" for name in ("id_polygon", *PAIR_KEY)},
     }
@@ -126,38 +126,55 @@ class Build(TableSet):
         if _RECIPE not in self.notes:
             raise NotPublishedError(f"No finished build of a whole edition lies at {self.location}")
         noted = self.notes[_RECIPE]
-        return Recipe(noted["location"], noted["edition"], Config.from_mapping(noted["config"]))
+        return Recipe(**noted | {"config": Config.from_mapping(noted["config"])})
+
+    def columns(self, name: str) -> list[str]:
+        aids = (*PLACE, "geom") if name == "interface" else PLACE
+        return [column for column in self.schema(name).names if column not in aids]
+
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        return self.scan(name, parts).select(*self.columns(name))
 
-    def read(self, name: str) -> DataFrame:
-        return self.read_with_boxes(name).drop(*BOX)
+    def scan_pairs(self, parts: Collection[str] | None = None) -> DataFrame:
+        return all_bands({name: self.scan(name, parts) for name in PAIR_TABLES.values()})
 
-    def read_with_boxes(self, name: str) -> DataFrame:
-        return super().read(name)
+    def write_pairs(self, pairs: DataFrame, replaced: Collection[str] | None = None) -> None:
+        """Write the three pair tables in one pass, from rows with a ``band`` and a partition."""
+        tables = " ".join(f"WHEN {band} THEN '{name}'" for band, name in PAIR_TABLES.items())
+        filed = pairs.selectExpr("* EXCEPT (band)", f"CASE band {tables} END AS {TABLE}")
+        self.write_parts(list(PAIR_TABLES.values()), gather(filed, TABLE, PART), ["pop_polygon"], replaced)
 
     def clear(self, keep: Sequence[str] = ()) -> None:
         super().clear([*keep, _NAMESPACES])
 
-    def publish(self) -> None:
-        """Publish, and then point the names in the catalog at the new version."""
+    def publish(self, before_switch: Callable[[], object] = lambda: None) -> None:
+        """Publish, and then move the names in the catalog to the new version."""
         super().publish()
-        for namespace in self.notes.get(_NAMESPACES, ()):
-            self._define_views(namespace)
+        self.switch_names(before_switch)
+
+    def switch_names(self, before_switch: Callable[[], object] = lambda: None) -> None:
+        """Move all names of each namespace to this version together. That also mends a switch that failed."""
+        for names in self.names():
+            names.switch(before_switch)
+
+    def names(self) -> list[Names]:
+        return [self._names_in(namespace) for namespace in self.notes.get(_NAMESPACES, ())]
 
     def name_in_catalog(self, namespace: str) -> None:
         """Give the parameters and all eleven products lasting, described names, which follow every publication.
 
-        They are views over the stored files, so no row is copied. Naming a build again changes nothing.
+        Naming a build again changes nothing.
         """
-        self._define_views(namespace)
+        self._names_in(namespace).switch()
         if namespace not in self.notes.setdefault(_NAMESPACES, []):
             self.notes[_NAMESPACES].append(namespace)
             super().publish()
 
     def revisions_for(self, recipe: Recipe) -> Sequence[str]:
         """The ledgers that a new build of the same input tables has to take over."""
-        if _RECIPE in self.notes and COVER_LEDGER in self and replace(self.recipe, config=recipe.config) == recipe:
-            return LEDGERS
-        return ()
+        if _RECIPE not in self.notes or COVER_LEDGER not in self:
+            return ()
+        return LEDGERS if replace(self.recipe, config=recipe.config, cell_deg=recipe.cell_deg) == recipe else ()
 
     def follows(self, recipe: Recipe) -> bool:
         return _RECIPE in self.notes and self.recipe == recipe
@@ -174,34 +191,29 @@ class Build(TableSet):
 
     def relations(self) -> dict[str, DataFrame]:
         """The parameters and all eleven products by name."""
-        return with_derived_products({name: self.read(name) for name in (CONFIG, *STORED_PRODUCTS)}, self.config)
+        stored = {name: self.read(name) for name in (CONFIG, *STORED_PRODUCTS)}
+        mapped = self.scan("interface").select(*self.columns("interface"), "geom")
+        return with_intermix(stored, self.config) | {"interface_polygons": mapped}
 
-    def _define_views(self, namespace: str) -> None:
-        quoted = ".".join(f"`{part.replace('`', '``')}`" for part in namespace.split("."))
+    def _names_in(self, namespace: str) -> Names:
+        views = {name: View(query, DESCRIPTIONS[name], {}) for name, query in _DERIVED_VIEWS.items()}
+        for name in (CONFIG, *STORED_PRODUCTS):
+            columns = {column: COLUMN_DESCRIPTIONS.get(column, "") for column in self.columns(name)}
+            views[name] = View(f"SELECT {', '.join(columns)} FROM {{{name}}}", DESCRIPTIONS[name], columns)
+        return Names(self, namespace, (CONFIG, *STORED_PRODUCTS), views)
 
-        def define(name: str, query: str, columns: Sequence[str] = ()) -> None:
-            comments = {column: f" COMMENT '{meaning}'" for column, meaning in COLUMN_DESCRIPTIONS.items()}
-            listed = f"({', '.join(column + comments.get(column, '') for column in columns)})" if columns else ""
-            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted}.{name} {listed} COMMENT '{DESCRIPTIONS[name]}' AS {query}")
 
-        stored = {name: self.read(name).columns for name in (CONFIG, *STORED_PRODUCTS)}
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted}")
-        views = (partial(define, name, self.query(name, columns), columns) for name, columns in stored.items())
-        concurrently(self.spark, *views)
-        concurrently(self.spark, *(partial(define, name, sql.format(quoted)) for name, sql in _DERIVED_VIEWS.items()))
+def with_place(shapes: DataFrame, cell_deg: float) -> DataFrame:
+    """Add the ``PLACE`` of each usable outline."""
+    boxed = with_bounding_box(shapes).selectExpr("*", f"floor(ymin * {_STRIPS_PER_CELL / cell_deg}D) AS strip")
+    return by_place(boxed, cell_deg)
 
 
-def in_order_of_place(rows: DataFrame) -> DataFrame:
-    """Sort rows with a box along a Z-order curve, so that each file covers a small region.
-
-    Vast shapes come last, where they do not widen the boxes of ordinary files.
-    """
-    grid = Grid(cell_degrees(_PLACE_BITS))
-    west, south = clamp("xmin", "-180D", "180D"), clamp("ymin", "-90D", "90D")
-    cells = pin(rows, place_x=grid.index(west), place_y=grid.index(south))
-    is_vast = f"greatest(xmax - xmin, ymax - ymin) > {_VAST_DEG}D"
-    placed = pin(cells, is_vast=is_vast, place=z_order(Point("place_x", "place_y"), _PLACE_BITS))
-    return placed.orderBy("is_vast", "place").select(*rows.columns)
+def stored_interface(pairs: DataFrame, housing: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``interface`` as they are stored, from the stored pairs and housing polygons."""
+    aids = [name for name in ("geom", *PLACE) if name in housing.columns]
+    exposed = gather(exposure_summary(pairs).join(housing, "id_polygon"), PART)
+    return with_measures(exposed).select(*within, *INTERFACE_COLUMNS, *aids)
 
 
 def all_bands(products: Mapping[str, DataFrame]) -> DataFrame:
@@ -213,14 +225,13 @@ def by_band(pairs: DataFrame) -> dict[str, DataFrame]:
     return {name: pairs.where(f"band = {band}").drop("band") for band, name in PAIR_TABLES.items()}
 
 
-def with_derived_products(products: Mapping[str, DataFrame], config: Config) -> dict[str, DataFrame]:
-    """Add the three products that are never stored, because they are cheap to derive on each read."""
+def with_intermix(products: Mapping[str, DataFrame], config: Config) -> dict[str, DataFrame]:
+    """Add the two intermix products, which are derived on each read so that their threshold can be edited."""
     residential, fuel, housing = products["residential"], products["fuel"], products["residentialpolygons"]
     return {
         **products,
         "intermix": intermix(residential, fuel, config),
         "intermix_polygons": intermix_polygons(residential, fuel, housing.select("id_polygon", "geom"), config),
-        "interface_polygons": interface_polygons(products["interface"], housing),
     }
 
 

@@ -12,9 +12,11 @@ from emberline.config import DEFAULT_CONFIG, Config
 from emberline.functions.cover import listed_is_intermix
 from emberline.functions.sql import aggregate, union_all
 from emberline.operators import revisions
+from emberline.operators.keys import KeySet
 from emberline.operators.periods import true_periods
 from emberline.plans.analysis import Analysis
 from emberline.runtime import checkpoint, checkpoint_all, concurrently, scratch_folder
+from emberline.sources.partitions import append, upsert, write_by_key
 from emberline.sources.store import TableSet
 from emberline.sources.tables import Inputs
 
@@ -48,7 +50,7 @@ def merge_outline_batch(out: str, vetted: DataFrame, area_codes: DataFrame) -> N
     concurrently(
         tables.spark,
         lambda: _apply(tables, "polygons", drawn.select("id_polygon", "geom", "area_code", "revision_id"), winners),
-        lambda: tables.append("quarantine", refused),
+        lambda: append(tables, "quarantine", refused),
     )
     tables.publish()
 
@@ -105,13 +107,14 @@ def intermix_history(
 def _store_base(out: str, name: str, base: DataFrame, log: DataFrame) -> None:
     tables = TableSet(base.sparkSession, out)
     if name not in tables:
-        tables.write(name, base.selectExpr("*", f"CAST(NULL AS {dict(log.dtypes)['revision_id']}) AS revision_id"))
+        unrevised = base.selectExpr("*", f"CAST(NULL AS {dict(log.dtypes)['revision_id']}) AS revision_id")
+        write_by_key(tables, name, unrevised, KEY, base.count())
         tables.publish()
 
 
 def _apply(tables: TableSet, name: str, rows: DataFrame, winners: DataFrame) -> None:
     concurrently(
         tables.spark,
-        lambda: tables.merge(name, rows, KEY, retired=winners),
-        lambda: tables.merge("ledger", winners.select(*_LEDGER_COLUMNS), KEY),
+        lambda: upsert(tables, name, rows, KEY, KeySet(winners.select(*KEY))),
+        lambda: upsert(tables, "ledger", winners.select(*_LEDGER_COLUMNS), KEY),
     )

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 _HADOOP_PATH = "org.apache.hadoop.fs.Path"
+_made_here: set[str] = set()
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[Any, Any]:
@@ -69,9 +71,19 @@ class Folder:
         if self._files.exists(moved) or not self._files.rename(self._path(self._root, name), moved):
             raise FileExistsError(moved.toString())
 
-    def remove(self) -> None:
-        """Remove the folder and all in it. This is only for folders that the caller has made in this run."""
-        self._files.delete(self._root, True)
+
+def new_folder_name(parent: str) -> str:
+    """An unused name for a folder that the caller is about to make in ``parent``."""
+    name = uuid.uuid4().hex
+    _made_here.add(f"{parent}/{name}")
+    return name
+
+
+def remove_if_made_here(spark: SparkSession, folder: str) -> None:
+    """Remove a folder if this process has made it, or one around it, with ``new_folder_name``. Nothing else ever goes."""
+    if not _made_here.isdisjoint(accumulate(folder.split("/"), "{}/{}".format)):
+        path, files = _locate(spark, folder)
+        files.delete(path, True)
 
 
 def numbered(number: int, suffix: str) -> str:

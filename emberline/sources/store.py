@@ -1,81 +1,82 @@
 """Parquet tables that are published together or not at all.
 
-Every write goes to a new folder under ``tables/``. A small manifest under ``versions/`` then
-names the folders that make up the current tables, and readers follow the newest manifest. So a
-job that dies midway leaves nothing half done in sight, and no file is ever overwritten. Folders
-that only old manifests name can be cleared by whoever owns the location.
+Every write goes to a new folder under ``tables/``. A small manifest under ``versions/`` then names
+the folder of each partition of each table, and readers scan the folders of the newest manifest. So a
+job that dies midway leaves nothing half done in sight, no file is ever overwritten, and a version
+stays readable for as long as its folders are kept.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import Any, ClassVar
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberline.functions.sql import union_all
-from emberline.runtime import concurrently, gather
-from emberline.sources.files import Folder, numbered
+from emberline.runtime import concurrently
+from emberline.sources.files import Folder, new_folder_name, numbered
 
-PATCHES_PER_TIER = 8
+# The columns that name a row's partition and, where several tables are written at once, its table.
+PART, TABLE = "stored_in", "table_name"
 _MANIFEST = ".json"
-_WRITTEN_IN_THIS_RUN: set[str] = set()
-
-Layer = dict[str, Any]
 
 
 class NotPublishedError(LookupError):
-    """A location has no published table of the wanted name."""
+    """A location has no published table or version of the wanted name."""
 
 
 class TableSet:
-    """The tables at a location as last published, plus what has been written through this object.
+    """The tables at a location as of a version, by default the newest, plus what has been written through this object.
 
     A location takes one writer at a time. Publishing over a newer version raises ``FileExistsError``.
 
     Attributes:
-        version: The number of publications so far.
+        version: The number of publications up to this one.
         notes: JSON values that are published along with the tables.
     """
 
     WRITE_OPTIONS: ClassVar[Mapping[str, str]] = {}
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
+    def __init__(self, spark: SparkSession, location: str, version: int | None = None) -> None:
         self.spark, self.location = spark, location
         self._tables: dict[str, dict[str, Any]] = {}
         self.notes: dict[str, Any] = {}
         self._versions = Folder(spark, f"{location}/versions")
-        self.version = self._load_newest(self._versions)
+        if version is not None and not self._versions.holds(numbered(version, _MANIFEST)):
+            raise NotPublishedError(f"Version {version} is unknown at {location}")
+        self.version = self._load(self._versions, version)
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def folders(self, name: str) -> dict[str, str]:
+        """The folder of each partition of a table. One that was written in one piece has the partition ``''``."""
+        return {part: f"{self.location}/{folder}" for part, folder in self._entry(name)["parts"].items()}
+
     def folder(self, name: str) -> str:
-        """Where the files of a table's last complete write lie, for tools other than Spark."""
-        return f"{self.location}/{self._entry(name)['layers'][0]['rows'][0]}"
+        """Where the files of a table in one piece lie, for tools other than Spark."""
+        return self.folders(name)[""]
 
-    def read(self, name: str) -> DataFrame:
-        return self._current(name, self._entry(name)["layers"])
+    def all_folders(self) -> set[str]:
+        return {folder for name in self._tables for folder in self.folders(name).values()}
 
-    def query(self, name: str, columns: Sequence[str]) -> str:
-        """The text of an SQL query that gives what ``read`` does for a Parquet table, in any session."""
-        entry, root = self._entry(name), Folder(self.spark, self.location).uri().replace("`", "``")
+    def schema(self, name: str) -> StructType:
+        return StructType.fromJson(self._entry(name)["schema"])
 
-        def stacked(selected: Sequence[str], folders: Iterable[tuple[int, str]]) -> str:
-            return " UNION ALL ".join(
-                f"SELECT {', '.join(selected)}, {n} AS _layer FROM parquet.`{root}/{folder}`" for n, folder in folders
-            )
+    def scan(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        """All stored columns of a table, or of just some of its partitions."""
+        schema, wanted = self.schema(name), None if parts is None else set(parts)
+        if folders := [folder for part, folder in self.folders(name).items() if wanted is None or part in wanted]:
+            rows = self.spark.read.load(folders, self._entry(name)["format"], schema)
+            return rows if rows.columns == schema.names else rows.select(*schema.names)
+        return self.spark.createDataFrame([], schema).limit(0)
 
-        rows = stacked(columns, ((n, folder) for n, layer in enumerate(entry["layers"]) for folder in layer["rows"]))
-        query = f"SELECT {', '.join(columns)} FROM ({rows}) AS old"
-        if retiring := _retiring(entry["layers"]):
-            query += f" ANTI JOIN ({stacked(entry['keys'], retiring)}) AS new ON {_is_superseded(entry['keys'])}"
-        return query
+    def read(self, name: str, parts: Collection[str] | None = None) -> DataFrame:
+        return self.scan(name, parts).drop(PART)
 
     def get(self, name: str) -> DataFrame | None:
         return self.read(name) if name in self else None
@@ -83,13 +84,12 @@ class TableSet:
     def write(
         self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), file_format: str = "parquet"
     ) -> DataFrame:
-        """Write a table anew, and return it as read from its files.
+        """Write a table anew in one piece, and return it as read from its files.
 
-        Each value of ``partition_by`` gets its own folder. ``runtime.gather`` keeps their files few.
+        Each value of ``partition_by`` gets its own subfolder. ``runtime.gather`` keeps their files few.
         """
-        layout = {"format": file_format, "partition_by": list(partition_by)}
-        layers = [{"rows": [self._save(name, rows, layout)]}]
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "layers": layers, **layout}
+        folder = self._save(name, rows, partition_by, file_format)
+        self._tables[name] = {"schema": rows.schema.jsonValue(), "format": file_format, "parts": {"": folder}}
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -97,49 +97,26 @@ class TableSet:
         written = concurrently(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
         return dict(zip(tables, written, strict=True))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without partitions, or start the table with them."""
-        if name in self:
-            self._add_patch(name, {"rows": [self._save(name, rows, self._tables[name])]})
-        else:
-            self.write(name, rows)
+    def write_parts(
+        self, names: Sequence[str], rows: DataFrame, order: Sequence[str] = (), replaced: Collection[str] | None = None
+    ) -> None:
+        """Write rows to the partitions that their ``PART`` names, in files sorted by the columns in ``order``.
 
-    def merge(self, name: str, rows: DataFrame, keys: Sequence[str], retired: DataFrame | None = None) -> DataFrame:
-        """Put ``rows`` in place of the stored rows whose ``keys`` are in ``retired``, by default in ``rows``.
-
-        Only the change is written, as a patch that readers apply. Returns ``rows`` as read from their files.
+        They take the place of the ``replaced`` partitions, by default of all. With several ``names``,
+        the column ``TABLE`` says which of those tables a row belongs to.
         """
-        if name not in self:
-            return self.write(name, rows)
-        entry = self._tables[name]
-        if entry.setdefault("keys", list(keys)) != list(keys):
-            raise ValueError(f"{name} is merged on {entry['keys']}, not on {list(keys)}")
-        saves = [partial(self._save, name, rows, entry)]
-        if retired is not None:
-            saves.append(partial(self._save, name, retired.select(*keys), entry | {"partition_by": []}))
-        folders = concurrently(self.spark, *saves)
-        self._add_patch(name, {"rows": [folders[0]], "retires": folders[-1]})
-        return self._scan(name, folders[:1])
-
-    def compact(self, name: str, arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
-        """Rewrite a table that has patches in one piece, without its superseded rows."""
-        entry = self._entry(name)
-        if len(entry["layers"]) > 1:
-            entry["layers"] = [{"rows": [self._save(name, arrange(self._current(name, entry["layers"])), entry)]}]
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that the present tables do not use. Older versions and unfinished drafts may."""
-        layers = [layer for entry in self._tables.values() for layer in entry["layers"]]
-        used = {f"{self.location}/{folder}" for layer in layers for folder in (*layer["rows"], layer.get("retires"))}
-        tables = (f"{self.location}/tables/{name}" for name in Folder(self.spark, f"{self.location}/tables").names())
-        present = (f"{table}/{name}" for table in tables for name in Folder(self.spark, table).names())
-        return [folder for folder in present if folder not in used]
-
-    def remove_own_superseded_folders(self) -> None:
-        """Of the superseded folders, remove those that this process has written, and no others."""
-        for folder in _WRITTEN_IN_THIS_RUN.intersection(self.superseded_folders()):
-            Folder(self.spark, folder).remove()
-            _WRITTEN_IN_THIS_RUN.discard(folder)
+        levels = [TABLE, "part"] if len(names) > 1 else ["part"]
+        arranged = rows.selectExpr("*", f"{PART} AS part").sortWithinPartitions(*levels, *order)
+        written, schema = self._save(names[0], arranged, levels, "parquet"), rows.drop(TABLE).schema.jsonValue()
+        for name in names:
+            base = f"{written}/{TABLE}={name}" if len(names) > 1 else written
+            found = Folder(self.spark, f"{self.location}/{base}").names("part=*")
+            new = {unquote(folder.removeprefix("part=")): f"{base}/{folder}" for folder in found}
+            old = self._tables[name]["parts"] if replaced is not None and name in self else {}
+            kept = {part: old[part] for part in old.keys() - set(replaced or ())}
+            if clashes := kept.keys() & new.keys():
+                raise ValueError(f"Rows of {name} belong to partitions that they do not replace: {sorted(clashes)}")
+            self._tables[name] = {"schema": schema, "format": "parquet", "parts": kept | new}
 
     def publish(self) -> None:
         """Show readers everything written so far, in one step."""
@@ -153,55 +130,22 @@ class TableSet:
 
     def resume_draft(self, label: str) -> bool:
         """Take up the newest draft of that label made since the last publication, if there is one."""
-        return self._load_newest(self._drafts(label)) > 0
+        return self._load(self._drafts(label)) > 0
 
     def clear(self, keep: Sequence[str] = ()) -> None:
         """Leave all present tables and notes out of the next version, except those named."""
         self._tables = {name: entry for name, entry in self._tables.items() if name in keep}
         self.notes = {name: note for name, note in self.notes.items() if name in keep}
 
-    def _current(self, name: str, layers: Sequence[Layer]) -> DataFrame:
-        """The rows of some layers that no later one of them retires."""
-        rows = [self._scan(name, layer["rows"]) for layer in layers]
-        if not (retiring := _retiring(layers)):
-            return union_all(rows)
-        keys = self._tables[name]["keys"]
-        old = union_all(part.selectExpr("*", f"{n} AS _layer") for n, part in enumerate(rows))
-        new = union_all(self._scan(name, [folder]).selectExpr(*keys, f"{n} AS _layer") for n, folder in retiring)
-        return old.alias("old").join(new.alias("new"), F.expr(_is_superseded(keys)), "left_anti").drop("_layer")
-
-    def _add_patch(self, name: str, patch: Layer) -> None:
-        """Whenever ``PATCHES_PER_TIER`` patches of one tier have gathered, they become one of the next.
-
-        So layers stay few, a changed row is rewritten only a few times, and unchanged rows never are.
-        """
-        entry = self._tables[name]
-        layers, tier = entry["layers"], 0
-        layers.append(patch | {"tier": tier})
-        while [layer.get("tier") for layer in layers[-PATCHES_PER_TIER:]] == [tier] * PATCHES_PER_TIER:
-            gathered, tier = layers[-PATCHES_PER_TIER:], tier + 1
-            folded = {"rows": [self._save(name, gather(self._current(name, gathered)), entry)], "tier": tier}
-            if retiring := _retiring(gathered):
-                keys = union_all(self._scan(name, [folder]).select(*entry["keys"]) for _, folder in retiring)
-                folded["retires"] = self._save(name, keys.distinct(), entry | {"partition_by": []})
-            layers[-PATCHES_PER_TIER:] = [folded]
-
     def _entry(self, name: str) -> dict[str, Any]:
         if name not in self:
             raise NotPublishedError(f"No table {name!r} has been published at {self.location}")
         return self._tables[name]
 
-    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
-        entry = self._tables[name]
-        schema = StructType.fromJson(entry["schema"])
-        rows = self.spark.read.load([f"{self.location}/{folder}" for folder in folders], entry["format"], schema)
-        return rows.select(*schema.names) if entry["partition_by"] else rows
-
-    def _save(self, name: str, rows: DataFrame, layout: Mapping[str, Any]) -> str:
-        folder = f"tables/{name}/{uuid.uuid4().hex}"
+    def _save(self, name: str, rows: DataFrame, partition_by: Sequence[str], file_format: str) -> str:
+        folder = f"tables/{name}/{new_folder_name(f'{self.location}/tables/{name}')}"
         writer = rows.write.options(**self.WRITE_OPTIONS)
-        writer.save(f"{self.location}/{folder}", layout["format"], partitionBy=layout["partition_by"] or None)
-        _WRITTEN_IN_THIS_RUN.add(f"{self.location}/{folder}")
+        writer.save(f"{self.location}/{folder}", file_format, partitionBy=list(partition_by) or None)
         return folder
 
     def _drafts(self, label: str) -> Folder:
@@ -210,8 +154,8 @@ class TableSet:
     def _manifest(self) -> str:
         return json.dumps({"tables": self._tables, "notes": self.notes})
 
-    def _load_newest(self, manifests: Folder) -> int:
-        number = manifests.last_number(_MANIFEST)
+    def _load(self, manifests: Folder, number: int | None = None) -> int:
+        number = number or manifests.last_number(_MANIFEST)
         if number:
             manifest = json.loads(manifests.read(numbered(number, _MANIFEST)))
             self._tables, self.notes = manifest["tables"], manifest["notes"]
@@ -221,11 +165,3 @@ class TableSet:
 def folder_name(value: str) -> str:
     """A partition value for any text: its beginning, to be read by people, and a digest of the whole."""
     return f"concat('_', left(url_encode({value}), 40), '-', sha2({value}, 256))"
-
-
-def _retiring(layers: Sequence[Layer]) -> list[tuple[int, str]]:
-    return [(n, layer["retires"]) for n, layer in enumerate(layers) if "retires" in layer]
-
-
-def _is_superseded(keys: Sequence[str]) -> str:
-    return " AND ".join([*(f"old.{key} = new.{key}" for key in keys), "old._layer < new._layer"])

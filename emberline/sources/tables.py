@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.config import CODE_LISTS, PARAMETERS
 from emberline.functions.outlines import OUTLINE_TYPE
 from emberline.functions.sql import aggregate
+from emberline.operators.keys import KeySet
 from emberline.operators.revisions import decode_outlines
 from emberline.runtime import checkpoint
 from emberline.sources.files import Folder
+from emberline.sources.store import TableSet
 
 CATALOG_PREFIX = "catalog:"
 # The tables of this edition have plain names. Those of any other end in its year.
@@ -82,7 +84,8 @@ class Inputs:
     """The input tables at a location.
 
     A location is a folder with a Parquet file or folder ``<table>.parquet`` for each table, or
-    ``catalog:<namespace>`` for tables in the session's catalog.
+    ``catalog:<namespace>`` for tables in the session's catalog. A table that a job has published in
+    the folder, as ``reproject_outlines`` does, stands in for a missing file.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -91,11 +94,13 @@ class Inputs:
     def has(self, name: str) -> bool:
         if self.location.startswith(CATALOG_PREFIX):
             return self.spark.catalog.tableExists(self._qualified(name))
-        return Folder(self.spark, self.location).holds(f"{name}.parquet")
+        return self._has_file(name) or name in TableSet(self.spark, self.location)
 
     def table(self, name: str) -> DataFrame:
         if self.location.startswith(CATALOG_PREFIX):
             return self.spark.table(self._qualified(name))
+        if not self._has_file(name) and name in (published := TableSet(self.spark, self.location)):
+            return published.read(name)
         return self.spark.read.parquet(f"{self.location}/{name}.parquet")
 
     def choose_edition(self, search_order: Sequence[int]) -> int:
@@ -115,12 +120,13 @@ class Inputs:
         rows = rows if "area_code" in rows.columns else rows.selectExpr("*", "string(NULL) AS area_code")
         return require_columns(rows, name, _POLYGON_COLUMNS)
 
-    def polygons(self, edition: int = BASE_EDITION) -> DataFrame:
-        """``id_polygon``, ``geom`` and ``area_code``. Outlines may be unusable.
+    def polygons(self, edition: int = BASE_EDITION, only: KeySet | None = None) -> DataFrame:
+        """``id_polygon``, ``geom`` and ``area_code`` of all polygons, or ``only`` of some. Outlines may be unusable.
 
         An analysis reads its polygons several times, so a raw WKB export is decoded once, right away.
         """
         rows = self.delivered_polygons(edition)
+        rows = rows if only is None else only.picked_from(rows)
         return checkpoint(resolve_deliveries(rows).select(*rows.columns)) if ("geom", "binary") in rows.dtypes else rows
 
     def projected_polygons(self) -> DataFrame:
@@ -150,6 +156,9 @@ class Inputs:
     def _checked(self, name: str, columns: Mapping[str, tuple[str, ...]]) -> DataFrame:
         return require_columns(self.table(name), name, columns)
 
+    def _has_file(self, name: str) -> bool:
+        return Folder(self.spark, self.location).holds(f"{name}.parquet")
+
     def _qualified(self, name: str) -> str:
         return f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}"
 

@@ -7,9 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import DEFAULT_CONFIG, Config
+from emberline.operators.outlines import with_bounding_box
 from emberline.operators.revisions import in_arrival_order
 from emberline.plans.analysis import Analysis
-from emberline.runtime import checkpoint_all, scratch_folder
+from emberline.runtime import concurrently, gather, scratch_folder
+from emberline.sources.partitions import by_place
+from emberline.sources.store import PART, TableSet
 from emberline.sources.tables import Inputs
 from emberline.streaming import trackers
 from emberline.streaming.feeds import replay
@@ -55,7 +58,12 @@ def stream_exposure_alerts(
 ) -> DataFrame:
     """An alert for each newly drawn housing outline that arrives inside the exposure zone of known fuel."""
     out, analysis = out or scratch_folder(spark, "stream"), Analysis(spark, location, config)
-    sources, housing = checkpoint_all(analysis.sources, analysis.residential.select("id_polygon").distinct())
+    land = TableSet(spark, scratch_folder(spark, "known-land"))
+    _, housing = concurrently(
+        spark,
+        lambda: land.write_parts(["fuelpolygons"], gather(by_place(with_bounding_box(analysis.sources)), PART)),
+        lambda: land.write("housing", analysis.residential.select("id_polygon").distinct()),
+    )
     deliveries = {"outline": in_arrival_order(analysis.inputs.outline_revisions(), batches)}
-    follow = partial(trackers.track_exposure_alerts, sources=sources, housing=housing, out=out, config=config)
+    follow = partial(trackers.track_exposure_alerts, land=land, housing=housing, out=out, config=config)
     return replay(spark, deliveries, out, follow).read("alerts")

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from emberline.runtime import concurrently, default_setting
 from emberline.sources.files import Folder
+from emberline.sources.partitions import upsert
 from emberline.sources.store import TableSet
 
 Store = Callable[[TableSet, DataFrame], object]
@@ -27,7 +28,7 @@ def read_feed(spark: SparkSession, inbox: str, schema: StructType | str) -> Data
 
 def merging_into(name: str, keys: Sequence[str]) -> Store:
     """Store each batch by putting its rows in place of those with the same keys."""
-    return lambda tables, rows: tables.merge(name, rows, keys)
+    return lambda tables, rows: upsert(tables, name, rows, keys)
 
 
 def keep_stored(changes: DataFrame, out: str, store: Store, interval: str | None = None) -> StreamingQuery:

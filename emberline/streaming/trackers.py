@@ -13,10 +13,13 @@ from emberline.config import DEFAULT_CONFIG, Config
 from emberline.functions.cover import listed_fuel_share, listed_housing_ha, listed_is_intermix
 from emberline.functions.sql import aggregate, total, union_all
 from emberline.operators import revisions
-from emberline.operators.exposure import first_band
+from emberline.operators.exposure import first_band, sources
+from emberline.operators.keys import KeySet
 from emberline.operators.observations import cover_totals
+from emberline.operators.outlines import with_bounding_box
 from emberline.operators.spatial_join import possibly_near, proximity_join
 from emberline.runtime import checkpoint, concurrently
+from emberline.sources.partitions import append, by_place, extents, places_near
 from emberline.sources.store import TableSet
 from emberline.streaming.feeds import keep_stored, merging_into
 
@@ -79,7 +82,7 @@ def track_daily_revisions(
 
 def track_exposure_alerts(
     outline_log: DataFrame,
-    sources: DataFrame,
+    land: TableSet,
     housing: DataFrame,
     out: str,
     config: Config = DEFAULT_CONFIG,
@@ -87,18 +90,22 @@ def track_exposure_alerts(
 ) -> StreamingQuery:
     """Append to ``alerts`` each revision that draws housing within reach of a source other than itself.
 
-    ``sources`` has ``id_polygon``, ``accum_fuel_ha`` and ``geom``, and ``housing`` has the ids of the
-    polygons with housing. Revisions that cannot be accepted go to ``quarantine``.
+    ``land`` is a build, or any tables with ``fuelpolygons`` divided by place, of which a batch reads only
+    the partitions around its outlines. ``housing`` has the ids of the polygons with housing. Revisions
+    that cannot be accepted go to ``quarantine``.
     """
-    known_fuel = sources.selectExpr("id_polygon AS fuel_polygon", "accum_fuel_ha", "geom")
     revision = ["revision_id", "id_polygon", "revised_at"]
 
     def store(tables: TableSet, batch: DataFrame) -> None:
         # Read back from files, the batch is planned adaptively, which a stateful query's rows are not.
         vetted = checkpoint(revisions.vet_outline_revisions(tables.write("last_batch", batch)))
-        drawn = revisions.accepted(vetted).where("NOT is_deleted").join(housing, "id_polygon", "left_semi")
+        drawn = revisions.accepted(vetted).where("NOT is_deleted")
+        homes = KeySet(drawn.select("id_polygon")).picked_from(housing)
+        drawn = checkpoint(with_bounding_box(drawn.join(homes, "id_polygon", "left_semi")))
+        near = places_near(land.folders("fuelpolygons"), extents(by_place(drawn)).values(), config.widest_distance)
+        known_fuel = possibly_near(sources(land.scan("fuelpolygons", near), config), drawn, config.widest_distance)
         contacts = proximity_join(
-            possibly_near(known_fuel, drawn, config.widest_distance),
+            known_fuel.selectExpr("id_polygon AS fuel_polygon", "accum_fuel_ha", "geom"),
             drawn.select(*revision, "geom"),
             config.widest_distance,
             ["reach_m"],
@@ -113,8 +120,8 @@ def track_exposure_alerts(
         )
         concurrently(
             tables.spark,
-            lambda: tables.append("alerts", alerts),
-            lambda: tables.append("quarantine", revisions.rejected(vetted)),
+            lambda: append(tables, "alerts", alerts),
+            lambda: append(tables, "quarantine", revisions.rejected(vetted)),
         )
 
     return keep_stored(outline_log.dropDuplicates(["revision_id"]), out, store, interval)

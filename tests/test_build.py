@@ -11,6 +11,7 @@ from emberline.operators.keys import DuplicateKeyError
 from emberline.plans import lifecycle
 from emberline.plans.build import build_areas, build_edition, build_products, read_areas, refresh_products
 from emberline.plans.stored import DESCRIPTIONS, STORED_PRODUCTS, Build, all_bands
+from emberline.plans.upkeep import superseded_folders
 from emberline.sources.store import NotPublishedError
 from emberline.sources.tables import NoEditionError, SchemaError
 from tests.compare import assert_same_rows, keyed
@@ -27,7 +28,7 @@ def test_a_stopped_build_is_unseen_resumes_and_is_then_left_alone(spark, locatio
         with pytest.raises(NotPublishedError):
             build_products(spark, location, out, stop_before=product).read("fuel")
     assert_same_rows(lifecycle.build_restart(spark, location, out=out), tables.expected("interface"))
-    assert all(len(list(Path(out, "tables", product).iterdir())) == 1 for product in STORED_PRODUCTS)
+    assert superseded_folders(Build(spark, out)) == []
 
     finished = files(out)
     assert_same_rows(lifecycle.build_all_products(spark, location, out=out), tables.expected("product_sizes"))

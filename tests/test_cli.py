@@ -28,7 +28,13 @@ def test_build_edit_query_and_refresh(spark, tmp_path, out):
     tables = [table for table in spark.catalog.listTables("published") if not table.isTemporary]
     assert {table.name: table.description for table in tables} == DESCRIPTIONS
     assert spark.table("published.interface_polygons").count() == 5
-    for command in (["polygons", out, "1", "2"], ["window", out, "exposure1", "-1", "39", "1", "41"], ["tidy", out]):
+    for command in (
+        ["polygons", out, "1", "2"],
+        ["window", out, "exposure1", "-1", "39", "1", "41"],
+        ["search", out, "fuel", "category=312,316", "ha=0.5.."],
+        ["diff", out],
+        ["tidy", out],
+    ):
         assert main([*command, "--save", str(tmp_path / command[0])]) == 0
         assert len(pq.read_table(tmp_path / command[0]))
 

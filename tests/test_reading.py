@@ -2,16 +2,17 @@
 
 from collections import Counter
 
-import pyarrow.dataset as ds
 import pytest
 
 from emberline import DEFAULT_CONFIG
 from emberline.plans.build import build_products
 from emberline.plans.reading import WINDOWS, Window, look_up_polygon, read_map_window, read_polygons, read_window
+from emberline.plans.search import Range, find_rows, search_products
 from emberline.plans.stored import POLYGON_AND_HECTARES, STORED_PRODUCTS
+from emberline.sources.tables import SchemaError
 from tests import brute_force
 from tests.brute_force import pieces_of
-from tests.compare import keyed, records
+from tests.compare import assert_same_rows, keyed, records
 from tests.shapes import box, degree_rectangle, rectangle, shape, write_map
 
 WOODED_HOMES = [(312, "21", 80, 1)]
@@ -79,11 +80,29 @@ def test_small_questions_leave_most_of_a_build_unread(spark, tmp_path, out, conf
     spots = [(2000 * (n % 20), 2000 * (n // 20)) for n in range(400)]
     land = {n * 37 % 401: (box(x, y, x + 50, y + 50), WOODED_HOMES) for n, (x, y) in enumerate(spots)}
     land[999] = shape([rectangle(-9000, -9000, 49_000, 49_000), rectangle(-500, -500, 40_000, 40_000)]), WOODED_HOMES
-    build = build_products(spark, write_map(tmp_path / "map", land), out)
-    assert len(ds.dataset(build.folder("fuelpolygons")).files) == 16
+    build = build_products(spark, write_map(tmp_path / "map", land), out, cell_deg=1 / 8)
+    assert len(build.read("fuelpolygons").inputFiles()) == 16
 
     inside_one = read_window(spark, out, "fuelpolygons", window(10, 10, 20, 20))
     assert keyed(inside_one, "id_polygon").keys() == {0} and rows_scanned(inside_one) < 100
     assert keyed(read_window(spark, out, "exposure2", window(75, 0, 80, 5)), "id_polygon").keys() == {0}
     assert read_window(spark, out, "exposure1", window(75, 0, 80, 5)).isEmpty()
     assert rows_scanned(read_polygons(spark, out, [200]).where("product NOT IN ('fuel', 'residential')")) < 300
+
+
+def test_search_products(spark, location, tables, build):
+    assert_same_rows(search_products(spark, location, build.location), tables.expected("product_searches"))
+    for nothing in (Range(above=5, at_most=5), [], 312.5):
+        assert find_rows(spark, build.location, "fuel", {"category": nothing}).isEmpty()
+    with pytest.raises(SchemaError, match="selfexposed"):
+        find_rows(spark, build.location, "interface", {"selfexposed": 1})
+
+
+def test_a_narrow_search_leaves_most_rows_unread(spark, tmp_path, out):
+    spots = {n: (140 * (n % 110), 140 * (n // 110)) for n in range(12_000)}
+    land = {n: (box(x, y, x + 9, y + 9), [(312 + n % 2, "21", 80, n * 37 % 1000)]) for n, (x, y) in spots.items()}
+    build_products(spark, write_map(tmp_path / "map", land), out)
+    stands = find_rows(spark, out, "fuel", {"category": 313, "ha": Range(at_least=500, below=510)})
+    homes = find_rows(spark, out, "interface", {"prevalent_exposure": 1, "exposure1_fuel_ha": Range(above=989)})
+    assert (stands.count(), homes.count()) == (60, 120)
+    assert max(rows_scanned(stands), rows_scanned(homes)) <= len(land) / 4

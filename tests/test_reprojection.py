@@ -6,6 +6,7 @@ import pytest
 from emberline.functions.geodesy import ECCENTRICITY_SQUARED, SEMI_MAJOR_M
 from emberline.functions.utm import lon_lat
 from emberline.plans.ingest import reproject_outlines
+from emberline.sources.store import TableSet
 from emberline.sources.tables import Inputs
 from tests.brute_force import pieces_of
 from tests.compare import keyed
@@ -68,6 +69,7 @@ def test_faulty_outlines_are_set_aside_as_delivered(spark, tmp_path, out):
         str(tmp_path / "land_polygons_utm.parquet")
     )
     rows = sorted(reproject_outlines(spark, str(tmp_path), out).collect())
+    assert reproject_outlines(spark, str(tmp_path), out).count() == len(rows)
     assert [(row.status, row.geom is None) for row in rows] == [(status, status != "ok") for _, status in cases]
-    set_aside = keyed(spark.read.parquet(f"{out}/quarantine.parquet"), "id_polygon")
+    set_aside = keyed(TableSet(spark, out).read("quarantine"), "id_polygon")
     assert [(row["geom"], row["status"]) for _, row in sorted(set_aside.items())] == cases[1:]

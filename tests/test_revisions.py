@@ -24,18 +24,18 @@ def test_merge_cover_revisions(spark, location, tables, out):
 
 
 def test_batches_may_come_in_any_order_and_may_fail_halfway(spark, location, tables, out, monkeypatch):
-    inputs, stored, merge = Inputs(spark, location), TableSet(spark, out), TableSet.merge
+    inputs, stored, merge = Inputs(spark, location), TableSet(spark, out), updates.upsert
     stored.write("cover", inputs.cover().selectExpr("*", "bigint(NULL) AS revision_id"))
     stored.publish()
     early, late = in_arrival_order(inputs.cover_revisions(), 2)
 
-    def merge_only_the_ledger(self, name, *arguments, **options):
+    def merge_only_the_ledger(tables, name, *arguments, **options):
         if name != "ledger":
             raise OSError("a made-up failure")
-        return merge(self, name, *arguments, **options)
+        return merge(tables, name, *arguments, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
-        patch.setattr(TableSet, "merge", merge_only_the_ledger)
+        patch.setattr(updates, "upsert", merge_only_the_ledger)
         updates.merge_cover_batch(out, late)
     assert TableSet(spark, out).version == stored.version
     for batch in (late, early):

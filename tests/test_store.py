@@ -1,13 +1,19 @@
 """Stored tables appear together, and nothing that was written is ever changed."""
 
+import random
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from emberline.operators import keys
+from emberline.operators.keys import KeySet
+from emberline.plans.upkeep import superseded_folders
 from emberline.runtime import checkpoint, scratch_folder, scratch_root, small_table
-from emberline.sources import store
-from emberline.sources.store import NotPublishedError, TableSet
+from emberline.sources import partitions
+from emberline.sources.files import remove_if_made_here
+from emberline.sources.partitions import Box, append, by_place, places_near, read_by_key, upsert
+from emberline.sources.store import PART, NotPublishedError, TableSet
 
 
 def table(spark, *rows):
@@ -34,54 +40,89 @@ def test_the_second_of_two_writers_is_refused(spark, out):
         second.publish()
 
 
-@pytest.mark.parametrize("patches_per_tier", [2, 3, 8])
-def test_merges_insert_replace_and_delete(spark, out, monkeypatch, patches_per_tier):
-    monkeypatch.setattr(store, "PATCHES_PER_TIER", patches_per_tier)
+@pytest.mark.parametrize(("listed", "broadcast"), [(9, 9), (0, 9), (0, 0)])
+def test_changes_insert_replace_and_delete(spark, out, monkeypatch, listed, broadcast):
+    monkeypatch.setattr(keys, "MOST_LISTED_KEYS", listed)
+    monkeypatch.setattr(keys, "MOST_BROADCAST_KEYS", broadcast)
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 2)
     tables = TableSet(spark, out)
     tables.write("t", table(spark, (1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "e")))
-    first_files = set(Path(out).rglob("*.parquet"))
-    tables.merge("t", table(spark, (1, "f"), (4, "g")), ["k"], retired=table(spark, (1, ""), (2, ""), (4, "")))
-    tables.append("t", table(spark, (3, "h")))
-    tables.merge("t", table(spark, (4, "i"), (2, "j")), ["k"])
     tables.publish()
-    assert "".join(sorted(row.v for row in TableSet(spark, out).read("t").collect())) == "defhij"
-    assert "".join(sorted(row.v for row in spark.sql(tables.query("t", ["k", "v"])).collect())) == "defhij"
-    assert first_files == set(Path(tables.folder("t")).glob("*.parquet"))
+    retired = KeySet(table(spark, (1, ""), (2, ""), (None, "")).select("k"))
+    upsert(tables, "t", table(spark, (1, "f"), (4, "g"), (3, "h")), ["k"], retired)
+    upsert(tables, "t", table(spark, (4, "i"), (2, "j")), ["k"])
+    tables.publish()
+    versions = (TableSet(spark, out, version).read("t").collect() for version in (1, 2))
+    assert ["".join(sorted(row.v for row in rows)) for rows in versions] == ["abcde", "defhij"]
 
 
-def test_appended_batches_are_folded_into_few_folders(spark, out, monkeypatch):
-    monkeypatch.setattr(store, "PATCHES_PER_TIER", 3)
+def test_a_change_rewrites_one_partition_and_a_grown_table_is_divided_anew(spark, out, monkeypatch, capsys):
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 10)
+    tables = TableSet(spark, out)
+    for rows in ([(0, "a")], [(k, "a") for k in range(70)], [(0, "b")]):
+        upsert(tables, "t", table(spark, *rows), ["k"])
+    before = tables.folders("t")
+    upsert(tables, "t", table(spark, (5, "c")), ["k"])
+    assert len(before) == 8 and len(tables.folders("t").items() - before.items()) == 1
+    assert "".join(row.v for row in sorted(tables.read("t").collect())) == "baaaac" + "a" * 64
+    one = read_by_key(tables, "t", KeySet(spark.range(5, 6).toDF("k")))
+    assert one.collect() == [(5, "c")] and len(one.inputFiles()) == 1
+    tables.read("t").explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
+def test_appended_batches_fill_few_partitions(spark, out, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 6)
     tables = TableSet(spark, out)
+    append(tables, "t", table(spark))
     for number in range(10):
-        tables.append("t", table(spark, (number, "a")))
+        append(tables, "t", table(spark, (number, "a")))
     assert sorted(row.k for row in tables.read("t").collect()) == list(range(10))
     assert len(tables.read("t").inputFiles()) == 2
 
 
+def test_rows_may_not_land_in_a_partition_that_stays(spark, out):
+    tables, rows = TableSet(spark, out), table(spark, (1, "a"), (2, "b")).withColumnRenamed("v", PART)
+    tables.write_parts(["t"], rows)
+    with pytest.raises(ValueError, match="do not replace"):
+        tables.write_parts(["t"], rows, replaced=["a"])
+
+
+def test_a_box_of_any_size_is_found_from_each_of_its_corners(spark):
+    draw = random.Random(1)
+    corners = [(draw.randrange(-720, 0) / 4, draw.uniform(-90, 0)) for _ in range(500)]
+    boxes = [(x, y, x + 2.0 ** draw.randint(-12, 7), y + 2 ** draw.uniform(-12, 6)) for x, y in corners]
+    placed = by_place(small_table(spark, boxes, "xmin double, ymin double, xmax double, ymax double")).collect()
+    parts = {row[PART] for row in placed}
+    for west, south, east, north, part in placed:
+        for corner in (Box(west, south, west, south), Box(east, north, east, north)):
+            near = places_near(parts, [corner])
+            assert part in near and len(near) <= 12
+
+
 def test_only_superseded_folders_that_this_run_wrote_are_removed(spark, out):
     tables, foreign = TableSet(spark, out), Path(out, "tables", "t", "of-an-earlier-run")
-    tables.write("t", table(spark, (1, "a"), (2, "b")))
-    tables.merge("t", table(spark, (1, "c")), ["k"])
+    for rows in ([(1, "a"), (2, "b")], [(1, "c")]):
+        upsert(tables, "t", table(spark, *rows), ["k"])
     foreign.mkdir()
-    tables.compact("t")
     tables.publish()
-    assert len(tables.superseded_folders()) == 3
-    tables.remove_own_superseded_folders()
-    assert tables.superseded_folders() == [str(foreign)]
+    assert len(superseded_folders(tables)) == 2
+    for folder in (*superseded_folders(tables), out):
+        remove_if_made_here(spark, folder)
+    assert superseded_folders(tables) == [str(foreign)]
     assert sorted(TableSet(spark, out).read("t").collect()) == [(1, "c"), (2, "b")]
 
 
-def test_a_hot_key_is_split_when_patches_are_applied(spark, out, configure, capsys):
-    adaptive = {"skewJoin.skewedPartitionThresholdInBytes": "100k", "advisoryPartitionSizeInBytes": "100k"}
-    configure({f"spark.sql.adaptive.{name}": value for name, value in adaptive.items()})
+def test_a_hot_key_is_split_when_many_keys_are_retired(spark, configure, monkeypatch):
+    monkeypatch.setattr(keys, "MOST_BROADCAST_KEYS", 0)
     configure({"spark.sql.shuffle.partitions": "32", "spark.sql.autoBroadcastJoinThreshold": "-1"})
-    tables = TableSet(spark, out)
-    tables.write("t", spark.range(300_000).selectExpr("int(IF(id % 3 = 0, 0, id)) AS k", "string(id) AS v"))
-    tables.merge("t", table(spark, (1, "new")), ["k"])
-    counted = tables.read("t").selectExpr("count(v)")
-    assert counted.collect() == [(300_000,)]
-    counted.explain()
-    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
+    configure({"spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS k", "string(id) AS v")
+    kept = KeySet(spark.range(1, 1501).toDF("k")).dropped_from(rows)
+    loads = kept.selectExpr("spark_partition_id() AS task").groupBy("task").count().selectExpr("sum(count)", "max(count)")
+    total, largest = loads.first()
+    assert total == 299_000 and largest < 50_000
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from emberline.runtime import PARTITIONS_SETTING, small_table
 from emberline.sources.files import Folder
+from emberline.sources.partitions import append
 from emberline.sources.store import TableSet
 from emberline.sources.tables import Inputs
 from emberline.streaming import backfill, trackers
@@ -86,7 +87,7 @@ def test_a_batch_that_fails_before_or_after_publishing_is_stored_once(spark, out
     def deliver_and_run(*numbers):
         small_table(spark, zip(numbers), "n int").write.parquet(inbox, mode="append")
         fresh = read_feed(spark, inbox, "n int").dropDuplicates()
-        keep_stored(fresh, out, lambda tables, batch: tables.append("seen", batch)).awaitTermination()
+        keep_stored(fresh, out, lambda tables, batch: append(tables, "seen", batch)).awaitTermination()
 
     def fail(tables):
         if published:
