@@ -17,7 +17,9 @@ from emberline.functions.batches import BLOCK_COST, blocks, nest, ranges
 from emberline.functions.rings import Rings
 from emberline.functions.vectors import box_of, cross, dot, ray_crossing, straddle
 
-FINEST_STEP_DEG = 2.0**-30
+STEP_DEG = 2.0**-30
+# Within so many steps of the lattice, products of coordinates are exact.
+WIDEST_STEPS = 2**25
 
 # A row number and two lattice coordinates are packed into one 63-bit sort key.
 _COORDINATE_BITS, _ROWS_PER_BLOCK = 27, 512
@@ -36,12 +38,12 @@ def wound_oddly(winding: np.ndarray) -> np.ndarray:
 
 
 def trace_pieces(
-    rings: Rings, row_count: int, is_land: LandRule, finest_step: float = FINEST_STEP_DEG, exact_vertices: bool = False
+    rings: Rings, row_count: int, is_land: LandRule, step: float = STEP_DEG, exact_vertices: bool = False
 ) -> pa.Array:
     """For each row, the valid pieces that cover the points whose winding number ``is_land``.
 
-    Points move to multiples of ``finest_step``, by default 0.1 mm, or of a step that is
-    larger by a power of two in rows too wide for that. With ``exact_vertices`` only new points do:
+    A row may span ``WIDEST_STEPS``; ``operators.tracing`` cuts larger shapes to size. Points move to
+    multiples of ``step``, by default 0.1 mm. With ``exact_vertices`` only new points do:
     the given ones that remain get their own coordinates back, so they still touch what they touched.
     """
     traced = []
@@ -49,16 +51,16 @@ def trace_pieces(
         part = rings.take(np.arange(*np.searchsorted(rings.row, [rows[0], rows[-1] + 1])))
         row = part.row[part.ring] - rows[0]
         axes = np.column_stack([part.points.real, part.points.imag])
-        low, extent = np.full((len(rows), 2), np.finfo(np.float32).max, float), np.full(len(rows), finest_step)
+        low = np.full((len(rows), 2), np.finfo(np.float32).max, float)
         np.minimum.at(low, row, axes)
-        np.maximum.at(extent, row, (axes - low[row]).max(axis=1))
-        step = np.maximum(finest_step, 2 ** np.ceil(np.log2(extent) - _COORDINATE_BITS + 2))
+        if (axes - low[row] > WIDEST_STEPS * step).any():
+            raise ValueError(f"Rings that are traced together may span {WIDEST_STEPS * step} at most")
         origin = np.floor(low[:, 0] / step) + 1j * np.floor(low[:, 1] / step)
-        points = np.rint(part.points / step[row]) - origin[row]
+        points = np.rint(part.points / step) - origin[row]
         found, rings_per_piece, piece_row = _trace(points, points[part.following], row, is_land, exact_vertices)
         found_row = found.row[found.ring]
         nodes = _key(_key(found_row, found.points.imag), found.points.real)
-        found.points = (found.points + origin[found_row]) * step[found_row]
+        found.points = (found.points + origin[found_row]) * step
         if exact_vertices:
             given, vertex = np.unique(_key(_key(row, points.imag), points.real), return_index=True)
             was_given = np.isin(nodes, given)
@@ -156,7 +158,7 @@ def _windings(a: np.ndarray, b: np.ndarray, weight: np.ndarray, row: np.ndarray)
 def _trace(
     a: np.ndarray, b: np.ndarray, row: np.ndarray, is_land: LandRule, keep_straight: bool
 ) -> tuple[Rings, np.ndarray, np.ndarray]:
-    """The borders between land and the rest, for edges on the lattice. Returns what ``_group_holes`` does."""
+    """The borders between land and the rest, for edges on the lattice. Returns what ``group_holes`` does."""
     node, node_row, (tail, head) = _snap(a[a != b], b[a != b], row[a != b])
     # Links between the same nodes become one, weighted by how many more run north than south.
     link, copy_of = np.unique(np.minimum(tail, head) * len(node) + np.maximum(tail, head), return_inverse=True)
@@ -169,18 +171,23 @@ def _trace(
     is_border = land_on_left != is_land(on_right)
     tail, head = np.where(land_on_left, [south, north], [north, south])[:, is_border]
 
-    border, sizes = _follow_borders(node, tail, head)
-    rings = Rings(node[border], sizes, node_row[border[np.cumsum(sizes) - 1]])
+    border, sizes = follow_borders(tail, head, node[head] - node[tail], node[tail] - node[head])
+    rings = Rings(node[tail[border]], sizes, node_row[tail[border[np.cumsum(sizes) - 1]]])
     step = rings.points[rings.following] - rings.points
     is_corner = np.zeros(len(step), bool)
     is_corner[rings.following] = (cross(step, step[rings.following]) != 0) | (dot(step, step[rings.following]) < 0)
     is_sliver = np.abs(rings.signed_areas()) < rings.total(np.abs(step)) / 2
-    return _group_holes(rings.keep_points(is_corner | keep_straight).take(np.flatnonzero(~is_sliver)))
+    return group_holes(rings.keep_points(is_corner | keep_straight).take(np.flatnonzero(~is_sliver)))
 
 
-def _follow_borders(node: np.ndarray, tail: np.ndarray, head: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chain links into rings. Where several meet, each goes on along the land on its own left."""
-    outward, backward = np.angle(node[head] - node[tail] + 0j), np.angle(node[tail] - node[head] + 0j)
+def follow_borders(
+    tail: np.ndarray, head: np.ndarray, from_tail: np.ndarray, from_head: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Order links into rings, and count those of each. Where several meet, each goes on along the land on its left.
+
+    A link joins two numbered nodes, and lies in a given direction as seen from each.
+    """
+    outward, backward = np.angle(from_tail + 0j), np.angle(from_head + 0j)
     leaving, arriving = np.lexsort([outward, tail]), np.lexsort([backward, head])
     first, count = np.searchsorted(tail[leaving], tail[leaving]), np.bincount(tail)[tail[leaving]]
     turned = (np.arange(len(tail)) - first - (outward[leaving[first]] > backward[arriving[first]])) % count
@@ -195,18 +202,19 @@ def _follow_borders(node: np.ndarray, tail: np.ndarray, head: np.ndarray) -> tup
             unvisited[link], link = -1, unvisited[link]
         if len(order) > ends[-1]:
             ends.append(len(order))
-    return tail[np.array(order, np.int64)], np.diff(ends)
+    return np.array(order, np.int64), np.diff(ends)
 
 
-def _group_holes(rings: Rings) -> tuple[Rings, np.ndarray, np.ndarray]:
+def group_holes(rings: Rings) -> tuple[Rings, np.ndarray, np.ndarray]:
     """Put each hole after the smallest shell around it. Also gives each piece's ring count and row."""
     area = rings.signed_areas()
     shells, holes = np.flatnonzero(area > 0), np.flatnonzero(area < 0)
     outer, hole_start = rings.take(shells), rings.first[holes]
     probes = (rings.points[hole_start] + rings.points[hole_start + 1]) / 2
-    level, a, b = _key(rings.row[holes], 2 * probes.imag), outer.points, outer.points[outer.following]
+    # Complex numbers sort by their real part first, here by row and then from south to north.
+    level, a, b = rings.row[holes] + 1j * probes.imag, outer.points, outer.points[outer.following]
     by_level, crossed = np.argsort(level), []
-    spans = (np.searchsorted(level[by_level], _key(outer.row[outer.ring], 2 * end.imag)) for end in box_of(a, b))
+    spans = (np.searchsorted(level[by_level], outer.row[outer.ring] + 1j * end.imag) for end in box_of(a, b))
     for edge, position in _matches(*spans):
         is_crossed = ray_crossing(a[edge], b[edge], probes[by_level[position]]) != 0
         crossed.append((holes[by_level[position]] * len(area) + shells[outer.ring[edge]])[is_crossed])

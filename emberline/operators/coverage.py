@@ -10,8 +10,9 @@ from emberline.functions.sql import aggregate, clamp, columns_besides, total, un
 from emberline.operators.grid import DEFAULT_GRID, Grid
 from emberline.operators.outlines import with_measures
 from emberline.operators.overlap import overlap_join
-from emberline.operators.zones import POINTS_PER_PART, for_each_band, zone_parts
-from emberline.runtime import checkpoint, concurrently
+from emberline.operators.tracing import POINTS_PER_PART
+from emberline.operators.zones import for_each_band, zone_parts
+from emberline.runtime import checkpoint
 
 
 def zone_coverage(
@@ -27,11 +28,8 @@ def zone_coverage(
     with a target are added up. Nothing is sampled, so the thinnest zone counts in full.
     """
     zones = for_each_band(sources.select("geom"), distances)
-    measured, parts = concurrently(
-        targets.sparkSession,
-        lambda: checkpoint(with_measures(targets).select(*targets.columns, "area_m2")),
-        lambda: zone_parts(zones, ["band"], grid, points_per_part),
-    )
+    measured = checkpoint(with_measures(targets).select(*targets.columns, "area_m2"))
+    parts = zone_parts(zones, ["band"], grid, points_per_part, around=measured)
     overlaps = overlap_join(measured, parts.select("band", "geom"), grid=grid)
 
     def share(band: int) -> str:

@@ -7,8 +7,9 @@ it visits the coarser ones. Two boxes are compared only on the home level of the
 cell has room for a bounded number of residents. Visitors are never compared with each other,
 so the work follows the number of true neighbours and not the square of a cell's population.
 
-The many visitors to one crowded cell still share a join key. The join is left as a plain sort-merge
-join of two shuffles, which is the shape that Spark's adaptive execution splits when it is skewed.
+The many visitors to one crowded cell still share a join key, so such a cell is split by its measured
+population. Adaptive execution does that by the size of its shuffle partition, at no further cost. Where
+it is off, or the grid asks for it, a census of the cells gives each as many salts as its rows need.
 """
 
 from __future__ import annotations
@@ -20,10 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberline.functions.geodesy import SHORTEST_LATITUDE_DEGREE_M
-from emberline.functions.sql import double
+from emberline.functions.sql import aggregate, double, union_all
+from emberline.operators.skew import hot_keys, with_salts
+from emberline.runtime import checkpoint_all
 
 LEVEL_BITS = 3
 FINEST_LEVEL = 3
+_ADAPTIVE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
 
 
 @dataclass(frozen=True)
@@ -31,9 +35,11 @@ class Grid:
     """Square cells, ``cell_deg`` degrees wide. The size affects speed only, never results.
 
     The default of about 1.5 km suits polygons from a few metres to a few kilometres across.
+    A ``census`` splits cells from ten thousand rows on, long before adaptive execution would.
     """
 
     cell_deg: float = 1 / 64
+    census: bool = False
 
     def __post_init__(self) -> None:
         if not self.cell_deg > 0:
@@ -110,11 +116,25 @@ def join_cells(
         keys = ["lane", "fine_x", "fine_y"]
         # Of the fine cells that two boxes share, only the south-western one reports the pair.
         conditions += [f"l.fine_{axis} = greatest(l.first_{axis}, r.first_{axis})" for axis in "xy"]
-    condition = " AND ".join([f"l.{key} = r.{key}" for key in (*keys, *within)] + conditions)
+    keys += within
+    if grid.census or any(left.sparkSession.conf.get(name).lower() != "true" for name in _ADAPTIVE_SETTINGS):
+        left, right = _split_crowds(left, right, keys)
+        keys += ["left_salt", "right_salt"]
+    condition = " AND ".join([f"l.{key} = r.{key}" for key in keys] + conditions)
     # Both sides grow with the data, and Spark's size estimates overlook the copying into cells.
     return left.alias("l").join(right.hint("merge").alias("r"), F.expr(condition))
 
 
+def _split_crowds(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """Deal each side's rows of a crowded key over salts of their own, and copy them to those of the other side."""
+    spotted = checkpoint_all(*(rows.selectExpr("*", f"xxhash64({', '.join(keys)}) AS spot") for rows in (left, right)))
+    sides = dict(zip(("left", "right"), spotted, strict=True))
+    sightings = union_all(rows.selectExpr("spot", f"true AS on_{side}") for side, rows in sides.items())
+    census = aggregate(sightings, ["spot"], *(f"count(on_{side}) AS {side}_rows" for side in sides))
+    hot = hot_keys(census, "spot", left="left_rows", right="right_rows")
+    return [with_salts(rows, hot, side).drop("spot") for side, rows in sides.items()]
+
+
 def _place(
     rows: DataFrame, grid: Grid, finest: int, lanes: Callable[[int], list[int]], margin_deg: float, stays_coarse: str
 ) -> DataFrame:

@@ -1,57 +1,130 @@
-"""Turn a history of true and false states into unbroken periods."""
+"""Histories: states and changes over time, the periods that they make, and periods that overlap.
+
+A history has rows of a key and a time ``since``, which is null for the outset. A period runs from
+``valid_from`` up to ``valid_to``, each null if that end is open. One key may own much of a history, so no
+window sorts all rows of a key. Rows are sorted within hourly spans, and only the spans' summaries by key.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from emberline.functions.sql import aggregate
+from emberline.functions.sql import aggregate, pin
+from emberline.operators.skew import look_up
 
 SPAN_SECONDS = 3600
-_BEFORE_ALL_SPANS = -(2**62)
+_SPAN = f"coalesce(floor(unix_seconds(since) / {SPAN_SECONDS}), {-(2**62)}) AS span"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# Instants are microseconds, shifted so that all lie between 0 and this one.
+_END_OF_TIME = 2**62 - 1
+# Eras last 2 to these powers of microseconds: all time, 51 days, 19 hours, 18 minutes and so on.
+_ERA_BITS = (62, 42, 36, 30, 24, 18, 12, 6)
+ERA = "era"
 
 
-def true_periods(states: DataFrame, key: str) -> DataFrame:
-    """One row per key and longest period in which it ``holds``: ``period_no``, ``valid_from`` and ``valid_to``.
-
-    ``states`` has one row per key and time ``since``, with null for the state at the outset.
-    ``valid_to`` is exclusive, and null while the period lasts.
+def periods(states: DataFrame, key: str, value: str) -> DataFrame:
+    """One row per key and longest period with one ``value`` other than null, numbered by ``period_no`` from 1.
 
-    One key may own much of the history, so no window sorts all rows of a key. Rows are sorted
-    within hourly spans, and only the summaries of the spans are sorted by key.
+    ``states`` has one row per key and time.
     """
-    in_span = f"PARTITION BY {key}, span ORDER BY since"
-    rows = states.selectExpr(
-        "*", f"coalesce(floor(unix_seconds(since) / {SPAN_SECONDS}), {_BEFORE_ALL_SPANS}) AS span"
-    ).selectExpr("*", f"lag(holds) OVER ({in_span}) AS held_before", "IF(holds, NULL, since) AS lapse")
-
-    by_span = f"PARTITION BY {key} ORDER BY span"
-    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_span, by_span = f"PARTITION BY {key}, span ORDER BY since", f"PARTITION BY {key} ORDER BY span"
+    rows = states.selectExpr(key, "since", f"{value} AS state", _SPAN)
+    rows = rows.selectExpr("*", f"lag(struct(state)) OVER ({in_span}) AS previous")
+    changes_within = "previous IS NOT NULL AND NOT state <=> previous.state"
     spans = (
         aggregate(
             rows,
             [key, "span"],
-            "bool_or(holds AND held_before IS NULL) AS holds_first",
-            "max(struct(since, holds)).holds AS holds_last",
-            "count_if(holds AND NOT held_before) AS inner_starts",
-            "min(lapse) AS first_lapse",
+            "min(struct(since, state)) AS opening",
+            "max(struct(since, state)).state AS closing",
+            f"count_if({changes_within} AND state IS NOT NULL) AS inner_starts",
+            f"min(IF({changes_within}, since, NULL)) AS inner_change",
         )
-        .selectExpr("*", f"lag(holds_last, 1, false) OVER ({by_span}) AS held_on_entry")
+        .selectExpr("*", f"lag(closing) OVER ({by_span}) AS on_entry")
+        .selectExpr("*", "NOT opening.state <=> on_entry AS opens_anew")
         .selectExpr(
             key,
             "span",
-            "held_on_entry",
-            f"sum(inner_starts + int(holds_first AND NOT held_on_entry)) OVER ({by_span} {earlier}) AS earlier_periods",
-            f"min(first_lapse) OVER ({by_span} DESC {earlier}) AS later_lapse",
+            "on_entry",
+            f"sum(inner_starts + int(opens_anew AND opening.state IS NOT NULL)) OVER ({by_span} {_EARLIER}) AS earlier",
+            f"min(IF(opens_anew, opening.since, inner_change)) OVER ({by_span} DESC {_EARLIER}) AS later_change",
         )
     )
-    return (
-        rows.selectExpr("*", f"min(lapse) OVER ({in_span} DESC {earlier}) AS next_lapse")
-        .join(spans, [key, "span"])
-        .where("holds AND NOT coalesce(held_before, held_on_entry)")
-        .selectExpr(
-            key,
-            f"int(coalesce(earlier_periods, 0) + row_number() OVER ({in_span})) AS period_no",
-            "since AS valid_from",
-            "coalesce(next_lapse, later_lapse) AS valid_to",
-        )
+    changes = rows.join(spans, [key, "span"]).where("NOT state <=> IF(previous IS NULL, on_entry, previous.state)")
+    return changes.selectExpr(
+        key,
+        f"int(coalesce(earlier, 0) + count(state) OVER ({in_span})) AS period_no",
+        f"state AS {value}",
+        "since AS valid_from",
+        f"coalesce(lead(since) OVER ({in_span}), later_change) AS valid_to",
+    ).where(f"{value} IS NOT NULL")
+
+
+def true_periods(states: DataFrame, key: str) -> DataFrame:
+    """The ``periods`` in which a state ``holds``."""
+    return periods(states.selectExpr(key, "since", "nullif(holds, false) AS holds"), key, "holds").drop("holds")
+
+
+def running_counts(stints: DataFrame, key: str, kinds: Sequence[str]) -> DataFrame:
+    """For each key and time at which one of its periods starts or ends, how many periods of each kind then run.
+
+    Each of ``kinds`` is a boolean column of ``stints``.
+    """
+    events = stints.selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (since, sign)")
+    changes = aggregate(
+        events.where("sign > 0 OR since IS NOT NULL").selectExpr("*", _SPAN),
+        [key, "span", "since"],
+        *(f"sum(IF({kind}, sign, 0)) AS {kind}" for kind in kinds),
+    )
+    carried = aggregate(changes, [key, "span"], *(f"sum({kind}) AS {kind}" for kind in kinds)).selectExpr(
+        key, "span", *(f"sum({kind}) OVER (PARTITION BY {key} ORDER BY span) - {kind} AS {kind}_before" for kind in kinds)
+    )
+    totals = (f"{kind}_before + sum({kind}) OVER (PARTITION BY {key}, span ORDER BY since) AS {kind}" for kind in kinds)
+    return changes.join(carried, [key, "span"]).selectExpr(key, "since", *totals)
+
+
+def in_eras(rows: DataFrame, side: str) -> DataFrame:
+    """Prepare the ``'left'`` or ``'right'`` side of an equi-join on ``ERA``, in which overlapping periods meet.
+
+    As boxes do in the spatial grid, each period is at home among the shortest eras that are no shorter
+    than itself, and visits the longer ones. Two periods meet only in the home of the longer, so a key
+    that changes very often is not compared with all of its neighbour's history.
+    """
+    first, end = (f"unix_micros(valid_{end}) + {_END_OF_TIME // 2}" for end in ("from", "to"))
+    timed = pin(rows, **{f"{side}_first": f"coalesce({first}, 0L)", f"{side}_last": f"coalesce({end}, {_END_OF_TIME}) - 1"})
+    home = " + ".join(f"int({side}_last - {side}_first < {2**bits})" for bits in _ERA_BITS[1:])
+    # Lane 2n pairs the left residents of level n with all right periods there, and lane 2n + 1 its left visitors
+    # with its right residents.
+    takes_part = "lane = 2 * home OR lane < 2 * home AND lane % 2 = 1" if side == "left" else "lane > 2 * home OR lane % 2 = 0"
+    lanes = pin(timed, home=home).selectExpr("*", "explode(sequence(0, 2 * home + 1)) AS lane").where(takes_part)
+    sized = pin(lanes, bits=f"array({', '.join(map(str, _ERA_BITS))})[shiftright(lane, 1)]")
+    numbers = f"sequence(shiftright({side}_first, bits), shiftright({side}_last, bits))"
+    return sized.selectExpr(
+        "* EXCEPT (valid_from, valid_to, home, lane, bits)",
+        f"explode(transform({numbers}, n -> named_struct('lane', lane, 'bits', bits, 'number', n))) AS {ERA}",
     )
+
+
+def overlap_in(era: str) -> str:
+    """Whether the periods of two sides ``in_eras`` overlap, and begin to do so in the era in which they have met."""
+    first = "greatest(left_first, right_first)"
+    return f"{first} <= least(left_last, right_last) AND shiftright({first}, {era}.bits) = {era}.number"
+
+
+def shared_periods(pairs: DataFrame) -> DataFrame:
+    """Replace the columns that ``in_eras`` gave to two sides by the period that these share."""
+    first, end = "nullif(greatest(left_first, right_first), 0)", f"nullif(least(left_last, right_last) + 1, {_END_OF_TIME})"
+    return pairs.selectExpr(
+        f"* EXCEPT ({ERA}, left_first, left_last, right_first, right_last)",
+        *(f"timestamp_micros({at} - {_END_OF_TIME // 2}) AS valid_{name}" for name, at in (("from", first), ("to", end))),
+    )
+
+
+def during(facts: DataFrame, stints: DataFrame, key: str) -> DataFrame:
+    """Cut the periods of ``facts``, in which a key may be hot, to the periods that ``stints`` has for their key."""
+    slot = f"struct({key}, {ERA}) AS slot"
+    entries = in_eras(stints, "right").selectExpr(slot, "right_first", "right_last")
+    met = look_up(in_eras(facts, "left").selectExpr("*", slot), entries, "slot")
+    return shared_periods(met.where(overlap_in(ERA)).drop("slot"))

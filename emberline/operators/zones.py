@@ -1,32 +1,20 @@
-"""Exposure zones by band, as outlines that can be drawn and measured.
-
-Dissolving a zone is the costly step, so no task does it for a whole forest. The raw rims are cut by
-grid cell and shuffled, and each cell is traced by itself on one fixed lattice. A cell that holds too
-many points is first divided further. Where one outline is wanted, its traced parts are then welded.
-"""
+"""Exposure zones by band, dissolved into outlines that can be drawn and measured."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from emberline.functions.batches import Derived, batch_column, derive_rows, nest, numbers, pack
-from emberline.functions.clipping import cut_to_cells
-from emberline.functions.outlines import PIECES_TYPE, outline
-from emberline.functions.overlay import trace_pieces, wound_positively
-from emberline.functions.rings import Rings, boundary, unpacked_rings
-from emberline.functions.sql import aggregate, double, stack, union_all
+from emberline.functions.batches import numbers
+from emberline.functions.rings import Rings, boundary
+from emberline.functions.sql import double, stack
 from emberline.functions.zones import offset_rings
 from emberline.operators.grid import DEFAULT_GRID, Grid
-from emberline.runtime import checkpoint
-
-POINTS_PER_PART = 20_000
-# A crowded cell is divided into four by four, down to squares of about 25 m.
-_DIVISION_BITS, _MOST_DIVISIONS = 2, 3
-_CELL = ("cell_x", "cell_y")
+from emberline.operators.keys import KeySet
+from emberline.operators.tracing import CELL, POINTS_PER_PART, cut_rings, traced_parts
+from emberline.runtime import concurrently
 
 
 def for_each_band(rows: DataFrame, distances: Mapping[int, float]) -> DataFrame:
@@ -35,60 +23,28 @@ def for_each_band(rows: DataFrame, distances: Mapping[int, float]) -> DataFrame:
 
 
 def zone_parts(
-    shapes: DataFrame, keys: Sequence[str], grid: Grid = DEFAULT_GRID, points_per_part: int = POINTS_PER_PART
+    shapes: DataFrame,
+    keys: Sequence[str],
+    grid: Grid = DEFAULT_GRID,
+    points_per_part: int = POINTS_PER_PART,
+    around: DataFrame | None = None,
 ) -> DataFrame:
-    """The union of the zones of all shapes with the same ``keys``, in parts that share no land.
+    """The union of the zones of all shapes with the same ``keys``, as ``traced_parts``.
 
-    Each outline in ``geom`` grows by its ``metres``. A part is a valid outline ``geom`` within the
-    cell ``cell_x``, ``cell_y``.
+    Each outline in ``geom`` grows by its ``metres``. Given the outlines ``around``, only the cells
+    that hold some of their land are traced.
     """
 
     def rims(batch: pa.RecordBatch) -> Rings:
         return offset_rings(boundary(batch["pieces"]), numbers(batch["metres"]))
 
-    place, levels = [*keys, *_CELL], []
-    rings = _cut(shapes.selectExpr(*keys, "geom.pieces", "double(metres) AS metres"), keys, rims, grid.cell_deg)
-    for division in range(1, _MOST_DIVISIONS + 1):
-        crowded = aggregate(rings, place, "sum(points) AS points").where(f"points > {points_per_part:d}").select(*place)
-        if crowded.isEmpty():
-            break
-        levels.append(rings.join(crowded, place, "left_anti"))
-        finer = grid.cell_deg / 2 ** (_DIVISION_BITS * division)
-        rings = _cut(rings.join(crowded, place, "left_semi"), keys, lambda batch: unpacked_rings(batch["rings"]), finer)
-
-    cut = union_all(rows.selectExpr("*", f"{level} AS level") for level, rows in enumerate([*levels, rings]))
-    gathered = aggregate(cut, [*place, "level"], "flatten(collect_list(rings)) AS rings")
-    traced = derive_rows(gathered, [*place, "level"], _traced, f"pieces {PIECES_TYPE}")
-    cells = (f"shiftright({name}, {_DIVISION_BITS} * level) AS {name}" for name in _CELL)
-    return traced.selectExpr(*keys, *cells, f"{outline('pieces')} AS geom")
-
-
-def welded(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join the parts with the same ``keys`` into one valid outline ``zone``. They are no larger than that result."""
-
-    def weld(pieces: pa.Array) -> pa.Array:
-        return trace_pieces(boundary(pieces), len(pieces), wound_positively)
-
-    gathered = aggregate(parts, keys, "flatten(collect_list(geom.pieces)) AS pieces", "count(*) > 1 AS has_seams")
-    joined = gathered.withColumn("joined", batch_column(weld, PIECES_TYPE, "IF(has_seams, pieces, NULL)"))
-    return joined.selectExpr(*keys, f"{outline('IF(has_seams, joined, pieces)')} AS zone")
-
-
-def _cut(
-    rows: DataFrame, keys: Sequence[str], rings_of: Callable[[pa.RecordBatch], Rings], cell_deg: float
-) -> DataFrame:
-    """A checkpoint of the ``rings`` of each row by cell, with their number of ``points``."""
-
-    def derive(batch: pa.RecordBatch) -> Iterator[Derived]:
-        for parts, cells in cut_to_cells(rings_of(batch), cell_deg):
-            packed = nest(pack(parts.points, parts.sizes), np.ones_like(parts.sizes))
-            yield parts.row, {"rings": packed, "points": parts.sizes} | dict(zip(_CELL, cells, strict=True))
-
-    added = "cell_x bigint, cell_y bigint, rings array<binary>, points bigint"
-    return checkpoint(derive_rows(rows, keys, derive, added))
+    def cut_rims() -> DataFrame:
+        return cut_rings(shapes.selectExpr(*keys, "geom.pieces", "double(metres) AS metres"), keys, rims, grid)
 
+    def wanted_cells() -> KeySet:
+        return KeySet(cut_rings(around.select("geom.pieces"), [], lambda batch: boundary(batch[0]), grid).select(*CELL))
 
-def _traced(batch: pa.RecordBatch) -> Iterator[Derived]:
-    pieces = trace_pieces(unpacked_rings(batch["rings"]), len(batch), wound_positively)
-    with_land = np.flatnonzero(numbers(pieces.value_lengths()))
-    yield with_land, {"pieces": pieces.take(with_land)}
+    if around is None:
+        return traced_parts(cut_rims(), keys, grid, points_per_part)
+    cut, wanted = concurrently(shapes.sparkSession, cut_rims, wanted_cells)
+    return traced_parts(wanted.picked_from(cut), keys, grid, points_per_part)

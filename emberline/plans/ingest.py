@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from emberline.config import PARAMETERS
+from emberline.config import DEFAULT_CONFIG, PARAMETERS, Config
 from emberline.functions.outlines import SRID, all_points, is_lon_lat, outline, outline_status
 from emberline.functions.sql import aggregate, pin, union_all
 from emberline.functions.utm import ZONE_SRIDS, is_easting_northing, unprojected
 from emberline.operators.keys import require_unique
 from emberline.operators.outlines import with_bounding_box, with_status
 from emberline.operators.skew import look_up
-from emberline.runtime import checkpoint, scratch_folder
+from emberline.plans.analysis import Analysis
+from emberline.runtime import PARTITIONS_SETTING, checkpoint, concurrently, gather, scratch_folder
+from emberline.sources.files import Folder
 from emberline.sources.parameters import with_validity
 from emberline.sources.store import TableSet, folder_name
-from emberline.sources.tables import POLYGONS, Inputs, resolve_deliveries
+from emberline.sources.tables import CATALOG_PREFIX, COVER, POLYGONS, Inputs, resolve_deliveries
 
 
 def load_outlines(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
@@ -80,6 +84,33 @@ def reproject_outlines(spark: SparkSession, location: str, out: str | None = Non
     return outcomes.select("id_polygon", "source_srid", "status", "geom")
 
 
+def bucket_inputs(spark: SparkSession, location: str, namespace: str, out: str, buckets: int | None = None) -> str:
+    """Store the cover and the polygons in the catalog, bucketed by id, and return that location for other jobs.
+
+    Jobs that read them there total the cover and attach outlines with no shuffle of either table. By
+    default there are as many buckets as shuffle partitions. The files go to new folders in ``out``.
+    """
+    inputs, buckets = Inputs(spark, location), buckets or int(spark.conf.get(PARTITIONS_SETTING))
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?)", [namespace])
+
+    def store(name: str, rows: DataFrame) -> None:
+        # Rebalancing leaves a file per bucket, and several for a bucket that holds a great forest.
+        bucketed = rows.selectExpr("*", f"pmod(hash(id_polygon), {buckets}) AS bucket")
+        writer = gather(bucketed, "bucket").drop("bucket").write.bucketBy(buckets, "id_polygon").sortBy("id_polygon")
+        writer.saveAsTable(f"{namespace}.{name}", "parquet", path=f"{Folder(spark, out).uri()}/{name}-{uuid.uuid4().hex}")
+
+    concurrently(spark, lambda: store(COVER, inputs.cover()), lambda: store(POLYGONS, inputs.polygons()))
+    return f"{CATALOG_PREFIX}{namespace}"
+
+
+def bucketed_interface_polygons(
+    spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG, out: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Bucket the input tables in a new namespace, and map the exposed housing from there without shuffling outlines."""
+    namespace, out = namespace or f"emberline_inputs_{uuid.uuid4().hex}", out or scratch_folder(spark, "buckets")
+    return Analysis(spark, bucket_inputs(spark, location, namespace, out), config).interface_polygons
+
+
 def validate_configs(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
     """Check every parameter set, save the valid ones and list them as restored.
 

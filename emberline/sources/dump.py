@@ -1,17 +1,19 @@
 """Cover observations as comma-separated text with a header (RFC 4180).
 
-A bare empty field is null and a quoted one is empty text. Fields may hold line breaks, so a
-file cannot be split between tasks: a large dump should come as many files.
+A bare empty field is null and a quoted one is empty text. Fields may hold line breaks, and a
+large file is still read by many tasks.
 """
 
 from __future__ import annotations
 
+import csv
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.functions.sql import union_all
-from emberline.runtime import checkpoint
+from emberline.sources.records import read_records
 from emberline.sources.store import TableSet
 from emberline.sources.tables import SchemaError
 
@@ -23,7 +25,6 @@ COVER_TYPES = {
     "superf_ha": "double",
 }
 _DIALECT = {
-    "header": True,
     "encoding": "UTF-8",
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -33,28 +34,37 @@ _DIALECT = {
 
 def write_cover_dump(cover: DataFrame, folder: str) -> None:
     """Write cover rows to a new folder of text files."""
-    cover.write.options(**_DIALECT, lineSep="\n").csv(folder)
+    cover.write.options(**_DIALECT, header=True, lineSep="\n").csv(folder)
 
 
 def read_cover_dump(spark: SparkSession, path: str, id_type: str = "bigint") -> DataFrame:
     """One row per record, with ``status`` ``'ok'`` or ``'malformed'`` and the ``raw_text`` of the latter.
 
     A field that cannot be read as its type is null. Columns may come in any order, and others
-    are ignored. A missing one raises ``SchemaError``, and a file with another header fails the job.
-    Records end in LF or in CRLF, as the first header does.
+    are ignored. A missing one raises ``SchemaError``, and so do files with different headers.
+    Records end in LF or in CRLF, and blank lines between them are skipped.
     """
-    types = COVER_TYPES | {"id_polygon": id_type}
-    first_line = spark.read.text(path, lineSep="\n").first()
-    line_end = "\r\n" if first_line and first_line.value.endswith("\r") else "\n"
-    # Spark reads text that equals the null marker as null even in quotes, so no text may equal it.
-    options = _DIALECT | {"multiLine": True, "lineSep": line_end, "nullValue": uuid.uuid4().hex}
-    header = spark.read.options(**options).csv(path).columns
+    types, records = COVER_TYPES | {"id_polygon": id_type}, read_records(spark, path)
+    headers = [text.removeprefix("\ufeff") for (text,) in records.where("is_first").select("text").distinct().take(2)]
+    if len(headers) > 1:
+        raise SchemaError(f"The files at {path} have different headers, such as {' and '.join(map(repr, headers))}")
+    header = next(csv.reader(headers), [])
     if missing := [name for name in types if name not in header]:
         raise SchemaError(f"The dump at {path} has no column {', '.join(missing)}")
-    schema = ", ".join([*(f"`{name}` {types.get(name, 'string')}" for name in header), "raw_text string"])
-    records = spark.read.options(**options, enforceSchema=False, columnNameOfCorruptRecord="raw_text").csv(path, schema)
-    # Spark parses only the columns that a query uses, which would hide faults in the others.
-    return checkpoint(records).selectExpr(*types, "IF(raw_text IS NULL, 'ok', 'malformed') AS status", "raw_text")
+    schema = ", ".join([*(f"field{at} {types.get(name, 'string')}" for at, name in enumerate(header)), "fault string"])
+    # Spark reads text that equals the null marker as null even in quotes, so no text may equal it.
+    options = _DIALECT | {"nullValue": uuid.uuid4().hex, "columnNameOfCorruptRecord": "fault"}
+    # Short of a generator, Spark parses only the fields that a query uses, which would hide faults in the others.
+    fields = F.inline(F.array(F.from_csv("text", schema, options)))
+    return (
+        records.where("NOT is_first AND text != ''")
+        .select("text", fields)
+        .selectExpr(
+            *(f"field{header.index(name)} AS {name}" for name in types),
+            "IF(fault IS NULL, 'ok', 'malformed') AS status",
+            "IF(fault IS NULL, NULL, text) AS raw_text",
+        )
+    )
 
 
 def load_cover_dump(spark: SparkSession, path: str, out: str, id_type: str = "bigint") -> DataFrame:

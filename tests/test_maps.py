@@ -12,8 +12,9 @@ import pytest
 from emberline import Config
 from emberline.operators.grid import Grid
 from emberline.operators.raster import cells_met
+from emberline.operators.tracing import welded
 from emberline.operators.web_tiles import TILE_PIXELS, web_tiles
-from emberline.operators.zones import welded, zone_parts
+from emberline.operators.zones import zone_parts
 from emberline.plans import maps
 from emberline.sources.store import TableSet
 from tests import brute_force
@@ -161,7 +162,7 @@ def test_map_tiles_weld_no_whole_zone(spark, location, sources, out, monkeypatch
 def test_the_parts_of_a_zone_join_in_each_tile_without_cracks(spark):
     forest = numbered(spark, "n", [shape([detailed_ring(0, 0, 3000, 2000)])]).selectExpr("*", "100 AS metres")
     parts, zooms = zone_parts(forest, ["n"], points_per_part=300).select("n", "geom"), [7, 8, 10, 12, 14]
-    whole = welded(parts, ["n"]).selectExpr("n", "zone AS geom")
+    whole = welded(parts, ["n"])
     tiles, expected = (keyed(web_tiles(rows, zooms), "zoom", "tile_x", "tile_y") for rows in (parts, whole))
     assert parts.count() > 20 and tiles.keys() == expected.keys()
     for place, tile in tiles.items():

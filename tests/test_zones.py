@@ -13,7 +13,8 @@ from emberline.functions.zones import zone
 from emberline.operators.coverage import zone_coverage
 from emberline.operators.grid import Grid
 from emberline.operators.outlines import with_measures
-from emberline.operators.zones import welded, zone_parts
+from emberline.operators.tracing import welded
+from emberline.operators.zones import zone_parts
 from emberline.plans import districts, maps, products, proximity
 from tests import brute_force
 from tests.brute_force import pieces_of
@@ -100,7 +101,7 @@ def test_growth_fills_holes_joins_pieces_and_closes_bays(spark):
     ]
     shapes = [geom for geom, _ in cases] + scattered_shapes(3, 20)
     parts = zone_parts(numbered(spark, "n", shapes).selectExpr("*", "10 AS metres"), ["n"], Grid(0.001))
-    rows = records(welded(parts, ["n"]).orderBy("n"))
+    rows = records(welded(parts, ["n"], Grid(0.001)).toDF("n", "zone").orderBy("n"))
     assert len(rows) == len(shapes)
     assert [sorted(map(len, row["zone"]["pieces"])) for row in rows[: len(cases)]] == [rings for _, rings in cases]
     for row in rows:
@@ -158,7 +159,7 @@ def test_a_great_forest_is_dissolved_by_several_tasks(spark, configure):
     loads = parts.selectExpr("spark_partition_id() AS task", "size(flatten(flatten(geom.pieces))) AS points").collect()
     assert len({row.task for row in loads}) > 2 and max(row.points for row in loads) < 20_000
 
-    [(dissolved,)] = pieces_of(records(welded(parts, ["n"]))[0]["zone"])
+    [(dissolved,)] = pieces_of(records(welded(parts, ["n"]))[0]["geom"])
     perimeter = with_measures(numbered(spark, "n", [forest])).select("perimeter_m").first()[0]
     growth = brute_force.area([[dissolved]]) - brute_force.area(pieces_of(forest))
     assert growth == pytest.approx(10 * perimeter, rel=2e-3)
