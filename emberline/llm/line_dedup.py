@@ -50,8 +50,8 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = DEFAULT_LINE_SIMIL
 
     A group keeps the first line of the document with the smallest id. A null id sorts last, and a
     hash of the text breaks ties. Blank lines always stay, and a null text stays null with no lines.
-    Rows equal in id and text count as one document, and get the same result. Other columns are
-    ignored, and an empty table gives no rows.
+    Rows equal in id and text count as one document, and get the same result. Texts and lines of any
+    length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _rewritten(docs, similarity).selectExpr("doc.id AS doc_id", "n_lines", "removed_lines", "remaining AS text")
 
@@ -94,7 +94,9 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         partial(step, values=texts, elements=shingles, percent=similarity.percent)
         for step in (similar_in_blocks, promising_places)
     )
-    components = merged_components(postings, 1, find_links, BLOCK_LINES, similarity.percent, sift)
+    components = merged_components(
+        postings, 1, find_links, BLOCK_LINES, similarity.percent, sift, lambda nodes: shingles(nodes.join(texts, "node"))
+    )
 
     placed = look_up(found.drop("line"), components, "node", "doc, place", "left", holds_few(components))
     occurrences = placed.selectExpr("doc", "place", "coalesce(component, node) AS group")

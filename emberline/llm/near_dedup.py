@@ -89,7 +89,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMI
 
     ``component_id`` is the smallest id that a chain of links reaches, and ``kept`` says that it is the
     row's own. A null id sorts last. Rows with one id are judged each by its own text, and repeated
-    rows get the same result. Other columns are ignored, and an empty table gives no rows.
+    rows get the same result. Texts of any length are read whole, other columns are ignored, and an
+    empty table gives no rows.
     """
     return _with_leaders(docs, similarity).selectExpr(
         "doc.id AS doc_id", "n_shingles", "leader.id AS component_id", "doc.id <=> leader.id AS kept"
@@ -116,14 +117,20 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     prefixes = settle(_prefixes(sets, similarity))
     involved = settle(sets.select("node", "doc").join(prefixes.select("node").distinct(), "node"))
-    contents = settle(texts.join(broadcast_if_few(involved), "doc").select("node", "content").dropDuplicates(["node"]))
+    contents = texts.join(broadcast_if_few(involved), "doc").select("node", "content").dropDuplicates(["node"])
+    full_sets = settle(map_rows(contents, partial(_packed, similarity=similarity), "node bigint, packed binary"))
 
     def find_links(places: DataFrame) -> DataFrame:
-        filled = places.join(contents, "node").select("block", "is_visitor", "node", "component", "content")
+        filled = places.join(full_sets, "node").select("block", "is_visitor", "node", "component", "packed")
         blocks = filled.repartition("block").sortWithinPartitions("block", "is_visitor", "node")
         return map_rows(blocks, partial(_links, similarity=similarity), "a bigint, b bigint, size bigint")
 
-    components = merged_components(prefixes, PREFIX_COLLISIONS, find_links, BLOCK_SETS, similarity.percent)
+    def elements(nodes: DataFrame) -> DataFrame:
+        filled, columns = nodes.join(full_sets, "node"), "node bigint, component bigint, shingles array<bigint>"
+        listed = map_rows(filled, lambda rows: ((*key, _unpacked(raw, similarity)[1]) for *key, raw in rows), columns)
+        return listed.selectExpr("node", "component", "explode(shingles) AS element")
+
+    components = merged_components(prefixes, PREFIX_COLLISIONS, find_links, BLOCK_SETS, similarity.percent, elements=elements)
 
     # Each step is salted, since one text or one component may hold a large share of the rows.
     linked_sets = sets.select("node", "digest").join(components, "node").select("digest", "component")
@@ -155,13 +162,24 @@ def _signed(texts: Iterable[tuple], similarity: Similarity) -> Iterator[tuple]:
         yield doc, len(shingles), xxh3_128_digest(shingles.tobytes()), similarity.signature(shingles)
 
 
+def _packed(texts: Iterable[tuple], similarity: Similarity) -> Iterator[tuple]:
+    """Each text's signature followed by its set, so that neither is worked out again in every block."""
+    for node, raw in texts:
+        shingles = similarity.shingles(raw)
+        yield node, similarity.signature(shingles).tobytes() + np.sort(shingles.view(np.int64)).tobytes()
+
+
+def _unpacked(raw: bytes, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    hashes = np.frombuffer(raw, np.int64)
+    return hashes[: similarity.coordinates], hashes[similarity.coordinates :]
+
+
 def _links(blocks: Iterable[tuple], similarity: Similarity) -> Iterator[tuple]:
     """Hold each set against the residents before it, most collisions first, unless they are connected by then."""
     for _, block in groupby(blocks, lambda row: row[0]):
         residents, components, signatures = [], np.empty(0, np.int64), np.empty((0, similarity.coordinates), np.int64)
         for _, is_visitor, node, component, raw in block:
-            shingles = similarity.shingles(raw)
-            signature = similarity.signature(shingles)
+            signature, shingles = _unpacked(raw, similarity)
             collisions = np.count_nonzero(signatures == signature, axis=1)
             retained = np.flatnonzero(collisions >= similarity.match_threshold)
             for at in retained[np.argsort(-collisions[retained])].tolist():

@@ -9,6 +9,8 @@ are never listed: a node travels once to each of its blocks.
 2. The nodes now form *groups*: the components, and for each hub the *strays* that it did not connect.
    They are split by the size of their sets. Where two groups share enough lists and their sizes allow a
    link, the nodes of the smaller group visit the blocks of the larger.
+3. Where many nodes would visit many blocks, as the strays of a template would, the groups concerned get
+   new lists from an exact prefix filter instead, and take the first two steps again on those.
 """
 
 from __future__ import annotations
@@ -21,11 +23,16 @@ from pyspark.sql import functions as F
 from emberline.functions.sql import aggregate, union_all
 from emberline.llm import shuffles
 from emberline.llm.components import connected_components
+from emberline.llm.prefix_filter import prefix_postings
 from emberline.llm.shuffles import holds_few, look_up, settle, with_group_values
 
+# Beyond so many comparisons per node, or groups per list, the prefix filter is the cheaper way to the same links.
+MOST_COMPARISONS = 256
 # Within a group, the sizes of sets differ by this factor at most.
 _SIZE_STEP = 1.1
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def shared_postings(postings: DataFrame, broadcast_above: int = 2) -> DataFrame:
     """The rows of ``node`` and ``bucket`` whose list has other nodes too, with its ``size``.
@@ -53,10 +60,11 @@ def shared_postings(postings: DataFrame, broadcast_above: int = 2) -> DataFrame:
 def merged_components(
     postings: DataFrame,
     min_shared: int,
-    find_links: Callable[[DataFrame], DataFrame],
+    find_links: Step,
     block_nodes: int,
     percent: int,
-    sift: Callable[[DataFrame], DataFrame] = lambda places: places,
+    sift: Step = lambda places: places,
+    elements: Step | None = None,
 ) -> DataFrame:
     """``node`` and ``component`` for every node with a link, from settled rows of ``node``, ``bucket`` and ``size``.
 
@@ -65,6 +73,7 @@ def merged_components(
     A block has about ``block_nodes`` of those at most. A link of a node to itself may tell the ``size`` of its
     set, which then visits no sets that are too large or too small to share ``percent`` of their union. Few visits
     of the second step yield a link, and ``sift`` may use each row's ``size`` to drop those that cannot.
+    ``elements`` turns rows with a ``node`` into one row per ``element`` of its set, for the third step.
     """
     followers = settle(_counted(_with_hubs(postings, min_shared), block_nodes))
     residents = _residents(followers.where("node != group").selectExpr("*", "node AS component"), "group")
@@ -74,18 +83,18 @@ def merged_components(
 
     regrouped = _regrouped(followers, components, found.where("a = b").selectExpr("a AS node", "size"))
     grouped = settle(_counted(regrouped, block_nodes, "min(size) AS smallest", "max(size) AS largest"))
-    visits = settle(_visits(postings, grouped, min_shared, percent))
-    if visits.isEmpty():
-        return components
-    are_few = holds_few(visits)
-    hosts = look_up(grouped, visits.selectExpr("host AS group"), "group", "node", "left_semi", are_few)
-    visitors = look_up(grouped, visits, "group", "node", are_few=are_few)
-    copies = visitors.selectExpr("*", "explode(sequence(0, host_blocks - 1)) AS part").selectExpr(
-        "xxhash64(host, part) AS block", "node", "component", "true AS is_visitor", "size"
-    )
-    places = sift(_residents(hosts, "size").union(copies))
-    further = settle(find_links(places).where("a != b").select("a", "b"))
-    return settle(connected_components(further.union(components)))
+    visits = settle(_visits(postings, grouped, min_shared, percent, elements is not None))
+    cheap_visits, costly_visits = visits.selectExpr("count_if(NOT is_costly)", "count_if(is_costly)").first()
+    links = [components.toDF("a", "b")]
+    if cheap_visits:
+        places = _visited(grouped, visits.where("NOT is_costly"), cheap_visits <= shuffles.BROADCAST_ROWS)
+        links.append(settle(find_links(sift(places)).where("a != b").select("a", "b")))
+    if costly_visits:
+        concerned = visits.where("is_costly").selectExpr("explode(array(group, host)) AS group").distinct()
+        nodes = look_up(grouped, concerned, "group", "node", "left_semi").select("node", "component")
+        if not (lists := prefix_postings(elements(nodes), percent)).isEmpty():
+            links.append(merged_components(lists, 1, find_links, block_nodes, percent, sift).toDF("a", "b"))
+    return settle(connected_components(union_all(links))) if len(links) > 1 else components
 
 
 def _with_hubs(postings: DataFrame, min_shared: int) -> DataFrame:
@@ -114,17 +123,41 @@ def _regrouped(followers: DataFrame, components: DataFrame, sizes: DataFrame) ->
     return placed.selectExpr("node", "size", f"{own} AS component", f"{kin} AS kin", f"{group} AS group")
 
 
-def _visits(postings: DataFrame, grouped: DataFrame, min_shared: int, percent: int) -> DataFrame:
-    """Which ``group`` has to visit which ``host``. Strays may not have met yet, and so visit each other."""
+def _visits(postings: DataFrame, grouped: DataFrame, min_shared: int, percent: int, can_filter: bool) -> DataFrame:
+    """Which ``group`` has to visit which ``host``. Strays may not have met yet, and so visit each other.
+
+    If the prefix filter can take over, visits may be marked ``is_costly``. The groups of a crowded list are
+    then not even paired: each is marked by a visit to itself.
+    """
     traits = "struct(members, group, kin, blocks, smallest, largest)"
     present = postings.join(grouped, "node").selectExpr("bucket", f"{traits} AS guest").distinct()
+    is_crowded = f"{can_filter} AND count(*) > {MOST_COMPARISONS} AS is_crowded"
+    present = settle(with_group_values(present, ["bucket"], is_crowded, spread_by="guest.group"))
+    sparse = present.where("NOT is_crowded").select("bucket", "guest")
+
     is_open = "guest.kin != host.kin OR guest.kin < 0 AND (guest.group != host.group OR host.members > 1)"
     fits = f"100 * least(guest.largest, host.largest) >= {percent} * greatest(guest.smallest, host.smallest)"
-    shared = present.join(present.toDF("bucket", "host"), "bucket").where(
+    shared = sparse.join(sparse.toDF("bucket", "host"), "bucket").where(
         f"guest <= host AND ({is_open}) AND coalesce({fits}, true)"
     )
-    named = shared.selectExpr("guest.group", "host.group AS host", "host.blocks AS host_blocks")
-    return aggregate(named, named.columns, "count(*) AS lists").where(f"lists >= {min_shared}")
+    named = shared.selectExpr(
+        "guest.group", "guest.members", "host.group AS host", "host.blocks AS host_blocks", "host.members AS hosted"
+    )
+    needed = aggregate(named, named.columns, "count(*) AS lists").where(f"lists >= {min_shared}")
+    loaded = with_group_values(settle(needed), ["host"], "double(sum(members)) AS guests", spread_by="group")
+    is_costly = f"{can_filter} AND guests * hosted > {MOST_COMPARISONS} * (guests + hosted) AS is_costly"
+    crowded = present.where("is_crowded").selectExpr("guest.group", "guest.group AS host", "true AS is_costly")
+    return union_all([loaded.selectExpr("group", "host", "host_blocks", is_costly), crowded])
+
+
+def _visited(grouped: DataFrame, visits: DataFrame, are_few: bool) -> DataFrame:
+    """The blocks of the hosts, each with a copy of every node that visits it."""
+    hosts = look_up(grouped, visits.selectExpr("host AS group"), "group", "node", "left_semi", are_few)
+    visitors = look_up(grouped, visits, "group", "node", are_few=are_few)
+    copies = visitors.selectExpr("*", "explode(sequence(0, host_blocks - 1)) AS part").selectExpr(
+        "xxhash64(host, part) AS block", "node", "component", "true AS is_visitor", "size"
+    )
+    return _residents(hosts, "size").union(copies)
 
 
 def _residents(nodes: DataFrame, *kept: str) -> DataFrame:

@@ -1,6 +1,6 @@
 import pytest
 
-from emberline.llm import decontamination, line_dedup, near_dedup, shuffles
+from emberline.llm import decontamination, line_dedup, near_dedup, neighbourhoods, shuffles
 
 
 @pytest.fixture
@@ -10,9 +10,24 @@ def nothing_is_small(monkeypatch: pytest.MonkeyPatch, configure) -> None:
     monkeypatch.setattr(decontamination, "BROADCAST_WORDS", 0)
     monkeypatch.setattr(line_dedup, "BLOCK_LINES", 8)
     monkeypatch.setattr(near_dedup, "BLOCK_SETS", 8)
+    monkeypatch.setattr(neighbourhoods, "MOST_COMPARISONS", 12)
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
 @pytest.fixture(scope="session")
 def sample(samples) -> str:
     return str(samples / "sf0.01")
+
+
+@pytest.fixture
+def copies(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """Fills with the number of rows that each call sends to the blocks of its hosts."""
+    counts, visited = [], neighbourhoods._visited
+
+    def counted(*arguments):
+        places = visited(*arguments)
+        counts.append(places.count())
+        return places
+
+    monkeypatch.setattr(neighbourhoods, "_visited", counted)
+    return counts

@@ -81,3 +81,12 @@ def test_lines_with_few_shingles_are_found_at_the_threshold(spark):
     found = dedup_lines(documents(spark, list(enumerate(texts)))).where("removed_lines = array(1)")
     counts = Counter(kinds[row.doc_id] for row in found.collect())
     assert all(counts[kind] > 990 for kind in set(kinds)), counts
+
+
+def test_lines_of_one_template_are_not_all_compared_and_keep_their_links(spark, copies):
+    draw, template = random.Random(0), prose(1, 30)[:110]
+    lines = [f"{template} {''.join(draw.choices('abcdefghijklmnopqrstuvwxyz', k=20))}" for _ in range(4000)]
+    lines += [line[:-4] + "0123" for line in lines[:30]]
+    removed = dedup_lines(documents(spark, enumerate(lines))).where("size(removed_lines) > 0")
+    assert {row.doc_id for row in removed.collect()} == set(range(4000, 4030))
+    assert sum(copies) < len(lines)

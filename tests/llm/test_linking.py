@@ -1,9 +1,11 @@
+import math
 import random
 from itertools import combinations, pairwise
 
 from emberline.llm.block_jaccard import similar_in_blocks
 from emberline.llm.components import connected_components
 from emberline.llm.neighbourhoods import merged_components, shared_postings
+from emberline.llm.prefix_filter import prefix_postings
 from emberline.llm.shuffles import look_up, with_group_values
 from tests.llm.corpus import bag, table
 
@@ -58,3 +60,15 @@ def test_a_hot_key_is_spread_over_tasks(spark, nothing_is_small, configure):
         found = joined.selectExpr("id", "first", "spark_partition_id()").collect()
         assert bag(row[:2] for row in found) == bag((number, number % 2 * number) for number in range(6000))
         assert max(bag(row[2:] for row in found).values()) < 800
+
+
+def test_the_prefix_filter_brings_all_similar_sets_together_and_few_others(spark):
+    draw = random.Random(0)
+    sets = [set(draw.choices(range(30), [0.8**n for n in range(30)], k=draw.randint(1, 40))) for _ in range(300)]
+    members = [(node, node, element) for node, elements in enumerate(sets) for element in elements] * 2
+    lists = {node: set() for node in range(len(sets))}
+    for row in prefix_postings(table(spark, members, "node bigint, component bigint, element bigint"), 80).collect():
+        lists[row.node].add(row.bucket)
+    met = {(a, b) for a, b in combinations(lists, 2) if lists[a] & lists[b]}
+    similar = {(a, b) for a, b in combinations(lists, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    assert len(similar) > 100 and similar <= met and len(met) < math.comb(len(sets), 2) / 3
