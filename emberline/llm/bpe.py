@@ -11,12 +11,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import re
+import sys
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, chain, groupby, pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -37,6 +39,10 @@ CHUNK_CHARS = 1 << 15
 OVERLAP_CHARS = 256
 # Cutting a text short can move only the boundaries within this many characters of the cut.
 _LOOKAHEAD = 3
+# Of a long pre-token, so many characters at its end are enough to scan on from.
+_RESCANNED_CHARS = 8
+# The classes of characters that the pattern tells apart, each with a member that plays no other part in it.
+_STAND_INS = {r"\p{L}": "x", r"\p{N}": "0", r"\s": "\t"}
 _CACHED_PIECES = 250_000
 _CACHED_PIECE_CHARS = 64
 _DECODED_AT_ONCE = 256
@@ -74,7 +80,7 @@ def encode(
 
     The chunks of a long text are shuffled, so that many tasks pre-tokenise it. A text of one chunk
     takes the same steps where it lies. Null and empty texts give no ids, repeated rows give
-    repeated results, a null ``doc_id`` stays null and other columns are ignored.
+    repeated results, a null ``doc_id`` stays null, other columns are ignored and an empty table gives no rows.
 
     ``audited`` adds ``decoded_sha256``, the digest of what the ids decode to, without a second Python worker.
     """
@@ -113,30 +119,62 @@ def decoded(token_ids: str, vocabulary: Vocabulary) -> Column:
     return batch_column(decode, "binary", token_ids)
 
 
-def pre_tokens(text: str) -> list[str]:
-    return regex.findall(SPLIT_PATTERN, text)
+class _PreTokenizer:
+    """Splits a text by ``SPLIT_PATTERN`` as tiktoken does, whose version of Unicode need not be that of ``regex``."""
+
+    def __call__(self, text: str) -> list[str]:
+        stand_ins, disputed = self.corrections
+        if text.isascii() or not disputed.search(text):
+            return regex.findall(SPLIT_PATTERN, text)
+        bounds = accumulate(map(len, regex.findall(SPLIT_PATTERN, text.translate(stand_ins))), initial=0)
+        return [text[first:end] for first, end in pairwise(bounds)]
+
+    def __getstate__(self) -> dict[str, object]:
+        """Tasks receive the corrections ready made."""
+        return {"corrections": self.corrections}
+
+    @cached_property
+    def corrections(self) -> tuple[dict[int, str], re.Pattern]:
+        """A stand-in for each character on whose class the two disagree, and a pattern that finds those."""
+        every = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+        as_bytes, stand_ins = {bytes([byte]): byte for byte in range(256)}, {}
+        for members, stand_in in _STAND_INS.items():
+            probe = tiktoken.Encoding("probe", pat_str=members, mergeable_ranks=as_bytes, special_tokens={})
+            theirs, ours = set(bytes(probe.encode_ordinary(every)).decode()), set(regex.findall(members, every))
+            stand_ins = dict.fromkeys(ours - theirs, "#") | stand_ins | dict.fromkeys(theirs - ours, stand_in)
+        runs = (list(run) for _, run in groupby(enumerate(sorted(stand_ins)), lambda pair: ord(pair[1]) - pair[0]))
+        spans = "".join(f"{re.escape(run[0][1])}-{re.escape(run[-1][1])}" for run in runs)
+        return str.maketrans(stand_ins), re.compile(f"[^\0-\x7f](?<=[{spans}])" if spans else "(?!)")
+
+
+pre_tokens = _PreTokenizer()
 
 
 def stitch(scans: Iterable[Scan]) -> Iterator[list[str]]:
     """The pre-tokens of a whole text, stretch by stretch, from the scans of its chunks in order.
 
     Where a pre-token outlasts the overlap, two scans share no boundary. The text from the last
-    certain boundary to the end of the later chunk is then scanned again.
+    certain boundary to the end of the later chunk is then scanned again, but for the ``head`` of that
+    pre-token, so that the work stays in proportion to its length.
     """
     scans = iter(scans)
-    start, pieces = next(scans)
+    (start, pieces), head = next(scans), []
     for later in scans:
         bounds = list(accumulate(map(len, pieces), initial=start))
         certain = bounds[: max(1, bisect_right(bounds, bounds[-1] - _LOOKAHEAD))]
         place = {bound: index for index, bound in enumerate(accumulate(map(len, later.pieces), initial=later.start))}
         seam = next((index for index, bound in enumerate(certain) if bound in place), len(certain) - 1)
-        yield pieces[:seam]
+        if seam:
+            yield ["".join([*head, pieces[0]]), *pieces[1:seam]]
+            head = []
         start = certain[seam]
         if start in place:
             pieces = later.pieces[place[start] :]
         else:
-            pieces = pre_tokens("".join(pieces[seam:]) + "".join(later.pieces)[bounds[-1] - later.start :])
-    yield pieces
+            head.append(pieces[seam][:-_RESCANNED_CHARS])
+            rest = "".join(pieces[seam:]) + "".join(later.pieces)[bounds[-1] - later.start :]
+            start, pieces = start + len(head[-1]), pre_tokens(rest[len(head[-1]) :])
+    yield ["".join([*head, pieces[0]]), *pieces[1:]] if head else pieces
 
 
 class _PieceEncoder(dict):

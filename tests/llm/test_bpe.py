@@ -31,9 +31,37 @@ def test_stitched_chunks_give_the_pre_tokens_of_the_whole_text(text, size, overl
     assert sum(bpe.stitch(scans), []) == bpe.pre_tokens(text)
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from("'sl1! \n"), st.integers(1, 40)), min_size=1, max_size=8), st.integers(1, 20))
+def test_long_pre_tokens_are_stitched(runs, size):
+    text = "".join(character * count for character, count in runs)
+    scans = [bpe.Scan(start, bpe.pre_tokens(text[start : start + size + 4])) for start in range(0, len(text), size)]
+    assert sum(bpe.stitch(scans), []) == bpe.pre_tokens(text)
+
+
+def test_a_long_pre_token_is_scanned_again_only_once(monkeypatch):
+    scans, scanned, split = [bpe.Scan(100 * n, ["a" * 110]) for n in range(500)], [], bpe.pre_tokens
+    monkeypatch.setattr(bpe, "pre_tokens", lambda text: scanned.append(len(text)) or split(text))
+    assert sum(bpe.stitch(scans), []) == ["a" * 50_010] and sum(scanned) < 60_000
+
+
+def test_every_code_point_is_split_as_tiktoken_splits_it():
+    """Under these ranks, a probe merges with the character before it exactly if both are in one pre-token."""
+    tokens = [bytes([byte]) + probe for probe in (b"", b"'", b"a", b"1") for byte in range(256)]
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    whole, by_piece = (
+        tiktoken.Encoding("probe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        for pattern in (bpe.SPLIT_PATTERN, "[^|]+")
+    )
+    for first in range(0, 0x110000, 0x800):
+        if first != 0xD800:
+            text = "".join(f"{c}'s{c}a{c}1" for c in map(chr, range(first, first + 0x800)) if c != "|")
+            assert by_piece.encode_ordinary("|".join(bpe.pre_tokens(text))) == whole.encode_ordinary(text)
+
+
 def test_odd_rows_encode_as_in_one_go_and_decode_to_their_bytes(spark, vocabulary, in_one_go):
-    codes = [*range(0x300), *range(0x2000, 0x2070), 0x3000, 0xFEFF]
-    every_kind = " ".join(f"a{chr(code)}{chr(code)} 1" for code in codes)
+    codes = [*range(0x300), *range(0x2000, 0x2070), 0x3000, 0xFEFF, 0x558, 0x33000]
+    every_kind = " ".join(f"a{chr(code)}{chr(code)} 1{chr(code)}'s" for code in codes)
     rows = [*ODD_DOCUMENTS, (1, every_kind), (2, "a" * 5000 + " " * 900 + "we're <|endoftext|>" + "\n" * 700)]
     encoded = bpe.encode(documents(spark, rows), vocabulary, chunk_chars=200, overlap_chars=20)
     expected = [(doc_id, in_one_go(text or ""), (text or "").encode()) for doc_id, text in rows]
