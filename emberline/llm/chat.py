@@ -28,7 +28,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emberline.functions.sql import aggregate
 from emberline.llm.arrays import in_groups, map_rows
+from emberline.llm.shuffles import holds_few, look_up, settle
 
 EVENT_COLUMNS = {
     "conv_id": "bigint",
@@ -111,7 +113,7 @@ DEFAULT_TEMPLATE = Template()
 def final_messages(events: DataFrame, turns_per_task: int = TURNS_PER_TASK) -> DataFrame:
     """One row per message that stands at the end of the log, with the fields of ``Message``."""
     columns = ", ".join(f"{name} {EVENT_COLUMNS[name]}" for name in Message._fields)
-    return map_rows(_in_order(events, turns_per_task), _folded, columns)
+    return map_rows(_in_order(events, turns_per_task).drop("stretch"), _folded, columns)
 
 
 def format_conversations(
@@ -122,11 +124,11 @@ def format_conversations(
 ) -> DataFrame:
     """Fold a log and render it, in one shuffle: ``formatted`` text with its ``loss_spans``.
 
-    An ordinary conversation is one row. A longer one is shared out among tasks, ``turns_per_task``
-    turns at a time, and comes as *segments* of whole turns with about ``segment_chars`` at most.
+    A conversation is one row unless it has over ``turns_per_task`` turns, which are then shared out among
+    tasks, or over ``segment_chars``. It then comes as *segments* of whole turns with about that many at most.
     ``first_turn`` and ``first_message`` give their order. Spans count from the start of their segment.
     """
-    render = partial(_segments, template=template, turns_per_task=turns_per_task, segment_chars=segment_chars)
+    render = partial(_segments, template=template, segment_chars=segment_chars)
     columns = (
         "conv_id bigint, first_turn bigint, first_message bigint, "
         "formatted string, loss_spans array<struct<start:bigint,end:bigint>>"
@@ -151,9 +153,15 @@ def conversation_digests(segments: DataFrame, template: Template = DEFAULT_TEMPL
 
 
 def _in_order(events: DataFrame, turns_per_task: int) -> DataFrame:
+    """The events with their ``stretch``, which is null unless their conversation is long. Only turns are counted for it."""
     typed = events.select(*(F.col(name).cast(kind) for name, kind in EVENT_COLUMNS.items()))
-    stretch = F.expr(f"turn - pmod(turn, {turns_per_task})")
-    return typed.repartition("conv_id", stretch).sortWithinPartitions(*map(F.asc_nulls_last, EVENT_COLUMNS))
+    keyed = typed.selectExpr("*", "struct(conv_id) AS conversation")
+    extent = "count(DISTINCT turn) AS turns", "double(min(turn)) AS first", "double(max(turn)) AS last"
+    long = settle(aggregate(keyed, ["conversation"], *extent).where(f"turns > {turns_per_task}"))
+    measured = look_up(keyed, long, "conversation", "turn", "left", holds_few(long))
+    stretch = f"floor((turn - first) / (last - first + 1) * turns / {turns_per_task}) AS stretch"
+    stretches = measured.selectExpr(*EVENT_COLUMNS, stretch).repartition("conv_id", "stretch")
+    return stretches.sortWithinPartitions(*map(F.asc_nulls_last, EVENT_COLUMNS))
 
 
 def _folded(events: Iterable[tuple]) -> Iterator[Message]:
@@ -175,13 +183,10 @@ def _folded(events: Iterable[tuple]) -> Iterator[Message]:
             yield Message(*key, speaker, "".join(filter(None, parts)))
 
 
-def _segments(events: Iterable[tuple], template: Template, turns_per_task: int, segment_chars: int) -> Iterator[tuple]:
+def _segments(events: Iterable[tuple], template: Template, segment_chars: int) -> Iterator[tuple]:
     markup = len(template.opening + template.separator + template.closing)
-
-    def stretch(message: Message) -> tuple:
-        return message.conv_id, None if message.turn is None else message.turn // turns_per_task
-
-    for _, messages in groupby(_folded(events), stretch):
+    for _, stretch in groupby(events, lambda event: (event[0], event[-1])):
+        messages = _folded(event[:-1] for event in stretch)
         for segment in in_groups(messages, lambda message: markup + len(message.text), segment_chars):
             yield *segment[0][:3], *template.render((message.role, message.text) for message in segment)
 

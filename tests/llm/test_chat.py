@@ -84,5 +84,32 @@ def test_a_long_conversation_is_split_over_tasks_and_read_back_in_order(spark, c
     assert bag(conversation_digests(segments)) == bag([(7, len(turns), digests[0], len(trained), digests[1], length)])
 
 
+def test_a_short_conversation_is_one_row_however_its_turns_are_numbered(spark):
+    numberings = [(-1, 0), (999, 1000), (-(2**63), 2**63 - 1), (5, None)]
+    log = [(conv, turn, 0, 0, "start", 0, "user", "hi") for conv, turns in enumerate(numberings) for turn in turns]
+    both = DEFAULT_TEMPLATE.render([("user", "hi")] * 2)[0]
+    assert bag(format_conversations(events(spark, log)).select("conv_id", "formatted")) == bag(enumerate([both] * 4))
+
+
+def test_random_logs_fold_as_when_they_are_replayed_event_by_event(spark):
+    draw, kinds = random.Random(1), ["start", "delta", "delta", "delta", "edit", "regenerate", "other"]
+    log = [
+        (draw.randrange(30), draw.randrange(6), 0, seq, "delete" if seq % 97 == 0 else draw.choice(kinds))
+        + (draw.randrange(2), "assistant", f"<{seq}>")
+        for seq in range(1500)
+    ]
+    texts, attempts = {}, {}
+    for *key, _, kind, attempt, _, text in log:
+        key = tuple(key)
+        if kind in ("start", "regenerate"):
+            attempts[key] = attempt
+        if kind in ("start", "regenerate", "edit"):
+            texts[key] = text
+        elif kind == "delta" and attempt == attempts.get(key, 0):
+            texts[key] = texts.get(key, "") + text
+    standing = texts.keys() - {event[:3] for event in log if event[4] == "delete"}
+    assert bag(final_messages(events(spark, log), turns_per_task=2)) == bag((*key, "assistant", texts[key]) for key in standing)
+
+
 def test_an_empty_log_gives_no_rows(spark):
     assert conversation_digests(format_conversations(events(spark, []))).collect() == []
