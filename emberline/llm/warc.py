@@ -17,6 +17,7 @@ from urllib.parse import quote
 
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberline.llm import warc_format
 from emberline.llm.arrays import in_groups, map_rows
@@ -25,6 +26,8 @@ from emberline.llm.warc_format import DamagedArchiveError, sha1_base32
 from emberline.sources.files import Folder
 
 SUFFIX = ".warc.zst"
+# What Spark calls the files of the writer that archives pass through.
+_WRITER_SUFFIX = ".txt"
 PAGE_FIELD = "Page-Id"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -40,7 +43,7 @@ _TRAINING_BYTES = 1 << 20
 def read_archives(
     spark: SparkSession, location: str, strict: bool = False, max_record_bytes: int = 1 << 30
 ) -> DataFrame:
-    """One row per record of the ``.warc.zst`` files under a location. Empty files give none.
+    """One row per record under a location, in ``.warc.zst`` files or as ``write_archives`` left it. Empty files give none.
 
     ``path``, ``offset`` and ``frame_bytes`` locate the record's frame, and ``fields`` holds its
     header by names in lower case. ``payload_digest`` is the bare SHA-1 in base 32. A revisit has
@@ -49,7 +52,8 @@ def read_archives(
     A damaged frame, or one that would expand beyond ``max_record_bytes``, gives a row with only
     its place and an ``error``, and the rest of its file is still read. With ``strict`` it fails the job.
     """
-    files = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    names = f"{{*{SUFFIX},part-*{_WRITER_SUFFIX}}}"
+    files = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True)
     decode = partial(_decoded, strict=strict, max_record_bytes=max_record_bytes)
     return map_rows(files.load(location).select("path", "content"), decode, _RECORD_COLUMNS)
 
@@ -58,11 +62,14 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Add the struct ``original`` with the named columns of the record that holds a row's payload.
 
     That is the row's own record unless it is a revisit. The struct is null for damaged records and
-    for revisits whose record is absent. ``records`` is read twice, so pass it from a table.
+    for revisits whose record is absent. ``records`` is read twice, so pass it from a table. Its
+    other columns stay as they are, but for one named ``original``, which is replaced.
     """
-    linked = records.selectExpr("*", "IF(record_type = 'revisit', refers_to_id, record_id) AS original_id")
-    original = f"first(IF(record_type = 'revisit', NULL, struct({', '.join(columns)})), true) AS original"
-    return with_group_values(linked, ["original_id"], original, spread_by="record_id", how="left").drop("original_id")
+    linked = records.selectExpr("struct(*) AS row", "IF(record_type = 'revisit', refers_to_id, record_id) AS original_id")
+    named = ", ".join(f"row.{name}" for name in columns)
+    original = f"first(IF(row.record_type = 'revisit', NULL, struct({named})), true) AS original"
+    resolved = with_group_values(linked, ["original_id"], original, spread_by="row.record_id", how="left")
+    return resolved.select(F.col("row").withField("original", F.col("original")).alias("row")).select("row.*")
 
 
 def write_archives(
@@ -79,6 +86,9 @@ def write_archives(
     responses. A null ``html`` is an empty payload. URLs are percent-encoded where a header needs
     it, and a null one becomes ``about:blank``. Other columns are ignored. A file holds about
     ``archive_bytes`` of compressed records, all dated ``captured_at``, by default now.
+
+    The files keep the names under which their tasks commit them, so the driver does no work per
+    archive. An empty table gives a folder without records.
     """
     payloads = pages.selectExpr("page_id", "url", "binary(coalesce(html, '')) AS payload")
     compared = with_group_values(
@@ -97,7 +107,11 @@ def write_archives(
     # The text writer copies bytes as they are, but ends each row with a separator. Decoders skip this one.
     writer = archives.selectExpr("string(archive)").write.option("maxRecordsPerFile", 1)
     writer.text(location, compression="none", lineSep=warc_format.EMPTY_FRAME.decode())
-    Folder(pages.sparkSession, location).change_suffix(".txt", SUFFIX)
+
+
+def name_archives(spark: SparkSession, location: str) -> None:
+    """Give written archives their usual suffix, for tools that insist on it. They stay readable if this stops midway."""
+    Folder(spark, location).change_suffix(_WRITER_SUFFIX, SUFFIX)
 
 
 def _decoded(files: Iterable[tuple], strict: bool, max_record_bytes: int) -> Iterator[tuple]:
