@@ -1,6 +1,7 @@
 """Finding benchmark passages in training text by spaced seeds, in DataFrame operations alone.
 
 Words are runs of letters and digits in lower case, so case, punctuation and layout do not matter.
+In scripts that are written without spaces, each character is a word.
 A *seed* is the hash of the words that a mask selects at some position. Seeds of the benchmark and of
 the corpus are joined, and the words around the hits are then compared one by one. The masks are
 chosen so that wherever the substitutions fall, one of them passes over all: no overlap is missed.
@@ -8,6 +9,7 @@ chosen so that wherever the substitutions fall, one of them passes over all: no
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -15,18 +17,22 @@ from pyspark.sql import DataFrame
 
 from emberline.functions.sql import aggregate, pin
 from emberline.llm.documents import keyed, packed
-from emberline.llm.shuffles import broadcast_if_few, look_up, settle
+from emberline.llm.shuffles import broadcast_if_few, look_up, possibly_among, settle
 
 BROADCAST_WORDS = 1_000_000
-_WORDS = r"regexp_extract_all(lower(text), '[\\p{L}\\p{N}\\p{M}]+', 0)"
+_ALIGNMENTS_PER_ROW = 4096
+# The Unicode blocks of Thai and Lao, Myanmar, Khmer, kana and the ideographs.
+_UNSPACED = "฀-໿က-႟ក-៿々-ヿ㐀-鿿豈-﫿ｦ-ﾟ\U00020000-\U0003fffd"
+_WORD = r"[a-z[\\p{L}\\p{N}\\p{M}&&[^" + _UNSPACED + r"]]]+|[\\p{L}\\p{N}]\\p{M}*"
+_WORDS = f"regexp_extract_all(lower(text), '{_WORD}', 0)"
 
 
 @dataclass(frozen=True)
 class Overlap:
     """An overlap is ``window`` consecutive words of a benchmark item with at most ``substitutions`` replaced.
 
-    A shorter item must occur whole and unchanged. One with fewer words than the solid mask, the
-    first of ``masks``, would match by chance and is ignored.
+    A shorter item must occur whole, with the same share of its words replaced at most: by default one of
+    7 to 12, and none of fewer. No item is too short, so leave answers such as "yes" out of the benchmark.
     """
 
     window: int = 13
@@ -45,6 +51,15 @@ class Overlap:
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"No mask passes over substitutions at {replaced}")
 
+    def masks_for(self, words: int) -> tuple[str, ...]:
+        """The masks for an item of that many words. Those of a short one select any two of its equal blocks."""
+        if words >= self.window:
+            return self.masks
+        allowed = self.substitutions * words // self.window
+        if not (allowed and (block := words // (allowed + 2))):
+            return ("1" * (words // (allowed + 1)),)
+        return tuple("1" * block + "0" * block * gap + "1" * block for gap in range(allowed + 1))
+
 
 def _selected(mask: str) -> list[int]:
     return [at for at, flag in enumerate(mask) if flag == "1"]
@@ -59,8 +74,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
     ``benchmark`` has the columns ``item_id`` and ``text``; items with the same words count as the
     one with the smallest id. For each item found, ``overlaps`` has the longest stretch within the
     allowed substitutions: its ``n_words``, and its ``first_word`` in the document, from 0. Null and
-    empty texts match nothing. Null ids stay null, repeated rows get the same result, other columns
-    are ignored, and with an empty benchmark every document is clean.
+    wordless texts match nothing, and texts of any length are read whole. Null ids stay null, repeated rows
+    get the same result, other columns are ignored, and with an empty benchmark every document is clean.
     """
     reported = keyed(docs).join(_overlaps(docs, benchmark, overlap), "doc", "left")
     return reported.selectExpr(
@@ -75,14 +90,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """``doc`` and ``overlaps`` for the contaminated documents."""
-    worded = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where(f"size(words) >= {len(overlap.masks[0])}")
+    worded = benchmark.selectExpr("item_id", f"{_WORDS} AS words").where("size(words) > 0")
     distinct = aggregate(worded, ["words"], "min(item_id) AS item_id")
-    items = settle(distinct.selectExpr("monotonically_increasing_id() AS item", "item_id", "words"))
-    are_few = (items.selectExpr("sum(size(words))").first()[0] or 0) <= BROADCAST_WORDS
-
+    needed = f"least(size(words), {overlap.window}) AS needed"
+    items = settle(distinct.selectExpr("monotonically_increasing_id() AS item", "item_id", "words", needed))
+    word_count, lengths = items.selectExpr("coalesce(sum(size(words)), 0)", "collect_set(needed)").first()
+    are_few = word_count <= BROADCAST_WORDS
+
+    # The corpus is hashed under just those masks that some item needs.
+    users: dict[str, list[str]] = {}
+    for length in sorted(lengths) or [1]:
+        for mask in overlap.masks_for(length):
+            users.setdefault(mask, []).append(f"needed = {length}")
     texts = keyed(docs)
-    item_seeds = _seeds(items, "item", "words", overlap).withColumnRenamed("at", "item_at")
-    hits = look_up(_seeds(texts, "doc", _WORDS, overlap), item_seeds, "seed", "doc", are_few=are_few)
+    item_seeds = _seeds(items, ["item", "needed"], "words", {mask: " OR ".join(when) for mask, when in users.items()})
+    seeds = _seeds(texts, ["doc"], _WORDS, dict.fromkeys(users, "true"))
+    if not are_few:
+        seeds = settle(possibly_among(seeds, item_seeds, "seed", word_count * len(overlap.masks)))
+    hits = look_up(seeds, item_seeds.selectExpr("item", "at AS item_at", "seed"), "seed", "doc", are_few=are_few)
     # Hits with one shift between document and item belong to one alignment. Any overlap lies within a window of them.
     alignments = aggregate(
         hits.selectExpr("doc", "item", "at", "at - item_at AS shift"),
@@ -90,7 +115,9 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
         f"greatest(0, shift, min(at) - {overlap.window}) AS first",
         f"max(at) + {overlap.window} AS last",
     )
-    suspects = settle(aggregate(alignments, ["doc"], "collect_list(struct(item, shift, first, last)) AS alignments"))
+    lot = f"row_number() OVER (PARTITION BY doc ORDER BY item, shift) DIV {_ALIGNMENTS_PER_ROW} AS lot"
+    listed = "collect_list(struct(item, shift, first, last)) AS alignments"
+    suspects = settle(aggregate(alignments.selectExpr("*", lot), ["doc", "lot"], listed))
     suspect_texts = texts.join(broadcast_if_few(suspects, "sum(size(alignments))"), "doc")
     split = suspect_texts.selectExpr("doc", f"{_WORDS} AS all_words", "alignments")
     excerpts = split.selectExpr("doc", "all_words", "inline(alignments)").selectExpr(
@@ -102,15 +129,15 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
     return broadcast_if_few(settle(aggregate(longest, ["doc"], found)), "sum(size(overlaps))")
 
 
-def _seeds(rows: DataFrame, key: str, words: str, overlap: Overlap) -> DataFrame:
-    """``key``, ``at`` and ``seed`` for every position and every mask that fits there."""
-    hashed = rows.selectExpr(key, f"transform({words}, word -> xxhash64(word)) AS hashes")
-    positions = hashed.selectExpr(key, "hashes", "posexplode_outer(hashes) AS (at, hash)")
+def _seeds(rows: DataFrame, keys: Sequence[str], words: str, masks: Mapping[str, str]) -> DataFrame:
+    """The ``keys``, ``at`` and ``seed`` for every position, and every mask that fits there and whose condition holds."""
+    hashed = rows.selectExpr(*keys, f"transform({words}, word -> xxhash64(word)) AS hashes")
+    positions = hashed.selectExpr(*keys, "hashes", "posexplode_outer(hashes) AS (at, hash)")
     seeds = []
-    for number, mask in enumerate(overlap.masks):
+    for number, (mask, applies) in enumerate(masks.items()):
         selected = ", ".join(f"hashes[at + {offset}]" for offset in _selected(mask))
-        seeds.append(f"IF(at + {len(mask)} <= size(hashes), xxhash64({number}, {selected}), NULL)")
-    return positions.selectExpr(key, "at", f"explode(array({', '.join(seeds)})) AS seed").where("seed IS NOT NULL")
+        seeds.append(f"IF(({applies}) AND at + {len(mask)} <= size(hashes), xxhash64({number}, {selected}), NULL)")
+    return positions.selectExpr(*keys, "at", f"explode(array({', '.join(seeds)})) AS seed").where("seed IS NOT NULL")
 
 
 def _verified(alignments: DataFrame, overlap: Overlap) -> DataFrame:
@@ -121,10 +148,10 @@ def _verified(alignments: DataFrame, overlap: Overlap) -> DataFrame:
     sized = pin(
         alignments,
         compared="least(size(excerpt), size(words) - first + shift)",
-        allowed=f"IF(size(words) < {overlap.window}, 0, {overlap.substitutions})",
+        allowed=f"int({overlap.substitutions} * needed DIV {overlap.window})",
     )
     mismatches = "filter(sequence(0, compared - 1), i -> excerpt[i] != words[i + first - shift])"
     fenced = pin(sized, fences=f"concat(array(-1), {mismatches}, array_repeat(compared, allowed + 1))")
     stretch = "named_struct('n_words', fences[i + allowed + 1] - fences[i] - 1, 'earliness', -first - fences[i] - 1)"
     measured = pin(fenced, stretch=f"array_max(transform(sequence(0, size(fences) - allowed - 2), i -> {stretch}))")
-    return measured.where(f"stretch.n_words >= least({overlap.window}, size(words))")
+    return measured.where("stretch.n_words >= needed")

@@ -11,6 +11,9 @@ from emberline.functions.sql import aggregate
 from emberline.runtime import checkpoint, scratch_folder
 
 BROADCAST_ROWS = 500_000
+# A Bloom filter has at most this many pages of 16 words, which is 32 MB of bits.
+BLOOM_PAGES = 1 << 18
+_PAGE_WORDS, _KEYS_PER_PAGE = 16, 32
 _RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -49,6 +52,21 @@ def broadcast_if_few(rows: DataFrame, size: str = "count(*)") -> DataFrame:
     return F.broadcast(rows) if holds_few(rows, size) else rows
 
 
+def possibly_among(rows: DataFrame, entries: DataFrame, key: str, entry_count: int) -> DataFrame:
+    """The rows whose ``key``, a 64-bit hash, is that of an entry, and a few others. No row is shuffled.
+
+    The entries are broadcast as a Bloom filter of bounded size. The more of them it holds, the more
+    other rows pass: under one in a thousand up to eight million entries, and one in a hundred at twenty.
+    """
+    page = f"shiftrightunsigned({key}, 34) % {min(BLOOM_PAGES, 1 + entry_count // _KEYS_PER_PAGE)}"
+    word = f"int(shiftright({key}, 30) & {_PAGE_WORDS - 1})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {first}) & 63))" for first in range(0, 30, 6))
+    marks = entries.selectExpr(f"{page} AS bloom_page", f"{word} AS word", f"{bits} AS bits")
+    words = ", ".join(f"bit_or(IF(word = {number}, bits, 0L))" for number in range(_PAGE_WORDS))
+    pages = F.broadcast(aggregate(marks, ["bloom_page"], f"array({words}) AS bloom_words"))
+    return rows.join(pages, F.expr(f"bloom_page = {page} AND ~bloom_words[{word}] & ({bits}) = 0"), "left_semi")
+
+
 def salt(rows: DataFrame, spread_by: str) -> str:
     """The column ``salt``, which deals the rows of any key over as many values as there are shuffle partitions."""
     # For a key that could be null, Spark would push a filter down to the scan and compute the hash twice.

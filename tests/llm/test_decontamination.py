@@ -7,6 +7,7 @@ import pytest
 
 from emberline.llm.decontamination import Overlap, drop_contaminated, find_contamination
 from emberline.llm.queries import benchmark_contamination
+from emberline.llm.shuffles import possibly_among
 from tests.compare import Tables
 from tests.llm.corpus import ODD_DOCUMENTS, bag, changed, documents, prose, table, whole_rows, with_clashes
 
@@ -15,10 +16,14 @@ def benchmark(spark, items):
     return with_clashes(table(spark, items, "item_id bigint, text string"))
 
 
+def replacements(words):
+    return [places for count in range(3) for places in combinations(range(words), count)]
+
+
 def overlap_exists(text, item):
     ours, theirs = (np.array(re.findall(r"[^\W_]+", (each or "").lower()), object) for each in (text, item))
-    window, allowed = (13, 2) if len(theirs) >= 13 else (len(theirs), 0)
-    if not 7 <= window <= len(ours):
+    window, allowed = (13, 2) if len(theirs) >= 13 else (len(theirs), len(theirs) // 7)
+    if not 0 < window <= len(ours):
         return False
     equal = (ours[:, None] == theirs).astype(np.int8)
     rows, columns = len(ours) - window + 1, len(theirs) - window + 1
@@ -41,6 +46,27 @@ def test_every_pair_of_substitutions_is_tolerated_as_brute_force_says(spark, not
     assert bag(verdicts) == bag((*row, bool(row[1])) for row in expected)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_short_and_unspaced_items_are_found_whole(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("nothing_is_small")
+    items = [(size, " ".join(f"item{size}word{at}" for at in range(size))) for size in range(1, 13)]
+    cases = [(changed(item, *at), [size] * (len(at) <= size // 7)) for size, item in items for at in replacements(size)]
+    cases += [(item.rpartition(" ")[0], []) for _, item in items]
+    items += [(20, "世界上最长的河流是哪一条？"), (21, "北京大学创办于哪一年，最初叫什么名字？")]
+    cases += [("请问世界上最长的河流是哪一条呢", [20]), ("问：南京大学创办于哪一年，最初叫什么名字", [21]), ("最长的河流", [])]
+    docs = documents(spark, [(number, f"{prose(number, 5)} {text}") for number, (text, _) in enumerate(cases)])
+    found = find_contamination(docs, benchmark(spark, items)).select("doc_id", "overlaps.item_id")
+    assert bag(found) == bag((number, expected) for number, (_, expected) in enumerate(cases))
+
+
+def test_the_bloom_filter_passes_every_entry_and_few_others(spark):
+    rows = spark.range(300_000).selectExpr("id", "xxhash64(id) AS seed")
+    passed = possibly_among(rows, rows.where("id < 50000"), "seed", 50_000)
+    entries, others = passed.selectExpr("count_if(id < 50000)", "count_if(id >= 50000)").first()
+    assert entries == 50_000 and others < 250
+
+
 def test_the_overlap_is_located_and_equal_items_count_once(spark):
     item = prose(1, 30)
     rows = [(None, f"{prose(2, 500)} {changed(item, 9)} {prose(3, 5)}")] * 2
