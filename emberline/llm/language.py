@@ -87,7 +87,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und``, scores 0 and is rejected; so is every text if
     the model knows no language. Ties go to the first language in alphabetical order. Only the
-    text is looked at, so null ids, repeated rows and other columns make no difference.
+    text is looked at, so null ids, repeated rows and other columns make no difference. A text of any
+    length is read whole, and an empty table gives no rows.
     """
 
     def predict(texts: pa.Array) -> pa.Array:

@@ -5,7 +5,8 @@ far smaller than the corpus. Policies and ablations then need only bitwise arith
 
 A word is a run of characters other than ASCII white space. A null text counts as empty: all its
 measurements are 0 and it has too few words. Every row is judged by itself, so null ids, repeated
-rows and empty tables need no special care.
+rows and empty tables need no special care. A text of any length is measured whole, and other columns
+are ignored or passed on as they are.
 """
 
 from __future__ import annotations

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from emberline.functions.sql import aggregate
 
-MAX_LABELS = 1_000
 _DRAWS = 1 << 40
 
 
@@ -25,14 +24,14 @@ def labelled_sample(rows: DataFrame, max_bytes: int) -> dict[object, Stratum]:
 
     Labels get equal shares of ``max_bytes``, which each exceeds by one text at most. Texts are drawn
     by their hash, so the sample and its order do not depend on partitioning. Rows with a null label
-    or without text are left out. More than ``MAX_LABELS`` labels raise ``ValueError``.
+    or without text are left out. More labels than bytes to share raise ``ValueError``.
     """
     usable = rows.where("label IS NOT NULL AND text != ''").selectExpr(
         "label", "text", "octet_length(text) AS bytes", f"pmod(xxhash64(text), {_DRAWS}) AS draw"
     )
-    totals = aggregate(usable, ["label"], "count(*)", "sum(bytes)", "min(draw)").orderBy("label").take(MAX_LABELS + 1)
-    if len(totals) > MAX_LABELS:
-        raise ValueError(f"There are more than {MAX_LABELS} different labels")
+    totals = sorted(aggregate(usable, ["label"], "count(*)", "sum(bytes)", "min(draw)").take(max_bytes + 1))
+    if len(totals) > max_bytes:
+        raise ValueError(f"A sample of {max_bytes} bytes cannot hold a text of every label")
     if not totals:
         return {}
 

@@ -87,7 +87,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """For each row: ``doc_id`` and ``score``, the probability that its whole text is toxic.
 
     A null or empty text scores like any text in which no window passes the threshold. Only the text
-    is looked at, so null ids, repeated rows and other columns make no difference. Nothing is shuffled.
+    is looked at, so null ids, repeated rows and other columns make no difference. An empty table
+    gives no rows. Nothing is shuffled.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -1,11 +1,18 @@
+import math
 import random
+import re
+from dataclasses import replace
+from functools import reduce
 
+import numpy as np
 import pytest
+import zstandard
+from xxhash import xxh3_64_intdigest
 
 from emberline.llm.language import identify_language, train_language_model
 from emberline.llm.queries import language_id, toxicity_scores
 from emberline.llm.sampling import labelled_sample
-from emberline.llm.toxicity import score_toxicity, train_toxicity_model
+from emberline.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from tests.compare import Tables, keyed
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, table, with_clashes
 
@@ -63,6 +70,53 @@ def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, language_mode
         assert (row.lang_pred == "und") == (row.score == 0) == (not any(map(str.isalpha, text or "")))
 
 
+def test_languages_are_scored_as_by_a_loop_over_subwords_and_ties_go_to_the_first(spark, language_model):
+    def chances(text):
+        padded = [f" {word} ".encode() for word in re.findall("[a-z\x80-\U0010ffff]+", text.lower())]
+        subwords = [word[at : at + size] for word in padded for size in (2, 3, 4, 5) for at in range(len(word) - size + 1)]
+        buckets = [reduce(lambda sum, byte: (sum * 257 + byte) * 0x9E3779B1 % 2**32, each) >> 16 for each in subwords]
+        logits = language_model.embeddings[buckets].astype(float).mean(axis=0) @ language_model.weights
+        odds = np.exp((logits - logits.max()) / language_model.temperature)
+        return odds / odds.sum()
+
+    texts = [prose(seed, 1 + seed % 9, " ".join(SYLLABLES.values()) + " 7 ,") + " An" for seed in range(60)]
+    for row in identify_language(documents(spark, enumerate(texts)), language_model).collect():
+        expected = chances(texts[row.doc_id])
+        assert (row.lang_pred, row.score) == (list(SYLLABLES)[expected.argmax()], pytest.approx(expected.max(), abs=1e-4))
+    undecided = replace(language_model, weights=0 * language_model.weights)
+    assert identify_language(documents(spark, [(1, "ung")]), undecided).first()[1:3] == ("aa", pytest.approx(1 / 3))
+
+
+def test_toxicity_is_scored_as_by_compressing_each_window_anew(spark):
+    ending = bytes(range(32))
+    settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, window_log=18, hash_log=18, min_match=5)
+
+    def codes(words):
+        hashes = (n for word in words for n in (2**64 + ~xxh3_64_intdigest(word[:5]), xxh3_64_intdigest(word)))
+        return b"".join(n.to_bytes(8, "little") for n in hashes) + ending
+
+    def compressed(window, content):
+        dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=settings)
+        return len(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress(window))
+
+    def score(text):
+        words = text.encode().split()
+        windows = [codes(words[first : first + 12]) for first in range(0, len(words), 12)]
+        savings = [compressed(window, dictionaries[0]) - compressed(window, dictionaries[1]) for window in windows]
+        total = sum(saving for saving in savings if saving > 2)
+        return 1 / (1 + math.exp(3 - math.log1p(total) - 0.5 * math.sqrt(total / (len(windows) + 1))))
+
+    dictionaries = codes([b"the", b"und"]), codes([word.encode() for word in INSULTS])
+    texts = [make(seed, 5 + 9 * seed) for seed in range(20) for make in (prose, insulting)]
+    scored = score_toxicity(documents(spark, enumerate(texts)), ToxicityModel(dictionaries, 2, np.array([-3, 1, 0.5])))
+    assert dict(scored.collect()) == pytest.approx(dict(enumerate(map(score, texts)))) and len(set(map(score, texts))) > 9
+
+
+def test_a_sample_may_have_thousands_of_labels(spark):
+    assert len(labelled_sample(spark.range(1500).selectExpr("id AS label", "string(id) AS text"), 10_000)) == 1500
+
+
 def test_held_out_toxicity_of_the_sample_is_mostly_right(spark, samples):
     folder = str(samples / "sf0.1")
     tables = Tables(folder, found=toxicity_scores(spark, folder).toArrow())

@@ -12,7 +12,7 @@ from emberline.llm.quality import (
     build_ledger,
     drop_low_quality,
 )
-from emberline.llm.queries import quality_ledger
+from emberline.llm.queries import quality_ablations, quality_ledger
 from tests.compare import Tables, assert_same_rows, keyed
 from tests.llm.corpus import ODD_DOCUMENTS, bag, documents, plan_of, prose, whole_rows
 
@@ -89,3 +89,11 @@ def test_an_empty_table_gives_no_rows_and_unknown_rules_are_refused(spark):
     assert ablations(build_ledger(documents(spark, []))).collect() == []
     with pytest.raises(ValueError):
         replace(CURRENT_POLICY, fatal=("no_such_rule",)).keeps()
+
+
+def test_the_ablation_query_agrees_with_the_verdicts(spark, sample):
+    verdicts = quality_ledger(spark, sample).collect()
+    report = keyed(quality_ablations(spark, sample).where(f"policy_version = '{CURRENT_POLICY.version}'"), "rule")
+    for bit, rule in enumerate(RULES):
+        assert report[rule]["docs_failing"] == sum(row.failure_bits >> bit & 1 for row in verdicts)
+        assert report[rule]["docs_kept"] == sum(row.kept for row in verdicts)
