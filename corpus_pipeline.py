@@ -2,11 +2,15 @@
 
 Each stage takes the documents that the one before it kept, and all but the last return the same
 columns. Null and empty texts fail the quality rules, a repeated row leaves the third stage once,
-and an empty table passes through as an empty result.
+and an empty table passes through as an empty result. Every stage reads texts of any length whole,
+and leaves other columns alone whatever their names. Where lines or documents tie, the smallest id
+stays, a null id comes last, and a hash of the text decides between equal ids.
 """
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +21,11 @@ from emberline.llm.near_dedup import drop_near_duplicates
 from emberline.llm.quality import drop_low_quality
 from emberline.llm.shuffles import stored
 from emberline.runtime import scratch_folder
+from emberline.sources.files import Folder
 from emberline.sources.tables import Inputs
 
+_SOURCE = "_source"
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Drop the documents that the current quality policy rejects."""
@@ -57,9 +64,23 @@ STAGES = [
 
 
 def run(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` at a location. Each result is a new Parquet table in ``out``."""
+    """Apply all stages to the ``documents`` at a location. Each result is a Parquet table in ``out``.
+
+    A run into the same ``out`` resumes after the last finished stage. Nothing is overwritten: a stage that
+    was interrupted gets a new folder, ``<stage>-2`` and so on. Another location raises ``FileExistsError``.
+    """
     out = out or scratch_folder(spark, "pipeline")
-    docs = Inputs(spark, location).table("documents")
+    results, docs = Folder(spark, out), Inputs(spark, location).table("documents")
+    if not results.holds(_SOURCE):
+        results.create(_SOURCE, str(location))
+    if results.read(_SOURCE) != str(location):
+        raise FileExistsError(f"{out} holds a run over {results.read(_SOURCE)}")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, location), f"{out}/{name}")
+        if results.holds(f"_{name}"):
+            docs = spark.read.parquet(f"{out}/{results.read(f'_{name}')}")
+            continue
+        attempts = (name if attempt == 1 else f"{name}-{attempt}" for attempt in count(1))
+        folder = next(folder for folder in attempts if not results.holds(folder))
+        docs = stored(stage(spark, docs, location), f"{out}/{folder}")
+        results.create(f"_{name}", folder)
     return docs
