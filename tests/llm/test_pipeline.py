@@ -1,6 +1,10 @@
 import hashlib
 
+import pytest
+import tiktoken
+
 import corpus_pipeline
+from emberline.llm import bpe
 from tests.compare import keyed
 from tests.llm.corpus import changed, prose, table, with_clashes
 
@@ -40,7 +44,10 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path, out):
     final = keyed(results[-1], "doc_id")
     assert final[4]["text"] == prose(4, 20_000)
     assert final.keys() == encoded.keys()
+    ranks = {token: rank for rank, token in enumerate(bpe.Vocabulary.load().tokens)}
+    in_one_go = tiktoken.Encoding("whole", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     for doc_id, row in final.items():
+        assert encoded[doc_id]["token_ids"] == in_one_go.encode_ordinary(row["text"])
         assert row["n_chars"] == len(row["text"])
         assert encoded[doc_id]["decoded_sha256"] == hashlib.sha256(row["text"].encode()).hexdigest()
 
@@ -48,3 +55,23 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path, out):
 def test_an_empty_table_passes_through(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, out, monkeypatch):
+    def stage(name, column):
+        def apply(spark, docs, location):
+            started.append(name)
+            return docs.selectExpr(f"{column} AS doc_id")
+
+        return name, apply
+
+    write_tables(spark, tmp_path, [(1, "a"), (2, "b")])
+    started, finished = [], [stage("first", "doc_id + 1"), stage("second", "doc_id * 10")]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*finished, stage("third", "doc_id DIV 0")])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.run(spark, str(tmp_path), out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*finished, stage("third", "doc_id DIV 2")])
+    assert sorted(corpus_pipeline.run(spark, str(tmp_path), out).collect()) == [(10,), (15,)]
+    assert started == ["first", "second", "third", "third"]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run(spark, f"file://{tmp_path}", out)
