@@ -41,7 +41,8 @@ def listed_fuel_share(observations: str, config: Config) -> str:
     shares = f"filter({observations}, o -> {is_fuel(config, 'o.')} AND o.superf_por IS NOT NULL).superf_por"
     added = f"try_cast(partial + try_cast(share AS {EXACT_TYPE}) AS {EXACT_TYPE})"
     exact = f"double(aggregate({shares}, CAST(0 AS {EXACT_TYPE}), (partial, share) -> {added}))"
-    return f"coalesce(IF(size({shares}) > 0, {exact}, NULL), {_list_sum(observations, is_fuel(config, 'o.'), 'superf_por')})"
+    plain = _list_sum(observations, is_fuel(config, "o."), "superf_por")
+    return f"coalesce(IF(size({shares}) > 0, {exact}, NULL), {plain})"
 
 
 def listed_housing_ha(observations: str, config: Config) -> str:

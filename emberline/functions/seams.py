@@ -62,7 +62,8 @@ def join_chains(chains: Rings, ends: SeamEnds, row_count: int) -> pa.Array:
     chains = chains.followed_by(_remaining_seams(chains, ends))
     nodes, first, last = np.rint(chains.points / STEP_DEG), chains.first, chains.first + chains.sizes - 1
     tips = np.append(first, last)
-    node = np.unique([np.tile(chains.row, 2), nodes.real[tips], nodes.imag[tips]], axis=1, return_inverse=True)[1].ravel()
+    places = np.tile(chains.row, 2), nodes.real[tips], nodes.imag[tips]
+    node = np.unique(places, axis=1, return_inverse=True)[1].ravel()
     tail, head = node.reshape(2, -1)
     # All that meets at a node takes one position: that of a vertex which has kept its own, if there is one.
     offset = chains.points[tips] - nodes[tips] * STEP_DEG
@@ -81,14 +82,18 @@ def join_chains(chains: Rings, ends: SeamEnds, row_count: int) -> pa.Array:
     onward, is_needless = step[rings.following], np.zeros(len(step), bool)
     is_straight = np.abs(cross(step, onward)) <= _STRAIGHT * STEP_DEG * np.abs(step + onward)
     is_needless[rings.following] = is_straight & (dot(step, onward) > 0)
-    found, rings_per_piece, piece_row = group_holes(rings.keep_points(~is_needless | (position != first[linked][chain])))
+    found, rings_per_piece, piece_row = group_holes(
+        rings.keep_points(~is_needless | (position != first[linked][chain]))
+    )
     return nest(nest(found.to_arrow(), rings_per_piece), np.bincount(piece_row, minlength=row_count))
 
 
 def _remaining_seams(chains: Rings, ends: SeamEnds) -> Rings:
     """The stretches of the borders that have land on one side only, as chains that stop wherever another ends."""
     tips = np.rint(chains.points[np.append(chains.first, chains.first + chains.sizes - 1)] / STEP_DEG)
-    stops = SeamEnds(np.tile(chains.row, 4), np.repeat([False, True], len(tips)), np.tile(tips, 2), np.zeros(2 * len(tips)))
+    stops = SeamEnds(
+        np.tile(chains.row, 4), np.repeat([False, True], len(tips)), np.tile(tips, 2), np.zeros(2 * len(tips))
+    )
     row, on_meridian, node, change = map(np.concatenate, zip(ends, stops, strict=True))
     order = np.lexsort([*np.where(on_meridian, [node.imag, node.real], [node.real, node.imag]), on_meridian, row])
     node, direction = node[order], np.cumsum(change[order])[:-1]

@@ -79,7 +79,9 @@ def running_counts(stints: DataFrame, key: str, kinds: Sequence[str]) -> DataFra
         *(f"sum(IF({kind}, sign, 0)) AS {kind}" for kind in kinds),
     )
     carried = aggregate(changes, [key, "span"], *(f"sum({kind}) AS {kind}" for kind in kinds)).selectExpr(
-        key, "span", *(f"sum({kind}) OVER (PARTITION BY {key} ORDER BY span) - {kind} AS {kind}_before" for kind in kinds)
+        key, "span", *(
+            f"sum({kind}) OVER (PARTITION BY {key} ORDER BY span) - {kind} AS {kind}_before" for kind in kinds
+        )
     )
     totals = (f"{kind}_before + sum({kind}) OVER (PARTITION BY {key}, span ORDER BY since) AS {kind}" for kind in kinds)
     return changes.join(carried, [key, "span"]).selectExpr(key, "since", *totals)
@@ -93,11 +95,13 @@ def in_eras(rows: DataFrame, side: str) -> DataFrame:
     that changes very often is not compared with all of its neighbour's history.
     """
     first, end = (f"unix_micros(valid_{end}) + {_END_OF_TIME // 2}" for end in ("from", "to"))
-    timed = pin(rows, **{f"{side}_first": f"coalesce({first}, 0L)", f"{side}_last": f"coalesce({end}, {_END_OF_TIME}) - 1"})
+    timed = pin(
+        rows, **{f"{side}_first": f"coalesce({first}, 0L)", f"{side}_last": f"coalesce({end}, {_END_OF_TIME}) - 1"}
+    )
     home = " + ".join(f"int({side}_last - {side}_first < {2**bits})" for bits in _ERA_BITS[1:])
     # Lane 2n pairs the left residents of level n with all right periods there, and lane 2n + 1 its left visitors
     # with its right residents.
-    takes_part = "lane = 2 * home OR lane < 2 * home AND lane % 2 = 1" if side == "left" else "lane > 2 * home OR lane % 2 = 0"
+    takes_part = "(lane % 2 = 0) = (lane >= 2 * home)" if side == "left" else "lane % 2 = 0 OR lane > 2 * home"
     lanes = pin(timed, home=home).selectExpr("*", "explode(sequence(0, 2 * home + 1)) AS lane").where(takes_part)
     sized = pin(lanes, bits=f"array({', '.join(map(str, _ERA_BITS))})[shiftright(lane, 1)]")
     numbers = f"sequence(shiftright({side}_first, bits), shiftright({side}_last, bits))"
@@ -115,10 +119,14 @@ def overlap_in(era: str) -> str:
 
 def shared_periods(pairs: DataFrame) -> DataFrame:
     """Replace the columns that ``in_eras`` gave to two sides by the period that these share."""
-    first, end = "nullif(greatest(left_first, right_first), 0)", f"nullif(least(left_last, right_last) + 1, {_END_OF_TIME})"
+    first = "nullif(greatest(left_first, right_first), 0)"
+    end = f"nullif(least(left_last, right_last) + 1, {_END_OF_TIME})"
     return pairs.selectExpr(
         f"* EXCEPT ({ERA}, left_first, left_last, right_first, right_last)",
-        *(f"timestamp_micros({at} - {_END_OF_TIME // 2}) AS valid_{name}" for name, at in (("from", first), ("to", end))),
+        *(
+            f"timestamp_micros({at} - {_END_OF_TIME // 2}) AS valid_{name}"
+            for name, at in (("from", first), ("to", end))
+        ),
     )
 
 

@@ -24,7 +24,8 @@ def hot_keys_query(counts: str, key: str, **row_counts: str) -> str:
     large = f"FROM {counts} WHERE {largest} >= {ROWS_PER_SALT}"
     per_salt = f"SELECT greatest({ROWS_PER_SALT}, ceil(sum({largest}) * {double(LEAST_SHARE_PER_SALT)})) {large}"
     salts = ", ".join(f"int(1 + {rows} DIV rows_per_salt) AS {side}_salts" for side, rows in row_counts.items())
-    return f"SELECT {key}, {salts} FROM (SELECT *, ({per_salt}) AS rows_per_salt {large}) WHERE {largest} >= rows_per_salt"
+    sized = f"SELECT *, ({per_salt}) AS rows_per_salt {large}"
+    return f"SELECT {key}, {salts} FROM ({sized}) WHERE {largest} >= rows_per_salt"
 
 
 def hot_keys(counts: DataFrame, key: str, **row_counts: str) -> DataFrame:
@@ -33,7 +34,7 @@ def hot_keys(counts: DataFrame, key: str, **row_counts: str) -> DataFrame:
 
 
 def own_salt(count: str, columns: Sequence[str]) -> str:
-    """One of ``count`` salts. The input partition tells identical rows apart, and is the same when a task is run again."""
+    """One of ``count`` salts. The input partition tells identical rows apart, and is the same on a retry."""
     return f"IF({count} IS NULL, 0, pmod(hash(spark_partition_id(), {', '.join(columns)}), {count}))"
 
 

@@ -56,7 +56,11 @@ class _Stage(NamedTuple):
 
 
 def _stages(
-    build: Build, write_land: Callable[[], object], config: Config, within: Sequence[str] = (), parts: set[str] | None = None
+    build: Build,
+    write_land: Callable[[], object],
+    config: Config,
+    within: Sequence[str] = (),
+    parts: set[str] | None = None,
 ) -> list[_Stage]:
     """The stages that make all partitions, or just ``parts``."""
 

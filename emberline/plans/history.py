@@ -56,9 +56,8 @@ def interface_history(
         shapes = outlines.withColumnRenamed("id_polygon", end).join(stints.select(end).distinct(), end)
         return in_eras(usable(shapes), side)
 
-    contacts = proximity_join(
-        ever(sources, "left"), ever(housing, "right"), config.widest_distance, ["reach_m"], [ERA], overlap_in(f"l.{ERA}")
-    )
+    sides = ever(sources, "left"), ever(housing, "right")
+    contacts = proximity_join(*sides, config.widest_distance, ["reach_m"], [ERA], overlap_in(f"l.{ERA}"))
     exposures = during(checkpoint(shared_periods(contacts)), sources, "fuel_polygon").selectExpr(
         "id_polygon", *_PERIOD, *(f"{first_band('reach_m', config)} = {band} AS band{band}" for band in BANDS)
     )
@@ -106,7 +105,11 @@ def _outlines(analysis: Analysis) -> DataFrame:
     """Each ``geom`` that a polygon has had, with its period. The periods are worked out on ids alone."""
     accepted = checkpoint(revisions.accepted(revisions.vet_outline_revisions(analysis.inputs.outline_revisions())))
     winner = "max_by(IF(is_deleted, NULL, revision_id), revision_id) AS revision_id"
-    drawn = periods(aggregate(accepted.withColumnRenamed("revised_at", "since"), ["id_polygon", "since"], winner), "id_polygon", "revision_id")
+    drawn = periods(
+        aggregate(accepted.withColumnRenamed("revised_at", "since"), ["id_polygon", "since"], winner),
+        "id_polygon",
+        "revision_id",
+    )
     first_edits = aggregate(accepted, ["id_polygon"], "min(revised_at) AS valid_to")
     versions = [
         analysis.polygons.join(first_edits, "id_polygon", "left"),

@@ -97,14 +97,20 @@ def bucket_inputs(spark: SparkSession, location: str, namespace: str, out: str,
         # Rebalancing leaves a file per bucket, and several for a bucket that holds a great forest.
         bucketed = rows.selectExpr("*", f"pmod(hash(id_polygon), {buckets}) AS bucket")
         writer = gather(bucketed, "bucket").drop("bucket").write.bucketBy(buckets, "id_polygon").sortBy("id_polygon")
-        writer.saveAsTable(f"{namespace}.{name}", "parquet", path=f"{Folder(spark, out).uri()}/{name}-{uuid.uuid4().hex}")
+        writer.saveAsTable(
+            f"{namespace}.{name}", "parquet", path=f"{Folder(spark, out).uri()}/{name}-{uuid.uuid4().hex}"
+        )
 
     concurrently(spark, lambda: store(COVER, inputs.cover()), lambda: store(POLYGONS, inputs.polygons()))
     return f"{CATALOG_PREFIX}{namespace}"
 
 
 def bucketed_interface_polygons(
-    spark: SparkSession, location: str, config: Config = DEFAULT_CONFIG, out: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    location: str,
+    config: Config = DEFAULT_CONFIG,
+    out: str | None = None,
+    namespace: str | None = None,
 ) -> DataFrame:
     """Bucket the input tables in a new namespace, and map the exposed housing from there without shuffling outlines."""
     namespace, out = namespace or f"emberline_inputs_{uuid.uuid4().hex}", out or scratch_folder(spark, "buckets")

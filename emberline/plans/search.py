@@ -31,7 +31,9 @@ class Range:
     below: float | None = None
 
     def holds(self, value: Column) -> Column:
-        bounds = {operator.ge: self.at_least, operator.gt: self.above, operator.le: self.at_most, operator.lt: self.below}
+        bounds = {
+            operator.ge: self.at_least, operator.gt: self.above, operator.le: self.at_most, operator.lt: self.below
+        }
         condition = value.isNotNull()
         for compare, bound in bounds.items():
             condition = condition if bound is None else condition & compare(value, bound)
@@ -67,7 +69,10 @@ def find_rows(spark: SparkSession, out: str, product: str, conditions: Condition
 
 
 def search_products(
-    spark: SparkSession, location: str, out: str | None = None, searches: Mapping[str, tuple[str, Conditions]] = SEARCHES
+    spark: SparkSession,
+    location: str,
+    out: str | None = None,
+    searches: Mapping[str, tuple[str, Conditions]] = SEARCHES,
 ) -> DataFrame:
     """Build the products if need be, and list the stored rows that answer some named searches by value."""
     out = build_products(spark, location, out or scratch_folder(spark, "build")).location

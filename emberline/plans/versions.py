@@ -95,7 +95,9 @@ def _changed_rows(
         return f"coalesce({is_apart}, NOT {a} <=> {b})" if types[name] == "double" else f"NOT {a} <=> {b}"
 
     values = f"struct({', '.join(name for name in types if name not in regrown)})"
-    matched = old.selectExpr(*keys, f"{values} AS old").join(new.selectExpr(*keys, f"{values} AS new"), list(keys), "full")
+    matched = old.selectExpr(*keys, f"{values} AS old").join(
+        new.selectExpr(*keys, f"{values} AS new"), list(keys), "full"
+    )
     named = ", ".join(f"IF({differs(name)}, '{name}', NULL)" for name in types)
     compared = pin(matched, changed_columns=f"IF(old IS NULL OR new IS NULL, NULL, concat_ws(',', {named}))")
     shown = {"ha": hectares, "class": "prevalent_exposure"}
@@ -103,5 +105,10 @@ def _changed_rows(
         *keys,
         "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
         "changed_columns",
-        *(f"{side}.{name} AS {side}_{label}" for label, name in shown.items() if name in types for side in ("old", "new")),
+        *(
+            f"{side}.{name} AS {side}_{label}"
+            for label, name in shown.items()
+            if name in types
+            for side in ("old", "new")
+        ),
     )

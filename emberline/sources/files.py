@@ -80,7 +80,7 @@ def new_folder_name(parent: str) -> str:
 
 
 def remove_if_made_here(spark: SparkSession, folder: str) -> None:
-    """Remove a folder if this process has made it, or one around it, with ``new_folder_name``. Nothing else ever goes."""
+    """Remove a folder only if this process has made it, or one around it, with ``new_folder_name``."""
     if not _made_here.isdisjoint(accumulate(folder.split("/"), "{}/{}".format)):
         path, files = _locate(spark, folder)
         files.delete(path, True)

@@ -47,7 +47,9 @@ def by_place(boxed: DataFrame, cell_deg: float = CELL_DEG) -> DataFrame:
     needed = f"greatest(1D, greatest(xmax - xmin, ymax - ymin) * {double(_SHAPES_PER_CELL / 2**finest)})"
     sized = pin(boxed, width_bits=f"{finest} + {_GROWTH_BITS} * ceil(log2({needed}) / {_GROWTH_BITS})")
     column, row = (f"floor(({axis}min + {axis}max) / pow(2, width_bits + 1))" for axis in "xy")
-    return sized.selectExpr(*boxed.columns, f"concat_ws('_', string(width_bits), string({column}), string({row})) AS {PART}")
+    return sized.selectExpr(
+        *boxed.columns, f"concat_ws('_', string(width_bits), string({column}), string({row})) AS {PART}"
+    )
 
 
 def extents(placed: DataFrame) -> dict[str, Box]:
@@ -100,9 +102,10 @@ def upsert(
     retired: KeySet | None = None,
     order: Sequence[str] = (),
 ) -> None:
-    """In a table divided by ``keys``, put ``rows`` in place of the stored rows of ``retired``, by default of their own keys.
+    """Put ``rows`` in place of the stored rows of the ``retired`` keys, by default of their own.
 
-    A missing table is started. One whose partitions have grown to twice their size is divided anew.
+    The table is divided by its ``keys``, and started if it is missing. Once its partitions have grown to
+    twice their size, it is divided anew.
     """
     rows = checkpoint(rows)
     if name not in tables:

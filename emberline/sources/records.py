@@ -42,7 +42,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         f"NOT contains(value, '\"') OR concat('\"', value) RLIKE '{_ENDS_IN_QUOTES}' AS stays_open",
         "binary(value) AS line",
     )
-    summaries = lines.drop("line").mapInArrow(_summaries, "file string, offset bigint, if_closed bigint, if_open bigint")
+    summaries = lines.drop("line").mapInArrow(
+        _summaries, "file string, offset bigint, if_closed bigint, if_open bigint"
+    )
     unfinished, open_in_file = {}, {}
     for file, offset, if_closed, if_open in sorted(summaries.collect()):
         since = open_in_file.get(file, _NONE)

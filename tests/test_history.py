@@ -36,9 +36,17 @@ def classes_through_time(tables, outlines):
 
     @cache
     def band(source, home):
-        if any(bounds[a][axis] > bounds[b][axis + 2] + 0.002 for a, b in ((source, home), (home, source)) for axis in (0, 1)):
+        if any(
+            bounds[a][axis] > bounds[b][axis + 2] + 0.002
+            for a, b in ((source, home), (home, source))
+            for axis in (0, 1)
+        ):
             return None
-        reached = (n for n, metres in DEFAULT_CONFIG.distances.items() if brute_force.zone_meets(shapes[source], metres, shapes[home]))
+        reached = (
+            n
+            for n, metres in DEFAULT_CONFIG.distances.items()
+            if brute_force.zone_meets(shapes[source], metres, shapes[home])
+        )
         return next(reached, None)
 
     for instant in (None, *sorted(edits)):
@@ -48,7 +56,7 @@ def classes_through_time(tables, outlines):
         sources = [
             key
             for key, rows in mapped.items()
-            if sum(row["superf_por"] or 0 for row in rows if row["id_coberturas"] in DEFAULT_CONFIG.fuel_cover_ids) >= 75
+            if sum(row["superf_por"] or 0 for row in rows if row["id_coberturas"] in (312, 313, 316, 320)) >= 75
         ]
         codes = {key: {(row["atributos"] or "").strip(" ") for row in rows} for key, rows in mapped.items()}
         homes = [key for key in mapped if codes[key] & {"21", "22", "23", "24"}]
@@ -72,13 +80,22 @@ def test_interface_history(spark, location, tables, merged, outlines, out):
 
 def test_periods_of_any_length_are_cut_to_each_other_once(spark):
     rng, lowest, highest = random.Random(2), datetime.min.replace(tzinfo=UTC), datetime.max.replace(tzinfo=UTC)
-    times = sorted({START + timedelta(microseconds=rng.choice([-1, 1]) * int(2 ** rng.uniform(0, 52))) for _ in range(300)})
+    times = sorted(
+        {START + timedelta(microseconds=rng.choice([-1, 1]) * int(2 ** rng.uniform(0, 52))) for _ in range(300)}
+    )
     left, right = (
-        [(k, *ends) for k, count in enumerate(counts) for ends in pairwise([None, *sorted(rng.sample(times, count)), None])]
+        [
+            (k, *ends)
+            for k, count in enumerate(counts)
+            for ends in pairwise([None, *sorted(rng.sample(times, count)), None])
+        ]
         for counts in ([150, 0, 9, 0], [150, 9, 0, 0])
     )
     shared = (
-        (k, max(a or lowest, c or lowest), min(b or highest, d or highest)) for k, a, b in left for n, c, d in right if k == n
+        (k, max(a or lowest, c or lowest), min(b or highest, d or highest))
+        for k, a, b in left
+        for n, c, d in right
+        if k == n
     )
     expected = sorted(row for row in shared if row[1] < row[2])
     found = records(during(small_table(spark, left, PERIODS), small_table(spark, right, PERIODS), "k"))
@@ -86,5 +103,7 @@ def test_periods_of_any_length_are_cut_to_each_other_once(spark):
 
 
 def test_two_busy_histories_are_not_compared_in_full(spark):
-    busy = spark.range(20_000).selectExpr("timestamp_seconds(600 * id) AS valid_from", "timestamp_seconds(600 * id + 600) AS valid_to")
+    busy = spark.range(20_000).selectExpr(
+        "timestamp_seconds(600 * id) AS valid_from", "timestamp_seconds(600 * id + 600) AS valid_to"
+    )
     assert in_eras(busy, "left").join(in_eras(busy, "right"), ERA).count() < 10 * 20_000

@@ -18,7 +18,9 @@ from tests.brute_force import pieces_of
 from tests.compare import records
 from tests.shapes import PIECES, numbered, rectangle, shape
 
-_TANGLES = st.lists(st.lists(st.tuples(st.integers(-4, 4), st.integers(-4, 4)), min_size=3, max_size=12), min_size=1, max_size=3)
+_TANGLES = st.lists(
+    st.lists(st.tuples(st.integers(-4, 4), st.integers(-4, 4)), min_size=3, max_size=12), min_size=1, max_size=3
+)
 
 
 def traced_by_cell(rings, cell_deg, exact_vertices):
@@ -26,7 +28,9 @@ def traced_by_cell(rings, cell_deg, exact_vertices):
     for parts, places in cut_to_cells(rings, cell_deg):
         cut, cells = cut.followed_by(parts), np.hstack([cells, places])
     cut.row = np.unique(cells[0] + 1j * cells[1], return_inverse=True)[1]
-    parts = trace_pieces(cut.take(np.argsort(cut.row)), cut.row.max(initial=0) + 1, wound_oddly, STEP_DEG, exact_vertices)
+    parts = trace_pieces(
+        cut.take(np.argsort(cut.row)), cut.row.max(initial=0) + 1, wound_oddly, STEP_DEG, exact_vertices
+    )
     chains, ends = split_at_seams(boundary(parts), cell_deg)
     chains.row[:], ends.row[:] = 0, 0
     return join_chains(chains, ends, 1)

@@ -148,7 +148,9 @@ def test_a_town_beside_a_forest_spreads_over_tasks_without_adaptive_execution(sp
     configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"})
     step, cell = 2.0**-15, ("0L AS cell_x", "0L AS cell_y")
     corners = (f"id {operator} 300 * {step}D AS {axis}min" for axis, operator in (("x", "%"), ("y", "DIV")))
-    town = spark.range(90_000).selectExpr("id", *cell, *corners, *(f"{axis}min + {step}D AS {axis}max" for axis in "xy"))
+    town = spark.range(90_000).selectExpr(
+        "id", *cell, *corners, *(f"{axis}min + {step}D AS {axis}max" for axis in "xy")
+    )
     forest = spark.range(1).selectExpr(*cell, "0D AS xmin", "0D AS ymin", "0.01D AS xmax", "0.01D AS ymax")
     pairs = join_cells(forest, town, DEFAULT_GRID).selectExpr("id", "spark_partition_id() AS task").toArrow()
     assert sorted(pairs["id"].to_pylist()) == list(range(90_000)) and np.bincount(pairs["task"]).max() < 30_000

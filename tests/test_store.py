@@ -120,7 +120,9 @@ def test_a_hot_key_is_split_when_many_keys_are_retired(spark, configure, monkeyp
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS k", "string(id) AS v")
     kept = KeySet(spark.range(1, 1501).toDF("k")).dropped_from(rows)
-    loads = kept.selectExpr("spark_partition_id() AS task").groupBy("task").count().selectExpr("sum(count)", "max(count)")
+    loads = kept.selectExpr("spark_partition_id() AS task").groupBy("task").count().selectExpr(
+        "sum(count)", "max(count)"
+    )
     total, largest = loads.first()
     assert total == 299_000 and largest < 50_000
 

@@ -21,7 +21,8 @@ from tests.compare import assert_same_rows, keyed, records
 from tests.shapes import WORKED_EXAMPLE, box, wkb, write_map
 
 OUTLINE_LOG = (
-    "revision_id bigint, id_polygon bigint, revised_at timestamp, received_at timestamp, is_deleted boolean, geom binary"
+    "revision_id bigint, id_polygon bigint, revised_at timestamp, received_at timestamp, "
+    "is_deleted boolean, geom binary"
 )
 
 
@@ -92,7 +93,9 @@ def test_one_revision_reads_few_outlines_and_rewrites_few_partitions(spark, loca
 
     x, y = villages[7]
     edit = 1, 7, datetime(2006, 1, 1), datetime(2006, 1, 2), False, wkb(box(x, y, x + 30, y + 50))
-    new = apply_revisions(out, Inputs(spark, location).cover_revisions().limit(0), small_table(spark, [edit], OUTLINE_LOG))
+    new = apply_revisions(
+        out, Inputs(spark, location).cover_revisions().limit(0), small_table(spark, [edit], OUTLINE_LOG)
+    )
     rewritten = [len(old.folders(name).items() - new.folders(name).items()) for name in STORED_PRODUCTS]
     assert rewritten == [0, 0, 1, 0, 1, 1, 1, 1] and len(old.folders("interface")) == len(villages)
     classes = dict(new.read("interface").select("id_polygon", "prevalent_exposure").collect())
