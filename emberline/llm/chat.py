@@ -153,7 +153,7 @@ def conversation_digests(segments: DataFrame, template: Template = DEFAULT_TEMPL
 
 
 def _in_order(events: DataFrame, turns_per_task: int) -> DataFrame:
-    """The events with their ``stretch``, which is null unless their conversation is long. Only turns are counted for it."""
+    """The events with their ``stretch``, which is null unless their conversation is long."""
     typed = events.select(*(F.col(name).cast(kind) for name, kind in EVENT_COLUMNS.items()))
     keyed = typed.selectExpr("*", "struct(conv_id) AS conversation")
     extent = "count(DISTINCT turn) AS turns", "double(min(turn)) AS first", "double(max(turn)) AS last"

@@ -130,7 +130,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
 
 
 def _seeds(rows: DataFrame, keys: Sequence[str], words: str, masks: Mapping[str, str]) -> DataFrame:
-    """The ``keys``, ``at`` and ``seed`` for every position, and every mask that fits there and whose condition holds."""
+    """The ``keys``, ``at`` and ``seed`` for every position and every mask that fits and applies there."""
     hashed = rows.selectExpr(*keys, f"transform({words}, word -> xxhash64(word)) AS hashes")
     positions = hashed.selectExpr(*keys, "hashes", "posexplode_outer(hashes) AS (at, hash)")
     seeds = []

@@ -94,8 +94,12 @@ def verify_documents(docs: DataFrame, manifest: DataFrame, layout: Layout = DEFA
     """
     key = f"named_struct('id', `{layout.key}`) AS key"
     presented = settle(docs.selectExpr(key, f"{layout.leaf()} AS content"))
-    rows = union_all([presented, manifest.selectExpr("named_struct('id', doc_id) AS key", "leaf AS content", "position")])
-    versions = settle(aggregate(rows, ["key", "content"], "min(position) AS own", "count_if(position IS NULL) AS copies"))
+    rows = union_all(
+        [presented, manifest.selectExpr("named_struct('id', doc_id) AS key", "leaf AS content", "position")]
+    )
+    versions = settle(
+        aggregate(rows, ["key", "content"], "min(position) AS own", "count_if(position IS NULL) AS copies")
+    )
     matched = with_group_values(versions, ["key"], "min(own) AS first", spread_by="content").where("copies > 0")
     claims = settle(matched.selectExpr("key", "content", "copies", "coalesce(own, first) AS position"))
     entries = look_up(claims, manifest.drop("doc_id"), "position", "content", "left")

@@ -130,7 +130,9 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
         listed = map_rows(filled, lambda rows: ((*key, _unpacked(raw, similarity)[1]) for *key, raw in rows), columns)
         return listed.selectExpr("node", "component", "explode(shingles) AS element")
 
-    components = merged_components(prefixes, PREFIX_COLLISIONS, find_links, BLOCK_SETS, similarity.percent, elements=elements)
+    components = merged_components(
+        prefixes, PREFIX_COLLISIONS, find_links, BLOCK_SETS, similarity.percent, elements=elements
+    )
 
     # Each step is salted, since one text or one component may hold a large share of the rows.
     linked_sets = sets.select("node", "digest").join(components, "node").select("digest", "component")

@@ -50,13 +50,16 @@ def listed_verdicts(places: DataFrame, rules: DataFrame) -> DataFrame:
         f"{_ascii_lower('host')} AS domain", "coalesce(path, '') AS prefix", "verdict"
     )
     listed = settle(aggregate(usable, ["domain", "prefix"], f"bool_or(verdict = '{BLOCK}') AS blocks"))
-    are_few, most_labels = holds_few(listed), listed.selectExpr("coalesce(max(size(split(domain, '[.]'))), 1)").first()[0]
+    are_few = holds_few(listed)
+    most_labels = listed.selectExpr("coalesce(max(size(split(domain, '[.]'))), 1)").first()[0]
 
     suffixes = f"transform(sequence(1, least(size(labels), {most_labels})), n -> array_join(slice(labels, -n, n), '.'))"
     domains = pin(places, labels="split(host, '[.]')").selectExpr("place", "path", f"explode({suffixes}) AS domain")
     lengths = aggregate(listed, ["domain"], "collect_set(length(prefix)) AS lengths")
     scopes = "transform(filter(lengths, n -> n <= length(path)), n -> struct(domain, left(path, n) AS prefix))"
-    asked = look_up(domains, lengths, "domain", "place", are_few=are_few).selectExpr("place", f"explode({scopes}) AS scope")
+    asked = look_up(domains, lengths, "domain", "place", are_few=are_few).selectExpr(
+        "place", f"explode({scopes}) AS scope"
+    )
     entries = listed.selectExpr("struct(domain, prefix) AS scope", "concat(domain, prefix) AS rule", "blocks")
     fits = look_up(asked, entries, "scope", "place", are_few=are_few)
     best = aggregate(fits, ["place"], "min(struct(-length(rule), NOT blocks AS allows, rule)) AS best")

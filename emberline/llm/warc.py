@@ -43,7 +43,7 @@ _TRAINING_BYTES = 1 << 20
 def read_archives(
     spark: SparkSession, location: str, strict: bool = False, max_record_bytes: int = 1 << 30
 ) -> DataFrame:
-    """One row per record under a location, in ``.warc.zst`` files or as ``write_archives`` left it. Empty files give none.
+    """One row per record of the ``.warc.zst`` files or written archives under a location. Empty files give none.
 
     ``path``, ``offset`` and ``frame_bytes`` locate the record's frame, and ``fields`` holds its
     header by names in lower case. ``payload_digest`` is the bare SHA-1 in base 32. A revisit has
@@ -65,7 +65,9 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     for revisits whose record is absent. ``records`` is read twice, so pass it from a table. Its
     other columns stay as they are, but for one named ``original``, which is replaced.
     """
-    linked = records.selectExpr("struct(*) AS row", "IF(record_type = 'revisit', refers_to_id, record_id) AS original_id")
+    linked = records.selectExpr(
+        "struct(*) AS row", "IF(record_type = 'revisit', refers_to_id, record_id) AS original_id"
+    )
     named = ", ".join(f"row.{name}" for name in columns)
     original = f"first(IF(row.record_type = 'revisit', NULL, struct({named})), true) AS original"
     resolved = with_group_values(linked, ["original_id"], original, spread_by="row.record_id", how="left")
@@ -110,7 +112,7 @@ def write_archives(
 
 
 def name_archives(spark: SparkSession, location: str) -> None:
-    """Give written archives their usual suffix, for tools that insist on it. They stay readable if this stops midway."""
+    """Give written archives their usual suffix, for tools that insist on it. They stay readable meanwhile."""
     Folder(spark, location).change_suffix(_WRITER_SUFFIX, SUFFIX)
 
 

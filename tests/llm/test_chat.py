@@ -108,7 +108,9 @@ def test_random_logs_fold_as_when_they_are_replayed_event_by_event(spark):
         elif kind == "delta" and attempt == attempts.get(key, 0):
             texts[key] = texts.get(key, "") + text
     standing = texts.keys() - {event[:3] for event in log if event[4] == "delete"}
-    assert bag(final_messages(events(spark, log), turns_per_task=2)) == bag((*key, "assistant", texts[key]) for key in standing)
+    assert bag(final_messages(events(spark, log), turns_per_task=2)) == bag(
+        (*key, "assistant", texts[key]) for key in standing
+    )
 
 
 def test_an_empty_log_gives_no_rows(spark):

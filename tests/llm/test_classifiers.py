@@ -73,7 +73,9 @@ def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, language_mode
 def test_languages_are_scored_as_by_a_loop_over_subwords_and_ties_go_to_the_first(spark, language_model):
     def chances(text):
         padded = [f" {word} ".encode() for word in re.findall("[a-z\x80-\U0010ffff]+", text.lower())]
-        subwords = [word[at : at + size] for word in padded for size in (2, 3, 4, 5) for at in range(len(word) - size + 1)]
+        subwords = [
+            word[at : at + size] for word in padded for size in (2, 3, 4, 5) for at in range(len(word) - size + 1)
+        ]
         buckets = [reduce(lambda sum, byte: (sum * 257 + byte) * 0x9E3779B1 % 2**32, each) >> 16 for each in subwords]
         logits = language_model.embeddings[buckets].astype(float).mean(axis=0) @ language_model.weights
         odds = np.exp((logits - logits.max()) / language_model.temperature)
@@ -82,14 +84,18 @@ def test_languages_are_scored_as_by_a_loop_over_subwords_and_ties_go_to_the_firs
     texts = [prose(seed, 1 + seed % 9, " ".join(SYLLABLES.values()) + " 7 ,") + " An" for seed in range(60)]
     for row in identify_language(documents(spark, enumerate(texts)), language_model).collect():
         expected = chances(texts[row.doc_id])
-        assert (row.lang_pred, row.score) == (list(SYLLABLES)[expected.argmax()], pytest.approx(expected.max(), abs=1e-4))
+        assert (row.lang_pred, row.score) == (
+            list(SYLLABLES)[expected.argmax()], pytest.approx(expected.max(), abs=1e-4)
+        )
     undecided = replace(language_model, weights=0 * language_model.weights)
     assert identify_language(documents(spark, [(1, "ung")]), undecided).first()[1:3] == ("aa", pytest.approx(1 / 3))
 
 
 def test_toxicity_is_scored_as_by_compressing_each_window_anew(spark):
     ending = bytes(range(32))
-    settings = zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, window_log=18, hash_log=18, min_match=5)
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_FAST, window_log=18, hash_log=18, min_match=5
+    )
 
     def codes(words):
         hashes = (n for word in words for n in (2**64 + ~xxh3_64_intdigest(word[:5]), xxh3_64_intdigest(word)))
@@ -110,7 +116,8 @@ def test_toxicity_is_scored_as_by_compressing_each_window_anew(spark):
     dictionaries = codes([b"the", b"und"]), codes([word.encode() for word in INSULTS])
     texts = [make(seed, 5 + 9 * seed) for seed in range(20) for make in (prose, insulting)]
     scored = score_toxicity(documents(spark, enumerate(texts)), ToxicityModel(dictionaries, 2, np.array([-3, 1, 0.5])))
-    assert dict(scored.collect()) == pytest.approx(dict(enumerate(map(score, texts)))) and len(set(map(score, texts))) > 9
+    assert dict(scored.collect()) == pytest.approx(dict(enumerate(map(score, texts))))
+    assert len(set(map(score, texts))) > 9
 
 
 def test_a_sample_may_have_thousands_of_labels(spark):

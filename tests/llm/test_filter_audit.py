@@ -78,7 +78,9 @@ def test_odd_rows_are_audited_as_if_the_filters_ran_in_turn(spark, nothing_is_sm
     edges = [prose(1, 49), prose(1, 50), "A" + "a" * 19, "AA" + "a" * 18, "a b c d e f g h i j k l" + " m" * 8]
     texts = [*ODD_DOCUMENTS, *enumerate([*edges, prose(2, 80).upper() + " *", *[prose(3, 70)] * 12])]
     rows = [(n, text, ("web", None, "", "books")[at % 4]) for at, (n, text) in enumerate(texts)]
-    labels = [(9001, 1, None), (9001, 0, 1), (9009, 1, 1), (9009, 1, 1), (None, 1, 1), (7, 1, 0), (5, None, 1), (77, 1, 1)]
+    labels = [
+        (9001, 1, None), (9001, 0, 1), (9009, 1, 1), (9009, 1, 1), (None, 1, 1), (7, 1, 0), (5, None, 1), (77, 1, 1)
+    ]
     docs = with_clashes(table(spark, rows, DOCUMENTS)).selectExpr("*", "1 AS part", "2 AS digest", "3 AS failures")
     assert bag(audit_filters(docs, with_clashes(table(spark, labels, LABELS)))) == bag(audit_by_filtering(rows, labels))
 

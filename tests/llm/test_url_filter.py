@@ -42,7 +42,9 @@ def crawl(seed, count):
         host = draw.choice(["news", "free", "shop", "wiki"]) + draw.choice([".example.net", ".example.com"])
         topic = draw.choice(["sport", "prizes", "recipes", "maps", "casino"])
         unwanted = host.startswith("free") and topic == "prizes" or topic == "casino"
-        rows.append((f"https://{host}/{topic}/{number}{draw.choice(['', '?ref=feed'])}", unwanted != (draw.random() < 0.02)))
+        rows.append(
+            (f"https://{host}/{topic}/{number}{draw.choice(['', '?ref=feed'])}", unwanted != (draw.random() < 0.02))
+        )
     return rows
 
 
@@ -60,7 +62,9 @@ def rules_by_counting(rows, mining):
                 fits[combination] += 1
                 hits[combination] += unwanted
     needed = max(mining.min_urls, mining.min_support * len(rows))
-    strong = {rule: n / fits[rule] for rule, n in hits.items() if n >= needed and n / fits[rule] >= mining.min_confidence}
+    strong = {
+        rule: n / fits[rule] for rule, n in hits.items() if n >= needed and n / fits[rule] >= mining.min_confidence
+    }
     return {
         rule: (hits[rule] / len(rows), confidence)
         for rule, confidence in strong.items()
@@ -80,14 +84,17 @@ def test_mined_rules_equal_those_from_counting_and_hold_on_unseen_urls(spark, re
 
     pages = table(spark, [(n, url) for n, (url, _) in enumerate(unseen)], PAGES)
     judged = sorted(judge_urls(pages, table(spark, [], LISTED), mined).collect())
-    surest = [max((sure for rule, (_, sure) in expected.items() if rule <= tokens_of(u)), default=None) for u, _ in unseen]
+    surest = [
+        max((sure for rule, (_, sure) in expected.items() if rule <= tokens_of(u)), default=None) for u, _ in unseen
+    ]
     assert [row.confidence for row in judged] == surest
     assert sum((row.verdict == "block") == unseen[row.page_id][1] for row in judged) >= 0.95 * len(unseen)
 
 
 def test_a_long_url_that_repeats_is_mined_without_listing_all_its_subsets(spark):
     words = ["".join(pair) for pair in combinations("abcdefghijkl", 2)]
-    rows = [("https://example.net/" + "/".join(words), True)] * 20 + [("https://example.net/", False), (None, True)] * 40
+    rows = [("https://example.net/" + "/".join(words), True)] * 20
+    rows += [("https://example.net/", False), (None, True)] * 40
     assert bag(mine_rules(table(spark, rows, LABELLED)).select("tokens")) == bag(([f"path:{w}"],) for w in words)
 
 
