@@ -32,7 +32,7 @@ def test_build_edit_query_and_refresh(spark, tmp_path, out):
         ["polygons", out, "1", "2"],
         ["window", out, "exposure1", "-1", "39", "1", "41"],
         ["search", out, "fuel", "category=312,316", "ha=0.5.."],
-        ["diff", out],
+        ["diff", out, "1"],
         ["tidy", out],
     ):
         assert main([*command, "--save", str(tmp_path / command[0])]) == 0
