@@ -22,7 +22,7 @@ from emberline.plans.refresh import apply_revisions
 from emberline.plans.search import Range, find_rows
 from emberline.plans.stored import STORED_PRODUCTS, Build, register_views
 from emberline.plans.upkeep import STATISTICS, superseded_folders, tidy_build
-from emberline.plans.versions import compare_versions
+from emberline.plans.versions import compare_versions, restore_version
 from emberline.runtime import session_builder
 from emberline.sources.partitions import CELL_DEG
 from emberline.sources.store import NotPublishedError
@@ -143,6 +143,11 @@ def _diff(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return compare_versions(spark, options.out, options.old or new - 1, new)
 
 
+def _restore(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Publish an earlier version of a build again."""
+    return describe_build(restore_version(spark, options.out, options.version))
+
+
 def _tidy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Gather the column statistics of a build, and list the folders that only its older versions use."""
     build = tidy_build(spark, options.out)
@@ -198,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     command("catalog", _catalog, out).add_argument("namespace")
     command("polygons", _polygons, out).add_argument("ids", nargs="+", metavar="id")
     command("tidy", _tidy, out)
+    command("restore", _restore, out).add_argument("version", type=int)
     diff = command("diff", _diff, out)
     for version in ("old", "new"):
         diff.add_argument(version, type=int, nargs="?", help="a version, counted from 1")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emberline.config import DEFAULT_CONFIG, Config
 from emberline.functions.sql import union_all
 from emberline.operators import exposure, observations, revisions
+from emberline.operators.keys import KeySet
 from emberline.operators.outlines import usable, with_measures, with_outlines
 from emberline.sources.tables import BASE_EDITION, Inputs
 
@@ -33,7 +34,7 @@ class Analysis:
 
     def revised(self, new_cover: DataFrame, new_outlines: DataFrame) -> Analysis:
         """The same analysis once the winning cover and outline revisions are applied."""
-        unrevised = self.cover.join(new_cover, "id_polygon", "left_anti")
+        unrevised = KeySet(new_cover.select("id_polygon")).dropped_from(self.cover)
         cover = union_all([unrevised, revisions.revised_cover(new_cover)]).select(*self.cover.columns)
         return self.with_tables(cover, revisions.revised_polygons(self.polygons, new_outlines))
 

@@ -66,7 +66,7 @@ def _stages(
 
     def write_pairs() -> None:
         land = (build.scan(name, parts) for name in POLYGON_TABLES)
-        build.write_pairs(exposure.exposure_pairs(*land, config, within, carried=[PART]), parts)
+        build.write_pairs(exposure.exposure_pairs(*land, config, within, [PART]), parts)
 
     def write_summary() -> None:
         rows = stored_interface(build.scan_pairs(parts), build.scan("residentialpolygons", parts), within)
@@ -116,7 +116,7 @@ def build_products(
     analysis = original.revised(*map(build.read, ledgers)) if ledgers else original
 
     def write_polygons(land: DataFrame) -> None:
-        land = checkpoint(gather(with_place(land, cell_deg), PART))
+        land = checkpoint(gather(with_place(land, cell_deg), PART, "strip"))
         fuel_land, housing = (
             land.where(f"{rows} > 0").select("id_polygon", "geom", f"accum_{kind}_rel_area", f"accum_{kind}_ha", *PLACE)
             for kind, rows in (("fuel", "fuel_rows"), ("pop", "housing_rows"))

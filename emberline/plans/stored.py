@@ -152,6 +152,12 @@ class Build(TableSet):
         super().publish()
         self.switch_names(before_switch)
 
+    def publish_again(self) -> None:
+        """Make this older version the newest once more. No row is written, and the names in the catalog follow."""
+        newest = Build(self.spark, self.location)
+        self.version, self.notes[_NAMESPACES] = newest.version, newest.notes.get(_NAMESPACES, [])
+        self.publish()
+
     def switch_names(self, before_switch: Callable[[], object] = lambda: None) -> None:
         """Move all names of each namespace to this version together. That also mends a switch that failed."""
         for names in self.names():

@@ -1,4 +1,4 @@
-"""What differs between two versions of a build. Partitions that both versions share are not read."""
+"""The versions of a build: what differs between two of them, and going back to an earlier one."""
 
 from __future__ import annotations
 
@@ -33,12 +33,20 @@ def open_version(spark: SparkSession, out: str, version: int) -> Build:
     return build
 
 
+def restore_version(spark: SparkSession, out: str, version: int) -> Build:
+    """Undo all changes since a kept version. The revisions that they brought count as new if they come again."""
+    build = open_version(spark, out, version)
+    build.publish_again()
+    return build
+
+
 def compare_versions(spark: SparkSession, out: str, old_version: int, new_version: int) -> DataFrame:
     """One row per product row that is ``'removed'``, ``'added'`` or ``'changed'`` from one version to the other.
 
     Polygons match by id and pairs by both ids, and ``changed_columns`` lists where a match differs.
     Totals and quotients differ only beyond ``TOLERANCE``, and zones where their outline or distance
-    does. Observations have no key, so they match one to one on all columns.
+    does. Observations have no key, so they match one to one on all columns. Partitions that both
+    versions share are not read.
     """
     old, new = (open_version(spark, out, version) for version in (old_version, new_version))
     distances = old.recipe.config.distances, new.recipe.config.distances

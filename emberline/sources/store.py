@@ -103,8 +103,11 @@ class TableSet:
         """Write rows to the partitions that their ``PART`` names, in files sorted by the columns in ``order``.
 
         They take the place of the ``replaced`` partitions, by default of all. With several ``names``,
-        the column ``TABLE`` says which of those tables a row belongs to.
+        the column ``TABLE`` says which of those tables a row belongs to. Rows that join stored ones take their types.
         """
+        if replaced is not None and names[0] in self:
+            types = {field.name: field.dataType.simpleString() for field in self.schema(names[0])}
+            rows = rows.withColumns({name: rows[name].cast(kind) for name, kind in types.items() - set(rows.dtypes)})
         levels = [TABLE, "part"] if len(names) > 1 else ["part"]
         arranged = rows.selectExpr("*", f"{PART} AS part").sortWithinPartitions(*levels, *order)
         written, schema = self._save(names[0], arranged, levels, "parquet"), rows.drop(TABLE).schema.jsonValue()

@@ -81,7 +81,7 @@ def test_small_questions_leave_most_of_a_build_unread(spark, tmp_path, out, conf
     land = {n * 37 % 401: (box(x, y, x + 50, y + 50), WOODED_HOMES) for n, (x, y) in enumerate(spots)}
     land[999] = shape([rectangle(-9000, -9000, 49_000, 49_000), rectangle(-500, -500, 40_000, 40_000)]), WOODED_HOMES
     build = build_products(spark, write_map(tmp_path / "map", land), out, cell_deg=1 / 8)
-    assert len(build.read("fuelpolygons").inputFiles()) == 16
+    assert len(build.folders("fuelpolygons")) == 16
 
     inside_one = read_window(spark, out, "fuelpolygons", window(10, 10, 20, 20))
     assert keyed(inside_one, "id_polygon").keys() == {0} and rows_scanned(inside_one) < 100

@@ -62,7 +62,7 @@ def test_a_change_rewrites_one_partition_and_a_grown_table_is_divided_anew(spark
     for rows in ([(0, "a")], [(k, "a") for k in range(70)], [(0, "b")]):
         upsert(tables, "t", table(spark, *rows), ["k"])
     before = tables.folders("t")
-    upsert(tables, "t", table(spark, (5, "c")), ["k"])
+    upsert(tables, "t", small_table(spark, [(5, "c")], "k bigint, v string"), ["k"])
     assert len(before) == 8 and len(tables.folders("t").items() - before.items()) == 1
     assert "".join(row.v for row in sorted(tables.read("t").collect())) == "baaaac" + "a" * 64
     one = read_by_key(tables, "t", KeySet(spark.range(5, 6).toDF("k")))

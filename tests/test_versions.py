@@ -12,7 +12,7 @@ from emberline.plans.build import build_products, refresh_products
 from emberline.plans.refresh import apply_revisions
 from emberline.plans.stored import OBSERVATION_TABLES, POLYGON_AND_HECTARES, STORED_PRODUCTS, Build
 from emberline.plans.upkeep import tidy_build
-from emberline.plans.versions import COLUMNS, compare_build_versions, compare_versions
+from emberline.plans.versions import COLUMNS, compare_build_versions, compare_versions, restore_version
 from emberline.runtime import small_table
 from emberline.sources import partitions
 from emberline.sources.store import NotPublishedError
@@ -75,6 +75,15 @@ def test_zones_differ_with_their_distance_and_lost_versions_are_named(spark, tmp
             compare_versions(spark, out, version, 2)
 
 
+def test_a_restored_version_is_shown_by_the_names_and_survives_a_tidy(spark, tmp_path, out):
+    build_products(spark, write_map(tmp_path / "map", WORKED_EXAMPLE), out)
+    refresh_products(spark, out, Config(exposure_distance3=120)).name_in_catalog("restored")
+    assert spark.table("restored.interface").count() == 5
+    assert restore_version(spark, out, 1).version == 4
+    assert tidy_build(spark, out).config == Config() and spark.table("restored.interface").count() == 4
+    assert compare_versions(spark, out, 1, 5).isEmpty()
+
+
 def test_one_revision_reads_few_outlines_and_rewrites_few_partitions(spark, location, tmp_path, out, monkeypatch):
     monkeypatch.setattr(partitions, "ROWS_PER_PARTITION", 8)
     villages, land = [(20_000 * (n % 6), 20_000 * (n // 6)) for n in range(24)], {}
