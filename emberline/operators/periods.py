@@ -78,11 +78,9 @@ def running_counts(stints: DataFrame, key: str, kinds: Sequence[str]) -> DataFra
         [key, "span", "since"],
         *(f"sum(IF({kind}, sign, 0)) AS {kind}" for kind in kinds),
     )
-    carried = aggregate(changes, [key, "span"], *(f"sum({kind}) AS {kind}" for kind in kinds)).selectExpr(
-        key, "span", *(
-            f"sum({kind}) OVER (PARTITION BY {key} ORDER BY span) - {kind} AS {kind}_before" for kind in kinds
-        )
-    )
+    before = (f"sum({kind}) OVER (PARTITION BY {key} ORDER BY span) - {kind} AS {kind}_before" for kind in kinds)
+    spans = aggregate(changes, [key, "span"], *(f"sum({kind}) AS {kind}" for kind in kinds))
+    carried = spans.selectExpr(key, "span", *before)
     totals = (f"{kind}_before + sum({kind}) OVER (PARTITION BY {key}, span ORDER BY since) AS {kind}" for kind in kinds)
     return changes.join(carried, [key, "span"]).selectExpr(key, "since", *totals)
 
@@ -123,10 +121,8 @@ def shared_periods(pairs: DataFrame) -> DataFrame:
     end = f"nullif(least(left_last, right_last) + 1, {_END_OF_TIME})"
     return pairs.selectExpr(
         f"* EXCEPT ({ERA}, left_first, left_last, right_first, right_last)",
-        *(
-            f"timestamp_micros({at} - {_END_OF_TIME // 2}) AS valid_{name}"
-            for name, at in (("from", first), ("to", end))
-        ),
+        f"timestamp_micros({first} - {_END_OF_TIME // 2}) AS valid_from",
+        f"timestamp_micros({end} - {_END_OF_TIME // 2}) AS valid_to",
     )
 
 

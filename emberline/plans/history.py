@@ -105,14 +105,11 @@ def _outlines(analysis: Analysis) -> DataFrame:
     """Each ``geom`` that a polygon has had, with its period. The periods are worked out on ids alone."""
     accepted = checkpoint(revisions.accepted(revisions.vet_outline_revisions(analysis.inputs.outline_revisions())))
     winner = "max_by(IF(is_deleted, NULL, revision_id), revision_id) AS revision_id"
-    drawn = periods(
-        aggregate(accepted.withColumnRenamed("revised_at", "since"), ["id_polygon", "since"], winner),
-        "id_polygon",
-        "revision_id",
-    )
+    edits = aggregate(accepted.withColumnRenamed("revised_at", "since"), ["id_polygon", "since"], winner)
+    drawn = checkpoint(periods(edits, "id_polygon", "revision_id"))
     first_edits = aggregate(accepted, ["id_polygon"], "min(revised_at) AS valid_to")
     versions = [
         analysis.polygons.join(first_edits, "id_polygon", "left"),
-        checkpoint(drawn).join(accepted.select("revision_id", "geom"), "revision_id"),
+        drawn.join(accepted.select("revision_id", "geom"), "revision_id"),
     ]
     return union_all(versions).select("id_polygon", *_PERIOD, "geom")

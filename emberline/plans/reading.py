@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from emberline.config import BANDS
 from emberline.functions.cover import is_intermix
-from emberline.functions.sql import aggregate, double, text, union_all
+from emberline.functions.sql import aggregate, text, union_all
 from emberline.operators.exposure import PAIR_KEY
 from emberline.operators.keys import KeySet
 from emberline.operators.observations import TOTALS
@@ -21,7 +21,7 @@ from emberline.operators.outlines import meeting_box
 from emberline.plans.build import build_products
 from emberline.plans.stored import OBSERVATION_TABLES, PLACE, POLYGON_AND_HECTARES, STORED_PRODUCTS, Build
 from emberline.runtime import concurrently, scratch_folder, small_table
-from emberline.sources.partitions import Box, places_near, read_by_key
+from emberline.sources.partitions import Box, read_by_key, scan_near
 
 Window = Box
 ZONE_LAYERS = {f"exposure{band}": band for band in BANDS}
@@ -45,9 +45,7 @@ def read_window(spark: SparkSession, out: str, layer: str, window: Window) -> Da
     build = Build(spark, out)
 
     def near(product: str, metres: float = 0.0) -> DataFrame:
-        west, south, east, north = map(double, window.grown(metres))
-        rows = build.scan(product, places_near(build.folders(product), [window], metres))
-        return rows.where(f"xmax >= {west} AND xmin <= {east} AND ymax >= {south} AND ymin <= {north}").drop(*PLACE)
+        return scan_near(build, product, [window], metres).drop(*PLACE)
 
     if layer in ZONE_LAYERS:
         return meeting_box(near("fuelpolygons", build.recipe.config.distances[ZONE_LAYERS[layer]]), layer, *window)

@@ -69,6 +69,19 @@ def places_near(parts: Collection[str], boxes: Iterable[Box], metres: float = 0.
     return {part for part, near in zip(parts, is_near, strict=True) if near}
 
 
+def scan_near(tables: TableSet, name: str, boxes: Collection[Box], metres: float = 0.0) -> DataFrame:
+    """The rows of a table divided by place whose box is within ``metres`` of any of the boxes, and some between them.
+
+    Other partitions are not opened, and within those that are, Parquet skips the pages that lie too far out.
+    """
+    rows = tables.scan(name, places_near(tables.folders(name), boxes, metres))
+    if not boxes:
+        return rows
+    wests, souths, easts, norths = zip(*(box.grown(metres) for box in boxes), strict=True)
+    west, south, east, north = map(double, (min(wests), min(souths), max(easts), max(norths)))
+    return rows.where(f"xmax >= {west} AND xmin <= {east} AND ymax >= {south} AND ymin <= {north}")
+
+
 def parts_of(rows: DataFrame) -> set[str]:
     return {part for (part,) in rows.select(PART).distinct().collect()}
 

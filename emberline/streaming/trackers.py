@@ -19,7 +19,7 @@ from emberline.operators.observations import cover_totals
 from emberline.operators.outlines import with_bounding_box
 from emberline.operators.spatial_join import possibly_near, proximity_join
 from emberline.runtime import checkpoint, concurrently
-from emberline.sources.partitions import append, by_place, extents, places_near
+from emberline.sources.partitions import append, by_place, extents, scan_near
 from emberline.sources.store import TableSet
 from emberline.streaming.feeds import keep_stored, merging_into
 
@@ -102,8 +102,8 @@ def track_exposure_alerts(
         drawn = revisions.accepted(vetted).where("NOT is_deleted")
         homes = KeySet(drawn.select("id_polygon")).picked_from(housing)
         drawn = checkpoint(with_bounding_box(drawn.join(homes, "id_polygon", "left_semi")))
-        near = places_near(land.folders("fuelpolygons"), extents(by_place(drawn)).values(), config.widest_distance)
-        known_fuel = possibly_near(sources(land.scan("fuelpolygons", near), config), drawn, config.widest_distance)
+        near = scan_near(land, "fuelpolygons", extents(by_place(drawn)).values(), config.widest_distance)
+        known_fuel = possibly_near(sources(near, config), drawn, config.widest_distance)
         contacts = proximity_join(
             known_fuel.selectExpr("id_polygon AS fuel_polygon", "accum_fuel_ha", "geom"),
             drawn.select(*revision, "geom"),
