@@ -8,7 +8,6 @@ links make a group. Lines and shingles are known by 63-bit hashes.
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from emberline.functions.sql import aggregate, pin, text, union_all
 from emberline.llm.block_jaccard import promising_places, similar_in_blocks
 from emberline.llm.documents import keyed, packed
+from emberline.llm.line_signatures import banded_signatures, shingled
 from emberline.llm.neighbourhoods import merged_components, shared_postings
 from emberline.llm.shuffles import holds_few, look_up, settle, with_group_values
 from emberline.runtime import default_setting
@@ -66,7 +66,8 @@ def drop_duplicate_lines(docs: DataFrame, similarity: LineSimilarity = DEFAULT_L
 def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     with default_setting(docs.sparkSession, _QUICK_GROUPS_SETTING, "18"):
         removals = settle(_removals(docs, similarity))
-    joined = pin(packed(docs).join(removals, "doc", "left"), lines=_LINES, removed_lines="coalesce(places, array())")
+    marked = packed(docs).drop("text").join(removals, "doc", "left").selectExpr("*", "coalesce(row.text, '') AS text")
+    joined = pin(marked, lines=_LINES, removed_lines="coalesce(places, array())")
     left = r"array_join(transform(array_except(sequence(0, size(lines) - 1), places), place -> lines[place]), '\n')"
     n_lines = "bigint(IF(text = '', 0, size(lines)))"
     return pin(joined, n_lines=n_lines, remaining=f"IF(places IS NULL, row.text, {left})")
@@ -75,10 +76,12 @@ def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each ``doc`` that loses lines, their ``places``."""
     exploded = keyed(docs).selectExpr("doc", f"posexplode({_LINES}) AS (place, raw)")
-    trimmed = pin(exploded, line=f"btrim(raw, {_SPACE})").where("line != ''")
+    # Trimming walks the whole line, so it is spared the lines whose first and last bytes rule it out.
+    is_bare = "ascii(raw) > 32 AND substring(binary(raw), -1) > X'20'"
+    trimmed = pin(exploded, line=f"IF({is_bare}, raw, btrim(raw, {_SPACE}))").where("line != ''")
     lines = trimmed.selectExpr("doc", "place", "line", "shiftrightunsigned(xxhash64(line), 1) AS node")
 
-    signed = settle(_banded(lines, similarity))
+    signed = banded_signatures(lines, similarity.shingle_chars, similarity.bands, similarity.rows_per_band)
     postings = settle(shared_postings(signed.selectExpr("node", "explode(bands) AS bucket")))
     # From here on, only the lines that repeat or share a band matter, and only the text of the latter.
     marked = union_all([postings.select("node", "size"), signed.where("repeats").select("node")])
@@ -87,7 +90,7 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     found = settle(found.selectExpr("doc", "place", "node", "IF(shares_band, line, NULL) AS line"))
 
     def shingles(rows: DataFrame) -> DataFrame:
-        return _shingled(rows, similarity.shingle_chars)
+        return shingled(rows, similarity.shingle_chars)
 
     texts = settle(found.where("line IS NOT NULL").select("node", "line").dropDuplicates(["node"]))
     find_links, sift = (
@@ -95,7 +98,7 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         for step in (similar_in_blocks, promising_places)
     )
     components = merged_components(
-        postings, 1, find_links, BLOCK_LINES, similarity.percent, sift, lambda nodes: shingles(nodes.join(texts, "node"))
+        postings, 1, find_links, BLOCK_LINES, similarity.percent, sift, lambda rows: shingles(rows.join(texts, "node"))
     )
 
     placed = look_up(found.drop("line"), components, "node", "doc, place", "left", holds_few(components))
@@ -110,32 +113,3 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         having="members > 1",
     )
     return aggregate(compared.where(f"{position} != first"), ["doc"], "sort_array(collect_set(place)) AS places")
-
-
-def _banded(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """For each distinct line: ``node``, whether it ``repeats``, and the hash of each band.
-
-    Every row of every band takes its minimum under a permutation of its own, so bands fail independently
-    however few shingles a line has. Multiplying a 32-bit hash by an odd number is such a permutation, and
-    cannot overflow a ``bigint``. Shingles exist only inside one generated loop, and the one shuffle is that
-    of the distinct lines.
-    """
-    rows = similarity.rows_per_band
-    distinct = aggregate(lines, ["node"], "count(*) > 1 AS repeats", "first(line) AS line")
-    shingles = _shingled(distinct, similarity.shingle_chars)
-    hashed = shingles.selectExpr("node", "repeats", "shiftright(element, 31) AS hash")
-    multipliers = random.Random(0).sample(range(1 + (1 << 30), 1 << 31, 2), similarity.bands * rows)
-    least = [f"min(hash * {multiplier}L & {(1 << 32) - 1}L)" for multiplier in multipliers]
-    bands = (f"xxhash64({first}, {', '.join(least[first : first + rows])})" for first in range(0, len(least), rows))
-    return aggregate(hashed, ["node", "repeats"], f"array({', '.join(bands)}) AS bands")
-
-
-def _shingled(rows: DataFrame, size: int) -> DataFrame:
-    """One row per shingle of each ``line``, with its hash as ``element`` and its first byte ``at``.
-
-    Four bytes per character let a shingle be found without scanning the line.
-    """
-    widened = rows.selectExpr("* EXCEPT (line)", "encode(make_valid_utf8(line), 'UTF-32') AS wide")
-    last = f"greatest(1, length(wide) - {4 * size - 1})"
-    starts = widened.selectExpr("*", f"explode(sequence(1, {last}, 4)) AS at")
-    return starts.selectExpr("*", f"shiftrightunsigned(xxhash64(substring(wide, at, {4 * size})), 1) AS element")

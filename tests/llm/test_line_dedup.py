@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+from emberline.llm import line_signatures, queries
 from emberline.llm.line_dedup import LineSimilarity, dedup_lines, drop_duplicate_lines
 from tests.compare import Tables
 from tests.llm.corpus import ODD_DOCUMENTS, bag, changed, documents, groups, prose, whole_rows
@@ -26,9 +27,19 @@ def by_brute_force(rows):
         yield doc_id, len(lines[doc_id, text]), gone, left
 
 
-def test_sample_and_odd_rows_match_brute_force(spark, samples):
+def test_sample_and_odd_rows_match_brute_force(spark, samples, tmp_path):
     rows = [(row["doc_id"], row["text"]) for row in Tables(samples / "sf0.001").rows("documents")] + ODD_DOCUMENTS
-    assert bag(dedup_lines(documents(spark, rows))) == bag(by_brute_force(rows))
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert bag(queries.line_dedup(spark, str(tmp_path))) == bag(by_brute_force(rows))
+
+
+def test_a_signature_does_not_depend_on_how_many_shingles_were_ranked(spark, monkeypatch):
+    texts = [*(prose(n, n) for n in range(1, 120)), "abcdefgh" * 500, *[prose(0, 90)] * 2]
+    lines, found = documents(spark, enumerate(texts)).selectExpr("xxhash64(text) AS node", "text AS line"), []
+    for long_line_bytes in (0, 10**9):
+        monkeypatch.setattr(line_signatures, "LONG_LINE_BYTES", long_line_bytes)
+        found.append(bag(line_signatures.banded_signatures(lines, 7, 12, 4)))
+    assert found[0] == found[1] and len(found[0]) == len(set(texts))
 
 
 def test_hot_lines_crowds_and_chains_match_brute_force(spark, nothing_is_small):
@@ -90,3 +101,9 @@ def test_lines_of_one_template_are_not_all_compared_and_keep_their_links(spark,
     removed = dedup_lines(documents(spark, enumerate(lines))).where("size(removed_lines) > 0")
     assert {row.doc_id for row in removed.collect()} == set(range(4000, 4030))
     assert sum(copies) < len(lines)
+
+
+def test_a_hash_of_the_text_decides_between_equal_ids(spark):
+    docs = documents(spark, [(1, "shared\nfirst"), (1, "shared\nsecond")])
+    winner, loser = (row.text for row in docs.selectExpr("text", "xxhash64(text) AS hash").orderBy("hash").collect())
+    assert bag(dedup_lines(docs).select("text")) == bag([(winner,), (loser.removeprefix("shared\n"),)])
