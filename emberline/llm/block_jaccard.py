@@ -69,10 +69,9 @@ def promising_places(
     places, words = settle(places), range(BITMAP_WORDS)
     needed = values.repartition(shuffle_partitions(places), "node").join(places.select("node").distinct(), "node")
     marks = elements(needed).selectExpr("node", "element", f"int(shiftright(element, 6) & {BITMAP_WORDS - 1}) AS word")
-    bits = "bit_or(shiftleft(1L, int(element & 63))) AS bits"
-    by_word = aggregate(marks, ["node", "word"], bits, "count(*) AS marks")
-    folded = (f"bit_or(IF(word = {word}, bits, 0L)) AS bits{word}" for word in words)
-    mapped = places.join(settle(aggregate(by_word, ["node"], "sum(marks) AS marks", *folded)), "node")
+    folded = (f"coalesce(bit_or(bit) FILTER (WHERE word = {word}), 0L) AS bits{word}" for word in words)
+    with_bits = marks.selectExpr("*", "shiftleft(1L, int(element & 63)) AS bit")
+    mapped = places.join(settle(aggregate(with_bits, ["node"], "count(*) AS marks", *folded)), "node")
 
     visitors, residents = mapped.where("is_visitor").alias("v"), mapped.where("NOT is_visitor").alias("r")
     differing = " + ".join(f"bit_count(v.bits{word} ^ r.bits{word})" for word in words)
