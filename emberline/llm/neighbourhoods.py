@@ -28,6 +28,8 @@ from emberline.llm.shuffles import holds_few, look_up, settle, with_group_values
 
 # Beyond so many comparisons per node, or groups per list, the prefix filter is the cheaper way to the same links.
 MOST_COMPARISONS = 256
+# Its visitors are mostly too close to a connected crowd for the filter to rule out, so there it pays much later.
+_CROWD_FACTOR = 16
 # Within a group, the sizes of sets differ by this factor at most.
 _SIZE_STEP = 1.1
 
@@ -65,6 +67,7 @@ def merged_components(
     percent: int,
     sift: Step = lambda places: places,
     elements: Step | None = None,
+    connected: DataFrame | None = None,
 ) -> DataFrame:
     """``node`` and ``component`` for every node with a link, from settled rows of ``node``, ``bucket`` and ``size``.
 
@@ -74,26 +77,40 @@ def merged_components(
     set, which then visits no sets that are too large or too small to share ``percent`` of their union. Few visits
     of the second step yield a link, and ``sift`` may use each row's ``size`` to drop those that cannot.
     ``elements`` turns rows with a ``node`` into one row per ``element`` of its set, for the third step.
+    Nodes that are known to be ``connected``, each with its ``component`` and ``size``, skip the first.
     """
-    followers = settle(_counted(_with_hubs(postings, min_shared), block_nodes))
+    loose = postings if connected is None else postings.join(connected, "node", "left_anti")
+    followers = settle(_counted(_with_hubs(loose, min_shared), block_nodes))
     residents = _residents(followers.where("node != group").selectExpr("*", "node AS component"), "group")
     hubs = residents.selectExpr("block", "group AS node", "group AS component", "true AS is_visitor").distinct()
     found = settle(find_links(residents.drop("group").union(hubs)))
+    if connected is not None:
+        known = connected.selectExpr("node AS a", "explode(array_distinct(array(node, component))) AS b", "size")
+        found = found.unionByName(known)
+        followers = union_all([followers, connected.selectExpr("node", "node AS group")])
     components = settle(connected_components(found.where("a != b")))
 
     regrouped = _regrouped(followers, components, found.where("a = b").selectExpr("a AS node", "size"))
     grouped = settle(_counted(regrouped, block_nodes, "min(size) AS smallest", "max(size) AS largest"))
     visits = settle(_visits(postings, grouped, min_shared, percent, elements is not None))
-    cheap_visits, costly_visits = visits.selectExpr("count_if(NOT is_costly)", "count_if(is_costly)").first()
-    links = [components.toDF("a", "b")]
-    if cheap_visits:
-        places = _visited(grouped, visits.where("NOT is_costly"), cheap_visits <= shuffles.BROADCAST_ROWS)
+    guests, hosted = "double(sum(members))", "max(hosted)"
+    limit = f"{MOST_COMPARISONS} * IF(max(host_kin) < 0, 1, {_CROWD_FACTOR})"
+    is_costly = f"bool_or(is_crowded) OR {guests} * {hosted} > {limit} * ({guests} + {hosted})"
+    loads = aggregate(visits, ["host"], f"{elements is not None} AND ({is_costly}) AS is_costly", "count(*) AS visits")
+    counts = dict(loads.groupBy("is_costly").sum("visits").collect())
+    links, cheap = [components.toDF("a", "b")], visits
+    if counts.get(True):
+        marked = settle(look_up(visits, loads, "host", "group"))
+        cheap = marked.where("NOT is_costly")
+        concerned = marked.where("is_costly").selectExpr("explode(array(group, host)) AS group").distinct()
+        nodes = look_up(grouped, concerned, "group", "node", "left_semi")
+        if not (lists := prefix_postings(elements(nodes.select("node", "component")), percent)).isEmpty():
+            crowds = settle(grouped.where("kin >= 0 AND members > 1").join(lists.select("node"), "node", "left_semi"))
+            further = merged_components(lists, 1, find_links, block_nodes, percent, sift, connected=crowds)
+            links.append(further.toDF("a", "b"))
+    if counts.get(False):
+        places = _visited(grouped, cheap, counts[False] <= shuffles.BROADCAST_ROWS)
         links.append(settle(find_links(sift(places)).where("a != b").select("a", "b")))
-    if costly_visits:
-        concerned = visits.where("is_costly").selectExpr("explode(array(group, host)) AS group").distinct()
-        nodes = look_up(grouped, concerned, "group", "node", "left_semi").select("node", "component")
-        if not (lists := prefix_postings(elements(nodes), percent)).isEmpty():
-            links.append(merged_components(lists, 1, find_links, block_nodes, percent, sift).toDF("a", "b"))
     return settle(connected_components(union_all(links))) if len(links) > 1 else components
 
 
@@ -126,8 +143,8 @@ def _regrouped(followers: DataFrame, components: DataFrame, sizes: DataFrame) ->
 def _visits(postings: DataFrame, grouped: DataFrame, min_shared: int, percent: int, can_filter: bool) -> DataFrame:
     """Which ``group`` has to visit which ``host``. Strays may not have met yet, and so visit each other.
 
-    If the prefix filter can take over, visits may be marked ``is_costly``. The groups of a crowded list are
-    then not even paired: each is marked by a visit to itself.
+    If the prefix filter can take over, the groups of a list that ``is_crowded`` are not paired. Each is
+    marked by a visit to itself instead.
     """
     traits = "struct(members, group, kin, blocks, smallest, largest)"
     present = postings.join(grouped, "node").selectExpr("bucket", f"{traits} AS guest").distinct()
@@ -140,20 +157,17 @@ def _visits(postings: DataFrame, grouped: DataFrame, min_shared: int, percent: i
     shared = sparse.join(sparse.toDF("bucket", "host"), "bucket").where(
         f"guest <= host AND ({is_open}) AND coalesce({fits}, true)"
     )
-    named = shared.selectExpr(
-        "guest.group", "guest.members", "host.group AS host", "host.blocks AS host_blocks", "host.members AS hosted"
-    )
+    of_host = "host.group AS host", "host.blocks AS host_blocks", "host.members AS hosted", "host.kin AS host_kin"
+    named = shared.selectExpr("guest.group", "guest.members", *of_host)
     needed = aggregate(named, named.columns, "count(*) AS lists").where(f"lists >= {min_shared}")
-    loaded = with_group_values(settle(needed), ["host"], "double(sum(members)) AS guests", spread_by="group")
-    is_costly = f"{can_filter} AND guests * hosted > {MOST_COMPARISONS} * (guests + hosted) AS is_costly"
-    crowded = present.where("is_crowded").selectExpr("guest.group", "guest.group AS host", "true AS is_costly")
-    return union_all([loaded.selectExpr("group", "host", "host_blocks", is_costly), crowded])
+    crowded = present.where("is_crowded").selectExpr("guest.group", "guest.group AS host", "is_crowded")
+    return union_all([needed.selectExpr("*", "false AS is_crowded"), crowded])
 
 
 def _visited(grouped: DataFrame, visits: DataFrame, are_few: bool) -> DataFrame:
     """The blocks of the hosts, each with a copy of every node that visits it."""
     hosts = look_up(grouped, visits.selectExpr("host AS group"), "group", "node", "left_semi", are_few)
-    visitors = look_up(grouped, visits, "group", "node", are_few=are_few)
+    visitors = look_up(grouped, visits.select("group", "host", "host_blocks"), "group", "node", are_few=are_few)
     copies = visitors.selectExpr("*", "explode(sequence(0, host_blocks - 1)) AS part").selectExpr(
         "xxhash64(host, part) AS block", "node", "component", "true AS is_visitor", "size"
     )
