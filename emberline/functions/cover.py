@@ -6,7 +6,7 @@
 from __future__ import annotations
 
 from emberline.config import Config
-from emberline.functions.sql import EXACT_TYPE, double, one_of
+from emberline.functions.sql import double, exact_sum, one_of
 
 ATTRIBUTE_CODE_LENGTH = 2
 
@@ -32,17 +32,13 @@ def is_intermix(has_housing: str, fuel_share: str, config: Config) -> str:
 
 
 def _list_sum(observations: str, wanted: str, field: str) -> str:
-    return f"""aggregate({observations}, double(NULL), (partial, o) ->
-                   IF({wanted} AND o.{field} IS NOT NULL, coalesce(partial, 0D) + o.{field}, partial))"""
+    values = f"filter({observations}, o -> {wanted} AND o.{field} IS NOT NULL).{field}"
+    return exact_sum("term", f"aggregate({values}, double(NULL), (partial, term) -> coalesce(partial, 0D) + {{}})")
 
 
 def listed_fuel_share(observations: str, config: Config) -> str:
-    """The fuel share in an array of observations, added up as by ``exact_sum``, or null if there is nothing to sum."""
-    shares = f"filter({observations}, o -> {is_fuel(config, 'o.')} AND o.superf_por IS NOT NULL).superf_por"
-    added = f"try_cast(partial + try_cast(share AS {EXACT_TYPE}) AS {EXACT_TYPE})"
-    exact = f"double(aggregate({shares}, CAST(0 AS {EXACT_TYPE}), (partial, share) -> {added}))"
-    plain = _list_sum(observations, is_fuel(config, "o."), "superf_por")
-    return f"coalesce(IF(size({shares}) > 0, {exact}, NULL), {plain})"
+    """The fuel share in an array of observations, null if there is nothing to sum."""
+    return _list_sum(observations, is_fuel(config, "o."), "superf_por")
 
 
 def listed_housing_ha(observations: str, config: Config) -> str:

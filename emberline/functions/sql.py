@@ -10,9 +10,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One digit short of the most that Spark allows, so that adding two such numbers rounds nothing.
-EXACT_TYPE = "decimal(37, 25)"
-
 
 class Point(NamedTuple):
     """A point or a vector, as one SQL expression for each coordinate."""
@@ -63,14 +60,18 @@ def total(value: str, where: str = "true") -> str:
     return f"coalesce(sum(IF({where}, {value}, NULL)), 0D)"
 
 
-def exact_sum(value: str, over: str = "") -> str:
-    """The sum of numbers as they are written in decimal, rounded once to a DOUBLE. Of nulls only, it is null.
+def exact_sum(value: str, add_up: str = "sum({})") -> str:
+    """A sum that is the same in any order and under any partitioning. Of nulls only, it is null.
 
-    So 33.3 + 33.3 + 8.4 is 75 in any order and under any partitioning, which adding doubles does not
-    ensure. Only numbers too large for ``EXACT_TYPE`` fall back on that. ``over`` may hold a window clause.
+    Numbers with up to nine decimals are added as whole billionths, so 33.3 + 33.3 + 8.4 is 75. Others are
+    cut at the 20th and 52nd binary place. DOUBLEs add such parts without rounding while the sum stays under
+    nine million. ``add_up`` says how a part is added up.
     """
-    exact = f"double(try_sum(try_cast({value} AS {EXACT_TYPE})) {over})"
-    return f"coalesce(IF(max(abs(double({value}))) {over} < 1e12D, {exact}, NULL), sum(double({value})) {over})"
+    number = f"double({value})"
+    billionths, coarse = f"rint({number} * 1e9D)", f"rint({number} * {2**20}D) / {2**20}D"
+    fine, is_short = f"rint(({number} - {coarse}) * {2**52}D) / {2**52}D", f"{billionths} / 1e9D = {number}"
+    binary = " + ".join(add_up.format(f"IF({is_short}, 0D, {part})") for part in (coarse, fine))
+    return f"({add_up.format(f'IF({is_short}, {billionths}, 0D)')} / 1e9D + ({binary}))"
 
 
 def stack(names: str, rows: Sequence[Sequence[object]]) -> str:

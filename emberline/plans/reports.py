@@ -54,7 +54,7 @@ def intermix_type_matrix(spark: SparkSession, location: str, config: Config = DE
     Observations are totalled by kind first, so a polygon joins at most one row per listed code.
     """
     analysis = Analysis(spark, location, config)
-    fuel_share = exact_sum("rel_area", "OVER (PARTITION BY id_polygon)")
+    fuel_share = exact_sum("rel_area", "sum({}) OVER (PARTITION BY id_polygon)")
     fuel = _by_category(analysis.fuel).selectExpr("*", f"{fuel_share} AS fuel_share")
     pop, fuel = (
         rows.selectExpr("id_polygon", f"category AS {kind}_type", f"observations AS {kind}_rows", f"ha AS {kind}_ha")
