@@ -20,6 +20,7 @@ from emberline.runtime import scratch_folder, small_table
 from emberline.sources.tables import Inputs
 
 TOXIC_SCORE = 0.3
+PASSAGE_WORDS = 51
 # The hosts and paths that are allowed or blocked whatever the labels say.
 LISTED_URLS = (
     ("org", "/", ALLOW),
@@ -61,23 +62,24 @@ def quality_ledger(spark: SparkSession, location: str, out: str | None = None) -
 
 
 def quality_ablations(spark: SparkSession, location: str, out: str | None = None) -> DataFrame:
-    """Store the rule ledger of all documents in ``out``, and count what each rule of the current policy costs."""
+    """Store the rule ledger of all documents in ``out``, and count what each rule costs under each policy."""
     return quality.ablations(stored(quality.build_ledger(_documents(spark, location)), out))
 
 
 def substring_dedup(spark: SparkSession, location: str) -> DataFrame:
-    """Remove every repeated string of 400 bytes from all documents, and give what is left of each.
+    """Remove every repeated string of 400 bytes from all documents, and describe what is left of each.
 
-    In the remaining ``text``, a character that a cut has split is U+FFFD.
+    A document ``has_duplicates`` if it loses bytes, or holds a repeated passage of over 50 words that has
+    too few bytes to go.
     """
-    return remove_repeats(_documents(spark, location)).selectExpr(
+    return remove_repeats(_documents(spark, location), passage_words=PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept_bytes) AS n_removed",
         "bigint(size(removed_spans)) AS n_spans",
         "sha2(kept_bytes, 256) AS kept_sha256",
-        "size(removed_spans) > 0 AS has_duplicates",
-        "make_valid_utf8(string(kept_bytes)) AS text",
+        "size(removed_spans) > 0 OR n_repeated_words > 0 AS has_duplicates",
+        "n_repeated_words",
     )
 
 

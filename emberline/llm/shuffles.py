@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberline.functions.sql import aggregate
-from emberline.runtime import checkpoint, scratch_folder
+from emberline.runtime import checkpoint, scratch_folder, scratch_root
+from emberline.sources.files import new_folder_name, remove_if_made_here
 
 BROADCAST_ROWS = 500_000
 # A Bloom filter has at most this many pages of 16 words, which is 32 MB of bits.
@@ -42,6 +45,16 @@ def stored(rows: DataFrame, location: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``stored``, for tables in a new folder of shared scratch space that goes when the block ends."""
+    folder, numbers = f"{scratch_root(spark)}/{new_folder_name(scratch_root(spark))}", count()
+    try:
+        yield lambda rows: stored(rows, f"{folder}/{next(numbers)}")
+    finally:
+        remove_if_made_here(spark, folder)
+
+
 def holds_few(rows: DataFrame, size: str = "count(*)") -> bool:
     """Whether a settled table of narrow entries may be broadcast. ``size`` counts the entries, also within lists."""
     return (rows.selectExpr(size).first()[0] or 0) <= BROADCAST_ROWS

@@ -27,13 +27,14 @@ from xxhash import xxh3_128_digest
 
 from emberline.functions.batches import Derived, derive_rows, ranges, starts
 from emberline.functions.sql import aggregate, pin
-from emberline.llm.arrays import bytes_of, in_groups, map_rows, scrambled
+from emberline.llm.arrays import bytes_of, in_groups, map_rows, scrambled, word_hashes
 from emberline.llm.documents import keyed
-from emberline.llm.shuffles import look_up, settle, shuffle_partitions, with_group_values
+from emberline.llm.shuffles import look_up, settle, shuffle_partitions, temporary_tables, with_group_values
 from emberline.llm.suffix_array import MAX_SHARD_BYTES, common_prefixes, merge_runs, suffix_array
 
 MIN_BYTES = 400
 SHARD_BYTES = 1 << 18
+_CODE_BYTES = 3
 _FRAGMENT_WINDOWS = 1 << 11
 _ANCHOR_BLOCK_BYTES = 1 << 15
 _WINDOWS_PER_MERGE = 1 << 21
@@ -41,20 +42,55 @@ _WINDOWS_PER_MERGE = 1 << 21
 _ENTRY = np.dtype([("key", "S16"), ("fragment", "V16"), ("offset", "<i4"), ("windows", "<i4")])
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int = SHARD_BYTES, passage_words: int | None = None
+) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, the maximal ``removed_spans`` and the remaining ``kept_bytes``.
 
     A byte of a text's UTF-8 is removed if it lies in a string of ``min_bytes`` that also starts
     anywhere else, in the same text or another. Every occurrence goes, the first included, and a cut
     may fall inside a character. A null text is empty. A repeated row is another occurrence, a null
-    ``doc_id`` stays null, other columns are ignored and an empty table gives no rows.
+    ``doc_id`` stays null, texts of any length are read whole, other columns are ignored and an empty
+    table gives no rows.
+
+    A passage of short words may have fewer bytes than that. Given ``passage_words``, the same search runs
+    on the texts' words as well, and ``n_repeated_words`` counts those in repeated runs of that many.
     """
-    if not 4 <= min_bytes <= MAX_SHARD_BYTES - _FRAGMENT_WINDOWS or shard_bytes > MAX_SHARD_BYTES:
+    sizes = [min_bytes, *([_CODE_BYTES * passage_words] if passage_words else [])]
+    if not 4 <= min(sizes) <= max(sizes) <= MAX_SHARD_BYTES - _FRAGMENT_WINDOWS or shard_bytes > MAX_SHARD_BYTES:
         raise ValueError(f"Windows need 4 bytes or more, and must fit in shards of {MAX_SHARD_BYTES} bytes at most")
     texts = keyed(docs).selectExpr("doc", "binary(text) AS content")
-    suspects = settle(_with_shared_anchors(texts, min_bytes))
+    if not passage_words:
+        return _cut_out(texts.join(_covered(texts, min_bytes, shard_bytes), "doc", "left"))
+    in_words = _repeated_words(texts, passage_words, shard_bytes)
+    marked = texts.join(_covered(texts, min_bytes, shard_bytes), "doc", "left").join(in_words, "doc", "left")
+    return _cut_out(marked, "coalesce(n_repeated_words, 0L) AS n_repeated_words")
+
+
+def _repeated_words(texts: DataFrame, min_words: int, shard_bytes: int) -> DataFrame:
+    """With a code of fixed width in place of each word, a run of words is a window like any other."""
+
+    def coded(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for doc, content in rows:
+            if len(words := content.split()) >= min_words:
+                yield doc, word_hashes(words).view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES].tobytes()
+
+    words = f"zip_with(opens, closes, (first, last) -> floor(last / {_CODE_BYTES}) - ceil(first / {_CODE_BYTES}))"
+    with temporary_tables(texts.sparkSession) as keep:
+        codes = keep(map_rows(texts, coded, f"doc {dict(texts.dtypes)['doc']}, content binary"))
+        spans = _with_spans(_covered(codes, _CODE_BYTES * min_words, shard_bytes, keep))
+        return settle(spans.selectExpr("doc", f"aggregate({words}, 0L, (total, n) -> total + n) AS n_repeated_words"))
+
+
+def _covered(
+    texts: DataFrame, min_bytes: int, shard_bytes: int, keep: Callable[[DataFrame], DataFrame] = settle
+) -> DataFrame:
+    """For each ``doc`` whose ``content`` has repeated windows, the spans ``covered`` by them, in order."""
+    columns = "anchor bigint, first int, windows int, recurs boolean"
+    anchored = keep(derive_rows(texts, ["doc"], partial(_anchored, size=min_bytes), columns))
+    suspects = settle(_with_shared_anchors(anchored))
     window_count = suspects.selectExpr("sum(window_count)").first()[0] or 0
-    merges = max(shuffle_partitions(docs), window_count // _WINDOWS_PER_MERGE)
+    merges = max(shuffle_partitions(texts), window_count // _WINDOWS_PER_MERGE)
 
     # What follows is one plan, so that its joins share a single shuffle of the texts.
     places = texts.join(suspects, "doc").selectExpr("doc", "content", "inline(places)")
@@ -64,14 +100,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes: int
     marks = _repeated_windows(fragments, min_bytes, shard_bytes, merges)
     located = look_up(cut.selectExpr("doc", "first", digest), marks, "fragment", spread_by="doc")
     span = f"named_struct('start', first + offset, 'end', first + offset + windows + {min_bytes - 1})"
-    covered = aggregate(located, ["doc"], f"sort_array(collect_set({span})) AS covered")
-    return _cut_out(texts.join(covered, "doc", "left"))
+    return aggregate(located, ["doc"], f"sort_array(collect_set({span})) AS covered")
 
 
-def _with_shared_anchors(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _with_shared_anchors(places: DataFrame) -> DataFrame:
     """For each text that has any: the ``places`` of the fragments whose anchor occurs more than once."""
-    columns = "anchor bigint, first int, windows int, recurs boolean"
-    places = settle(derive_rows(texts, ["doc"], partial(_anchored, size=min_bytes), columns))
     is_shared = "count(*) > 1 OR bool_or(recurs) AS is_shared"
     shared = with_group_values(places, ["anchor"], is_shared, spread_by="doc", having="is_shared")
     return aggregate(
@@ -88,22 +121,26 @@ def _repeated_windows(fragments: DataFrame, min_bytes: int, shard_bytes: int, me
     return map_rows(gathered, _merged, "fragment binary, offset int, windows int")
 
 
-def _cut_out(texts: DataFrame) -> DataFrame:
-    """Join the ``covered`` spans where they touch, and keep what lies between. Their ends ascend with their starts."""
-    edges = pin(
+def _with_spans(texts: DataFrame) -> DataFrame:
+    """Join touching ``covered`` spans into ``opens`` and ``closes``. Their ends ascend with their starts."""
+    return pin(
         pin(texts, starts="coalesce(covered.start, array())", ends="coalesce(covered.end, array())"),
         opens="filter(starts, (at, i) -> i = 0 OR at > get(ends, i - 1))",
         closes="filter(ends, (at, i) -> i = size(ends) - 1 OR at < get(starts, i + 1))",
     )
+
+
+def _cut_out(texts: DataFrame, *further: str) -> DataFrame:
     kept = (
         "zip_with(array_prepend(closes, 0), array_append(opens, length(content)), "
         "(first, last) -> string(substring(content, first + 1, last - first)))"
     )
-    return edges.selectExpr(
+    return _with_spans(texts).selectExpr(
         "doc.id AS doc_id",
         "bigint(length(content)) AS n_bytes",
         "zip_with(opens, closes, (first, last) -> named_struct('start', first, 'end', last)) AS removed_spans",
         f"binary(array_join({kept}, '')) AS kept_bytes",
+        *further,
     )
 
 

@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 from collections import Counter
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from emberline.llm.queries import substring_dedup
 from emberline.llm.substring_dedup import remove_repeats
 from emberline.llm.suffix_array import common_prefixes, merge_runs, suffix_array
 from tests.compare import Tables
@@ -53,6 +55,23 @@ def test_sample_and_odd_rows_match_brute_force(spark, samples):
     assert bag(remove_repeats(documents(spark, rows))) == bag(by_brute_force(rows, 400))
 
 
+def test_the_query_matches_brute_force_and_reports_passages_of_short_words(spark, samples, tmp_path):
+    rows = [(row["doc_id"], row["text"]) for row in Tables(samples / "sf0.001").rows("documents")] + ODD_DOCUMENTS
+    for count in (50, 51):
+        short = [f"{count}{n}" for n in range(count)]
+        rows += [(1000 + count, f"one {' '.join(short)} end"), (2000 + count, "\n".join(["two", *short]))]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+
+    split = [tuple((text or "").encode().split()) for _, text in rows]
+    runs, expected = Counter(words[at : at + 51] for words in split for at in range(len(words) - 50)), []
+    for words, (doc_id, size, spans, kept) in zip(split, by_brute_force(rows, 400), strict=True):
+        repeated = {n for at in range(len(words) - 50) if runs[words[at : at + 51]] > 1 for n in range(at, at + 51)}
+        digests = doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()
+        expected.append((*digests, bool(spans or repeated), len(repeated)))
+    assert [row[5] for row in expected[-4:]] == [False, False, True, True]
+    assert bag(substring_dedup(spark, str(tmp_path))) == bag(expected)
+
+
 def test_a_hot_passage_is_merged_across_many_shards(spark, nothing_is_small):
     draw, passage = random.Random(2), prose(3, 3)
 
