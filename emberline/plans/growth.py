@@ -6,9 +6,6 @@ import logging
 import math
 from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +75,10 @@ def predict_new_housing(
 
 def _fit(examples: DataFrame, polygons: int, gained: int) -> dict[str, float]:
     """The weight of each term. With only one outcome to learn from, the model is the smoothed base rate."""
+    # MLlib loads pandas into the driver, which other jobs can do without.
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
     if gained in (0, polygons):
         return {"intercept": math.log((gained + 1) / (polygons - gained + 1))} | dict.fromkeys(FEATURES, 0.0)
     training = examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.expr(_LABEL))
@@ -86,6 +87,8 @@ def _fit(examples: DataFrame, polygons: int, gained: int) -> dict[str, float]:
 
 
 def _quality(scored: DataFrame, polygons: int, gained: int) -> DataFrame:
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
     auc = None
     if 0 < gained < polygons:
         auc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate(scored.selectExpr("score", _LABEL))

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +69,10 @@ def learn_types(interface: DataFrame, tables: TableSet, types: int, seed: int) -
 
 def _cluster(scaled: DataFrame, count: int, types: int, seed: int) -> tuple[Centres, Centres]:
     """Centres that each attract some rows, and the mean of those rows."""
+    # MLlib loads pandas into the driver, which other jobs can do without.
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
     # The seeding samples by partition, so the layout must follow from the data alone.
     laid_out = scaled.repartition(max(FEWEST_PARTITIONS, count // ROWS_PER_PARTITION), "id_polygon")
     vectors = laid_out.sortWithinPartitions("id_polygon").select(array_to_vector(F.array(*FEATURES)).alias("features"))
