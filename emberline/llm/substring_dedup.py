@@ -79,7 +79,9 @@ def _repeated_words(texts: DataFrame, min_words: int, shard_bytes: int) -> DataF
     with temporary_tables(texts.sparkSession) as keep:
         codes = keep(map_rows(texts, coded, f"doc {dict(texts.dtypes)['doc']}, content binary"))
         spans = _with_spans(_covered(codes, _CODE_BYTES * min_words, shard_bytes, keep))
-        return settle(spans.selectExpr("doc", f"aggregate({words}, 0L, (total, n) -> total + n) AS n_repeated_words"))
+        # If the hash in the key could be null, Spark would cast the texts' keys and shuffle the texts again.
+        doc = "named_struct('id', doc.id, 'text_hash', coalesce(doc.text_hash, 0L)) AS doc"
+        return settle(spans.selectExpr(doc, f"aggregate({words}, 0L, (total, n) -> total + n) AS n_repeated_words"))
 
 
 def _covered(

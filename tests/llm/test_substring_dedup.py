@@ -83,10 +83,12 @@ def test_a_hot_passage_is_merged_across_many_shards(spark, nothing_is_small):
     assert bag(result) == bag(by_brute_force(rows, 32))
 
 
-def test_texts_are_shuffled_once(spark, samples, nothing_is_small):
-    result = remove_repeats(spark.read.parquet(str(samples / "sf0.001" / "documents.parquet")))
+@pytest.mark.parametrize("passage_words", [None, 51])
+def test_texts_are_shuffled_once(spark, samples, nothing_is_small, passage_words):
+    docs = spark.read.parquet(str(samples / "sf0.001" / "documents.parquet"))
+    result = remove_repeats(docs, passage_words=passage_words)
     result.collect()
-    assert plan_of(result).count("FileScan parquet") == 1
+    assert plan_of(result).count("FileScan parquet") == 1 and "hashpartitioning(cast(doc" not in plan_of(result)
 
 
 def test_an_empty_table_gives_no_rows_and_bad_sizes_are_refused(spark):
