@@ -20,17 +20,18 @@ BITMAP_WORDS = 64
 
 
 def similar_in_blocks(
-    places: DataFrame, values: DataFrame, elements: Callable[[DataFrame], DataFrame], percent: int
+    places: DataFrame, values: DataFrame, elements: Callable[[DataFrame], DataFrame], percent: int, tasks: int = 1
 ) -> DataFrame:
     """Links ``a``, ``b`` between the components of nodes that share a block and whose sets are similar enough.
 
     ``places`` is as in ``merged_components``, and ``values`` has one row per ``node``. ``elements`` turns
     rows with those values into one row per ``element`` of the set, in which elements may repeat. The link of
-    a node to itself has the ``size`` of its set.
+    a node to itself has the ``size`` of its set. A task holds all elements of its cells, so large inputs
+    should ask for more ``tasks`` than the session has shuffle partitions.
     """
-    seats = _seats(places)
+    seats, tasks = _seats(places), max(tasks, shuffle_partitions(places))
     # Rows fan out from here, so Spark must not merge their partitions by size.
-    filled = seats.select("cell", "bits", "node").join(values, "node").repartition(shuffle_partitions(places), "cell")
+    filled = seats.select("cell", "bits", "node").join(values, "node").repartition(tasks, "cell")
     holders = aggregate(elements(filled.sortWithinPartitions("cell")), ["cell", "element"], "bit_or(bits) AS pattern")
     patterns = aggregate(holders, ["cell", "pattern"], "count(*) AS elements")
 
@@ -58,7 +59,7 @@ def similar_in_blocks(
 
 
 def promising_places(
-    places: DataFrame, values: DataFrame, elements: Callable[[DataFrame], DataFrame], percent: int
+    places: DataFrame, values: DataFrame, elements: Callable[[DataFrame], DataFrame], percent: int, tasks: int = 1
 ) -> DataFrame:
     """The visitors and residents that may be similar to each other. Elements must be hashes that are not negative.
 
@@ -66,8 +67,8 @@ def promising_places(
     elements, so this rules out no link (Sandes, Teodoro and Melo, "Bitmap Filter", 2020). Where a
     row has no ``size``, the number of elements with their repeats stands in for it.
     """
-    places, words = settle(places), range(BITMAP_WORDS)
-    needed = values.repartition(shuffle_partitions(places), "node").join(places.select("node").distinct(), "node")
+    places, words, tasks = settle(places), range(BITMAP_WORDS), max(tasks, shuffle_partitions(places))
+    needed = values.repartition(tasks, "node").join(places.select("node").distinct(), "node")
     marks = elements(needed).selectExpr("node", "element", f"int(shiftright(element, 6) & {BITMAP_WORDS - 1}) AS word")
     folded = (f"coalesce(bit_or(bit) FILTER (WHERE word = {word}), 0L) AS bits{word}" for word in words)
     with_bits = marks.selectExpr("*", "shiftleft(1L, int(element & 63)) AS bit")

@@ -24,7 +24,7 @@ from emberline.functions.sql import aggregate, union_all
 from emberline.llm import shuffles
 from emberline.llm.components import connected_components
 from emberline.llm.prefix_filter import prefix_postings
-from emberline.llm.shuffles import holds_few, look_up, settle, with_group_values
+from emberline.llm.shuffles import holds_few, look_up, possibly_among, settle, with_group_values
 
 # Beyond so many comparisons per node, or groups per list, the prefix filter is the cheaper way to the same links.
 MOST_COMPARISONS = 256
@@ -41,7 +41,7 @@ def shared_postings(postings: DataFrame, broadcast_above: int = 2) -> DataFrame:
 
     Counting a list already names both nodes of a pair. Lists with more than ``broadcast_above``
     nodes are found by a broadcast, or as many of the largest as one can hold. That leaves no hot key
-    for the shuffle that finds the rest.
+    for the shuffle that finds the rest, and a Bloom filter keeps the many lists of one node out of it.
     """
     counted = aggregate(postings, ["bucket"], "count(*) AS size", "min(node) AS lowest", "max(node) AS highest")
     shared = settle(counted.where("size > 1"))
@@ -55,7 +55,9 @@ def shared_postings(postings: DataFrame, broadcast_above: int = 2) -> DataFrame:
         postings.join(largest, "bucket"),
     ]
     if limit > 2:
-        parts.append(postings.join(largest, "bucket", "left_anti").join(larger.where(f"size <= {limit}"), "bucket"))
+        others = larger.where(f"size <= {limit}")
+        hopeful = possibly_among(postings, others, "xxhash64(bucket)", buckets)
+        parts.append(hopeful.join(largest, "bucket", "left_anti").join(others, "bucket"))
     return union_all(parts)
 
 

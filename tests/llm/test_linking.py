@@ -8,6 +8,7 @@ from emberline.llm.neighbourhoods import merged_components, shared_postings
 from emberline.llm.prefix_filter import prefix_postings
 from emberline.llm.shuffles import look_up, with_group_values
 from tests.llm.corpus import bag, table
+from tests.traffic import traffic
 
 
 def partition(components):
@@ -72,3 +73,11 @@ def test_the_prefix_filter_brings_all_similar_sets_together_and_few_others(spark
     met = {(a, b) for a, b in combinations(lists, 2) if lists[a] & lists[b]}
     similar = {(a, b) for a, b in combinations(lists, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
     assert len(similar) > 100 and similar <= met and len(met) < math.comb(len(sets), 2) / 3
+
+
+def test_lists_of_one_node_are_not_shuffled_to_find_the_shared_ones(spark, nothing_is_small):
+    postings = shared_postings(spark.range(50_000).selectExpr("id AS node", "IF(id < 300, id DIV 3, id) AS bucket"))
+    with traffic(spark) as moved:
+        found = postings.select("node", "bucket", "size").collect()
+    assert sorted(found) == [(node, node // 3, 3) for node in range(300)]
+    assert moved["shuffled_rows"] < 5000
