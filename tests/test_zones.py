@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from emberline import DEFAULT_CONFIG
 from emberline.functions.overlay import trace_pieces, wound_oddly
 from emberline.functions.rings import stored_rings
-from emberline.functions.zones import zone
+from emberline.functions.zones import compact_zones, zone
 from emberline.operators.coverage import zone_coverage
 from emberline.operators.grid import Grid
 from emberline.operators.outlines import with_measures
@@ -67,6 +67,24 @@ def test_the_pieces_of_a_zone_are_simple_and_leave_no_crack(spark):
         assert row["same"] == row["geom"]
 
 
+def test_compact_zones_cover_the_same_land(spark):
+    kept_in_strips = [
+        box(0, 0, 9000, 9000),
+        shape([detailed_ring(0, 0, 50, 3000)]),
+        shape([ring((0, 0), (900, 600), (900, 0), (0, 400))]),
+    ]
+    shapes = numbered(spark, "n", kept_in_strips + scattered_shapes(9, 20))
+    grown = compact_zones("geom", {"near": "10", "far": "100", "same": "0"})
+    for row in records(shapes.select("n", "geom", zone("geom", "100").alias("strips"), *grown)):
+        assert row["same"] == row["geom"]
+        if row["n"] < len(kept_in_strips):
+            assert row["far"] == row["strips"]
+            continue
+        for name, metres in (("near", 10), ("far", 100)):
+            assert row[name]["srid"] == 4258
+            assert_same_land(pieces_of(row[name]), brute_force.zone(pieces_of(row["geom"]), metres))
+
+
 def test_fuel_polygons(spark, location, tables, zones):
     rows = keyed(products.fuel_polygons(spark, location), "id_polygon")
     expected = {row["id"]: row for row in tables.expected("mapped_totals") if row["fuel_rows"]}
