@@ -1,11 +1,18 @@
 """The disk space that builds need, in bytes per point of their outlines."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from emberline.plans.build import build_products
-from tests.shapes import box, detailed_ring, shape, write_map
+from emberline.plans.refresh import apply_revisions
+from emberline.runtime import small_table
+from emberline.sources.tables import Inputs
+from tests.compare import assert_same_rows
+from tests.shapes import box, detailed_ring, shape, wkb, write_map
+from tests.test_versions import OUTLINE_LOG
+from tests.traffic import traffic
 
 WOODS, CORNERS = 100, 200
 POINTS = WOODS * CORNERS
@@ -20,6 +27,20 @@ def woods(tmp_path):
     return write_map(tmp_path / "map", land, dict.fromkeys(land, "north"))
 
 
+def redraw_one_wood(spark, location, out):
+    outline = wkb(shape([detailed_ring(0, 2000, 490, CORNERS)]))
+    log = small_table(spark, [(1, 0, datetime(2006, 1, 1), datetime(2006, 1, 2), False, outline)], OUTLINE_LOG)
+    return apply_revisions(out, Inputs(spark, location).cover_revisions().limit(0), log)
+
+
 def test_stored_zones_take_little_space(spark, woods, out):
     folders = build_products(spark, woods, out).folders("fuelpolygons").values()
     assert 0 < sum(file.stat().st_size for folder in folders for file in Path(folder).glob("*.parquet")) < 80 * POINTS
+
+
+def test_a_revision_shuffles_no_zones_and_leaves_the_others_as_they_were(spark, location, woods, out):
+    old = build_products(spark, woods, out)
+    with traffic(spark) as moved:
+        new = redraw_one_wood(spark, location, out)
+    assert 0 < moved["shuffled_bytes"] < 60 * POINTS
+    assert_same_rows(*(build.read("fuelpolygons").where("id_polygon BETWEEN 1 AND 9") for build in (new, old)))
