@@ -102,7 +102,9 @@ def _labelled(batches: Iterable[pa.RecordBatch], unfinished: dict[Split, int]) -
     for split, positions, lines in _by_split(batches):
         since = _open_since(reached.get(split, unfinished.get(split, _NONE)), positions, lines)
         reached[split], record = since[-1], np.maximum(since[:-1], since[1:])
-        file, is_whole = pc.if_else(record != _NONE, lines["file"], None), record == _NONE
+        is_whole = record == _NONE
+        # Arrow's if_else corrupts text that is a slice of a batch, as it is wherever a task reads several splits.
+        file = pa.array([split[0]]).take(pa.array(np.zeros_like(record), mask=is_whole))
         yield pa.record_batch(
             [file, positions, pa.array(record, mask=is_whole), lines["line"]], ["file", "position", "record", "line"]
         )
