@@ -1,6 +1,7 @@
 """Filtering URLs by association rules: combinations of tokens that go with unwanted pages.
 
-Spark's FP-growth proposes the combinations that are frequent among the unwanted URLs. Each is then counted
+Spark's FP-growth proposes the combinations that are frequent among the unwanted URLs, and those of
+URLs with too many tokens for it are grown level by level (Agrawal and Srikant, 1994). Each is then counted
 over all labelled URLs, and becomes a rule if its support and confidence suffice and no part of it does as
 well (Liu, Hsu and Ma, "Integrating Classification and Association Rule Mining", 1998). Rules are posted
 in an inverted index under their rarest token, so a URL meets only rules that it is likely to fit.
@@ -9,6 +10,7 @@ in an inverted index under their rarest token, so a URL meets only rules that it
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -24,8 +26,8 @@ _PLACE = "coalesce(unhex(sha2(url, 256)), X'') AS place"
 class Mining:
     """What a rule needs: to fit a share of all labelled URLs that are unwanted, and mostly such URLs.
 
-    FP-growth lists every subset of a frequent basket. So a URL with more than ``basket_tokens`` frequent
-    tokens is dealt into several baskets, the most telling tokens together, and no token is left out.
+    FP-growth lists every subset of a frequent basket. So the combinations of a URL with more than
+    ``basket_tokens`` frequent tokens are grown token by token instead. That number affects speed only.
     """
 
     min_support: float = 0.001
@@ -62,8 +64,11 @@ def mine_rules(labelled: DataFrame, mining: Mining = DEFAULT_MINING) -> DataFram
         "avg(int(unwanted)) AS confidence",
     ).where(f"hits >= {needed} AND confidence >= {double(mining.min_confidence)}")
     strong = settle(counted.selectExpr("rule.tokens", f"hits / {max(1, total)} AS support", "confidence"))
-    parts = _matches(strong.selectExpr("*", "hash(tokens) AS place"), strong)
-    needless = parts.where("size(rule.tokens) < size(tokens) AND rule.confidence >= confidence")
+    picked = "filter(tokens, (token, at) -> getbit(choice, at) = 1) AS part"
+    choices = strong.selectExpr("*", "explode(sequence(0L, shiftleft(1L, size(tokens)) - 2)) AS choice")
+    rivals = strong.selectExpr("tokens AS part", "confidence AS of_part")
+    parts = look_up(choices.selectExpr("*", picked), rivals, "part", "tokens", are_few=holds_few(strong))
+    needless = parts.where("of_part >= confidence")
     return settle(strong.join(needless.select("tokens"), "tokens", "left_anti"))
 
 
@@ -108,7 +113,10 @@ def _judged(pages: DataFrame, listed: DataFrame, mined: DataFrame) -> DataFrame:
 
 
 def _candidates(urls: DataFrame, needed: int, mining: Mining) -> DataFrame:
-    """The combinations of ``tokens`` that the baskets of ``needed`` unwanted URLs hold, rarest token first."""
+    """The combinations of ``tokens`` that ``needed`` unwanted URLs hold, rarest token first.
+
+    A token that only unwanted URLs hold is combined with no other, since no longer rule could be surer.
+    """
     # MLlib loads pandas into the driver, which other jobs can do without.
     from pyspark.ml.fpm import FPGrowth
 
@@ -116,17 +124,42 @@ def _candidates(urls: DataFrame, needed: int, mining: Mining) -> DataFrame:
     counts = aggregate(postings, ["token"], "count(*) AS urls", "count_if(unwanted) AS hits")
     frequent = settle(counts.where(f"hits >= {needed}"))
     # An item leads with the number of URLs that have its token, so items sort by rarity.
-    item = "struct(-hits / urls, concat(lpad(hex(urls), 16, '0'), token) AS item)"
-    held = look_up(postings.where("unwanted"), frequent, "token", "place", are_few=holds_few(frequent))
-    ranked = aggregate(held, ["place"], f"sort_array(collect_list({item})).item AS items")
-    size = mining.basket_tokens
-    dealt = f"explode(transform(sequence(1, size(items), {size}), first -> slice(items, first, {size}))) AS items"
-    baskets = settle(ranked.selectExpr(dealt))
-    combinations = baskets
-    if basket_count := baskets.count():
-        growth = FPGrowth(minSupport=(needed - 0.5) / basket_count, numPartitions=shuffle_partitions(urls))
-        combinations = growth.fit(baskets).freqItemsets.where(f"size(items) <= {mining.most_tokens}")
-    return settle(combinations.selectExpr("transform(sort_array(items), item -> substring(item, 17)) AS tokens"))
+    items = frequent.where("hits < urls").selectExpr("token", "concat(lpad(hex(urls), 16, '0'), token) AS item")
+    held = look_up(postings.where("unwanted"), items, "token", "place", are_few=holds_few(frequent))
+    filled = aggregate(held, ["place"], "sort_array(collect_list(item)) AS items")
+    baskets = settle(filled.selectExpr("items", f"size(items) > {mining.basket_tokens} AS is_long"))
+    short_count, long_count = baskets.selectExpr("count_if(NOT is_long)", "count_if(is_long)").first()
+    found = []
+    if short_count >= needed:
+        growth = FPGrowth(minSupport=(needed - 0.5) / short_count, numPartitions=shuffle_partitions(urls))
+        itemsets = growth.fit(baskets.where("NOT is_long")).freqItemsets
+        found.append(itemsets.where(f"size(items) BETWEEN 2 AND {mining.most_tokens}"))
+    if long_count:
+        found += _in_long_baskets(baskets, needed, mining.most_tokens)
+    named = (rows.selectExpr("transform(sort_array(items), item -> substring(item, 17)) AS tokens") for rows in found)
+    return settle(union_all([frequent.selectExpr("array(token) AS tokens"), *named]).distinct())
+
+
+def _in_long_baskets(baskets: DataFrame, needed: int, most_items: int) -> Iterator[DataFrame]:
+    """Size by size from two on, the ``items`` that a long basket holds, and ``needed`` baskets of any length.
+
+    A basket proposes a combination only by joining two frequent ones that differ in their last item.
+    """
+    distinct = aggregate(baskets, ["items", "is_long"], "count(*) AS copies")
+    basket = "struct(monotonically_increasing_id() AS id, is_long, copies) AS basket"
+    stems = settle(distinct.selectExpr(basket, "slice(items, 1, 0) AS stem", "items AS endings"))
+    for _ in range(1, most_items):
+        grown = (
+            stems.selectExpr("*", "posexplode(endings) AS (at, item)")
+            .selectExpr("basket", "stem", "item", "explode(slice(endings, at + 2, size(endings))) AS ending")
+            .selectExpr("basket", "concat(stem, array(item)) AS stem", "ending")
+            .selectExpr("*", "concat(stem, array(ending)) AS items")
+        )
+        counted = aggregate(grown, ["items"], f"sum(basket.copies) >= {needed} AND bool_or(basket.is_long) AS is_kept")
+        frequent = settle(counted.where("is_kept").select("items"))
+        yield frequent
+        held = look_up(grown, frequent, "items", "basket.id", are_few=holds_few(frequent))
+        stems = aggregate(held, ["basket", "stem"], "sort_array(collect_list(ending)) AS endings")
 
 
 def _matches(urls: DataFrame, rules: DataFrame) -> DataFrame:

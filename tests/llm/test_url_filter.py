@@ -98,6 +98,19 @@ def test_a_long_url_that_repeats_is_mined_without_listing_all_its_subsets(spark)
     assert bag(mine_rules(table(spark, rows, LABELLED)).select("tokens")) == bag(([f"path:{w}"],) for w in words)
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_no_rule_is_lost_among_the_many_frequent_tokens_of_long_urls(spark, request, is_large):
+    if is_large:
+        request.getfixturevalue("nothing_is_small")
+    draw, words, rows = random.Random(3), [letter * 2 for letter in "abcdefghijklmnopqrstuvwx"], []
+    for number in range(240):
+        held = draw.sample(words, 15 if number % 2 else 7)
+        rows.append(("https://example.net/" + "/".join(held), {"aa", "mm", "xx"} <= set(held) or draw.random() < 0.2))
+    mined, expected = mine_rules(table(spark, rows, LABELLED)), rules_by_counting(rows, Mining())
+    assert {frozenset(row.tokens): (row.support, row.confidence) for row in mined.collect()} == expected
+    assert frozenset({"path:aa", "path:mm", "path:xx"}) in expected and mined.count() == len(expected)
+
+
 def test_listed_rules_come_first_and_ties_are_broken_alike(spark, nothing_is_small):
     listed = [("A.net", "/", "allow"), ("net", "/ab", "block"), ("b.net", None, "allow"), ("b.net", "", "block")]
     listed += [(None, "/", "block"), ("net", "/", "maybe"), *((f"host{n}.org", "/", "block") for n in range(30))]
