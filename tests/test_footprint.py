@@ -44,3 +44,12 @@ def test_a_revision_shuffles_no_zones_and_leaves_the_others_as_they_were(spark,
         new = redraw_one_wood(spark, location, out)
     assert 0 < moved["shuffled_bytes"] < 60 * POINTS
     assert_same_rows(*(build.read("fuelpolygons").where("id_polygon BETWEEN 1 AND 9") for build in (new, old)))
+
+
+def test_outlines_are_shuffled_once_on_their_way_to_storage(spark, woods, out, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    with traffic(spark) as once:
+        Inputs(spark, woods).polygons().repartition("id_polygon").write.save(format="noop", mode="overwrite")
+    with traffic(spark) as moved:
+        build_products(spark, woods, out, stop_before="interface1")
+    assert 0 < moved["shuffled_bytes"] < 1.5 * once["shuffled_bytes"]
