@@ -22,6 +22,9 @@ COLUMNS = (
     *("product", "change_type", "id_polygon", "fuel_polygon", "category", "rel_area", "changed_columns"),
     *("old_ha", "new_ha", "old_class", "new_class"),
 )
+# Spark hashes nested lists as if they were flat, so their sizes are hashed too.
+_OUTLINE_HASH = """xxhash64(geom, transform(geom.pieces, piece ->
+    array_prepend(transform(piece, ring -> size(ring)), size(piece)))) AS geom"""
 
 
 def open_version(spark: SparkSession, out: str, version: int) -> Build:
@@ -46,7 +49,7 @@ def compare_versions(spark: SparkSession, out: str, old_version: int, new_versio
     Polygons match by id and pairs by both ids, and ``changed_columns`` lists where a match differs.
     Totals and quotients differ only beyond ``TOLERANCE``, and zones where their outline or distance
     does. Observations have no key, so they match one to one on all columns. Partitions that both
-    versions share are not read.
+    versions share are not read, and outlines are compared by a 64-bit hash, so none is shuffled.
     """
     old, new = (open_version(spark, out, version) for version in (old_version, new_version))
     distances = old.recipe.config.distances, new.recipe.config.distances
@@ -102,7 +105,8 @@ def _changed_rows(
         is_apart = f"abs({a} - {b}) > {double(TOLERANCE)} * greatest(1D, abs({a}), abs({b}))"
         return f"coalesce({is_apart}, NOT {a} <=> {b})" if types[name] == "double" else f"NOT {a} <=> {b}"
 
-    values = f"struct({', '.join(name for name in types if name not in regrown)})"
+    fields = (_OUTLINE_HASH if name == "geom" else name for name in types if name not in regrown)
+    values = f"struct({', '.join(fields)})"
     matched = old.selectExpr(*keys, f"{values} AS old").join(
         new.selectExpr(*keys, f"{values} AS new"), list(keys), "full"
     )

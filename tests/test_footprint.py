@@ -7,6 +7,7 @@ import pytest
 
 from emberline.plans.build import build_products
 from emberline.plans.refresh import apply_revisions
+from emberline.plans.versions import compare_versions
 from emberline.runtime import small_table
 from emberline.sources.tables import Inputs
 from tests.compare import assert_same_rows
@@ -53,3 +54,11 @@ def test_outlines_are_shuffled_once_on_their_way_to_storage(spark, woods, out, c
     with traffic(spark) as moved:
         build_products(spark, woods, out, stop_before="interface1")
     assert 0 < moved["shuffled_bytes"] < 1.5 * once["shuffled_bytes"]
+
+
+def test_comparing_versions_shuffles_no_outlines(spark, location, woods, out):
+    old, new = build_products(spark, woods, out), redraw_one_wood(spark, location, out)
+    with traffic(spark) as moved:
+        found = compare_versions(spark, out, old.version, new.version).where("product = 'fuelpolygons'").collect()
+    assert [(row.id_polygon, row.changed_columns) for row in found] == [(0, "exposure1,exposure2,exposure3,geom")]
+    assert 0 < moved["shuffled_bytes"] < 2 * POINTS
