@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from emberline.plans.build import build_products
+from emberline.plans.build import build_areas, build_products
 from emberline.plans.refresh import apply_revisions
 from emberline.plans.versions import compare_versions
 from emberline.runtime import small_table
@@ -34,8 +34,9 @@ def redraw_one_wood(spark, location, out):
     return apply_revisions(out, Inputs(spark, location).cover_revisions().limit(0), log)
 
 
-def test_stored_zones_take_little_space(spark, woods, out):
-    folders = build_products(spark, woods, out).folders("fuelpolygons").values()
+@pytest.mark.parametrize("make", [build_products, build_areas])
+def test_stored_zones_take_little_space(spark, woods, out, make):
+    folders = make(spark, woods, out).folders("fuelpolygons").values()
     assert 0 < sum(file.stat().st_size for folder in folders for file in Path(folder).glob("*.parquet")) < 80 * POINTS
 
 
