@@ -1,8 +1,9 @@
 """Batch functions see a bounded number of bytes at a time, however large the rows are."""
 
 import numpy as np
+import pyarrow as pa
 
-from emberline.functions.batches import derive_rows, unnest
+from emberline.functions.batches import batch_column, derive_rows, unnest
 
 MOST_BYTES = 4 << 20
 SIZES = [n % 7 * 10_000 for n in range(60)]
@@ -19,3 +20,13 @@ def test_rows_are_derived_from_bounded_portions(spark):
     rows = derive_rows(bulky_rows(spark), ["id"], derive, "size bigint, seen bigint").collect()
     assert [row[:2] for row in rows] == list(enumerate(SIZES))
     assert max(row.seen for row in rows) <= MOST_BYTES
+
+
+def test_a_column_is_computed_from_bounded_portions(spark):
+    def measure(items):
+        return pa.StructArray.from_arrays([unnest(items)[1], np.full(len(items), items.nbytes)], ["size", "seen"])
+
+    measured = bulky_rows(spark).select("id", batch_column(measure, "size bigint, seen bigint", "items").alias("found"))
+    rows = measured.select("id", "found.*").collect()
+    assert [row[:2] for row in rows] == list(enumerate(SIZES))
+    assert max(row.seen for row in rows) <= MOST_BYTES
