@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import DEFAULT_CONFIG, Config
 from emberline.functions.cover import is_fuel, is_housing
-from emberline.functions.sql import aggregate, exact_sum, total, union_all
-from emberline.operators.exposure import zone_contacts
+from emberline.functions.sql import aggregate, double, exact_sum, total, union_all
+from emberline.operators.exposure import first_band, sources, zone_contacts
 from emberline.operators.outlines import with_measures
 from emberline.operators.overlap import overlap_join
-from emberline.plans.analysis import Analysis
+from emberline.plans.analysis import OUTER_BAND, Analysis
 from emberline.plans.districts import home_districts
 from emberline.runtime import checkpoint, checkpoint_all, concurrently
 from emberline.sources.tables import BASE_EDITION, Inputs
@@ -144,28 +144,36 @@ def exposure_change_causes(
     If one of those ``other_sources`` reaches it, the ``cause`` is the polygon's ``'outline'``, or its
     ``'housing'`` if it has none there. If none does, the cause is the ``'fuel'``, or ``'both'``.
     """
-    analyses = {year: Analysis(spark, location, config, year) for year in editions}
-    exposed = dict(zip(editions, checkpoint_all(*(analysis.exposed for analysis in analyses.values())), strict=True))
-
-    def only_in(year: int, other: int, change_type: str) -> DataFrame:
-        changed = exposed[year].join(exposed[other], "id_polygon", "left_anti")
-        outlines = analyses[year].polygons.join(changed, "id_polygon", "left_semi")
-        sides = (rows.select("id_polygon", "geom") for rows in (analyses[other].sources, outlines))
-        contacts = zone_contacts(*sides, analyses[year].outer_metres).withColumnRenamed("pop_polygon", "id_polygon")
-        return (
-            changed.join(aggregate(contacts, ["id_polygon"], "count(*) AS reaching"), "id_polygon", "left")
-            .join(analyses[other].housing.selectExpr("id_polygon", "true AS in_both"), "id_polygon", "left")
-            .selectExpr(
-                "id_polygon",
-                f"'{change_type}' AS change_type",
-                "prevalent_exposure",
-                "exposed_ha",
-                "coalesce(reaching, 0L) AS other_sources",
-                "IF(reaching > 0, IF(in_both, 'outline', 'housing'), IF(in_both, 'fuel', 'both')) AS cause",
-            )
-        )
 
-    return union_all([only_in(*editions, "lost"), only_in(*reversed(editions), "gained")])
+    def land_of(year: int) -> DataFrame:
+        columns = "id_polygon", "accum_fuel_rel_area", "accum_pop_ha AS exposed_ha", "housing_rows", "geom"
+        return Analysis(spark, location, config, year).land.selectExpr(f"{year:d} AS edition", *columns)
+
+    # One join holds the housing of both editions against the sources of both, so each outline is tiled once.
+    land = union_all(checkpoint_all(*map(land_of, editions)))
+    housing = land.where("housing_rows > 0").select("edition", "id_polygon", "exposed_ha", "geom")
+    fuel = sources(land, config).selectExpr("edition AS fuel_edition", "id_polygon", "geom")
+    reached = aggregate(
+        zone_contacts(fuel, housing, config.widest_distance).withColumnRenamed("pop_polygon", "id_polygon"),
+        ["id_polygon", "edition", "exposed_ha"],
+        f"min(IF(fuel_edition = edition, {first_band('reach_m', config)}, NULL)) AS prevalent_exposure",
+        f"count_if(fuel_edition != edition AND reach_m <= {double(config.distances[OUTER_BAND])}) AS other_sources",
+    )
+    is_changed = "min(edition) OVER (PARTITION BY id_polygon) = max(edition) OVER (PARTITION BY id_polygon)"
+    exposed = reached.where("prevalent_exposure IS NOT NULL").selectExpr("*", f"{is_changed} AS is_changed")
+    elsewhere = housing.selectExpr("id_polygon", f"{sum(editions):d} - edition AS edition", "true AS in_both")
+    return (
+        exposed.where(f"is_changed AND {editions[0] != editions[1]}")
+        .join(elsewhere, ["id_polygon", "edition"], "left")
+        .selectExpr(
+            "id_polygon",
+            f"IF(edition = {editions[0]:d}, 'lost', 'gained') AS change_type",
+            "prevalent_exposure",
+            "exposed_ha",
+            "other_sources",
+            "IF(other_sources > 0, IF(in_both, 'outline', 'housing'), IF(in_both, 'fuel', 'both')) AS cause",
+        )
+    )
 
 
 def _both_covers(inputs: Inputs, editions: Editions) -> DataFrame:

@@ -2,10 +2,13 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from emberline.operators import spatial_join
 from emberline.plans.build import build_areas, build_products
+from emberline.plans.editions import exposure_change_causes
 from emberline.plans.refresh import apply_revisions
 from emberline.plans.versions import compare_versions
 from emberline.runtime import small_table
@@ -63,3 +66,9 @@ def test_comparing_versions_shuffles_no_outlines(spark, location, woods, out):
         found = compare_versions(spark, out, old.version, new.version).where("product = 'fuelpolygons'").collect()
     assert [(row.id_polygon, row.changed_columns) for row in found] == [(0, "exposure1,exposure2,exposure3,geom")]
     assert 0 < moved["shuffled_bytes"] < 2 * POINTS
+
+
+def test_the_causes_of_changed_exposure_take_one_spatial_join(spark, location):
+    with patch.object(spatial_join, "tile_pairs", wraps=spatial_join.tile_pairs) as join:
+        assert exposure_change_causes(spark, location).count()
+    assert join.call_count == 1
