@@ -68,10 +68,11 @@ def nearest_join(shapes: DataFrame, targets: DataFrame, near_m: float = 150.0) -
             *(f"max({axis} + radius) AS high_{axis}" for axis in "xyz"),
             "min(struct(x, y, z)) AS witness",
         )
+        families = aggregate(boxes, ["parent"], f"collect_list(struct({', '.join(boxes.columns[1:])})) AS children")
         if depth < BROADCAST_LEVELS:
-            candidates = _promising(candidates.join(F.broadcast(boxes), "parent"))
+            candidates = _promising(candidates.join(F.broadcast(families), "parent"))
         else:
-            candidates = _promising(look_up(checkpoint(candidates), boxes, "parent"))
+            candidates = _promising(look_up(checkpoint(candidates), families, "parent"))
 
     own_runs = remote.selectExpr("shape", "run", "path AS left_path")
     target_runs = leaves.selectExpr(f"{node(0)} AS parent", "target", "(x, y, z, radius) AS ball", "path AS right_path")
@@ -93,10 +94,15 @@ def _closest(distances: DataFrame) -> DataFrame:
 
 
 def _promising(candidates: DataFrame) -> DataFrame:
-    """Drop the boxes that lie wholly farther from a shape than some known point of a target."""
+    """Of the ``children`` of some boxes, drop those wholly farther from a shape than some known point of a target.
+
+    A box has 64 children at most. Most are ruled out by their siblings, before any is shuffled or sorted.
+    """
     to_box = " + ".join(f"pow(greatest(0D, low_{axis} - {axis}, {axis} - high_{axis}), 2D)" for axis in "xyz")
+    bounded = pin(candidates, at_most=f"array_min(transform(children.witness, point -> {_distance_to('point')}))")
     return (
-        pin(candidates, at_least=f"sqrt({to_box}) - radius", at_most=_distance_to("witness"))
+        pin(bounded.selectExpr("* EXCEPT (children)", "inline(children)"), at_least=f"sqrt({to_box}) - radius")
+        .where("at_least <= at_most")
         .withColumn("bound", F.expr("min(at_most) OVER (PARTITION BY shape, run)"))
         .where("at_least <= bound")
         .selectExpr("shape", "run", "x", "y", "z", "radius", "bound", "node AS parent")

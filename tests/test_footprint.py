@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 
 from emberline.operators import spatial_join
+from emberline.operators.nearest import nearest_join
 from emberline.plans.build import build_areas, build_products
 from emberline.plans.editions import exposure_change_causes
 from emberline.plans.refresh import apply_revisions
@@ -14,7 +15,7 @@ from emberline.plans.versions import compare_versions
 from emberline.runtime import small_table
 from emberline.sources.tables import Inputs
 from tests.compare import assert_same_rows
-from tests.shapes import box, detailed_ring, shape, wkb, write_map
+from tests.shapes import box, detailed_ring, numbered, shape, wkb, write_map
 from tests.test_versions import OUTLINE_LOG
 from tests.traffic import traffic
 
@@ -72,3 +73,13 @@ def test_the_causes_of_changed_exposure_take_one_spatial_join(spark, location):
     with patch.object(spatial_join, "tile_pairs", wraps=spatial_join.tile_pairs) as join:
         assert exposure_change_causes(spark, location).count()
     assert join.call_count == 1
+
+
+def test_a_search_for_far_neighbours_shuffles_few_boxes(spark):
+    corners = [(200 * (n % 16), 250 * (n // 16)) for n in range(256)] + [(900_000, 0)]
+    targets = numbered(spark, "target", [box(x, y, x + 20, y + 20) for x, y in corners])
+    shapes = numbered(spark, "shape", [box(-500 - n, 5, -490 - n, 15) for n in range(1000)])
+    with traffic(spark) as moved:
+        found = nearest_join(shapes, targets).collect()
+    assert sorted((row.shape, row.target) for row in found) == [(n, 0) for n in range(1000)]
+    assert 0 < moved["shuffled_rows"] < 40 * len(found)
