@@ -10,6 +10,9 @@ pair over that threshold. Only these prefixes decide which sets meet, so a frequ
 work. Where sets meet, their collisions are counted over the skipped lists too, and pairs over the
 threshold are confirmed on their full sets of 64-bit shingle hashes. See Li, Lu and Lu, "Efficient
 Merging and Filtering Algorithms for Approximate String Searches" (2008).
+
+The larger a corpus, the more lists its unrelated sets share by chance. So the sets that provably cannot
+reach the threshold with any one partner are not posted.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
-from emberline.functions.sql import aggregate
+from emberline.functions.sql import aggregate, union_all
 from emberline.llm.arrays import map_rows, scrambled, shingle_hashes, word_hashes
 from emberline.llm.documents import keyed, packed
 from emberline.llm.neighbourhoods import merged_components, shared_postings
@@ -111,9 +114,9 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row: ``doc``, ``n_shingles`` and ``leader``, the key of the first document of its group."""
     texts = keyed(docs).selectExpr("doc", "binary(text) AS content")
     columns = f"doc {dict(texts.dtypes)['doc']}, n_shingles bigint, digest binary, signature array<bigint>"
-    signed = settle(map_rows(texts, partial(_signed, similarity=similarity), columns))
-    distinct = signed.where("n_shingles > 0").dropDuplicates(["digest"])
-    sets = settle(distinct.selectExpr("*", "monotonically_increasing_id() AS node"))
+    signed = map_rows(texts, partial(_signed, similarity=similarity), columns)
+    signed = settle(signed.selectExpr("*", "monotonically_increasing_id() AS node"))
+    sets = settle(_hopeful(signed.where("n_shingles > 0"), similarity).dropDuplicates(["digest"]))
 
     prefixes = settle(_prefixes(sets, similarity))
     involved = settle(sets.select("node", "doc").join(prefixes.select("node").distinct(), "node"))
@@ -146,6 +149,20 @@ def _with_leaders(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return led.selectExpr("doc", "n_shingles", "IF(n_shingles = 0, doc, first) AS leader")
 
 
+def _hopeful(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The sets that may collide often enough with another one. No link is lost.
+
+    Coordinates are taken two by two. Each couple of values that no other set has costs a collision with every
+    partner, and unlike a single value, a couple is seldom shared by chance.
+    """
+    places = sets.selectExpr("node", "signature", f"explode(sequence(1, {similarity.coordinates - 1}, 2)) AS at")
+    couples = places.selectExpr("node", "xxhash64(signature[at - 1], signature[at]) AS couple")
+    unshared = aggregate(couples, ["couple"], "count(*) AS holders", "min(node) AS node").where("holders = 1")
+    missed = aggregate(union_all([unshared, sets.select("node")]), ["node"], "count(holders) AS misses")
+    hopeful = missed.where(f"misses <= {similarity.coordinates - similarity.match_threshold}").select("node")
+    return sets.join(broadcast_if_few(settle(hopeful)), "node", "left_semi")
+
+
 def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The shared lists that each set does not skip. A set that is left with too few has no partner."""
     postings = shared_postings(sets.selectExpr("node", "explode(signature) AS bucket"), _HOT_LIST_SETS)
