@@ -6,13 +6,14 @@ from unittest.mock import patch
 
 import pytest
 
-from emberline.operators import spatial_join
+from emberline.operators import keys, revisions, spatial_join
 from emberline.operators.nearest import nearest_join
 from emberline.plans.build import build_areas, build_products
 from emberline.plans.editions import exposure_change_causes
 from emberline.plans.refresh import apply_revisions
 from emberline.plans.versions import compare_versions
 from emberline.runtime import small_table
+from emberline.sources import partitions
 from emberline.sources.tables import Inputs
 from tests.compare import assert_same_rows
 from tests.shapes import box, detailed_ring, numbered, shape, wkb, write_map
@@ -83,3 +84,40 @@ def test_a_search_for_far_neighbours_shuffles_few_boxes(spark):
         found = nearest_join(shapes, targets).collect()
     assert sorted((row.shape, row.target) for row in found) == [(n, 0) for n in range(1000)]
     assert 0 < moved["shuffled_rows"] < 40 * len(found)
+
+
+def test_a_revision_does_not_shuffle_the_outlines_that_stay(spark, location, woods, out):
+    build_products(spark, woods, out)
+    with traffic(spark) as moved:
+        new = redraw_one_wood(spark, location, out)
+    assert 0 < moved["shuffled_bytes"] < 8 * POINTS
+    assert new.read("fuelpolygons").count() == WOODS
+
+
+def test_a_partition_of_many_files_is_gathered_by_the_next_revision(spark, location, woods, out, monkeypatch):
+    monkeypatch.setattr(partitions, "FILES_PER_PARTITION", 0)
+    old, new = build_products(spark, woods, out), redraw_one_wood(spark, location, out)
+    rewritten = dict(new.folders("fuelpolygons").items() - old.folders("fuelpolygons").items())
+    assert len(new.scan("fuelpolygons", rewritten).inputFiles()) == len(rewritten) > 0
+    assert new.read("fuelpolygons").count() == WOODS
+
+
+def test_a_repeated_revision_is_not_vetted_again(spark, location, woods, out):
+    build_products(spark, woods, out)
+    first = redraw_one_wood(spark, location, out)
+    with patch.object(revisions, "decode_outlines", wraps=revisions.decode_outlines) as decode:
+        assert redraw_one_wood(spark, location, out).version == first.version
+    assert decode.call_args.args[0].isEmpty()
+
+
+def test_rows_stay_in_place_when_ids_are_too_many_for_a_plain_broadcast(spark, monkeypatch, configure):
+    monkeypatch.setattr(keys, "MOST_BROADCAST_KEYS", 500)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids = keys.KeySet(spark.range(-1000, 1000, 2))
+    rows = spark.range(-1200, 1200).selectExpr("id AS number", "int(nullif(id, 0)) AS polygon")
+    with traffic(spark) as moved:
+        picked, dropped = (sift(rows, "polygon").collect() for sift in (ids.picked_from, ids.dropped_from))
+    wanted = set(range(-1000, 1000, 2)) - {0}
+    assert sorted(picked) == [(n, n) for n in sorted(wanted)]
+    assert sorted(dropped) == [(n, n or None) for n in range(-1200, 1200) if n not in wanted]
+    assert moved["shuffled_rows"] == 0
