@@ -8,6 +8,7 @@ import pytest
 
 from emberline.operators import keys, revisions, spatial_join
 from emberline.operators.nearest import nearest_join
+from emberline.plans import refresh
 from emberline.plans.build import build_areas, build_products
 from emberline.plans.editions import exposure_change_causes
 from emberline.plans.refresh import apply_revisions
@@ -121,3 +122,16 @@ def test_rows_stay_in_place_when_ids_are_too_many_for_a_plain_broadcast(spark, m
     assert sorted(picked) == [(n, n) for n in sorted(wanted)]
     assert sorted(dropped) == [(n, n or None) for n in range(-1200, 1200) if n not in wanted]
     assert moved["shuffled_rows"] == 0
+
+
+def test_revised_outlines_are_shuffled_once_by_id_and_once_by_place(spark, location, woods, out, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    build_products(spark, woods, out)
+    build, revised = redraw_one_wood(spark, location, out), keys.KeySet(spark.range(WOODS).toDF("id_polygon"))
+    before = {"fuelpolygons": partitions.extents(build.scan("fuelpolygons")), "residentialpolygons": {}}
+    with traffic(spark) as once:
+        Inputs(spark, woods).polygons().repartition("id_polygon").write.save(format="noop", mode="overwrite")
+    with traffic(spark) as moved:
+        fuel, _ = refresh._update_land(build, revised, before)
+    assert fuel.rows.count() == WOODS
+    assert 0 < moved["shuffled_bytes"] < 2.5 * once["shuffled_bytes"]
