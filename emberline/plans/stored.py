@@ -115,6 +115,8 @@ class Build(TableSet):
         "parquet.page.row.count.limit": "1000",
         "parquet.bloom.filter.adaptive.enabled": "true",
         **{f"parquet.bloom.filter.enabled#{name}": "true" for name in ("id_polygon", *PAIR_KEY)},
+        # Each candidate is half the size of the one before. With the usual five, a filter can outweigh its rows.
+        **{f"parquet.bloom.filter.candidates.number#{name}": "12" for name in ("id_polygon", *PAIR_KEY)},
     }
 
     @property

@@ -135,3 +135,8 @@ def test_revised_outlines_are_shuffled_once_by_id_and_once_by_place(spark, locat
         fuel, _ = refresh._update_land(build, revised, before)
     assert fuel.rows.count() == WOODS
     assert 0 < moved["shuffled_bytes"] < 2.5 * once["shuffled_bytes"]
+
+
+def test_a_file_of_few_rows_has_a_small_bloom_filter(spark, woods, out):
+    [folder] = build_products(spark, woods, out).folders("residentialpolygons").values()
+    assert 0 < sum(file.stat().st_size for file in Path(folder).glob("*.parquet")) < 16_000
