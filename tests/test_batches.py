@@ -2,8 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
+from emberline.functions import batches
 from emberline.functions.batches import batch_column, derive_rows, unnest
+from emberline.plans import maps
 
 MOST_BYTES = 4 << 20
 SIZES = [n % 7 * 10_000 for n in range(60)]
@@ -30,3 +33,21 @@ def test_a_column_is_computed_from_bounded_portions(spark):
     rows = measured.select("id", "found.*").collect()
     assert [row[:2] for row in rows] == list(enumerate(SIZES))
     assert max(row.seen for row in rows) <= MOST_BYTES
+
+
+@pytest.fixture
+def large_batches_fail(monkeypatch):
+    """Fail any task that Spark sends more than a portion at once. The last row of a batch may overshoot."""
+    portion_bytes = 8192
+
+    def whole(batch):
+        if batch[:-1].nbytes > 2 * portion_bytes:
+            raise MemoryError(f"Python was sent {batch.nbytes} bytes at once")
+        yield batch
+
+    monkeypatch.setattr(batches, "PORTION_BYTES", portion_bytes)
+    monkeypatch.setattr(batches, "portions", whole)
+
+
+def test_map_tiles_are_cut_from_small_batches(spark, location, large_batches_fail):
+    assert maps.map_tiles(spark, location, zooms=[12]).collect()
