@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from emberline.config import DEFAULT_CONFIG, Config
+from emberline.functions.batches import small_batches
 from emberline.functions.cover import is_fuel, is_housing
 from emberline.functions.sql import aggregate, double, exact_sum, total, union_all
 from emberline.operators.exposure import first_band, sources, zone_contacts
@@ -96,20 +97,18 @@ def edition_overlay(
     spark: SparkSession, location: str, editions: Editions = EDITIONS, least_m2: float = 10.0
 ) -> DataFrame:
     """The polygons of both editions matched by the land they share, which follows splits and merges."""
-    sides = (
-        with_measures(Analysis(spark, location, edition=year).outlines).selectExpr(
-            f"id_polygon AS polygon_{year}", f"area_m2 AS area_{year}", "geom"
-        )
-        for year in editions
-    )
-    return (
-        overlap_join(*sides)
-        .where(f"shared_m2 >= {least_m2}")
-        .selectExpr(
-            *(f"polygon_{year}" for year in editions),
-            "shared_m2",
-            *(f"least(1D, try_divide(shared_m2, area_{year})) AS fraction_of_{year}" for year in editions),
+    with small_batches(spark):
+        sides = (
+            with_measures(Analysis(spark, location, edition=year).outlines).selectExpr(
+                f"id_polygon AS polygon_{year}", f"area_m2 AS area_{year}", "geom"
+            )
+            for year in editions
         )
+        matched = checkpoint(overlap_join(*sides).where(f"shared_m2 >= {least_m2}"))
+    return matched.selectExpr(
+        *(f"polygon_{year}" for year in editions),
+        "shared_m2",
+        *(f"least(1D, try_divide(shared_m2, area_{year})) AS fraction_of_{year}" for year in editions),
     )
 
 

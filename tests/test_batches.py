@@ -6,7 +6,7 @@ import pytest
 
 from emberline.functions import batches
 from emberline.functions.batches import batch_column, derive_rows, unnest
-from emberline.plans import maps
+from emberline.plans import editions, maps
 
 MOST_BYTES = 4 << 20
 SIZES = [n % 7 * 10_000 for n in range(60)]
@@ -51,3 +51,7 @@ def large_batches_fail(monkeypatch):
 
 def test_map_tiles_are_cut_from_small_batches(spark, location, large_batches_fail):
     assert maps.map_tiles(spark, location, zooms=[12]).collect()
+
+
+def test_editions_are_overlaid_in_small_batches(spark, location, large_batches_fail):
+    assert editions.edition_overlay(spark, location).collect()
