@@ -55,3 +55,7 @@ def test_map_tiles_are_cut_from_small_batches(spark, location, large_batches_fai
 
 def test_editions_are_overlaid_in_small_batches(spark, location, large_batches_fail):
     assert editions.edition_overlay(spark, location).collect()
+
+
+def test_zones_are_merged_in_small_batches(spark, location, large_batches_fail):
+    assert maps.merged_zone_map(spark, location).collect()
