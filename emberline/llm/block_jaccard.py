@@ -13,10 +13,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from emberline.functions.sql import aggregate
-from emberline.llm.shuffles import settle, shuffle_partitions
+from emberline.llm.shuffles import broadcast_if_few, settle, shuffle_partitions
 
 TILE_NODES = 32
 BITMAP_WORDS = 64
+# A visitor that may be similar to more nodes of one component than this tries the closest of them first.
+_FEW_PARTNERS = 4
+_PAIRS_PER_TASK = 100_000
 
 
 def similar_in_blocks(
@@ -58,16 +61,45 @@ def similar_in_blocks(
     return met.where(is_similar).selectExpr(*link).distinct()
 
 
-def promising_places(
+def links_of_visitors(
     places: DataFrame, values: DataFrame, elements: Callable[[DataFrame], DataFrame], percent: int, tasks: int = 1
 ) -> DataFrame:
-    """The visitors and residents that may be similar to each other. Elements must be hashes that are not negative.
+    """Links ``a``, ``b`` from the component of each visitor to that of every similar resident of its blocks.
+
+    One link to a crowd is enough, however many of its members a visitor resembles. So the closest member is
+    tried first, and the others only if the two components are still apart. Arguments are those of
+    ``similar_in_blocks``, but elements must be hashes that are not negative.
+    """
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = "stack(2, node, component, true, partner, partner_component, false) AS (node, component, is_visitor)"
+        met = settle(pairs.selectExpr("block", both).distinct())
+        return similar_in_blocks(met, values, elements, percent, tasks).where("a != b").select("a", "b").coalesce(parts)
+
+    pairs = _promising_pairs(places, values, elements, percent, tasks)
+    parts = 1 + pairs.count() // _PAIRS_PER_TASK
+    pairs = pairs.coalesce(parts)
+    closest = "min(struct(distance, partner)).partner AS partner"
+    choices = aggregate(pairs, ["node", "component", "partner_component"], closest, "count(*) AS partners")
+    trials = settle(choices.where(f"partners > {_FEW_PARTNERS}"))
+    if not trials.count():
+        return compared(pairs)
+    links = settle(compared(trials.selectExpr("*", "xxhash64(node, partner) AS block")))
+    ends = "least(component, partner_component) AS a", "greatest(component, partner_component) AS b"
+    return links.union(compared(pairs.selectExpr("*", *ends).join(broadcast_if_few(links), ["a", "b"], "left_anti")))
+
+
+def _promising_pairs(
+    places: DataFrame, values: DataFrame, elements: Callable[[DataFrame], DataFrame], percent: int, tasks: int
+) -> DataFrame:
+    """Each visiting ``node`` with each resident ``partner`` that it may be similar to, and their rough ``distance``.
 
     Each set is folded into a bitmap. Two bitmaps differ in no more bits than their sets differ in
     elements, so this rules out no link (Sandes, Teodoro and Melo, "Bitmap Filter", 2020). Where a
     row has no ``size``, the number of elements with their repeats stands in for it.
     """
-    places, words, tasks = settle(places), range(BITMAP_WORDS), max(tasks, shuffle_partitions(places))
+    words, tasks = range(BITMAP_WORDS), max(tasks, shuffle_partitions(places))
+    places = settle(places.coalesce(tasks))
     needed = values.repartition(tasks, "node").join(places.select("node").distinct(), "node")
     marks = elements(needed).selectExpr("node", "element", f"int(shiftright(element, 6) & {BITMAP_WORDS - 1}) AS word")
     folded = (f"coalesce(bit_or(bit) FILTER (WHERE word = {word}), 0L) AS bits{word}" for word in words)
@@ -78,9 +110,9 @@ def promising_places(
     differing = " + ".join(f"bit_count(v.bits{word} ^ r.bits{word})" for word in words)
     sizes = "coalesce(v.size, v.marks) + coalesce(r.size, r.marks)"
     may_link = f"v.component != r.component AND {100 + percent} * ({differing}) <= {100 - percent} * ({sizes})"
-    both = ", ".join(f"struct({side}.node, {side}.component, {side}.is_visitor)" for side in "vr")
-    pairs = visitors.join(residents, "block").where(may_link)
-    return settle(pairs.selectExpr("block", f"inline(array({both}))").distinct())
+    both = "v.node", "v.component", "r.node AS partner", "r.component AS partner_component"
+    pairs, distance = visitors.join(residents, "block").where(may_link), f"({differing}) / ({sizes}) AS distance"
+    return settle(pairs.selectExpr("block", *both, distance).repartition("block", "node"))
 
 
 def _seats(places: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def merged_components(
     find_links: Step,
     block_nodes: int,
     percent: int,
-    sift: Step = lambda places: places,
+    visit: Step | None = None,
     elements: Step | None = None,
     connected: DataFrame | None = None,
 ) -> DataFrame:
@@ -77,7 +77,8 @@ def merged_components(
     links ``a``, ``b`` that connect each node with every similar node of its block that is no visitor.
     A block has about ``block_nodes`` of those at most. A link of a node to itself may tell the ``size`` of its
     set, which then visits no sets that are too large or too small to share ``percent`` of their union. Few visits
-    of the second step yield a link, and ``sift`` may use each row's ``size`` to drop those that cannot.
+    of the second step yield a new link, so ``visit`` may stand in for ``find_links`` there. It also gets each
+    row's ``size``, and need only connect the visitors.
     ``elements`` turns rows with a ``node`` into one row per ``element`` of its set, for the third step.
     Nodes that are known to be ``connected``, each with its ``component`` and ``size``, skip the first.
     """
@@ -108,11 +109,11 @@ def merged_components(
         nodes = look_up(grouped, concerned, "group", "node", "left_semi")
         if not (lists := prefix_postings(elements(nodes.select("node", "component")), percent)).isEmpty():
             crowds = settle(grouped.where("kin >= 0 AND members > 1").join(lists.select("node"), "node", "left_semi"))
-            further = merged_components(lists, 1, find_links, block_nodes, percent, sift, connected=crowds)
+            further = merged_components(lists, 1, find_links, block_nodes, percent, visit, connected=crowds)
             links.append(further.toDF("a", "b"))
     if counts.get(False):
         places = _visited(grouped, cheap, counts[False] <= shuffles.BROADCAST_ROWS)
-        links.append(settle(find_links(sift(places)).where("a != b").select("a", "b")))
+        links.append(settle((visit or find_links)(places).where("a != b").select("a", "b")))
     return settle(connected_components(union_all(links))) if len(links) > 1 else components
 
 

@@ -1,7 +1,7 @@
 import random
 from collections import Counter
 
-from emberline.llm import line_signatures, queries
+from emberline.llm import block_jaccard, line_signatures, queries
 from emberline.llm.line_dedup import LineSimilarity, dedup_lines, drop_duplicate_lines
 from tests.compare import Tables
 from tests.llm.corpus import ODD_DOCUMENTS, bag, changed, documents, groups, prose, whole_rows
@@ -103,6 +103,27 @@ def test_lines_of_one_template_are_not_all_compared_and_keep_their_links(spark,
     assert sum(copies) < len(lines)
 
 
+def test_lines_at_the_edge_of_a_crowd_are_not_compared_with_all_that_they_resemble(spark, monkeypatch):
+    draw, seated, seats = random.Random(0), [], block_jaccard._seats
+
+    def counted(places):
+        seated.append(places.count())
+        return seats(places)
+
+    def misspelt(line):
+        typos = draw.sample(range(6, 294, 7), 3)
+        return "".join(draw.choice("ABCDEFGH") if at in typos else letter for at, letter in enumerate(line))
+
+    monkeypatch.setattr(block_jaccard, "_seats", counted)
+    # The typos are made up for the test. Lines stay similar over three of them, but not over six.
+    original = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=300))
+    variants = [misspelt(original) for _ in range(50)]
+    lines = [original] * 300 + variants * 30 + [misspelt(variant) for variant in variants * 4]
+    rows = [(number, f"{line}{number:04}") for number, line in enumerate(lines)]
+    assert bag(drop_duplicate_lines(documents(spark, rows))) == whole_rows(rows[:1])
+    assert sum(seated) < 2 * len(rows)
+
+
 def test_a_hash_of_the_text_decides_between_equal_ids(spark):
     docs = documents(spark, [(1, "shared\nfirst"), (1, "shared\nsecond")])
     winner, loser = (row.text for row in docs.selectExpr("text", "xxhash64(text) AS hash").orderBy("hash").collect())

@@ -2,7 +2,7 @@ import math
 import random
 from itertools import combinations, pairwise
 
-from emberline.llm.block_jaccard import similar_in_blocks
+from emberline.llm.block_jaccard import BITMAP_WORDS, links_of_visitors, similar_in_blocks
 from emberline.llm.components import connected_components
 from emberline.llm.neighbourhoods import merged_components, shared_postings
 from emberline.llm.prefix_filter import prefix_postings
@@ -52,6 +52,19 @@ def test_all_similar_sets_of_a_block_are_linked_across_its_tiles(spark):
     assert bag(links) == bag(expected + [(node, node, len(set(sets[node]))) for node in range(64)])
 
 
+def test_a_visitor_is_linked_even_if_the_resident_that_looks_closest_is_not_similar(spark):
+    visitor, stranger = list(range(100)), [element + 2 * 64 * BITMAP_WORDS for element in range(100)]
+    # These sets fold into the same bitmap as both visitors, but share no element with them.
+    lookalikes = [[element + 64 * BITMAP_WORDS for element in visitor]] * 20
+    sets = [visitor, stranger, *lookalikes, visitor[:80]]
+    values = table(spark, enumerate(sets), "node bigint, members array<bigint>")
+    places = values.selectExpr(
+        "7L AS block", "node", "least(node, 2) AS component", "node < 2 AS is_visitor", "size(members) AS size"
+    )
+    links = links_of_visitors(places, values, lambda rows: rows.selectExpr("*", "explode(members) AS element"), 80)
+    assert bag(links) == bag([(0, 2)])
+
+
 def test_a_hot_key_is_spread_over_tasks(spark, nothing_is_small, configure):
     configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(6000).selectExpr("id", "IF(id % 2 = 0, -1, id) AS key")
