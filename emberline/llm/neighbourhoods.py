@@ -94,7 +94,8 @@ def merged_components(
     components = settle(connected_components(found.where("a != b")))
 
     regrouped = _regrouped(followers, components, found.where("a = b").selectExpr("a AS node", "size"))
-    grouped = settle(_counted(regrouped, block_nodes, "min(size) AS smallest", "max(size) AS largest"))
+    extremes = "min(size) AS smallest", "max(size) AS largest", "min(node) AS first"
+    grouped = settle(_counted(regrouped, block_nodes, *extremes))
     visits = settle(_visits(postings, grouped, min_shared, percent, elements is not None))
     guests, hosted = "double(sum(members))", "max(hosted)"
     limit = f"{MOST_COMPARISONS} * IF(max(host_kin) < 0, 1, {_CROWD_FACTOR})"
@@ -149,16 +150,18 @@ def _visits(postings: DataFrame, grouped: DataFrame, min_shared: int, percent: i
     If the prefix filter can take over, the groups of a list that ``is_crowded`` are not paired. Each is
     marked by a visit to itself instead.
     """
-    traits = "struct(members, group, kin, blocks, smallest, largest)"
+    traits = "struct(members, group, kin, blocks, smallest, largest, first)"
     present = postings.join(grouped, "node").selectExpr("bucket", f"{traits} AS guest").distinct()
     is_crowded = f"{can_filter} AND count(*) > {MOST_COMPARISONS} AS is_crowded"
     present = settle(with_group_values(present, ["bucket"], is_crowded, spread_by="guest.group"))
     sparse = present.where("NOT is_crowded").select("bucket", "guest")
 
     is_open = "guest.kin != host.kin OR guest.kin < 0 AND (guest.group != host.group OR host.members > 1)"
+    # A hub that is alone in its group has already been compared with each of its strays.
+    have_met = "guest.members = 1 AND host.kin = ~guest.first OR host.members = 1 AND guest.kin = ~host.first"
     fits = f"100 * least(guest.largest, host.largest) >= {percent} * greatest(guest.smallest, host.smallest)"
     shared = sparse.join(sparse.toDF("bucket", "host"), "bucket").where(
-        f"guest <= host AND ({is_open}) AND coalesce({fits}, true)"
+        f"guest <= host AND ({is_open}) AND NOT ({have_met}) AND coalesce({fits}, true)"
     )
     of_host = "host.group AS host", "host.blocks AS host_blocks", "host.members AS hosted", "host.kin AS host_kin"
     named = shared.selectExpr("guest.group", "guest.members", *of_host)

@@ -124,6 +124,16 @@ def test_lines_at_the_edge_of_a_crowd_are_not_compared_with_all_that_they_resemb
     assert sum(seated) < 2 * len(rows)
 
 
+def test_two_lines_that_just_miss_the_threshold_are_compared_only_once(spark, copies):
+    draw, rows = random.Random(0), []
+    for number in range(100):
+        # Both lines have eight times 20 shingles, and share seven of those eight parts.
+        text = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=186))
+        rows.append((number, f"{text[:-20]}\n{text[20:]}"))
+    assert bag(dedup_lines(documents(spark, rows))) == bag((number, 2, [], text) for number, text in rows)
+    assert sum(copies) == 0
+
+
 def test_a_hash_of_the_text_decides_between_equal_ids(spark):
     docs = documents(spark, [(1, "shared\nfirst"), (1, "shared\nsecond")])
     winner, loser = (row.text for row in docs.selectExpr("text", "xxhash64(text) AS hash").orderBy("hash").collect())
