@@ -17,17 +17,32 @@ MOST_COORDINATES = 64
 LONG_LINE_BYTES = 100
 # Each coordinate puts first one in 2 to this power of the shingles.
 _SAMPLE_BITS = 4
+_RUN_SHINGLES = 16
 
 
 def shingled(rows: DataFrame, size: int) -> DataFrame:
-    """One row per shingle of each ``line``, with its hash as ``element`` and its first byte ``at``.
+    """One row per shingle of each ``line``, with its hash as ``element`` and its first byte ``at``."""
+    return _starts(rows, size, 1).selectExpr("*", f"{_element('at', size)} AS element")
 
-    Four bytes per character let a shingle be found without scanning the line.
-    """
+
+def shingle_runs(rows: DataFrame, size: int) -> DataFrame:
+    """As ``shingled``, with several ``elements`` in each row. The last shingle of a line fills up its last row."""
+    elements = (_element(f"least(at + {4 * n}, {_last_start(size)})", size) for n in range(_RUN_SHINGLES))
+    return _starts(rows, size, _RUN_SHINGLES).selectExpr("*", f"array({', '.join(elements)}) AS elements")
+
+
+def _starts(rows: DataFrame, size: int, step: int) -> DataFrame:
+    """Four bytes per character let a shingle be found without scanning the line."""
     widened = rows.selectExpr("* EXCEPT (line)", "encode(make_valid_utf8(line), 'UTF-32') AS wide")
-    last = f"greatest(1, length(wide) - {4 * size - 1})"
-    starts = widened.selectExpr("*", f"explode(sequence(1, {last}, 4)) AS at")
-    return starts.selectExpr("*", f"shiftrightunsigned(xxhash64(substring(wide, at, {4 * size})), 1) AS element")
+    return widened.selectExpr("*", f"explode(sequence(1, {_last_start(size)}, {4 * step})) AS at")
+
+
+def _last_start(size: int) -> str:
+    return f"greatest(1, length(wide) - {4 * size - 1})"
+
+
+def _element(start: str, size: int) -> str:
+    return f"shiftrightunsigned(xxhash64(substring(wide, {start}, {4 * size})), 1)"
 
 
 def banded_signatures(lines: DataFrame, shingle_chars: int, bands: int, rows_per_band: int) -> DataFrame:

@@ -1,7 +1,9 @@
 import random
 from collections import Counter
 
-from emberline.llm import block_jaccard, line_signatures, queries
+import pytest
+
+from emberline.llm import block_jaccard, line_pairs, line_signatures, queries
 from emberline.llm.line_dedup import LineSimilarity, dedup_lines, drop_duplicate_lines
 from tests.compare import Tables
 from tests.llm.corpus import ODD_DOCUMENTS, bag, changed, documents, groups, prose, whole_rows
@@ -138,3 +140,35 @@ def test_a_hash_of_the_text_decides_between_equal_ids(spark):
     docs = documents(spark, [(1, "shared\nfirst"), (1, "shared\nsecond")])
     winner, loser = (row.text for row in docs.selectExpr("text", "xxhash64(text) AS hash").orderBy("hash").collect())
     assert bag(dedup_lines(docs).select("text")) == bag([(winner,), (loser.removeprefix("shared\n"),)])
+
+
+@pytest.fixture
+def nodes_in_blocks(monkeypatch):
+    """Fills with the nodes that are compared in blocks."""
+    nodes, seats = set(), block_jaccard._seats
+
+    def noted(places):
+        nodes.update(row.node for row in places.select("node").collect())
+        return seats(places)
+
+    monkeypatch.setattr(block_jaccard, "_seats", noted)
+    return nodes
+
+
+def test_only_lines_with_a_third_partner_are_compared_in_blocks(spark, nodes_in_blocks):
+    draw, lines = random.Random(0), []
+    for number in range(40):
+        text = "".join(draw.choices("abcdefghijklmnopqrstuvwxyzé\N{FIRE}", k=150 + number))
+        shift = 20 if number % 2 else 2
+        lines += [text[:-shift], text[shift:]]
+    lines += [*lines[:8], *(prose(1, 60) + end for end in "123")]
+    rows = [*enumerate(lines), (None, lines[0]), (0, lines[0])]
+    assert bag(dedup_lines(documents(spark, rows))) == bag(by_brute_force(rows))
+    assert len(nodes_in_blocks) == 3
+
+
+def test_a_pair_with_a_line_too_long_for_one_row_is_linked_in_blocks(spark, monkeypatch, nodes_in_blocks):
+    line = prose(1, 60)
+    monkeypatch.setattr(line_pairs, "MOST_PAIRED_BYTES", len(line.encode()))
+    assert bag(drop_duplicate_lines(documents(spark, [(1, line), (2, f"{line}!")]))) == whole_rows([(1, line)])
+    assert len(nodes_in_blocks) == 2
